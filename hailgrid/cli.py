@@ -86,15 +86,16 @@ def _as_typed(value: object) -> str:
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
-        kind = parameter.annotation
+        flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
         if kind is Schedule:
             _add_options(parser, Schedule)
+        elif kind is bool:
+            parser.add_argument(flag, action="store_true")
         elif name != "spark":
             metavar, read = _OPTION_TYPES[kind.__args__[0] if isinstance(kind, UnionType) else kind]
             required = parameter.default is parameter.empty
             default = None if required else parameter.default
             hint = None if default is None else f"default: {_as_typed(default)}"
-            flag = f"--{name.replace('_', '-')}"
             parser.add_argument(flag, type=read, metavar=metavar, required=required, default=default, help=hint)
 
 

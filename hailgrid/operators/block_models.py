@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from hailgrid.workspace import cached, small_table
 MIN_TRIPS = 20
 
 ROBUST_LINES = record(block=INT, trips=LONG, intercept=DOUBLE, slope=DOUBLE, loss=DOUBLE)
+_TRIAL_LINES = record(trial=INT, block=INT, centre=DOUBLE, level=DOUBLE, slope=DOUBLE)
 
 # The steps tried in each pass, as (weight of the outliers' curvature, step length). The first is reweighted
 # least squares, which never raises the loss; the last is Newton's step, which ends exactly at the minimum.
@@ -89,7 +89,7 @@ def _best_trials(
 ) -> dict[int, _Trial]:
     tried = [(block, line) for block, candidates in lines.items() for line in candidates]
     rows = [(number, block, centres[block], *line) for number, (block, line) in enumerate(tried)]
-    table = small_table(trips.sparkSession, rows, record(trial=INT, block=INT, centre=DOUBLE, level=DOUBLE, slope=DOUBLE))
+    table = small_table(trips.sparkSession, rows, _TRIAL_LINES)
 
     x, error = F.col("x"), F.col("error")
     clipped = F.greatest(F.lit(-knee), F.least(F.lit(knee), error))

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Interaction, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,32 +21,42 @@ LONGEST_MINUTES = 120.0
 TRAINING_SHARE = Fraction(4, 5)
 PARAMETERS = record(name=STRING, value=DOUBLE)
 
-# The terms of log(1 + minutes). Traffic slows a trip in proportion, so all but the first scale with ``length``.
+# The terms of log(1 + minutes). Traffic slows a trip in proportion, so all of them scale with its ``length``.
 # ``night`` and ``weekend`` carry the hours that the training period has not seen.
 _TERMS = {
-    "length": "length",
-    "length_squared": "length * length",
-    "night": "length * int(hour < 6)",
-    "weekend": "length * int(weekend)",
-    **{f"weekday_{hour}": f"length * int(hour = {hour} AND NOT weekend)" for hour in range(24)},
-    **{f"weekend_{hour}": f"length * int(hour = {hour} AND weekend)" for hour in range(24)},
+    "distance": "length",
+    "distance_squared": "length * length",
+    "night": "length * int(hour % 24 < 6)",
+    "weekend": "length * int(hour >= 24)",
     **{f"{wave}_{n}": f"length * {wave}({n} * radians(direction))" for wave in ("sin", "cos") for n in (1, 2, 4)},
     **{f"{end}_within_{km}": f"length * exp(-{end}_from_centre / {km})" for end in ("start", "end") for km in (3, 10)},
 }
+# One more term for each value of ``hour``.
+_HOURS = [f"{kind}_{hour}" for kind in ("weekday", "weekend") for hour in range(24)]
 
 
 def _with_terms(rides: DataFrame, centre_lon: float, centre_lat: float) -> DataFrame:
-    """Add the struct ``terms``, which depends only on a ride's coordinates and start time."""
+    """Add ``length``, ``hour`` and the terms. They depend only on a ride's coordinates and start time."""
     centre = F.lit(centre_lon), F.lit(centre_lat)
     inputs = {
         "length": F.log1p("km"),
-        "hour": hour_of_day("start_time"),
-        "weekend": F.weekday(utc_day("start_time")) >= 5,
+        "hour": hour_of_day("start_time") + F.when(F.weekday(utc_day("start_time")) >= 5, 24).otherwise(0),
         "start_from_centre": distance_km("start_lon", "start_lat", *centre),
         "end_from_centre": distance_km("end_lon", "end_lat", *centre),
     }
-    terms = F.expr(f"struct({', '.join(f'{formula} AS {name}' for name, formula in _TERMS.items())})")
-    return trip_features(rides).withColumns(inputs).withColumn("terms", terms).drop(*inputs)
+    terms = {name: F.expr(formula) for name, formula in _TERMS.items()}
+    return trip_features(rides).withColumns(inputs).withColumns(terms)
+
+
+def _examples(trips: DataFrame, centre_lon: float, centre_lat: float) -> DataFrame:
+    examples = _with_terms(trips, centre_lon, centre_lat).select(
+        array_to_vector(F.array(*_TERMS)).alias("terms", metadata={"ml_attr": {"num_attrs": len(_TERMS)}}),
+        F.col("hour").alias("hour", metadata={"ml_attr": {"type": "nominal", "vals": _HOURS}}),
+        "length",
+        F.log1p("minutes").alias("label"),
+    )
+    examples = Interaction(inputCols=["hour", "length"], outputCol="hours").transform(examples)
+    return VectorAssembler(inputCols=["terms", "hours"], outputCol="features").transform(examples)
 
 
 @dataclass(frozen=True)
@@ -63,11 +74,9 @@ class CityModel:
         if baseline is None:
             return cls({})
         centre = {"centre_lon": (city.west + city.east) / 2, "centre_lat": (city.south + city.north) / 2}
-        examples = _with_terms(trips, **centre).select("terms.*", F.log1p("minutes").alias("label"))
-        vectors = VectorAssembler(inputCols=list(_TERMS), outputCol="features").transform(examples)
-        fit = LinearRegression(solver="normal", regParam=5e-4, standardization=False).fit(vectors)
+        fit = LinearRegression(solver="normal", regParam=5e-4, standardization=False).fit(_examples(trips, **centre))
         line = {"baseline_intercept": baseline.intercept, "baseline_slope": baseline.slope}
-        weights = dict(zip(_TERMS, fit.coefficients.tolist(), strict=True))
+        weights = dict(zip([*_TERMS, *_HOURS], fit.coefficients.toArray().tolist(), strict=True))
         return cls({**centre, **line, "intercept": fit.intercept, **weights})
 
     def predict(self, rides: DataFrame) -> DataFrame:
@@ -75,7 +84,8 @@ class CityModel:
         known = self.parameters
         if not known:
             return rides.withColumns(dict.fromkeys(["baseline_minutes", "predicted_minutes"], F.lit(None).cast(DOUBLE)))
-        score = F.expr(" + ".join(f"terms.{name} * {known[name]:.17e}" for name in _TERMS)) + known["intercept"]
+        by_hour = F.lit([known[name] for name in _HOURS])[F.col("hour")] * F.col("length")
+        score = known["intercept"] + by_hour + sum(known[name] * F.col(name) for name in _TERMS)
         return _with_terms(rides, known["centre_lon"], known["centre_lat"]).select(
             *rides.columns,
             (known["baseline_intercept"] + known["baseline_slope"] * F.col("km")).alias("baseline_minutes"),

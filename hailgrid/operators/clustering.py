@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hailgrid.functions.clock import HOUR, period_start
 from hailgrid.functions.geo import (
@@ -32,6 +33,10 @@ def _mean(name: str) -> Column:
     return (F.sum(F.col(name).cast("double") * F.col("pickups")) / F.sum("pickups")).alias(name)
 
 
+def _size_and_centre() -> list[Column]:
+    return [F.sum("pickups").alias("pickups"), _mean("lon"), _mean("lat")]
+
+
 def _in_units(city: City, km: float) -> tuple[Column, Column]:
     """How far east and north of the city's corner a spot lies, in units of ``km``."""
     east = (F.col("lon").cast("double") - city.west) * (KM_PER_DEGREE_LON / km)
@@ -57,15 +62,13 @@ def density_clusters(
     spots = spots.withColumn("square", F.floor(north) * width + F.floor(east))
     full = F.sum("pickups").over(Window.partitionBy("hour_start", "square")) >= min_pickups
     spots = materialize(spots.withColumn("full", full))
-    dense = spots.where("full").unionByName(_dense_by_count(spots.where("NOT full"), spots, city, radius_km, min_pickups))
+    also_dense = _dense_by_count(spots.where("NOT full"), spots, city, radius_km, min_pickups)
+    dense = spots.where("full").unionByName(also_dense)
 
     # A list is bounded by the resolution of floats: some 18,000 positions for the default city and radius.
     points = F.collect_list(F.struct("lon", "lat")).alias("points")
-    squares = materialize(
-        dense.groupBy("hour_start", "square").agg(
-            points, bounding_box("lon", "lat").alias("box"), F.sum("pickups").alias("pickups"), _mean("lon"), _mean("lat")
-        )
-    )
+    box = bounding_box("lon", "lat").alias("box")
+    squares = materialize(dense.groupBy("hour_start", "square").agg(points, box, *_size_and_centre()))
     links = _touching_squares(squares, width, radius_km)
     summaries = squares.withColumn("anchor", F.array_min("points")).drop("points", "box")
     return (
@@ -74,9 +77,7 @@ def density_clusters(
         .agg(
             F.min("anchor")["lon"].alias("anchor_lon"),
             F.min("anchor")["lat"].alias("anchor_lat"),
-            F.sum("pickups").alias("pickups"),
-            _mean("lon"),
-            _mean("lat"),
+            *_size_and_centre(),
         )
         .drop("component")
     )
@@ -129,7 +130,7 @@ def place_stands(events: DataFrame, city: City = City(), stands: int = 20, itera
     The stands start at the mean pick-up of the busiest blocks and keep those blocks' numbers. Every iteration is
     one aggregation over the distinct pick-up points; only the stands themselves are collected.
     """
-    summary = [F.sum("pickups").alias("pickups"), _mean("lon"), _mean("lat")]
+    summary = _size_and_centre()
     with cached(_spots(events, city)) as spots:
         blocks = spots.groupBy(city.blocks.locate("lon", "lat").alias("stand")).agg(*summary)
         seeds = sorted(blocks.orderBy(F.desc("pickups"), "stand").take(stands))
@@ -138,11 +139,14 @@ def place_stands(events: DataFrame, city: City = City(), stands: int = 20, itera
         positions = np.array([(seed.lon, seed.lat) for seed in seeds])
         at = F.col("positions")
         distances = F.array(*(distance_km("lon", "lat", at[2 * n], at[2 * n + 1]) for n in range(len(seeds))))
-
-        def assign() -> list:
-            measured = spots.withColumn("positions", F.lit(positions.ravel())).withColumn("distances", distances)
-            nearest = (F.array_position("distances", F.col("km")) - 1).alias("nearest")
-            return measured.withColumn("km", F.array_min("distances")).groupBy(nearest).agg(*summary, _mean("km")).collect()
+        nearest = (F.array_position("distances", F.col("km")) - 1).alias("nearest")
+
+        def assign() -> list[Row]:
+            # As a subquery rather than as constants, so that every iteration runs the same compiled code.
+            current = small_table(spots.sparkSession, [(positions.ravel(),)], record(positions=ArrayType(DOUBLE)))
+            measured = spots.withColumn("positions", current.scalar()).withColumn("distances", distances)
+            grouped = measured.withColumn("km", F.array_min("distances")).groupBy(nearest)
+            return grouped.agg(*summary, _mean("km")).collect()
 
         for _ in range(iterations):
             for group in assign():

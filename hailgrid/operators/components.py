@@ -1,6 +1,6 @@
 """Connected components of graphs whose nodes are squares of a grid and whose links are short."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import floor_div
-from hailgrid.workspace import materialize
+from hailgrid.workspace import in_utc, materialize
 
-PATCH_SIDE = 128
+_ROWS_PER_BAND = 32
 
 
 def squares_ahead(square: str, width: int, reach: int) -> Column:
@@ -20,43 +20,43 @@ def squares_ahead(square: str, width: int, reach: int) -> Column:
     return F.array(*(F.when(x.between(-dx, width - 1 - dx), F.col(square) + (dy * width + dx)) for dx, dy in steps))
 
 
-def _smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of the links ``a``-``b`` and the smallest node connected to each, by hooking and pointer jumping."""
-    nodes, ends = np.unique(np.stack([a, b]), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+def _label(links: pa.Table) -> pa.Table:
+    """Each ``node`` of the links ``a``-``b`` with its ``root``, the smallest node that these links connect it to.
+
+    The other columns tell graphs apart. All graphs are solved together, by hooking and pointer jumping.
+    """
+    keys = links.drop_columns(["a", "b"])
+    graph = np.unique(np.stack([key.cast(pa.int64()) for key in keys.columns]), axis=1, return_inverse=True)[1].ravel()
+    squares = np.stack([links["a"], links["b"]])
+    _, first, ends = np.unique((graph * (squares.max() + 1) + squares).ravel(), return_index=True, return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(first))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    return nodes, nodes[root]
+    nodes = squares.ravel()[first]
+    return in_utc(keys.take(first % len(links))).append_column("node", [nodes]).append_column("root", [nodes[root]])
 
 
-def _label_groups(links: DataFrame, keys: Sequence[str], *within: str) -> DataFrame:
-    def label(group: pa.Table) -> pa.Table:
-        nodes, roots = _smallest_reachable(group["a"].to_numpy(), group["b"].to_numpy())
-        repeated_keys = group.select(keys).take(np.zeros(len(nodes), dtype=np.int64))
-        return repeated_keys.append_column("node", pa.array(nodes)).append_column("root", pa.array(roots))
+def _label_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _label(pa.table(batch)).to_batches()
 
-    schema = links.select(*keys, F.col("a").alias("node"), F.col("b").alias("root")).schema.toNullable()
-    return links.groupBy(*keys, *within).applyInArrow(label, schema)
 
-
-def with_component(
-    squares: DataFrame, square: str, links: DataFrame, keys: Sequence[str], width: int, patch_side: int = PATCH_SIDE
-) -> DataFrame:
+def with_component(squares: DataFrame, square: str, links: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Add ``component``: the smallest square that ``links`` connect to each square, by chains of any length.
 
-    ``links`` holds ``keys``, which tell the graphs apart, and the squares ``a`` and ``b``. Each patch of the
-    map is solved by itself; then only the pieces that meet at patch borders are merged. Both steps are bounded
-    by the size of the grid, whatever the number of events.
+    ``links`` holds ``keys``, which tell the graphs apart, and the squares ``a`` and ``b``. Tasks first reduce
+    batches of neighbouring links into pieces. Only the seams, where two pieces share a square, are then brought
+    together per graph. A square is in no more pieces than it has links.
     """
-    patch = floor_div("a", width * patch_side) * width + floor_div(F.col("a") % width, patch_side)
-    pieces = _label_groups(links.select(*keys, "a", "b", patch.alias("patch")), keys, "patch")
-    nodes = materialize(
-        pieces.groupBy(*keys, "node").agg(F.min("root").alias("piece"), F.collect_set("root").alias("pieces"))
-    )
-    seams = nodes.select(*keys, F.col("piece").alias("a"), F.explode("pieces").alias("b")).where("a <> b")
-    merged = _label_groups(seams, keys).withColumnRenamed("node", "piece")
+    links = links.select(*keys, "a", "b")
+    schema = links.toDF(*keys, "node", "root").schema.toNullable()
+    banded = links.repartition(*keys, floor_div("a", width * _ROWS_PER_BAND)).sortWithinPartitions(*keys, "a")
+    pieces = banded.mapInArrow(_label_each, schema).groupBy(*keys, "node")
+    nodes = materialize(pieces.agg(F.min("root").alias("piece"), F.collect_set("root").alias("pieces")))
+    seams = nodes.select(*keys, F.col("piece").alias("a"), F.explode("pieces").alias("b")).where("a <> b").distinct()
+    merged = seams.groupBy(*keys).applyInArrow(_label, schema).withColumnRenamed("node", "piece")
     labels = nodes.join(merged, [*keys, "piece"], "left").select(
         *keys, F.col("node").alias(square), F.coalesce("root", "piece").alias("component")
     )

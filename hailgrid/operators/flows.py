@@ -106,7 +106,8 @@ def fastest_from_hub(events: DataFrame, city: City = City()) -> DataFrame:
         start = [] if hub is None else [(hub, 0.0, True)]
         reached = small_table(events.sparkSession, start, record(cell=INT, best_minutes=DOUBLE, improved=BOOLEAN))
         while reached.where("improved").count():
-            onward = routes.join(_per_cell(reached.where("improved"), city), F.col("from_cell") == F.col("cell")).select(
+            frontier = _per_cell(reached.where("improved"), city)
+            onward = routes.join(frontier, F.col("from_cell") == F.col("cell")).select(
                 F.col("to_cell").alias("cell"), (F.col("best_minutes") + F.col("minutes")).alias("offer")
             )
             known, offer = F.min("best_minutes"), F.min("offer")

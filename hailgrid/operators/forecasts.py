@@ -33,7 +33,8 @@ def _hourly_history(counts: DataFrame, blocks: int, memory: timedelta) -> DataFr
         counts.groupBy("hour")
         .agg(F.sum("pickups").alias("citywide"), by_block.alias("by_block"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select("block", "hour", "citywide", F.coalesce(F.try_element_at("by_block", "block"), F.lit(0)).alias("pickups"))
+        .withColumn("pickups", F.coalesce(F.try_element_at("by_block", "block"), F.lit(0)))
+        .drop("by_block")
     )
     in_order = Window.partitionBy("block").orderBy("hour")
     last_hour, all_earlier = in_order.rangeBetween(-1, -1), in_order.rangeBetween(Window.unboundedPreceding, -1)

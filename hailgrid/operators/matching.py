@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,13 +12,13 @@ from hailgrid.functions.clock import period_start, shifted
 from hailgrid.operators.nearest import usable_queries
 from hailgrid.operators.rides import dropoffs
 from hailgrid.operators.running import SUM, with_history
-from hailgrid.operators.skew import LookupTable, lookup
+from hailgrid.operators.skew import LookupTable
 from hailgrid.operators.spatial.blocks import BlockSize
 from hailgrid.operators.spatial.search import nearest_taxis
 from hailgrid.workspace import materialize
 
 _SPOT = ("time", "lon", "lat")
-_WIDENING = 8
+_WIDENING = 3
 
 
 def match_taxis(
@@ -26,7 +26,7 @@ def match_taxis(
     events: DataFrame,
     period: timedelta = timedelta(minutes=5),
     reach_km: float = 2.0,
-    shortlist: int = 6,
+    shortlist: int = 12,
     size: BlockSize = BlockSize(),
 ) -> DataFrame:
     """Per query, the ``taxi_id`` assigned to it and its ``km``; nulls if it stays unmatched.
@@ -37,39 +37,47 @@ def match_taxis(
     Not all pairs are formed. Each query is offered a ``shortlist`` of taxis. If it loses them all, its list is
     made longer and its period is matched again, until no query has run out; so the result is exact.
     """
-    asking = usable_queries(queries).select("query_id", period_start("registered_at", period).alias("time"), "lon", "lat")
-    riders = materialize(with_history(asking, "ahead", F.lit(1), SUM, _SPOT, ["query_id"]).fillna({"ahead": 0}))
-    since = period_start("time", period)
-    sites = dropoffs(events).select("taxi_id", "lon", "lat", since.alias("since"), shifted(since, period).alias("until"))
-
-    def offer(riders: DataFrame, sites: DataFrame, shortlist: int) -> DataFrame:
-        # Riders on one spot rank the taxis alike and choose in turn, so a rider with n others ahead cannot get
-        # any of the n nearest. One search serves the whole spot, and each rider is offered its own stretch.
-        spots = materialize(
-            riders.groupBy(*_SPOT).agg(F.min("query_id").alias("query_id"), (F.max("ahead") + shortlist).alias("k"))
-        )
-        nearest = nearest_taxis(spots.withColumn("reach_km", F.lit(reach_km)), sites, ["taxi_id"], period, size)
-        stretch = F.sequence(F.greatest(F.col("rank") - shortlist, F.lit(0)), F.col("rank") - 1)
-        ranked = nearest.join(spots, "query_id").select(*_SPOT, "taxi_id", "km", "rank", F.explode(stretch).alias("ahead"))
-        is_last = (F.col("rank") == F.col("ahead") + shortlist).alias("is_last")
-        return ranked.join(riders, [*_SPOT, "ahead"]).select(*_SPOT, "query_id", "taxi_id", "km", is_last)
-
-    offers, settled = materialize(offer(riders, sites, shortlist)), []
+    asking = usable_queries(queries).withColumn("time", period_start("registered_at", period))
+    queued = with_history(asking.select("query_id", *_SPOT), "ahead", F.lit(1), SUM, _SPOT, ["query_id"])
+    riders = materialize(queued.fillna({"ahead": 0}))
+    sites = dropoffs(events).select("taxi_id", "lon", "lat", period_start("time", period).alias("time"))
+    offer = partial(_offers, period=period, reach_km=reach_km, size=size)
+
+    offers, settled = materialize(offer(riders.withColumn("shortlist", F.lit(shortlist)), sites)), []
     while True:
         matches = _greedy_matching(offers)
-        run_out = LookupTable(offers.where("is_last").join(matches, "query_id", "anti").select(*_SPOT).distinct(), _SPOT)
+        lost_all = offers.where(F.col("last_of").isNotNull()).join(matches, "query_id", "anti")
+        run_out = LookupTable(lost_all.groupBy(*_SPOT).agg((F.max("last_of") * _WIDENING).alias("shortlist")), _SPOT)
         if not run_out.row_count:
             break
         unsettled = LookupTable(run_out.rows.select("time").distinct(), ["time"])
         settled.append(unsettled.join(matches, "anti"))
-        sites = unsettled.join(sites.withColumn("time", F.col("since")), "semi").drop("time")
-        shortlist *= _WIDENING
         kept = run_out.join(unsettled.join(offers, "semi"), "anti")
-        offers = materialize(kept.unionByName(offer(run_out.join(riders, "semi"), sites, shortlist)))
+        offers = materialize(kept.unionByName(offer(run_out.join(riders, "inner"), unsettled.join(sites, "semi"))))
     assigned = reduce(DataFrame.unionByName, settled, matches).select("query_id", "taxi_id", "km")
     return riders.select("query_id").join(assigned, "query_id", "left")
 
 
+def _offers(riders: DataFrame, sites: DataFrame, period: timedelta, reach_km: float, size: BlockSize) -> DataFrame:
+    """Each rider's ``shortlist`` of taxis. The last offer of a full list gives the list's length as ``last_of``.
+
+    Riders on one spot rank the taxis alike and choose in turn, so a rider with n others ``ahead`` cannot get any
+    of the n nearest. One search serves the whole spot, and each rider is offered its own stretch of the result.
+    """
+    wanted = F.col("ahead") + F.col("shortlist")
+    spots = riders.groupBy(*_SPOT, "shortlist").agg(F.min("query_id").alias("query_id"), F.max(wanted).alias("k"))
+    sites = sites.withColumnRenamed("time", "since").withColumn("until", shifted("since", period))
+    nearest = nearest_taxis(spots.withColumn("reach_km", F.lit(reach_km)), sites, ["taxi_id"], period, size)
+    stretch = F.sequence(F.greatest(F.col("rank") - F.col("shortlist"), F.lit(0)), F.col("rank") - 1)
+    last_of = F.when(F.col("rank") == wanted, F.col("shortlist"))
+    return (
+        nearest.join(spots, "query_id")
+        .select(*_SPOT, "taxi_id", "km", "rank", F.explode(stretch).alias("ahead"))
+        .join(riders, [*_SPOT, "ahead"])
+        .select(*_SPOT, "query_id", "taxi_id", "km", last_of.alias("last_of"))
+    )
+
+
 def _greedy_matching(offers: DataFrame) -> DataFrame:
     """The offers that nearest-first matching accepts.
 
@@ -80,7 +88,8 @@ def _greedy_matching(offers: DataFrame) -> DataFrame:
     claim = F.struct("km", "query_id")
     settled = []
     while True:
-        in_order = offers.repartitionByRange(*_SPOT, "query_id").sortWithinPartitions("time", "km", "query_id", "taxi_id")
+        ranges = offers.repartitionByRange(*_SPOT, "query_id")
+        in_order = ranges.sortWithinPartitions("time", "km", "query_id", "taxi_id")
         claims = materialize(in_order.mapInArrow(_accept_in_order, offers.schema))
         contested = claims.groupBy("time", "taxi_id").agg(F.min(claim).alias("winner"), F.count("*").alias("claims"))
         clashes = LookupTable(contested.where("claims > 1").drop("claims"), ["time", "taxi_id"])

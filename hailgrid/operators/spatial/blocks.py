@@ -14,7 +14,7 @@ from hailgrid.functions.geo import bounding_box, distance_km, distance_to_box_km
 from hailgrid.operators.skew import LookupTable, lookup, quantile_cuts, with_slice
 from hailgrid.operators.spatial.kdtree import Arrays
 from hailgrid.schemas import FLOAT, LONG, record
-from hailgrid.workspace import materialize
+from hailgrid.workspace import in_utc, materialize
 
 # A block is one tile of the map during one period of time.
 BLOCK = ("period", "strip", "tile")
@@ -28,7 +28,7 @@ class BlockSize:
 
     most_sites: int = 120_000
     fewest_sites: int = 4_000
-    most_queries: int = 10_000
+    most_queries: int = 20_000
 
     def sites_per_block(self, sites: DataFrame, count: int) -> int:
         """Blocks as large as allowed, but small enough to keep every core busy."""
@@ -64,7 +64,6 @@ class BlockSearch:
         Where a block holds too much of either side, that side is dealt into parts, and each part meets every
         part of the other side. Blocks that lack a side are not shuffled.
         """
-        parts = [*BLOCK, "site_part", "query_part"]
         site_counts = sites.groupBy(*BLOCK).agg(F.ceil(F.count("*") / (2 * self.size.most_sites)).alias("site_parts"))
         query_counts = queries.groupBy(*BLOCK).agg(F.ceil(F.count("*") / self.size.most_queries).alias("query_parts"))
         blocks = LookupTable(site_counts.join(query_counts, list(BLOCK)), BLOCK)
@@ -76,14 +75,15 @@ class BlockSearch:
                 F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_parts")).alias(f"{own}_part"),
                 F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
             )
-            return dealt.repartition(tasks, *parts).groupBy(*parts)
+            part = F.concat_ws(" ", *BLOCK, "site_part", "query_part")
+            return dealt.withColumn("part", part).drop(*BLOCK).repartition(tasks, "part").groupBy("part")
 
         paired = deal(queries, "query", "site").cogroup(deal(sites, "site", "query"))
         pairs = paired.applyInArrow(lambda asking, offered: self._search(asking, offered), self._schema(sites))
         return self._with_distance(pairs)
 
     def _search(self, queries: pa.Table, sites: pa.Table) -> pa.Table:
-        sites = sites.sort_by([(name, "ascending") for name in self.site_order])
+        sites = in_utc(sites).sort_by([(name, "ascending") for name in self.site_order])
         query = site = np.empty(0, dtype=np.int64)
         if len(queries) and len(sites):
             query, site = self.find(_arrays(queries), _arrays(sites))
@@ -103,7 +103,7 @@ class BlockSearch:
 
 
 def _arrays(table: pa.Table) -> Arrays:
-    columns = {name: table[name].to_numpy() for name in table.column_names}
+    columns = {field.name: table[field.name].to_numpy() for field in table.schema if pa.types.is_primitive(field.type)}
     return {name: values.view(np.int64) if values.dtype.kind == "M" else values for name, values in columns.items()}
 
 

@@ -57,13 +57,10 @@ def _leading_dropoffs(queries: DataFrame, dropoffs: DataFrame, first_instant_onl
 
     # By time: a query meets the rest of its own period and all of the next, wherever the drop-offs lie.
     whole_map = {"strip": F.lit(0), "tile": F.lit(0)}
-    both_periods = F.explode(F.array("period", F.col("period") + 1))
-    early = materialize(
-        search.by_block(
-            with_slice(queries, "period", F.col("time"), cuts).withColumn("period", both_periods).withColumns(whole_map),
-            with_slice(sites, "period", F.col("time"), cuts).withColumns(whole_map),
-        )
-    )
+    asking = with_slice(queries, "period", F.col("time"), cuts).withColumns(whole_map)
+    asking = asking.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    offered = with_slice(sites, "period", F.col("time"), cuts).withColumns(whole_map)
+    early = materialize(search.by_block(asking, offered))
 
     # By place: after so many drop-offs the distance to beat is short, and few tiles can still do better.
     reached = queries.join(early.groupBy("query_id").agg(F.min("km").alias("km")), "query_id", "left")
@@ -132,4 +129,5 @@ def _ranked(pairs: DataFrame, queries: DataFrame, tie_order: Sequence[str]) -> D
     order = ["km", *tie_order]
     asked = pairs.repartition("query_id").join(queries.select("query_id", "k"), "query_id")
     taxis = top_per_group(asked, ["query_id", "taxi_id"], order, 1)
-    return taxis.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order))).where("rank <= k")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
+    return taxis.withColumn("rank", rank).where("rank <= k")

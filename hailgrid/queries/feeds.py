@@ -33,7 +33,8 @@ def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
 TRENDING_WORDS_SQL = f"""WITH {sql.WORDS}, counts AS (
     SELECT word, {sql.period("received_at", 60)} AS m, count(*) AS cnt FROM words WHERE word <> '' GROUP BY ALL),
 gains AS (
-    SELECT a.*, a.cnt - coalesce(b.cnt, 0) AS gain FROM counts a LEFT JOIN counts b ON a.word = b.word AND a.m = b.m + 1)
+    SELECT a.*, a.cnt - coalesce(b.cnt, 0) AS gain
+    FROM counts a LEFT JOIN counts b ON a.word = b.word AND a.m = b.m + 1)
 SELECT to_timestamp(m * 60) AS minute_start,
     (row_number() OVER (PARTITION BY m ORDER BY gain DESC, encode(word)))::INT AS rank, word, cnt, gain
 FROM gains WHERE gain > 0 QUALIFY rank <= 10"""

@@ -28,7 +28,8 @@ def taxi_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 TAXI_SHIFTS_SQL = f"""WITH {sql.EVENTS}, gaps AS (
     SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY taxi_id ORDER BY event_time) AS gap
     FROM events WHERE event_time IS NOT NULL),
-numbered AS (SELECT *, count(*) FILTER (gap > 7200e6) OVER (PARTITION BY taxi_id ORDER BY event_time) AS shift FROM gaps)
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 7200e6) OVER (PARTITION BY taxi_id ORDER BY event_time) AS shift FROM gaps)
 SELECT taxi_id, min(event_time) AS shift_start, max(event_time) AS shift_end, count(*) AS events,
     count(DISTINCT ride_id) AS rides
 FROM numbered GROUP BY taxi_id, shift"""

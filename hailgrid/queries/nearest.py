@@ -45,8 +45,8 @@ def nearest_taxi_many_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _NEAREST_SO_FAR = f"""{sql.PAIRS}
 SELECT query_id, taxi_id, km, ride_id, end_time AS event_time FROM pairs WHERE end_time >= registered_at
-QUALIFY coalesce(km < min(km) OVER (
-    PARTITION BY query_id ORDER BY end_time, ride_id, km, taxi_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)"""
+QUALIFY coalesce(km < min(km) OVER (PARTITION BY query_id ORDER BY end_time, ride_id, km, taxi_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)"""
 NEAREST_TAXI_SQL = f"WITH {sql.TYPED_QUERIES}, {_NEAREST_SO_FAR}"
 NEAREST_TAXI_MANY_QUERIES_SQL = f"WITH {sql.RIDER_QUERIES}, {_NEAREST_SO_FAR}"
 

@@ -135,7 +135,8 @@ def ride_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RIDE_TABLE_UPSERT_SQL = f"""
-SELECT ride_id, CASE WHEN is_start THEN 'open' WHEN bool_or(is_start) OVER ride THEN 'done' ELSE 'end_only' END AS status,
+SELECT ride_id,
+    CASE WHEN is_start THEN 'open' WHEN bool_or(is_start) OVER ride THEN 'done' ELSE 'end_only' END AS status,
     taxi_id, start_time, if(is_start, NULL, end_time) AS end_time, start_lon, start_lat, end_lon, end_lat,
     max(arrived_at) OVER ride AS updated_at
 FROM (

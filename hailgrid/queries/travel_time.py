@@ -76,7 +76,8 @@ def travel_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def _history_sql(keys: str, same_place: str) -> str:
     return f"""(
     SELECT s.*, {sql.LINE} FROM (SELECT DISTINCT {keys} FROM asked) s
-    JOIN trips t ON {same_place} AND t.end_time < s.hour_start GROUP BY ALL HAVING count(*) >= 10 AND slope IS NOT NULL)"""
+    JOIN trips t ON {same_place} AND t.end_time < s.hour_start
+    GROUP BY ALL HAVING count(*) >= 10 AND slope IS NOT NULL)"""
 
 
 TRAVEL_TIME_FALLBACK_SQL = f"""WITH {sql.CITY_RIDES}, asked AS (

@@ -6,6 +6,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A stream that runs for months must not pile up the checkpoints of finished micro-batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and iterations repeat their plans; keep the compiled code, and build the plans quickly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Applied unless the cluster says otherwise. State per ride outgrows the heap; RocksDB keeps it on disk and

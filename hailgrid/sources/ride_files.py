@@ -28,24 +28,29 @@ _CHECKS = {
     "bad_time": (_TIMES, r"|(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d"),
     "bad_coordinate": (("start_lon", "start_lat", "end_lon", "end_lat"), r"|-?\d+(\.\d+)?"),
 }
+_WHOLE_LINE = ",".join(f"(?:{pattern})" for names, pattern in _CHECKS.values() for _ in names)
 
 
 def parse_ride_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line`` its ``verdict`` and, if that is "ok", the nine typed values of ``schemas.RIDE``."""
     text = {name: F.get("fields", position) for position, name in enumerate(RIDE.names)}
-    times = {name: F.concat(text[name], F.lit("Z")).try_cast("timestamp") for name in _TIMES}
-    values = {field.name: text[field.name].try_cast(field.dataType) for field in RIDE}
+    # A failing cast costs an exception, so the many empty fields are kept away from it.
+    filled = {name: F.when(field != "", field) for name, field in text.items()}
+    times = {name: F.concat(filled[name], F.lit("Z")).try_cast("timestamp") for name in _TIMES}
+    values = {field.name: filled[field.name].try_cast(field.dataType) for field in RIDE}
     values |= {"is_start": text["is_start"] == "START", **{name: F.col(name) for name in _TIMES}}
+    on_the_calendar = {name: (text[name] == "") | F.col(name).isNotNull() for name in _TIMES}
 
-    verdict = F.when(F.size("fields") != len(RIDE), "field_count")
+    # One pattern clears the good lines; only the others are examined field by field.
+    verdict = F.when(reduce(and_, on_the_calendar.values(), matches_whole("line", _WHOLE_LINE)), VALID)
+    verdict = verdict.when(F.size("fields") != len(RIDE), "field_count")
     for fault, (names, pattern) in _CHECKS.items():
-        fit = [matches_whole(text[name], pattern) for name in names]
-        on_the_calendar = [(text[name] == "") | F.col(name).isNotNull() for name in names if name in _TIMES]
-        verdict = verdict.when(~reduce(and_, fit + on_the_calendar), fault)
+        fit = (matches_whole(text[name], pattern) & on_the_calendar.get(name, True) for name in names)
+        verdict = verdict.when(~reduce(and_, fit), fault)
 
     split = lines.withColumn("fields", F.split("line", ",", len(RIDE) + 1)).withColumns(times)
     typed = (F.when(F.col("verdict") == VALID, value).alias(name) for name, value in values.items())
-    return parsed_once(split.withColumn("verdict", verdict.otherwise(VALID)).select(*lines.columns, "verdict", *typed))
+    return parsed_once(split.withColumn("verdict", verdict).select(*lines.columns, "verdict", *typed))
 
 
 def read_rides(spark: SparkSession, folder: str) -> DataFrame:

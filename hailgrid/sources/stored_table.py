@@ -56,8 +56,7 @@ class StoredTable:
         """Make ``rows`` the contents of ``parts``, or of the whole table, and update the ``notes``."""
         in_use = {n for manifest in self._history[-2:] for n in manifest["parts"].values()}
         target = next(n for n in count() if n not in in_use)
-        placed = rows.select(*self.schema.names, self._part.alias("part")).hint("rebalance", "part")
-        write_results(placed, self.path, f"files-{target}", "part")
+        write_results(rows.select(*self.schema.names, self._part.alias("part")), self.path, f"files-{target}", "part")
 
         names = Folder(self.spark, f"{self.path}/files-{target}").names()
         written = {name.removeprefix("part="): target for name in names if name.startswith("part=")}

@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from hailgrid.sources.tables import file_stream
 
+LARGE_GZIP_BYTES = 8 << 20
+
 
 def _named_lines(text: DataFrame) -> DataFrame:
     # Spark reports names percent-encoded, but leaves plus signs as they are.
     encoded = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    file_name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    columns = F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"), F.col("value").alias("line")
+    # One task has to unpack a gzip file, but need not also parse it: the lines of large ones are dealt out.
+    large = encoded.endswith(".gz") & (F.col("_metadata.file_size") > LARGE_GZIP_BYTES)
+    dealt_out = text.where(large).select(*columns).repartition(text.sparkSession.sparkContext.defaultParallelism)
+    return text.where(~large).select(*columns).unionByName(dealt_out)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,9 @@ def report_nearest_taxis(
         improved = queries.join(reports.groupBy("query_id").agg(F.min("km").alias("km")), "query_id", "left")
         return improved.withColumn("best_km", F.least("best_km", "km"))
 
-    feeds = side_by_side(ride=stream_table(spark, events, RIDE_EVENTS), query=stream_table(spark, query_lines, QUERY_LINES))
+    feeds = side_by_side(
+        ride=stream_table(spark, events, RIDE_EVENTS), query=stream_table(spark, query_lines, QUERY_LINES)
+    )
     table = StoredTable(spark, f"{run.state}/standing_queries", record(POINT_QUERIES, best_km=FLOAT))
     return run.start(each_batch_with_table(feeds, table, report))
 

@@ -23,7 +23,7 @@ from hailgrid.workspace import cached
 
 LONGEST_RIDE = timedelta(hours=2)
 
-_POSITION_BUCKETS = 16
+_POSITION_BUCKETS = 8
 
 
 def drop_redeliveries(
@@ -72,7 +72,8 @@ def pair_rides(
     """
 
     def pair(arrivals: DataFrame, first_events: DataFrame, batch_id: int) -> None:
-        completed = _with_novelty(arrivals, first_events).where("starts > 0 AND ends > 0 AND (just_started OR just_ended)")
+        has_both = first_events.where("starts > 0 AND ends > 0")
+        completed = _with_novelty(arrivals, has_both).where("just_started OR just_ended")
         earlier, later = F.least("start.arrived_at", "end.arrived_at"), F.greatest("start.arrived_at", "end.arrived_at")
         trips = completed.where(later <= shifted(earlier, within)).select(
             "ride_id",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailgrid.functions import ColumnOrName
-from hailgrid.functions.clock import beginning_of_time, end_of_time
+from hailgrid.functions.clock import beginning_of_time, end_of_time, millis
 from hailgrid.operators.windows import closing_time
 from hailgrid.schemas import TIMESTAMP, record
 from hailgrid.sources.stored_table import StoredTable
@@ -69,13 +69,14 @@ class Run:
         """Start the job's queries, each with its own checkpoint, and wait for them unless the run is live."""
         queries = self._start({"main": main, **others})
         if self.schedule.until is Until.END_OF_INPUT and self._end_marker:
-            self.spark.sql("SELECT 1").select(end_of_time().alias("clock")).write.mode("append").parquet(self._end_marker)
+            marker = self.spark.range(1, numPartitions=1).select(end_of_time().alias("clock"))
+            marker.write.mode("append").parquet(self._end_marker)
             queries += self._start({"main": main})
         return queries
 
     def _start(self, writers: dict[str, DataStreamWriter]) -> list[StreamingQuery]:
-        live = self.schedule.until is Until.STOPPED
-        trigger = {"processingTime": f"{self.schedule.interval.total_seconds()} seconds"} if live else {"availableNow": True}
+        live, interval = self.schedule.until is Until.STOPPED, f"{millis(self.schedule.interval)} milliseconds"
+        trigger = {"processingTime": interval} if live else {"availableNow": True}
         queries = [
             writer.trigger(**trigger).option("checkpointLocation", f"{self.state}/checkpoints/{name}").start()
             for name, writer in writers.items()
@@ -117,7 +118,8 @@ def aggregate_until_closed(
     """
     clocked = run.with_end_marker(rows, clock).withWatermark(clock, "0 seconds")
     # Spark emits a group when the watermark passes the grouping column that carries this metadata.
-    closes_at = F.coalesce(closing_time(delay), end_of_time()).alias("closes_at", metadata=clocked.schema[clock].metadata)
+    watermarked = clocked.schema[clock].metadata
+    closes_at = F.coalesce(closing_time(delay), end_of_time()).alias("closes_at", metadata=watermarked)
     # Keys are nullable in a batch with the end marker, and the state store wants the same types in every batch.
     nullable_keys = {key: F.when(F.col(clock) < end_of_time(), F.col(key)) for key in keys}
     windowed = clocked.withColumns(nullable_keys).select("*", closes_at).drop(clock)

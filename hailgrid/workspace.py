@@ -51,6 +51,12 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def in_utc(table: pa.Table) -> pa.Table:
+    """Relabel timestamps as UTC. Spark hands them to a task in the session's zone but takes only UTC back."""
+    utc = pa.timestamp("us", "UTC")
+    return table.cast(pa.schema(f.with_type(utc) if pa.types.is_timestamp(f.type) else f for f in table.schema))
+
+
 class Folder:
     """A folder on any file system that Spark can reach, for listings and files of a few kilobytes."""
 
