@@ -93,7 +93,7 @@ class CityModel:
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, self.parameters.items(), PARAMETERS)
+        return small_table(spark, self.parameters.items(), PARAMETERS).coalesce(1)
 
     @classmethod
     def from_table(cls, parameters: DataFrame) -> "CityModel":

@@ -12,7 +12,7 @@ from hailgrid.functions.clock import period_start, shifted
 from hailgrid.operators.nearest import usable_queries
 from hailgrid.operators.rides import dropoffs
 from hailgrid.operators.running import SUM, with_history
-from hailgrid.operators.skew import LookupTable
+from hailgrid.operators.skew import LookupTable, lookup
 from hailgrid.operators.spatial.blocks import BlockSize
 from hailgrid.operators.spatial.search import nearest_taxis
 from hailgrid.workspace import materialize
@@ -45,7 +45,7 @@ def match_taxis(
 
     offers, settled = materialize(offer(riders.withColumn("shortlist", F.lit(shortlist)), sites)), []
     while True:
-        matches = _greedy_matching(offers)
+        matches = _greedy_matching(offers, size.most_offers)
         lost_all = offers.where(F.col("last_of").isNotNull()).join(matches, "query_id", "anti")
         run_out = LookupTable(lost_all.groupBy(*_SPOT).agg((F.max("last_of") * _WIDENING).alias("shortlist")), _SPOT)
         if not run_out.row_count:
@@ -78,27 +78,30 @@ def _offers(riders: DataFrame, sites: DataFrame, period: timedelta, reach_km: fl
     )
 
 
-def _greedy_matching(offers: DataFrame) -> DataFrame:
+def _greedy_matching(offers: DataFrame, most_offers: int) -> DataFrame:
     """The offers that nearest-first matching accepts.
 
-    Each task matches a range of riders as if there were no others. More riders can only raise the bar for a
-    taxi, so where two tasks claim the same one, every offer behind the better claim is void. The periods with
-    such a clash are matched again without those offers.
+    A period with more than ``most_offers`` is spread over tasks, each of which matches a range of its riders as if
+    there were no others. More riders can only raise the bar for a taxi, so where two tasks claim the same one,
+    every offer behind the better claim is void. Periods with such a clash are matched again without those offers.
     """
-    claim = F.struct("km", "query_id")
-    settled = []
+
+    def claims_of(partitioned: DataFrame) -> DataFrame:
+        in_order = partitioned.sortWithinPartitions("time", "km", "query_id", "taxi_id")
+        return materialize(in_order.mapInArrow(_accept_in_order, partitioned.schema))
+
+    claim, settled = F.struct("km", "query_id"), []
     while True:
-        ranges = offers.repartitionByRange(*_SPOT, "query_id")
-        in_order = ranges.sortWithinPartitions("time", "km", "query_id", "taxi_id")
-        claims = materialize(in_order.mapInArrow(_accept_in_order, offers.schema))
-        contested = claims.groupBy("time", "taxi_id").agg(F.min(claim).alias("winner"), F.count("*").alias("claims"))
-        clashes = LookupTable(contested.where("claims > 1").drop("claims"), ["time", "taxi_id"])
-        if not clashes.row_count:
-            return reduce(DataFrame.unionByName, settled, claims)
-        unsettled = LookupTable(clashes.rows.select("time").distinct(), ["time"])
-        settled.append(unsettled.join(claims, "anti"))
-        reopened = clashes.join(unsettled.join(offers, "semi"))
-        offers = materialize(reopened.where(F.col("winner").isNull() | (claim <= F.col("winner"))).drop("winner"))
+        crowded = LookupTable(offers.groupBy("time").count().where(F.col("count") > most_offers), ["time"])
+        settled.append(claims_of(crowded.join(offers, "anti").repartition("time")))
+        if not crowded.row_count:
+            return reduce(DataFrame.unionByName, settled)
+        claims = claims_of(crowded.join(offers, "semi").repartitionByRange(*_SPOT, "query_id"))
+        bars = claims.groupBy("time", "taxi_id").agg(F.min(claim).alias("bar"), F.count("*").alias("claims"))
+        clashing = LookupTable(bars.where("claims > 1").select("time").distinct(), ["time"])
+        settled.append(clashing.join(claims, "anti"))
+        reopened = lookup(clashing.join(offers, "semi"), bars, ["time", "taxi_id"])
+        offers = materialize(reopened.where(F.col("bar").isNull() | (claim <= F.col("bar"))).select(*offers.columns))
 
 
 def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,13 @@ A ride is reported twice: by a START event (the pick-up) and by an END event (th
 origin and the destination, but ``end_time`` means something only on END events.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.functions import floor_div
-from hailgrid.functions.clock import elapsed
+from hailgrid.functions.clock import elapsed, millis
 from hailgrid.functions.geo import City, bearing, distance_km, is_finite_point
 
 SECTOR_DEGREES = 45
@@ -27,14 +29,18 @@ def geofence_filter(events: DataFrame, city: City = City()) -> DataFrame:
     return events.where(within_city(city))
 
 
-def with_event_time(events: DataFrame) -> DataFrame:
-    """Add ``event_time``: the start time of a START event, the end time of an END event. It may be null."""
-    return events.withColumn("event_time", _own("time"))
+def with_event_time(events: DataFrame, delay: timedelta | None = None) -> DataFrame:
+    """Add ``event_time``: the start time of a START event, the end time of an END event. It may be null.
+
+    With ``delay``, a stream also gets a watermark that far behind the latest event time.
+    """
+    timed = events.withColumn("event_time", _own("time"))
+    return timed if delay is None else timed.withWatermark("event_time", f"{millis(delay)} milliseconds")
 
 
 def timed_events(events: DataFrame) -> DataFrame:
     """The events that have an ``event_time``, with it and with the ``lon`` and ``lat`` where they happened."""
-    placed = events.withColumns({"event_time": _own("time"), "lon": _own("lon"), "lat": _own("lat")})
+    placed = with_event_time(events).withColumns({"lon": _own("lon"), "lat": _own("lat")})
     return placed.where(F.col("event_time").isNotNull())
 
 

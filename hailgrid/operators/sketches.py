@@ -11,9 +11,6 @@ from hailgrid.functions.clock import hour_of_day, utc_day
 from hailgrid.functions.geo import City
 from hailgrid.operators.rides import city_events, city_trips
 from hailgrid.operators.skew import lookup
-from hailgrid.schemas import LONG, record
-
-TOKEN_FILTER = record(slot=LONG, bits=LONG, slots=LONG)
 
 
 def distinct_taxis(events: DataFrame, city: City = City()) -> DataFrame:

@@ -50,22 +50,26 @@ def model_lines(models: DataFrame, *kept: str) -> DataFrame:
     return lines.select(*MODEL_KEY, *kept, F.col("moments.n").alias("trips"), "line.intercept", "line.slope")
 
 
-def _with_prediction(seen: DataFrame, time: str, earlier: DataFrame | None = None) -> DataFrame:
+def _with_prediction(seen: DataFrame, time: str, earlier: DataFrame | None = None, min_trips: int = 2) -> DataFrame:
     """The starts, each with its ``prediction`` in whole minutes from the ends strictly before it in ``time``."""
     opening = None if earlier is None else earlier.select(*MODEL_KEY, "moments")
     ordered = seen.withColumn("teaches", ~F.col("is_start"))
     lesson = observation("km", "minutes")
     taught = running.with_history(ordered, "moments", lesson, running.MOMENTS, MODEL_KEY, [time, "teaches"], opening)
     # Six decimals first, so that 11.999999999 from floating-point error counts as 12.
-    return taught.where("is_start").withColumn("prediction", F.floor(line_at(fitted_line("moments"), "km") + 5e-7))
+    prediction = F.floor(line_at(fitted_line("moments", min_trips), "km") + 5e-7)
+    return taught.where("is_start").withColumn("prediction", prediction)
 
 
-def predict_online(seen: DataFrame, time: str = "event_time", earlier: DataFrame | None = None) -> DataFrame:
+def predict_online(
+    seen: DataFrame, time: str = "event_time", earlier: DataFrame | None = None, min_trips: int = 2
+) -> DataFrame:
     """The starts in ``seen`` (model events) with ``predicted_minutes`` from the model as it stood just before.
 
-    The prediction is null while a model has no line yet. ``earlier`` holds models from before these events.
+    The prediction is null until a model has ``min_trips`` of different lengths. Lines through very few trips can
+    predict absurd or negative times, so raise that for use by riders. ``earlier`` holds models from before.
     """
-    predicted = _with_prediction(seen, time, earlier)
+    predicted = _with_prediction(seen, time, earlier, min_trips)
     return predicted.select(*seen.columns, F.col("prediction").try_cast("int").alias("predicted_minutes"))
 
 

@@ -34,27 +34,32 @@ def closing_time(delay: timedelta) -> Column:
     return F.timestamp_millis(F.col("window_end_ms") + millis(delay))
 
 
+def _by_window(rows: DataFrame, keys: Sequence[str], time: str, windows: SlidingWindows, *totals: Column) -> DataFrame:
+    """Aggregate with Spark's own windows. On a stream with a watermark on ``time``, that closes them."""
+    window = F.window(time, f"{millis(windows.length)} milliseconds", f"{millis(windows.slide)} milliseconds")
+    grouped = rows.groupBy(*keys, window).agg(*totals)
+    return grouped.withColumn("window", F.unix_millis("window.end")).withColumnRenamed("window", "window_end_ms")
+
+
 def tumbling_sum(
     rows: DataFrame, keys: Sequence[str], time: str, amount: str, length: timedelta = FEED_WINDOW
 ) -> DataFrame:
-    """Per key and window, the number of rows (``cnt``) and the ``total`` of ``amount``, in which a null adds 0."""
-    return (
-        in_tumbling_window(rows, time, length)
-        .groupBy(*keys, "window_end_ms")
-        .agg(F.count("*").alias("cnt"), F.coalesce(F.sum(amount), F.lit(0)).alias("total"))
-    )
+    """Per key and window of a table or stream, its rows (``cnt``) and the ``total`` of ``amount``; a null adds 0."""
+    totals = F.count("*").alias("cnt"), F.coalesce(F.sum(amount), F.lit(0)).alias("total")
+    return _by_window(rows, keys, time, SlidingWindows(length, length), *totals)
 
 
 def sliding_count(
     rows: DataFrame, keys: Sequence[str], time: str, windows: SlidingWindows = SlidingWindows()
 ) -> DataFrame:
-    """Per key and window with any rows, their number ``cnt``.
+    """Per key and window of a table or stream, the number ``cnt`` of its rows, if it has any.
 
-    Rows are counted once per pane, and only the pane counts are repeated for the overlapping windows.
+    A table's rows are counted once per pane, and only the pane counts are repeated for the overlapping windows.
     """
+    if rows.isStreaming:
+        return _by_window(rows, keys, time, windows, F.count("*").alias("cnt"))
     panes = rows.groupBy(*keys, period_start(time, windows.pane).alias("pane_start")).count()
-    repeated = in_sliding_windows(panes, "pane_start", windows)
-    return repeated.groupBy(*keys, "window_end_ms").agg(F.sum("count").alias("cnt"))
+    return _by_window(panes, keys, "pane_start", windows, F.sum("count").alias("cnt"))
 
 
 def threshold_counts(counts: DataFrame, threshold: int) -> DataFrame:

@@ -1,4 +1,5 @@
 """Batch jobs: each reads its inputs, applies operators, writes tables under ``output`` and returns the main one.
 
-Running a job again replaces its tables, or, for the incremental loads, leaves them as they are.
+Running a job again replaces its tables (see ``sources.tables.new_run``). Running an incremental load again leaves
+its table as it is.
 """

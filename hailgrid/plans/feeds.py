@@ -9,38 +9,41 @@ from hailgrid.operators.control import control_tag
 from hailgrid.operators.running import running_reduce
 from hailgrid.operators.windows import FEED_WINDOW
 from hailgrid.schemas import KEYED_PAIRS, TEXT_LINES, TOKEN_ITEMS
-from hailgrid.sources.tables import read_table, write_results
+from hailgrid.sources.tables import read_results, read_table, replace_results
 from hailgrid.sources.text_files import read_lines
 
 
 def count_words(spark: SparkSession, lines: str, output: str, window: timedelta = FEED_WINDOW) -> DataFrame:
     """Count each word of a text feed per window of arrival time. Writes ``counts``."""
-    return write_results(words.word_counts(read_table(spark, lines, TEXT_LINES), window), output, "counts")
+    return replace_results(words.word_counts(read_table(spark, lines, TEXT_LINES), window), output, "counts")
 
 
 def count_words_in_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Count each word over a folder of text files. Writes ``counts``."""
-    return write_results(words.word_totals(read_lines(spark, files)), output, "counts")
+    return replace_results(words.word_totals(read_lines(spark, files)), output, "counts")
 
 
 def sum_per_key(spark: SparkSession, pairs: str, output: str) -> DataFrame:
     """Give the running sum of its key after every pair of a keyed feed. Writes ``totals``."""
     summed = running_reduce(read_table(spark, pairs, KEYED_PAIRS), ["pair_key"], "seq", "amount")
-    return write_results(summed.select("seq", "pair_key", "total"), output, "totals")
+    return replace_results(summed.select("seq", "pair_key", "total"), output, "totals")
 
 
 def tag_items(spark: SparkSession, control: str, data: str, output: str) -> DataFrame:
     """Tag each data item as controlled or accepted, by whether its token was already listed. Writes ``tagged``."""
     tagged = control_tag(read_table(spark, control, TOKEN_ITEMS), read_table(spark, data, TOKEN_ITEMS))
-    return write_results(tagged, output, "tagged")
+    return replace_results(tagged, output, "tagged")
 
 
 def summarize_control_list(spark: SparkSession, control: str, output: str) -> DataFrame:
     """Store a compact summary of a control list that holds none of its tokens. Writes ``token_filter``."""
-    return write_results(sketches.token_filter(read_table(spark, control, TOKEN_ITEMS)), output, "token_filter")
+    return replace_results(sketches.token_filter(read_table(spark, control, TOKEN_ITEMS)), output, "token_filter")
 
 
-def screen_items(spark: SparkSession, token_filter: str, data: str, output: str) -> DataFrame:
-    """Mark the data items that may be on a control list, given only its summary. Writes ``screened``."""
-    summary = read_table(spark, token_filter, sketches.TOKEN_FILTER)
-    return write_results(sketches.screen_tokens(read_table(spark, data, TOKEN_ITEMS), summary), output, "screened")
+def screen_items(spark: SparkSession, summary: str, data: str, output: str) -> DataFrame:
+    """Mark the data items that may be on a control list. Writes ``screened``.
+
+    ``summary`` is the output folder of ``summarize_control_list``; the list itself is not needed.
+    """
+    items, token_filter = read_table(spark, data, TOKEN_ITEMS), read_results(spark, summary, "token_filter")
+    return replace_results(sketches.screen_tokens(items, token_filter), output, "screened")

@@ -5,13 +5,24 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import SlidingWindows
 from hailgrid.functions.geo import City
-from hailgrid.operators import city_model, nearest, places, quality, travel_time
+from hailgrid.operators import nearest, places, quality, travel_time
+from hailgrid.operators.city_model import CityModel, split_by_time
 from hailgrid.operators.rides import geofence_filter, with_event_time, within_city
-from hailgrid.schemas import QUERY_LINES, RIDE, RIDE_EVENTS, RIDE_LINES
-from hailgrid.sources.query_lines import parse_query_lines
+from hailgrid.schemas import RIDE, RIDE_EVENTS, RIDE_LINES
+from hailgrid.sources.query_lines import parse_query_lines, read_query_lines
 from hailgrid.sources.ride_files import VALID, parse_ride_lines, read_rides
 from hailgrid.sources.search_index import index_documents, open_index
-from hailgrid.sources.tables import accepted, read_table, with_outcome, write_results
+from hailgrid.sources.tables import (
+    accepted,
+    new_run,
+    quarantined,
+    read_results,
+    read_table,
+    replace_results,
+    with_outcome,
+    write_results,
+)
+from hailgrid.workspace import cached
 
 
 def cleanse_ride_files(spark: SparkSession, files: str, output: str, city: City = City()) -> DataFrame:
@@ -21,7 +32,7 @@ def cleanse_ride_files(spark: SparkSession, files: str, output: str, city: City
     """
     is_valid = F.col("verdict") == VALID
     lines = with_event_time(read_rides(spark, files).where(~is_valid | within_city(city)))
-    written = write_results(with_outcome(lines, is_valid, "line"), output, "rides", "outcome")
+    written = replace_results(with_outcome(lines, is_valid, "line"), output, "rides", "outcome")
     return accepted(written).select(*RIDE.names, "event_time")
 
 
@@ -31,8 +42,10 @@ def validate_ride_lines(spark: SparkSession, lines: str, output: str) -> DataFra
     Writes ``report`` and ``quarantine``, which holds each invalid line unchanged.
     """
     judged = parse_ride_lines(read_table(spark, lines, RIDE_LINES)).select(*RIDE_LINES.names, "verdict")
-    write_results(judged.where(F.col("verdict") != VALID), output, "quarantine")
-    return write_results(quality.verdicts_per_file(judged), output, "report")
+    screened = with_outcome(judged, F.col("verdict") == VALID, "line")
+    with new_run(spark, output) as run, cached(screened):
+        write_results(quarantined(screened).drop("outcome"), run, "quarantine")
+        return write_results(quality.verdicts_per_file(screened), run, "report")
 
 
 def find_popular_places(
@@ -50,54 +63,68 @@ def find_popular_places(
     Writes ``places``, and one search document per place to ``index_url`` or else to bulk files in ``documents``.
     """
     counts = places.place_counts(read_table(spark, events, RIDE_EVENTS), city, windows)
-    popular = write_results(places.popular_places(counts, city, threshold), output, "places")
-    open_index(output, index_url, typed_index).write(index_documents(popular))
-    return popular
+    with new_run(spark, output) as run:
+        popular = write_results(places.popular_places(counts, city, threshold), run, "places")
+        open_index(run, index_url, typed_index).write(index_documents(popular))
+        return popular
 
 
-def ingest_point_queries(spark: SparkSession, query_lines: str, output: str) -> DataFrame:
-    """Turn typed "lon, lat" lines into standing queries.
+def _write_queries(lines: DataFrame, run: str) -> DataFrame:
+    screened = with_outcome(parse_query_lines(lines), F.col("is_valid"), "line")
+    return write_results(screened, run, "queries", "outcome").drop("line", "outcome")
+
+
+def ingest_point_queries(spark: SparkSession, query_lines: str, output: str, plain_text: bool = False) -> DataFrame:
+    """Turn typed "lon, lat" lines, in a table or in ``plain_text`` files, into standing queries.
 
     Writes ``queries``, in which unusable lines are quarantined with their text.
     """
-    parsed = parse_query_lines(read_table(spark, query_lines, QUERY_LINES))
-    written = write_results(with_outcome(parsed, F.col("is_valid"), "line"), output, "queries", "outcome")
-    return written.select("query_id", "registered_at", "is_valid", "lon", "lat")
+    with new_run(spark, output) as run:
+        return _write_queries(read_query_lines(spark.read, query_lines, plain_text), run)
 
 
-def report_nearest_taxis(spark: SparkSession, events: str, query_lines: str, output: str) -> DataFrame:
-    """For each standing query, report every drop-off that is the nearest so far. Writes ``queries`` and ``reports``."""
-    queries = ingest_point_queries(spark, query_lines, output)
-    return write_results(nearest.nearest_so_far(queries, read_table(spark, events, RIDE_EVENTS)), output, "reports")
+def report_nearest_taxis(
+    spark: SparkSession, events: str, query_lines: str, output: str, plain_text: bool = False
+) -> DataFrame:
+    """For each standing query, report every drop-off that is the nearest so far.
+
+    Writes ``reports``, and ``queries`` as ``ingest_point_queries`` does.
+    """
+    with new_run(spark, output) as run:
+        queries = _write_queries(read_query_lines(spark.read, query_lines, plain_text), run)
+        return write_results(nearest.nearest_so_far(queries, read_table(spark, events, RIDE_EVENTS)), run, "reports")
 
 
-def predict_travel_times(spark: SparkSession, events: str, output: str, city: City = City()) -> DataFrame:
+def predict_travel_times(
+    spark: SparkSession, events: str, output: str, city: City = City(), min_trips: int = 2
+) -> DataFrame:
     """Predict each starting ride's minutes from the rides that had finished by then. Writes ``predictions``."""
-    predicted = travel_time.predict_online(travel_time.model_events(read_table(spark, events, RIDE_EVENTS), city))
-    return write_results(predicted.select("ride_id", "predicted_minutes"), output, "predictions")
+    seen = travel_time.model_events(read_table(spark, events, RIDE_EVENTS), city)
+    predicted = travel_time.predict_online(seen, min_trips=min_trips)
+    return replace_results(predicted.select("ride_id", "predicted_minutes"), output, "predictions")
 
 
 def fit_travel_models(spark: SparkSession, events: str, output: str, city: City = City()) -> DataFrame:
     """Fit the travel-time line of every destination cell and direction to all trips. Writes ``models``."""
     models = travel_time.fit_models(travel_time.model_events(read_table(spark, events, RIDE_EVENTS), city))
-    return write_results(travel_time.model_lines(models), output, "models")
+    return replace_results(travel_time.model_lines(models), output, "models")
 
 
 def train_city_model(spark: SparkSession, events: str, output: str, city: City = City()) -> DataFrame:
     """Train one travel-time model for the city and test it on later trips. Writes ``model`` and ``evaluation``."""
-    training, test = city_model.split_by_time(read_table(spark, events, RIDE_EVENTS), city)
-    write_results(city_model.CityModel.train(training, city).to_table(spark), output, "model")
-    predicted = _load_city_model(spark, f"{output}/model").predict(test)
-    evaluation = predicted.select("ride_id", "minutes", "baseline_minutes", "predicted_minutes")
-    return write_results(evaluation, output, "evaluation")
+    training, test = split_by_time(read_table(spark, events, RIDE_EVENTS), city)
+    with new_run(spark, output) as run:
+        saved = write_results(CityModel.train(training, city).to_table(spark), run, "model")
+        predicted = CityModel.from_table(saved).predict(test)
+        evaluation = predicted.select("ride_id", "minutes", "baseline_minutes", "predicted_minutes")
+        return write_results(evaluation, run, "evaluation")
 
 
 def apply_city_model(spark: SparkSession, events: str, model: str, output: str, city: City = City()) -> DataFrame:
-    """Predict the minutes of starting rides with a saved city model. Writes ``predictions``."""
-    starts = geofence_filter(read_table(spark, events, RIDE_EVENTS), city).where("is_start AND start_time IS NOT NULL")
-    predicted = _load_city_model(spark, model).predict(starts)
-    return write_results(predicted.select("ride_id", "predicted_minutes"), output, "predictions")
-
+    """Predict the minutes of starting rides with a saved city model. Writes ``predictions``.
 
-def _load_city_model(spark: SparkSession, path: str) -> city_model.CityModel:
-    return city_model.CityModel.from_table(read_table(spark, path, city_model.PARAMETERS))
+    ``model`` is the output folder of ``train_city_model``.
+    """
+    starts = geofence_filter(read_table(spark, events, RIDE_EVENTS), city).where("is_start AND start_time IS NOT NULL")
+    predicted = CityModel.from_table(read_results(spark, model, "model")).predict(starts)
+    return replace_results(predicted.select("ride_id", "predicted_minutes"), output, "predictions")

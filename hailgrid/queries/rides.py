@@ -18,7 +18,7 @@ def geofence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same events, written to a table partitioned by their kind and read back."""
-    return tables.write_results(geofence_filter(spark, data_dir), scratch_folder(spark), "rides", "is_start")
+    return tables.replace_results(geofence_filter(spark, data_dir), scratch_folder(spark), "rides", "is_start")
 
 
 GEOFENCE_FILTER_SQL = f"SELECT * FROM ride_events WHERE {sql.IN_CITY}"

@@ -1,14 +1,30 @@
 """Point queries as dispatchers type them: ``lon, lat``, perhaps followed by further fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hailgrid.functions.geo import is_finite_point
 from hailgrid.functions.text import matches_whole
+from hailgrid.schemas import QUERY_LINES
 
 _DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
 
+def read_query_lines(reader: DataFrameReader | DataStreamReader, path: str, plain_text: bool = False) -> DataFrame:
+    """``schemas.QUERY_LINES`` from a table, or from small text files with one query per line.
+
+    A line in a text file is registered when the file was written. Its id comes from the file's name and its own
+    position, so that it is the same in every run.
+    """
+    if not plain_text:
+        return reader.schema(QUERY_LINES).parquet(path).select(*QUERY_LINES.names)
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    numbered = reader.text(path, wholetext=True).select("_metadata", F.posexplode(lines))
+    named = numbered.select(F.xxhash64("_metadata.file_name", "pos"), "_metadata.file_modification_time", "col")
+    return named.toDF(*QUERY_LINES.names)
+
+
 def _number(position: int) -> Column:
     text = F.btrim(F.get(F.split("line", ",", 3), position), F.lit(" \t"))
     return F.when(matches_whole(text, _DECIMAL), text.try_cast("float"))

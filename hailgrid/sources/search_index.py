@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.schemas import LONG, STRING, record
-from hailgrid.sources.tables import write_batch, write_results
+from hailgrid.sources.tables import write_batch
 
 # Where the documents go, and the columns behind their four string fields.
 INDEX_NAME = "nyc-places"
@@ -78,7 +78,7 @@ class BulkFiles(SearchIndex):
     path: str
 
     def write(self, documents: DataFrame, batch_id: int = 0) -> None:
-        write_results(self.requests(documents), self.path, f"batch={batch_id}", format="text")
+        write_batch(self.requests(documents), self.path, batch_id, format="text")
 
     def current_documents(self, spark: SparkSession) -> DataFrame:
         """What an index holds once all files are posted: the last document under each id."""
@@ -142,7 +142,7 @@ class LiveIndex(SearchIndex):
                     yield pa.RecordBatch.from_pylist(rejected)
 
         rejections = self.requests(documents).mapInArrow(deliver, record(request=STRING, status=LONG))
-        write_batch(rejections, self.output, "rejected_documents", batch_id)
+        write_batch(rejections, f"{self.output}/rejected_documents", batch_id)
 
     def _deliver(self, pending: list[str]) -> list[dict]:
         rejected = []

@@ -1,50 +1,57 @@
-"""A partitioned Parquet table that jobs update in place, all or nothing."""
+"""A partitioned Parquet table that jobs update step by step, each step all or nothing."""
 
 import json
+import uuid
 from collections.abc import Callable, Collection
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailgrid.sources.tables import write_results
 from hailgrid.workspace import Folder, small_table
 
-_MANIFESTS = ("manifest-even.json", "manifest-odd.json")
-
 
 class StoredTable:
     """A table whose partitions can be replaced together, by one writer, without a table format on the cluster.
 
-    Spark cannot safely overwrite files that it is reading. New partitions therefore go to a folder that is not
-    in use, ``files-<n>/part=<value>``, and then a small manifest names the current folder of each partition. A
-    job that stops before that has changed nothing. ``notes`` are saved with the manifest, so a job can record
-    which load or micro-batch the table already contains.
+    Spark cannot safely overwrite files that it is reading. New partitions therefore go to a new folder,
+    ``files-<id>/part=<value>``, and then a small manifest names the current folder of each partition. A job that
+    stops before that has changed nothing. ``notes`` are saved with the manifest, so a job can record which load
+    or micro-batch the table already contains.
 
     ``part`` computes a row's partition, a date or a whole number; without it the table is one partition.
+
+    An instance removes what it wrote itself once that is two versions out of date. It never removes what earlier
+    runs wrote; ``superseded`` lists the folders that a retention policy may.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None):
         self.spark, self.path, self.schema = spark, path, schema
-        self._part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+        self.notes: dict = {}
+        self._part = (F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))).alias("part")
         self._folder = Folder(spark, path)
-        self._history = [{"version": 0, "parts": {}, "notes": {}}]
-        for name in set(_MANIFESTS) & set(self._folder.names()):
-            # The two manifests are written in turn, so the other is whole if a crash has cut one short.
-            text = self._folder.read_text(name)
-            if text.endswith("\n"):
-                self._history.append(json.loads(text))
-        self._history.sort(key=lambda manifest: manifest["version"])
-
-    @property
-    def notes(self) -> dict:
-        return self._history[-1]["notes"]
+        self._homes: dict[str, str] = {}
+        self._own: set[str] = set()
+
+        manifests = self._folder.names("manifest-")
+        self._manifest = manifests[-1] if manifests else "manifest-0"
+        for name in reversed(manifests):
+            # A manifest that a crash has cut short lacks its final line break.
+            if (text := self._folder.read_text(name)).endswith("\n"):
+                saved = json.loads(text)
+                self._homes, self.notes = saved["parts"], saved["notes"]
+                break
 
     @property
     def locations(self) -> dict[str, str]:
         """The folder of each partition that holds rows."""
-        return {part: f"{self.path}/files-{n}/part={part}" for part, n in self._history[-1]["parts"].items()}
+        return {part: f"{self.path}/{home}/part={part}" for part, home in self._homes.items()}
+
+    def superseded(self) -> list[str]:
+        """The partition folders that the current version no longer uses."""
+        homes = (f"{self.path}/{home}" for home in self._folder.names("files-"))
+        stored = {f"{home}/{part}" for home in homes for part in Folder(self.spark, home).names("part=")}
+        return sorted(stored - set(self.locations.values()))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         paths = [path for part, path in self.locations.items() if parts is None or part in parts]
@@ -54,17 +61,15 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **notes) -> None:
         """Make ``rows`` the contents of ``parts``, or of the whole table, and update the ``notes``."""
-        in_use = {n for manifest in self._history[-2:] for n in manifest["parts"].values()}
-        target = next(n for n in count() if n not in in_use)
-        write_results(rows.select(*self.schema.names, self._part.alias("part")), self.path, f"files-{target}", "part")
-
-        names = Folder(self.spark, f"{self.path}/files-{target}").names()
-        written = {name.removeprefix("part="): target for name in names if name.startswith("part=")}
-        kept = {part: n for part, n in self._history[-1]["parts"].items() if parts is not None and part not in parts}
-        self._commit(kept | written, notes)
+        home = f"files-{uuid.uuid4().hex}"
+        rows.select(*self.schema.names, self._part).write.partitionBy("part").parquet(f"{self.path}/{home}")
+        self._own.add(home)
+        written = (name.removeprefix("part=") for name in Folder(self.spark, f"{self.path}/{home}").names("part="))
+        kept = {part: old for part, old in self._homes.items() if parts is not None and part not in parts}
+        self._commit(kept | dict.fromkeys(written, home), notes)
 
     def annotate(self, **notes) -> None:
-        self._commit(self._history[-1]["parts"], notes)
+        self._commit(self._homes, notes)
 
     def merge(
         self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame], moving_key: str | None = None, **notes
@@ -74,17 +79,21 @@ class StoredTable:
         If an update can move a row to another partition, ``moving_key`` names an id that old and new row share.
         Only that column is read to find the partitions that hold the old rows.
         """
-        updates, part = updates.select(*self.schema.names), self._part.alias("part")
-        key = F.col(moving_key) if moving_key else F.lit(0)
-        ranges = updates.groupBy(part).agg(F.min(key).alias("least"), F.max(key).alias("greatest")).collect()
+        updates, key = updates.select(*self.schema.names), F.col(moving_key) if moving_key else F.lit(0)
+        ranges = updates.groupBy(self._part).agg(F.min(key).alias("least"), F.max(key).alias("greatest")).collect()
         touched = {row.part for row in ranges}
-        if moving_key and ranges and (others := self.locations.keys() - touched):
+        if moving_key and ranges and (others := self._homes.keys() - touched):
             in_range = key.between(min(row.least for row in ranges), max(row.greatest for row in ranges))
             holders = self.read(others).where(in_range).join(updates.select(key).distinct(), moving_key, "semi")
-            touched |= {row.part for row in holders.select(part).distinct().collect()}
+            touched |= {row.part for row in holders.select(self._part).distinct().collect()}
         self.replace(resolve(updates.unionByName(self.read(touched))), touched, **notes)
 
-    def _commit(self, parts: dict[str, int], notes: dict) -> None:
-        manifest = {"version": self._history[-1]["version"] + 1, "parts": parts, "notes": self.notes | notes}
-        self._folder.write_text(_MANIFESTS[manifest["version"] % 2], json.dumps(manifest) + "\n")
-        self._history = [self._history[-1], manifest]
+    def _commit(self, homes: dict[str, str], notes: dict) -> None:
+        manifest, notes = f"manifest-{int(self._manifest.removeprefix('manifest-')) + 1:010}", self.notes | notes
+        self._folder.write_text(manifest, json.dumps({"parts": homes, "notes": notes}) + "\n")
+        self._own.add(manifest)
+        outdated = self._own - {manifest, self._manifest, *homes.values(), *self._homes.values()}
+        self._manifest, self._homes, self.notes = manifest, homes, notes
+        for name in outdated:
+            self._folder.remove(name)
+            self._own.remove(name)

@@ -1,4 +1,8 @@
-"""Parquet tables, read whole or as streams, and written in ways that are safe to repeat."""
+"""Parquet tables, read whole or as streams. Writes are safe to repeat and never delete or overwrite a file."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from hailgrid.schemas import FEEDS
+from hailgrid.workspace import Folder
+
+_COMPLETE = "_SUCCESS"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -30,25 +37,58 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_table(spark, feed_path(data_dir, feed), FEEDS[feed])
 
 
-def write_results(rows: DataFrame, output: str, name: str, *partition_by: str, format: str = "parquet") -> DataFrame:
-    """Write the table ``<output>/<name>`` in place of its earlier contents, and read it back.
+@contextmanager
+def new_run(spark: SparkSession, output: str) -> Iterator[str]:
+    """A new folder ``<output>/run-<n>`` for the tables of a batch job.
 
-    Nothing else in ``output`` is touched.
+    They replace the earlier output, all together, when the ``with`` block ends without an error. Until then
+    ``read_results`` gives the earlier tables. Old runs stay in place for a retention policy to remove.
     """
-    path = f"{output}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).format(format).save(path)
-    return rows.sparkSession.read.schema(rows.schema).format(format).load(path).select(*rows.columns)
+    earlier = Folder(spark, output).names("run-")
+    run = f"{output}/run-{int(earlier[-1].removeprefix('run-')) + 1 if earlier else 1:06}"
+    yield run
+    Folder(spark, run).write_text(_COMPLETE, "")
+
+
+def read_results(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The table ``name`` as the last complete run that wrote it under ``output`` left it."""
+    folder = Folder(spark, output)
+    for run in reversed(folder.names("run-")):
+        if f"{run}/{_COMPLETE}" in folder and f"{run}/{name}" in folder:
+            return spark.read.parquet(f"{output}/{run}/{name}")
+    raise FileNotFoundError(f"no complete run under {output} has a table {name}")
 
 
-def write_batch(rows: DataFrame, output: str, name: str, batch_id: int) -> DataFrame:
-    """Add a micro-batch to the table ``<output>/<name>``. A replay of the batch replaces it and adds nothing."""
-    return write_results(rows, f"{output}/{name}", f"batch={batch_id}")
+def write_results(rows: DataFrame, run: str, name: str, *partition_by: str) -> DataFrame:
+    """Write the new table ``<run>/<name>`` and read it back."""
+    rows.write.partitionBy(*partition_by).parquet(f"{run}/{name}")
+    return read_table(rows.sparkSession, f"{run}/{name}", rows.schema)
 
 
-def table_sink(rows: DataFrame, output: str, name: str, *partition_by: str) -> DataStreamWriter:
-    """Append a stream to the table ``<output>/<name>``, each row exactly once."""
-    return rows.writeStream.format("parquet").option("path", f"{output}/{name}").partitionBy(*partition_by)
+def replace_results(rows: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:
+    """``write_results`` in a ``new_run`` of its own."""
+    with new_run(rows.sparkSession, output) as run:
+        return write_results(rows, run, name, *partition_by)
+
+
+def write_batch(rows: DataFrame, table: str, batch_id: int, format: str = "parquet") -> DataFrame:
+    """Add a micro-batch to a table as the folder ``batch=<id>``, and read it back.
+
+    The folder appears whole, by a rename. A replay of the batch finds it there and adds nothing.
+    """
+    folder, batch, pending = Folder(rows.sparkSession, table), f"batch={batch_id}", f"_pending-{uuid.uuid4().hex}"
+    if batch in folder:
+        # Stateful operators save their state only if their output is read to the end.
+        rows.write.format("noop").mode("append").save()
+    else:
+        rows.write.format(format).save(f"{table}/{pending}")
+        folder.rename(pending, batch)
+    return rows.sparkSession.read.schema(rows.schema).format(format).load(f"{table}/{batch}")
+
+
+def table_sink(rows: DataFrame, table: str, *partition_by: str) -> DataStreamWriter:
+    """Append a stream to a table, each row exactly once."""
+    return rows.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
 
 
 def with_outcome(rows: DataFrame, is_valid: Column, raw: str) -> DataFrame:

@@ -12,9 +12,9 @@ from hailgrid.operators.running import running_reduce_from_end
 from hailgrid.operators.sketches import frequent_items
 from hailgrid.operators.windows import FEED_WINDOW, in_tumbling_window, with_ingest_time
 from hailgrid.operators.words import tokenize
-from hailgrid.schemas import KEYED_PAIRS, STRING, TEXT_LINES, TIMESTAMP, TOKEN_ITEMS, record
+from hailgrid.schemas import KEYED_PAIRS, LONG, STRING, TEXT_LINES, TIMESTAMP, TOKEN_ITEMS, record
 from hailgrid.sources.stored_table import StoredTable
-from hailgrid.sources.tables import stream_table, table_sink, write_batch, write_results
+from hailgrid.sources.tables import stream_table, table_sink, write_batch
 from hailgrid.sources.text_files import stream_lines
 from hailgrid.streaming.runtime import (
     Run,
@@ -33,7 +33,7 @@ def _windowed_words(lines: DataFrame, window: timedelta) -> DataFrame:
 
 def _count_words(run: Run, words: DataFrame, output: str) -> list[StreamingQuery]:
     counts = aggregate_until_closed(run, words, ["word"], "received_at", timedelta(0), F.count("*").alias("cnt"))
-    return run.start(table_sink(counts, output, "counts"))
+    return run.start(table_sink(counts, f"{output}/counts"))
 
 
 def count_words(
@@ -56,20 +56,21 @@ def count_words_by_clock(
     return _count_words(Run(spark, output, schedule), words, output)
 
 
+def open_frequent_words(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/frequent_words", record(word=STRING, cnt=LONG, total=LONG))
+
+
 def track_frequent_words(
     spark: SparkSession, lines: str, output: str, one_in: int = 1000, schedule: Schedule = Schedule()
 ) -> list[StreamingQuery]:
-    """Track the words that make up one in ``one_in`` of an endless feed. Keeps ``frequent_words`` current.
+    """Track the words that make up one in ``one_in`` of an endless feed, in the stored table ``frequent_words``.
 
     The whole state is one sketch of fixed size, however large the vocabulary grows.
     """
-
-    def publish(report: DataFrame, batch_id: int) -> None:
-        write_results(report, output, "frequent_words")
-
+    run, table = Run(spark, output, schedule), open_frequent_words(spark, output)
     words = tokenize(stream_table(spark, lines, TEXT_LINES, schedule.max_files), keep_empty=False)
     frequent = frequent_items(words, F.col("word"), one_in).withColumnRenamed("item", "word")
-    return Run(spark, output, schedule).start(frequent.writeStream.outputMode("complete").foreachBatch(publish))
+    return run.start(frequent.writeStream.outputMode("complete").foreachBatch(lambda report, _: table.replace(report)))
 
 
 def sum_per_key(spark: SparkSession, pairs: str, output: str, schedule: Schedule = Schedule()) -> list[StreamingQuery]:
@@ -77,7 +78,7 @@ def sum_per_key(spark: SparkSession, pairs: str, output: str, schedule: Schedule
 
     def emit(arrivals: DataFrame, closing: DataFrame, batch_id: int) -> None:
         summed = running_reduce_from_end(arrivals, closing, ["pair_key"], "seq", "amount")
-        write_batch(summed.select("seq", "pair_key", "total"), output, "totals", batch_id)
+        write_batch(summed.select("seq", "pair_key", "total"), f"{output}/totals", batch_id)
 
     feed = stream_table(spark, pairs, KEYED_PAIRS, schedule.max_files).drop("received_at")
     totals = feed.groupBy("pair_key").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("total"))
@@ -96,7 +97,7 @@ def tag_items(
 
     def tag(items: DataFrame, listings: DataFrame, batch_id: int) -> None:
         tagged = control_tag(items.where("is_control"), items.where("NOT is_control"), listings.dropna())
-        write_batch(tagged, output, "tagged", batch_id)
+        write_batch(tagged, f"{output}/tagged", batch_id)
 
     feeds = _both_feeds(spark, control, data).drop("received_at")
     first_seq = F.min(F.when(F.col("is_control"), F.col("seq"))).alias("first_seq")
@@ -116,7 +117,8 @@ def tag_items_while_listed(
 
     def tag(items: DataFrame, in_force: DataFrame, batch_id: int) -> DataFrame:
         listings = items.where("is_control").select(*in_force.columns).unionByName(in_force)
-        write_batch(tag_while_listed(listings, items.where("NOT is_control"), lifetime), output, "tagged", batch_id)
+        tagged = tag_while_listed(listings, items.where("NOT is_control"), lifetime)
+        write_batch(tagged, f"{output}/tagged", batch_id)
         current = listings.dropna().where(shifted("received_at", lifetime) > latest(items, "received_at"))
         return current.groupBy("token").agg(F.max("received_at").alias("received_at"))
 

@@ -20,7 +20,7 @@ def ingest_ride_files(
     """Load gzip ride files as they land. Appends to ``rides``, in which invalid lines are quarantined."""
     lines = with_event_time(stream_rides(spark, files, schedule.max_files))
     screened = with_outcome(lines, F.col("verdict") == VALID, "line")
-    return Run(spark, output, schedule).start(table_sink(screened, output, "rides", "outcome"))
+    return Run(spark, output, schedule).start(table_sink(screened, f"{output}/rides", "outcome"))
 
 
 def cleanse_rides(
@@ -28,7 +28,7 @@ def cleanse_rides(
 ) -> list[StreamingQuery]:
     """Pass on the events of rides that both start and end inside the city. Appends to ``rides``."""
     kept = geofence_filter(stream_table(spark, events, RIDE_EVENTS, schedule.max_files), city)
-    return Run(spark, output, schedule).start(table_sink(with_event_time(kept), output, "rides"))
+    return Run(spark, output, schedule).start(table_sink(with_event_time(kept), f"{output}/rides"))
 
 
 def publish_rides(
@@ -47,7 +47,7 @@ def publish_ride_files(
     messages = rides_to_messages(geofence_filter(lines.where(is_valid), city))
     invalid = lines.where(~is_valid).select("file_name", "line", "verdict")
     run = Run(spark, output, schedule)
-    return run.start(topic.publisher(messages), quarantine=table_sink(invalid, output, "quarantine"))
+    return run.start(topic.publisher(messages), quarantine=table_sink(invalid, f"{output}/quarantine"))
 
 
 def consume_rides(
@@ -56,4 +56,4 @@ def consume_rides(
     """Decode a ride topic from its start. Appends to ``rides``, in which invalid messages are quarantined."""
     decoded = rides_from_messages(topic.subscribe(spark, schedule.max_files))
     screened = with_outcome(decoded, F.col("is_valid"), "payload")
-    return Run(spark, output, schedule).start(table_sink(screened, output, "rides", "outcome"))
+    return Run(spark, output, schedule).start(table_sink(screened, f"{output}/rides", "outcome"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hailgrid.functions.clock import QUARTER_HOUR, shifted
 from hailgrid.operators.nearest import nearest_arrival, nearest_so_far, usable_queries
 from hailgrid.schemas import FLOAT, LONG, POINT_QUERIES, QUERY_LINES, RIDE_EVENTS, TIMESTAMP, record
-from hailgrid.sources.query_lines import parse_query_lines
+from hailgrid.sources.query_lines import parse_query_lines, read_query_lines
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import stream_table, write_batch
 from hailgrid.streaming.runtime import Run, Schedule, each_batch_with_table, latest, side, side_by_side
@@ -19,25 +19,31 @@ _BEST_DROPOFF = record(km=FLOAT, arrived_at=TIMESTAMP, ride_id=LONG, taxi_id=LON
 
 
 def report_nearest_taxis(
-    spark: SparkSession, events: str, query_lines: str, output: str, schedule: Schedule = Schedule()
+    spark: SparkSession,
+    events: str,
+    query_lines: str,
+    output: str,
+    plain_text: bool = False,
+    schedule: Schedule = Schedule(),
 ) -> list[StreamingQuery]:
     """Take typed queries while rides flow, and report to each whenever a nearer drop-off arrives.
 
-    Appends to ``reports``, and rejected query lines to ``quarantine``. Queries never expire.
+    Queries land in a table or as ``plain_text`` files, and never expire. Appends to ``reports``, and rejected
+    query lines to ``quarantine``.
     """
     run = Run(spark, output, schedule)
 
     def report(batch: DataFrame, standing: DataFrame, batch_id: int) -> DataFrame:
         typed = parse_query_lines(side(batch, "query"))
-        write_batch(typed.where("NOT is_valid").select(*QUERY_LINES.names), output, "quarantine", batch_id)
+        write_batch(typed.where("NOT is_valid").select(*QUERY_LINES.names), f"{output}/quarantine", batch_id)
         queries = typed.where("is_valid").select(*POINT_QUERIES.names).unionByName(standing, allowMissingColumns=True)
         reports = nearest_so_far(queries, side(batch, "ride"), "arrived_at")
-        reports = write_batch(reports.withColumnRenamed("event_time", "arrived_at"), output, "reports", batch_id)
+        reports = write_batch(reports.withColumnRenamed("event_time", "arrived_at"), f"{output}/reports", batch_id)
         improved = queries.join(reports.groupBy("query_id").agg(F.min("km").alias("km")), "query_id", "left")
         return improved.withColumn("best_km", F.least("best_km", "km"))
 
     feeds = side_by_side(
-        ride=stream_table(spark, events, RIDE_EVENTS), query=stream_table(spark, query_lines, QUERY_LINES)
+        ride=stream_table(spark, events, RIDE_EVENTS), query=read_query_lines(spark.readStream, query_lines, plain_text)
     )
     table = StoredTable(spark, f"{run.state}/standing_queries", record(POINT_QUERIES, best_km=FLOAT))
     return run.start(each_batch_with_table(feeds, table, report))
@@ -65,7 +71,7 @@ def answer_rider_queries(
         closed = shifted("registered_at", open_for) <= now
         updated = materialize(queries.join(found, "query_id", "left").withColumn("best", F.least("best", "found")))
         answers = updated.where(closed).select("query_id", "best.taxi_id", "best.ride_id", "best.km")
-        write_batch(answers, output, "answers", batch_id)
+        write_batch(answers, f"{output}/answers", batch_id)
         return updated.where(~closed)
 
     feeds = side_by_side(

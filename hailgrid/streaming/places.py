@@ -36,7 +36,7 @@ def index_sink(places: DataFrame, output: str, index: SearchIndex) -> DataStream
     """Append popular places to the table ``places`` and write their documents to ``index``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        index.write(index_documents(write_batch(batch, output, "places", batch_id)), batch_id)
+        index.write(index_documents(write_batch(batch, f"{output}/places", batch_id)), batch_id)
 
     return places.writeStream.foreachBatch(write)
 
@@ -44,7 +44,7 @@ def index_sink(places: DataFrame, output: str, index: SearchIndex) -> DataStream
 def _rides_and_quarantine(run: Run, topic: Topic, output: str) -> tuple[DataFrame, DataStreamWriter]:
     decoded = rides_from_messages(topic.subscribe(run.spark, run.schedule.max_files))
     rides = decoded.where("is_valid").withColumnRenamed("published_at", "arrived_at")
-    return rides, table_sink(decoded.where("NOT is_valid").select(*RIDE_MESSAGES.names), output, "quarantine")
+    return rides, table_sink(decoded.where("NOT is_valid").select(*RIDE_MESSAGES.names), f"{output}/quarantine")
 
 
 def track_popular_places(

@@ -34,7 +34,7 @@ def drop_redeliveries(
     def keep_new(arrivals: DataFrame, totals: DataFrame, batch_id: int) -> None:
         # An event is new if all its deliveries so far are in this batch.
         new = first_deliveries(arrivals).join(totals, [*EVENT_KEY, "deliveries"], "semi")
-        write_batch(new.select(*RIDE_EVENTS.names), output, "events", batch_id)
+        write_batch(new.select(*RIDE_EVENTS.names), f"{output}/events", batch_id)
 
     rides = stream_table(spark, events, RIDE_EVENTS, schedule.max_files)
     seen = rides.groupBy(*EVENT_KEY).agg(F.count("*").alias("deliveries"))
@@ -83,7 +83,7 @@ def pair_rides(
             elapsed("start.start_time", "end.end_time").alias("minutes"),
             later.alias("paired_at"),
         )
-        write_batch(trips, output, "trips", batch_id)
+        write_batch(trips, f"{output}/trips", batch_id)
 
     rides = stream_table(spark, events, RIDE_EVENTS, schedule.max_files)
     run = Run(spark, output, schedule)
@@ -108,7 +108,7 @@ def alert_on_open_rides(
             still_open = started.unionByName(pending).join(ends, "ride_id", "left")
             still_open = still_open.where("ended_at IS NULL OR ended_at > deadline").drop("ended_at")
             overdue = F.col("deadline") < latest(arrivals, "arrived_at")
-            write_batch(still_open.where(overdue), output, "alerts", batch_id)
+            write_batch(still_open.where(overdue), f"{output}/alerts", batch_id)
             return still_open.where(~overdue)
 
         advance(table, batch_id, raise_alerts)
@@ -140,7 +140,12 @@ def track_taxi_positions(
 
 
 def predict_travel_times(
-    spark: SparkSession, events: str, output: str, city: City = City(), schedule: Schedule = Schedule()
+    spark: SparkSession,
+    events: str,
+    output: str,
+    city: City = City(),
+    min_trips: int = 2,
+    schedule: Schedule = Schedule(),
 ) -> list[StreamingQuery]:
     """Predict each starting ride from the rides whose END arrived before it. Appends to ``predictions``.
 
@@ -149,8 +154,8 @@ def predict_travel_times(
     run = Run(spark, output, schedule)
 
     def predict_and_learn(seen: DataFrame, models: DataFrame, batch_id: int) -> DataFrame:
-        predicted = travel_time.predict_online(seen, "arrived_at", earlier=models)
-        write_batch(predicted.select("ride_id", "arrived_at", "predicted_minutes"), output, "predictions", batch_id)
+        predicted = travel_time.predict_online(seen, "arrived_at", models, min_trips)
+        write_batch(predicted.select("ride_id", "arrived_at", "predicted_minutes"), f"{output}/predictions", batch_id)
         return travel_time.fit_models(seen, earlier=models)
 
     rides = travel_time.model_events(stream_table(spark, events, RIDE_EVENTS, schedule.max_files), city)

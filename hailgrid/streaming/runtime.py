@@ -57,6 +57,9 @@ class Run:
         self.spark, self.schedule = spark, schedule
         self.state = schedule.state or f"{output}/state"
         self._end_marker: str | None = None
+        # A job without state counts its batches from 0, and would take those already in a table for replays.
+        if "checkpoints" not in Folder(spark, self.state) and set(Folder(spark, output).names()) - {"state"}:
+            raise ValueError(f"{output} is not empty, but {self.state} holds no state to resume from")
 
     def with_end_marker(self, rows: DataFrame, clock: str) -> DataFrame:
         """``rows``, followed at the end of the input by one row that is null but for a ``clock`` at the end of time."""

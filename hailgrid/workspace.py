@@ -68,22 +68,38 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """The entries of the folder; none if it does not exist."""
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The entries whose names begin with ``prefix``, sorted; none if the folder does not exist."""
         if not self._files.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._hadoop_path(self._root, name))
+        stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._files.create(self._hadoop_path(self._root, name), True)
+        """Write a new file; an existing one is an error."""
+        stream = self._files.create(self._entry(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self._root}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry. Callers pass only names that they have created themselves in this run."""
+        self._files.delete(self._entry(name), True)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self._root, name)

@@ -98,7 +98,7 @@ def test_the_city_model_beats_the_plain_line_and_serves_another_job(spark, sampl
     model_error, baseline_error = tested.agg(*errors).first()
     assert model_error < 0.75 * baseline_error
 
-    applied = apply_city_model(spark, events, str(tmp_path / "model"), str(tmp_path))
+    applied = apply_city_model(spark, events, str(tmp_path), str(tmp_path / "applied"))
     assert tested.join(applied, ["ride_id", "predicted_minutes"], "semi").count() > 0.9 * tested.count()
 
 

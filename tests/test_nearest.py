@@ -73,7 +73,7 @@ def test_matching_equals_greedy_over_all_pairs(spark, data_dir):
 def test_matching_is_exact_when_shortlists_run_out_and_tasks_clash(spark, awkward_dir):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        matched = tuples(match_taxis(*_feeds(spark, awkward_dir), shortlist=7))
+        matched = tuples(match_taxis(*_feeds(spark, awkward_dir), shortlist=7, size=BlockSize(most_offers=500)))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert matched == _greedy_over_all_pairs(awkward_dir)

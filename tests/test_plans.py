@@ -1,10 +1,12 @@
 """Batch jobs: what they write, reruns, interrupted loads and the shape of their plans."""
 
 import gzip
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from hailgrid import cli
 from hailgrid.functions.clock import MINUTE, SlidingWindows
@@ -15,7 +17,7 @@ from hailgrid.queries import rides as statements
 from hailgrid.schemas import LONG, QUERY_LINES, record
 from hailgrid.sources.search_index import BulkFiles
 from hailgrid.sources.stored_table import StoredTable
-from hailgrid.sources.tables import feed_path, quarantined
+from hailgrid.sources.tables import feed_path, new_run, quarantined, read_results, replace_results, write_results
 from hailgrid.streaming.runtime import Schedule, Until
 from hailgrid.workspace import Folder, scratch_folder
 from tests.support import assert_same_rows, at, dropoff, duck, km_north, pickup, tuples, write_rows
@@ -38,7 +40,7 @@ def test_cleansing_quarantines_bad_lines_and_a_rerun_replaces_the_output(spark,
 
     (output / "unrelated.txt").write_text("kept")
     cli.main(["cleanse-ride-files", "--files", str(files), "--output", str(output), "--city", "1,47,3,49"])
-    written = spark.read.parquet(str(output / "rides"))
+    written = read_results(spark, str(output), "rides")
     assert tuples(written, "outcome", "ride_id", "file_name", "line", "verdict") == [
         ("accepted", 2, "day.csv.gz", None, "ok"),
         ("quarantined", None, "day.csv.gz", "broken", "field_count"),
@@ -49,7 +51,7 @@ def test_cleansing_quarantines_bad_lines_and_a_rerun_replaces_the_output(spark,
 def test_rejected_query_lines_are_quarantined_with_their_text(spark, tmp_path):
     lines = write_rows(tmp_path / "lines.parquet", [(1, at(0), "1, 2"), (2, at(0), "here")], QUERY_LINES)
     rides.ingest_point_queries(spark, lines, str(tmp_path))
-    assert tuples(quarantined(spark.read.parquet(str(tmp_path / "queries"))), "query_id", "line") == [(2, "here")]
+    assert tuples(quarantined(read_results(spark, str(tmp_path), "queries")), "query_id", "line") == [(2, "here")]
 
 
 def test_the_archive_moves_a_replaced_event_and_leaves_other_days_alone(spark, tmp_path, monkeypatch):
@@ -113,14 +115,49 @@ def test_late_events_reissue_only_the_places_they_change_even_after_a_crash(spar
     assert requests.count('"cnt":') == BulkFiles(f"{output}/documents").current_documents(spark).count() == 2
 
 
-def test_a_stored_table_reuses_its_folders_and_survives_a_torn_manifest(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), record(id=LONG))
-    for version in range(1, 7):
-        table.replace(table.read().union(spark.range(version, version + 1)), last=version)
-    assert len(list(tmp_path.glob("files-*"))) == 3
-    Folder(spark, str(tmp_path)).write_text("manifest-even.json", '{"version": 6, "par')
-    reopened = StoredTable(spark, str(tmp_path), record(id=LONG))
-    assert (reopened.notes, reopened.read().count()) == ({"last": 5}, 5)
+def test_a_stored_table_removes_only_its_own_outdated_files(spark, tmp_path):
+    for versions in (range(1, 5), range(5, 9)):
+        table = StoredTable(spark, str(tmp_path), record(id=LONG))
+        inherited = set(tmp_path.iterdir())
+        for version in versions:
+            table.replace(table.read().union(spark.range(version, version + 1)))
+        assert inherited <= set(tmp_path.iterdir())
+        assert len(set(tmp_path.glob("files-*")) - inherited) == 2
+    assert table.read().count() == 8
+    assert len(table.superseded()) == 3
+
+
+def test_a_stored_table_ignores_a_torn_manifest_and_refuses_a_second_writer(spark, tmp_path):
+    def reopen() -> StoredTable:
+        return StoredTable(spark, str(tmp_path), record(id=LONG))
+
+    reopen().replace(spark.range(3), load="first")
+    (tmp_path / "manifest-0000000002").write_text('{"parts": {"al')
+    table, rival = reopen(), reopen()
+    assert (table.notes, table.read().count()) == ({"load": "first"}, 3)
+    table.annotate(load="second")
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        rival.annotate(load="other")
+    assert reopen().notes == {"load": "second"}
+
+
+def test_a_failed_rerun_leaves_the_earlier_output_current(spark, tmp_path):
+    output = str(tmp_path)
+    replace_results(spark.range(1), output, "numbers")
+    with pytest.raises(OSError), new_run(spark, output) as run:
+        _crash(write_results(spark.range(2), run, "numbers"))
+    assert read_results(spark, output, "numbers").count() == 1
+    replace_results(spark.range(3), output, "numbers")
+    assert read_results(spark, output, "numbers").count() == 3
+
+
+def test_queries_in_plain_text_get_stable_ids_and_the_time_of_their_file(spark, tmp_path):
+    typed = tmp_path / "typed.txt"
+    typed.write_text("1, 2\r\n1, 2\n")
+    os.utime(typed, (0, at(5).timestamp()))
+    first, again = (tuples(rides.ingest_point_queries(spark, str(typed), str(tmp_path), True)) for _ in range(2))
+    assert [row[1:] for row in first] == [(at(5), True, 1, 2)] * 2
+    assert first == again and first[0] != first[1]
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

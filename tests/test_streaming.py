@@ -1,6 +1,7 @@
 """Streaming jobs on a few rows each. Every run is a restart, since it begins from the saved state alone."""
 
 import gzip
+import os
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -8,11 +9,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hailgrid.schemas import KEYED_PAIRS, POINT_QUERIES, QUERY_LINES, RIDE_MESSAGES, TEXT_LINES, TOKEN_ITEMS
+from hailgrid.operators.rides import with_event_time
+from hailgrid.operators.windows import sliding_count, tumbling_sum
+from hailgrid.schemas import (
+    KEYED_PAIRS,
+    POINT_QUERIES,
+    QUERY_LINES,
+    RIDE_EVENTS,
+    RIDE_MESSAGES,
+    TEXT_LINES,
+    TOKEN_ITEMS,
+)
 from hailgrid.sources.search_index import BulkFiles
+from hailgrid.sources.stored_table import StoredTable
+from hailgrid.sources.tables import stream_table, table_sink
 from hailgrid.sources.topics import FolderTopic
 from hailgrid.streaming import feeds, ingest, nearest, places, rides
-from hailgrid.streaming.runtime import Schedule, Until
+from hailgrid.streaming.runtime import Run, Schedule, Until
 from tests.support import CENTRE, at, dropoff, epoch_ms, km_north, land, pickup, tuples
 
 CATCH_UP, FINISH = Schedule(Until.CAUGHT_UP), Schedule(Until.END_OF_INPUT)
@@ -127,7 +140,7 @@ def test_standing_queries_keep_their_best_distance(spark, source, output, tmp_pa
     ]
     for lines, events in waves:
         folders = land(source, events), land(tmp_path / "lines", lines, QUERY_LINES)
-        nearest.report_nearest_taxis(spark, *folders, output.path, CATCH_UP)
+        nearest.report_nearest_taxis(spark, *folders, output.path, schedule=CATCH_UP)
         output.lose_last_commit()
     assert output.rows("reports", "query_id", "ride_id") == [(1, 1), (1, 3), (2, 2), (2, 3)]
     assert output.rows("quarantine", "line") == [("nowhere",)]
@@ -157,9 +170,9 @@ def test_models_learn_each_trip_once_across_restarts(spark, source, output):
 
 
 def test_state_that_does_not_fit_the_checkpoint_is_refused(spark, source, output):
-    manifest = output.folder / "state/models/manifest-odd.json"
+    manifest = output.folder / "state/models/manifest-0000000001"
     manifest.parent.mkdir(parents=True)
-    manifest.write_text('{"version": 1, "parts": {}, "notes": {"batch_id": 41}}\n')
+    manifest.write_text('{"parts": {}, "notes": {"batch_id": 41}}\n')
     with pytest.raises(StreamingQueryException, match="is at batch 41"):
         rides.predict_travel_times(spark, land(source, [pickup(1, 0)]), output.path, schedule=CATCH_UP)
 
@@ -225,7 +238,8 @@ def test_the_jobs_own_clock_closes_a_window_while_the_feed_is_silent(spark, sour
 def test_frequent_words_are_remembered_while_rare_ones_overflow_the_sketch(spark, source, output):
     for line in ("early " * 300, " ".join(f"rare{n}" for n in range(1400)) + " late" * 300):
         feeds.track_frequent_words(spark, land(source, [(0, at(0), line)], TEXT_LINES), output.path, 10, CATCH_UP)
-    assert output.rows("frequent_words") == [(word, pytest.approx(300, abs=50), 2000) for word in ("early", "late")]
+    reported = tuples(feeds.open_frequent_words(spark, output.path).read())
+    assert reported == [(word, pytest.approx(300, abs=50), 2000) for word in ("early", "late")]
 
 
 def test_running_sums_carry_over_a_restart(spark, source, output):
@@ -255,4 +269,32 @@ def test_listings_lapse_unless_renewed(spark, source, output):
     for wave in (([(0, "x"), (0, "y"), (30, "y")], [(0, "x")]), ([], [(59, "x"), (60, "x"), (61, "y")])):
         feeds.tag_items_while_listed(spark, *_land_items(source, *wave), output.path, schedule=CATCH_UP)
     assert output.rows("tagged", "seq", "listed_at") == [(0, at(0)), (59, at(0)), (60, None), (61, at(0.5))]
-    assert output.rows("state/listings/files-1", "token") == [("y",)]
+    remembered = StoredTable(spark, f"{output.path}/state/listings", TOKEN_ITEMS).read()
+    assert tuples(remembered, "token") == [("y",)]
+
+
+def test_window_operators_follow_an_event_time_watermark(spark, source, output):
+    events = stream_table(spark, land(source, [pickup(1, 7), pickup(2, 9), pickup(3, 15.9)]), RIDE_EVENTS)
+    timed = with_event_time(events, timedelta(seconds=60))
+    counts = sliding_count(timed, ["is_start"], "event_time")
+    sums = tumbling_sum(timed, ["is_start"], "event_time", "ride_id", timedelta(minutes=5))
+    run = Run(spark, output.path, CATCH_UP)
+    run.start(table_sink(counts, f"{output.path}/counts"), sums=table_sink(sums, f"{output.path}/sums"))
+    assert output.rows("counts") == [(True, epoch_ms(10), 2)]
+    assert output.rows("sums") == [(True, epoch_ms(10), 2, 3)]
+
+
+def test_queries_can_land_as_plain_text(spark, source, output, tmp_path):
+    typed = tmp_path / "typed/queries.txt"
+    typed.parent.mkdir()
+    typed.write_text("-74, 40.75\n")
+    os.utime(typed, (0, at(5).timestamp()))
+    events = land(source, [dropoff(1, 0, 4), dropoff(2, 0, 5, to=km_north(1))])
+    nearest.report_nearest_taxis(spark, events, str(typed.parent), output.path, plain_text=True, schedule=CATCH_UP)
+    assert output.rows("reports", "ride_id") == [(2,)]
+
+
+def test_a_job_without_state_does_not_write_into_earlier_results(spark, source, output):
+    (output.folder / "rides").mkdir(parents=True)
+    with pytest.raises(ValueError, match="no state to resume from"):
+        ingest.cleanse_rides(spark, str(source), output.path, schedule=CATCH_UP)
