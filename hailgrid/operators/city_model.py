@@ -3,9 +3,6 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.feature import Interaction, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +11,7 @@ from hailgrid.functions.geo import City, distance_km
 from hailgrid.functions.regression import fitted_line, moments_of
 from hailgrid.operators.quantiles import value_at_share
 from hailgrid.operators.rides import city_trips, trip_features
+from hailgrid.operators.ridge import ridge_weights
 from hailgrid.schemas import DOUBLE, STRING, record
 from hailgrid.workspace import small_table
 
@@ -48,17 +46,6 @@ def _with_terms(rides: DataFrame, centre_lon: float, centre_lat: float) -> DataF
     return trip_features(rides).withColumns(inputs).withColumns(terms)
 
 
-def _examples(trips: DataFrame, centre_lon: float, centre_lat: float) -> DataFrame:
-    examples = _with_terms(trips, centre_lon, centre_lat).select(
-        array_to_vector(F.array(*_TERMS)).alias("terms", metadata={"ml_attr": {"num_attrs": len(_TERMS)}}),
-        F.col("hour").alias("hour", metadata={"ml_attr": {"type": "nominal", "vals": _HOURS}}),
-        "length",
-        F.log1p("minutes").alias("label"),
-    )
-    examples = Interaction(inputCols=["hour", "length"], outputCol="hours").transform(examples)
-    return VectorAssembler(inputCols=["terms", "hours"], outputCol="features").transform(examples)
-
-
 @dataclass(frozen=True)
 class CityModel:
     """A ridge regression of log travel time, and the plain line in the distance that it has to beat.
@@ -74,10 +61,11 @@ class CityModel:
         if baseline is None:
             return cls({})
         centre = {"centre_lon": (city.west + city.east) / 2, "centre_lat": (city.south + city.north) / 2}
-        fit = LinearRegression(solver="normal", regParam=5e-4, standardization=False).fit(_examples(trips, **centre))
+        by_hour = F.array_insert(F.array_repeat(F.lit(0.0), len(_HOURS) - 1), F.col("hour") + 1, F.col("length"))
+        features = F.concat(F.array(F.lit(1.0), *_TERMS), by_hour)
+        weights = ridge_weights(_with_terms(trips, **centre), features, F.log1p("minutes"), penalty=5e-4)
         line = {"baseline_intercept": baseline.intercept, "baseline_slope": baseline.slope}
-        weights = dict(zip([*_TERMS, *_HOURS], fit.coefficients.toArray().tolist(), strict=True))
-        return cls({**centre, **line, "intercept": fit.intercept, **weights})
+        return cls(centre | line | dict(zip(["intercept", *_TERMS, *_HOURS], weights, strict=True)))
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add ``baseline_minutes`` and ``predicted_minutes`` to rides, finished or not, in a table or a stream."""

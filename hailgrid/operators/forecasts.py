@@ -3,9 +3,9 @@
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, HOUR, SlidingWindows, micros, millis, period_number, period_start
@@ -13,6 +13,7 @@ from hailgrid.functions.geo import City
 from hailgrid.operators.places import POPULAR_THRESHOLD
 from hailgrid.operators.quantiles import value_at_share
 from hailgrid.operators.rides import city_pickups
+from hailgrid.operators.ridge import ridge_weights
 from hailgrid.operators.windows import in_sliding_windows
 from hailgrid.workspace import materialize
 
@@ -22,10 +23,6 @@ TRAINING_SHARE = Fraction(4, 5)
 _FEWEST_EXAMPLES = 30
 
 
-def _with_features(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.withColumns(features))
-
-
 def _hourly_history(counts: DataFrame, blocks: int, memory: timedelta) -> DataFrame:
     """Every block in every hour with a pick-up anywhere, with what was known about it before that hour."""
     by_block = F.map_from_entries(F.collect_list(F.struct("block", "pickups")))
@@ -59,25 +56,22 @@ def demand_forecast(events: DataFrame, city: City = City(), memory: timedelta =
     block, hour = city.blocks.locate("lon", "lat").alias("block"), period_number("event_time", HOUR).alias("hour")
     counts = materialize(city_pickups(events, city).groupBy(block, hour).agg(F.count("*").alias("pickups")))
     cut = F.lit(value_at_share(counts, F.col("hour"), TRAINING_SHARE, weight="pickups"))
-    guesses = {
-        "own": F.col("previous_pickups"),
-        "recent": F.col("share") * F.col("previous_citywide"),
-        "usual": F.col("share") * F.coalesce("usual_citywide", "previous_citywide"),
-    }
-    known = _hourly_history(counts, city.blocks.size, memory).where(F.col("first_hour") < cut)
-    history = _with_features(materialize(known), guesses)
+    guesses = [
+        F.col("previous_pickups"),
+        F.col("share") * F.col("previous_citywide"),
+        F.col("share") * F.coalesce("usual_citywide", "previous_citywide"),
+    ]
+    history = materialize(_hourly_history(counts, city.blocks.size, memory).where(F.col("first_hour") < cut))
     training = history.where((F.col("hour") < cut) & F.col("usual_citywide").isNotNull())
-    test = history.where(F.col("hour") >= cut)
-
-    examples, spread = training.agg(F.count("*"), F.var_pop("pickups")).first()
-    if examples >= _FEWEST_EXAMPLES and spread > 0:
-        blend = LinearRegression(labelCol="pickups", fitIntercept=False, solver="normal", regParam=1e-3)
-        test = blend.fit(training).transform(test)
-    else:
-        test = test.withColumn("prediction", sum(map(F.col, guesses)) / len(guesses))
-    hour_start = F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start")
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
-    return test.select("block", hour_start, "pickups", "previous_pickups", forecast)
+    weights = ridge_weights(training, F.array(*guesses), F.col("pickups"), 1e-3, _FEWEST_EXAMPLES) or [1 / 3] * 3
+    blend = sum(weight * guess for weight, guess in zip(weights, guesses, strict=True))
+    return history.where(F.col("hour") >= cut).select(
+        "block",
+        F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"),
+        "pickups",
+        "previous_pickups",
+        F.greatest(blend, F.lit(0.0)).alias("forecast"),
+    )
 
 
 def popular_place_forecast(
@@ -111,8 +105,8 @@ def popular_place_forecast(
 
     cut = F.lit(value_at_share(cases, end, TRAINING_SHARE))
     popular_next = F.col("upcoming") >= threshold
-    signs = {f"log_{name}": F.log1p(name) for name in ("cnt", "newest", "oldest", "preceding", "earlier")}
-    labelled = _with_features(cases, signs).withColumn("label", popular_next.cast("double"))
+    features = array_to_vector(F.array(*map(F.log1p, ["cnt", "newest", "oldest", "preceding", "earlier"])))
+    labelled = cases.withColumns({"features": features, "label": popular_next.cast("double")})
     training, test = labelled.where(end + length <= cut), labelled.where(end >= cut)
 
     if min(training.agg(F.count_if(popular_next), F.count_if(~popular_next)).first()) >= _FEWEST_EXAMPLES:

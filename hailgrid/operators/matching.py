@@ -15,10 +15,10 @@ from hailgrid.operators.running import SUM, with_history
 from hailgrid.operators.skew import LookupTable, lookup
 from hailgrid.operators.spatial.blocks import BlockSize
 from hailgrid.operators.spatial.search import nearest_taxis
-from hailgrid.workspace import materialize
+from hailgrid.workspace import materialize, materialize_as_table
 
 _SPOT = ("time", "lon", "lat")
-_WIDENING = 3
+_WIDENING = 4
 
 
 def match_taxis(
@@ -43,38 +43,41 @@ def match_taxis(
     sites = dropoffs(events).select("taxi_id", "lon", "lat", period_start("time", period).alias("time"))
     offer = partial(_offers, period=period, reach_km=reach_km, size=size)
 
-    offers, settled = materialize(offer(riders.withColumn("shortlist", F.lit(shortlist)), sites)), []
+    offers, settled = offer(riders, sites, shortlist), []
     while True:
+        offers = materialize_as_table(offers)
         matches = _greedy_matching(offers, size.most_offers)
-        lost_all = offers.where(F.col("last_of").isNotNull()).join(matches, "query_id", "anti")
-        run_out = LookupTable(lost_all.groupBy(*_SPOT).agg((F.max("last_of") * _WIDENING).alias("shortlist")), _SPOT)
+        lost_all = offers.where("ends_list").join(matches, "query_id", "anti")
+        run_out = LookupTable(lost_all.select(*_SPOT).distinct(), _SPOT)
         if not run_out.row_count:
             break
         unsettled = LookupTable(run_out.rows.select("time").distinct(), ["time"])
         settled.append(unsettled.join(matches, "anti"))
-        kept = run_out.join(unsettled.join(offers, "semi"), "anti")
-        offers = materialize(kept.unionByName(offer(run_out.join(riders, "inner"), unsettled.join(sites, "semi"))))
+        shortlist = min(shortlist * _WIDENING, riders.count())
+        longer = offer(run_out.join(riders, "semi"), unsettled.join(sites, "semi"), shortlist)
+        offers = run_out.join(unsettled.join(offers, "semi"), "anti").unionByName(longer)
     assigned = reduce(DataFrame.unionByName, settled, matches).select("query_id", "taxi_id", "km")
     return riders.select("query_id").join(assigned, "query_id", "left")
 
 
-def _offers(riders: DataFrame, sites: DataFrame, period: timedelta, reach_km: float, size: BlockSize) -> DataFrame:
-    """Each rider's ``shortlist`` of taxis. The last offer of a full list gives the list's length as ``last_of``.
+def _offers(
+    riders: DataFrame, sites: DataFrame, shortlist: int, period: timedelta, reach_km: float, size: BlockSize
+) -> DataFrame:
+    """Each rider's ``shortlist`` of taxis. The last offer of a full list is marked ``ends_list``.
 
     Riders on one spot rank the taxis alike and choose in turn, so a rider with n others ``ahead`` cannot get any
     of the n nearest. One search serves the whole spot, and each rider is offered its own stretch of the result.
     """
-    wanted = F.col("ahead") + F.col("shortlist")
-    spots = riders.groupBy(*_SPOT, "shortlist").agg(F.min("query_id").alias("query_id"), F.max(wanted).alias("k"))
+    rank, last_rank = F.col("rank"), F.col("ahead") + shortlist
+    spots = riders.groupBy(*_SPOT).agg(F.min("query_id").alias("query_id"), F.max(last_rank).alias("k"))
     sites = sites.withColumnRenamed("time", "since").withColumn("until", shifted("since", period))
-    nearest = nearest_taxis(spots.withColumn("reach_km", F.lit(reach_km)), sites, ["taxi_id"], period, size)
-    stretch = F.sequence(F.greatest(F.col("rank") - F.col("shortlist"), F.lit(0)), F.col("rank") - 1)
-    last_of = F.when(F.col("rank") == wanted, F.col("shortlist"))
+    stretch = F.sequence(F.greatest(rank - shortlist, F.lit(0)), rank - 1)
     return (
-        nearest.join(spots, "query_id")
+        nearest_taxis(spots.withColumn("reach_km", F.lit(reach_km)), sites, ["taxi_id"], period, size)
+        .join(spots, "query_id")
         .select(*_SPOT, "taxi_id", "km", "rank", F.explode(stretch).alias("ahead"))
         .join(riders, [*_SPOT, "ahead"])
-        .select(*_SPOT, "query_id", "taxi_id", "km", last_of.alias("last_of"))
+        .select(*_SPOT, "query_id", "taxi_id", "km", (rank == last_rank).alias("ends_list"))
     )
 
 
@@ -101,7 +104,8 @@ def _greedy_matching(offers: DataFrame, most_offers: int) -> DataFrame:
         clashing = LookupTable(bars.where("claims > 1").select("time").distinct(), ["time"])
         settled.append(clashing.join(claims, "anti"))
         reopened = lookup(clashing.join(offers, "semi"), bars, ["time", "taxi_id"])
-        offers = materialize(reopened.where(F.col("bar").isNull() | (claim <= F.col("bar"))).select(*offers.columns))
+        still_valid = reopened.where(F.col("bar").isNull() | (claim <= F.col("bar")))
+        offers = materialize_as_table(still_valid.select(*offers.columns))
 
 
 def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

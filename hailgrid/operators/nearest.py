@@ -37,7 +37,7 @@ def query_distances(queries: DataFrame, events: DataFrame) -> DataFrame:
     Time is cut into slices, and a query joins only those from its own on.
     """
     ends = dropoffs(events).withColumnsRenamed({"time": "event_time", "lon": "end_lon", "lat": "end_lat"})
-    cuts = set(ends.agg(skew.quantile_cuts(F.col("event_time"), skew.slice_count(ends))).first()[0])
+    cuts = skew.find_cuts(ends, F.col("event_time"), skew.slice_count(ends))
     standing = skew.with_slice(usable_queries(queries), "slice", F.col("registered_at"), cuts).select(
         "query_id", "registered_at", "lon", "lat", F.explode(F.sequence("slice", F.lit(len(cuts)))).alias("slice")
     )

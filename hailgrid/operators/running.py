@@ -55,9 +55,8 @@ def with_history(
 
     ``opening`` holds ``keys`` and ``name``, for a history that began before ``rows``.
     """
-    slices, position = skew.slice_count(rows), F.col(order[0])
-    hashes, cuts = rows.agg(skew.hot_key_hashes(keys, slices), skew.quantile_cuts(position, slices)).first()
-    hot = skew.is_hot(keys, hashes)
+    position = F.col(order[0])
+    hot, cuts = skew.find_hot_keys(rows, keys, position)
     sliced = skew.with_slice(rows.withColumn(name, value), "_slice", position, cuts)
     sliced = sliced.withColumn("_slice", F.when(hot, F.col("_slice")).otherwise(0))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hailgrid.operators.summaries import most_frequent, quantile_cuts, row_count, summarize
 from hailgrid.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.hailgrid.broadcastLimitBytes"
@@ -26,14 +27,11 @@ def slice_count(rows: DataFrame) -> int:
     return min(_SLICES_PER_TASK * tasks, _MOST_SLICES)
 
 
-def quantile_cuts(position: Column, slices: int) -> Column:
-    """An aggregate: an array of values that cut ``position`` into about ``slices`` equally full ranges."""
-    slices = min(slices, _MOST_SLICES)
-    no_cuts = F.array().cast("array<double>")
+def find_cuts(rows: DataFrame, position: Column, slices: int) -> set[float]:
+    """Distinct values that cut ``position``, which is never null, into about ``slices`` equally full ranges."""
     if slices < 2:
-        return no_cuts
-    shares = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
-    return F.coalesce(F.percentile_approx(position.cast("double"), shares, 10 * slices), no_cuts)
+        return set()
+    return set(summarize(rows, cuts=quantile_cuts(position, min(slices, _MOST_SLICES))).first().cuts)
 
 
 def with_slice(rows: DataFrame, name: str, position: Column, cuts: Iterable[float]) -> DataFrame:
@@ -46,19 +44,13 @@ def with_slice(rows: DataFrame, name: str, position: Column, cuts: Iterable[floa
     return sliced.withColumn(name, F.col("_range").cast("int")).drop("_position", "_range")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def hot_key_hashes(keys: Sequence[str], slices: int) -> Column:
-    """An aggregate: the hashes of the keys, at most ``slices``, that hold more than one slice of the rows."""
-    frequent = F.call_function("approx_top_k", _key_hash(keys), F.lit(slices), F.lit(16 * slices))
-    hot = F.filter(frequent, lambda entry: entry["count"] > F.count("*") / slices)
-    return F.transform(hot, lambda entry: entry["item"])
-
-
-def is_hot(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    return _key_hash(keys).isin(list(hashes))
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> tuple[Column, set[float]]:
+    """A test for the keys that hold more than one slice of ``rows`` and, from the same pass, cuts for ``position``."""
+    slices, key_hash = slice_count(rows), F.xxhash64(F.lit(0), *keys)
+    cuts = {} if position is None else {"cuts": quantile_cuts(position, slices)}
+    found = summarize(rows, size=row_count(), frequent=most_frequent(key_hash, slices), **cuts).first()
+    hot = [key for key, count in found.frequent if count > found.size / slices]
+    return key_hash.isin(hot), set(found.cuts if cuts else ())
 
 
 def _size_in_bytes(value: Column, kind: T.DataType) -> Column:
@@ -89,8 +81,7 @@ class LookupTable:
         """A left, inner, semi or anti join of ``rows`` to the table."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        salts = slice_count(rows)
-        hot = is_hot(self.keys, rows.agg(hot_key_hashes(self.keys, salts)).first()[0])
+        salts, (hot, _) = slice_count(rows), find_hot_keys(rows, self.keys)
         # The partition id separates rows that are equal in every column.
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
         salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))

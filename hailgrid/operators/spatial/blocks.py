@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hailgrid.functions.geo import bounding_box, distance_km, distance_to_box_km, enclosing_box
-from hailgrid.operators.skew import LookupTable, lookup, quantile_cuts, with_slice
+from hailgrid.operators.skew import LookupTable, find_cuts, lookup, with_slice
 from hailgrid.operators.spatial.kdtree import Arrays
 from hailgrid.schemas import FLOAT, LONG, record
 from hailgrid.workspace import in_utc, materialize
@@ -77,7 +77,10 @@ class BlockSearch:
                 F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
             )
             part = F.concat_ws(" ", *BLOCK, "site_part", "query_part")
-            return dealt.withColumn("part", part).drop(*BLOCK).repartition(tasks, "part").groupBy("part")
+            # Blocks are few and equally heavy. Dealing them out in turn loads tasks more evenly than hashing.
+            task = F.pmod(F.expr("period + 7 * strip + tile + 3 * site_part + query_part"), tasks).cast("int")
+            placed = dealt.withColumns({"task": task, "part": part}).drop(*BLOCK, "site_part", "query_part")
+            return placed.repartitionById(tasks, "task").groupBy("task", "part")
 
         paired = deal(queries, "query", "site").cogroup(deal(sites, "site", "query"))
         pairs = paired.applyInArrow(lambda asking, offered: self._search(asking, offered), self._schema(sites))
@@ -128,16 +131,14 @@ class Tiling:
 
     def __init__(self, sites: DataFrame, sides: Sequence[int]):
         self._sides = list(sides)
-        self._cuts = ([], [])
-        if max(sides) > 1:
-            self._cuts = sites.agg(*(quantile_cuts(F.col(axis), max(sides)) for axis in ("lon", "lat"))).first()
+        self._cuts = [find_cuts(sites, F.col(axis), max(sides)) for axis in ("lon", "lat")]
         self.sites = self.place(sites)
 
     def place(self, points: DataFrame) -> DataFrame:
         """Add the ``strip`` and ``tile`` that hold each point in its ``period``."""
         side = F.lit(np.array(self._sides, dtype=np.int32))[F.col("period")]
         for name, axis, cuts in zip(("strip", "tile"), ("lon", "lat"), self._cuts, strict=True):
-            coarsened = F.floor(F.col(name).cast("long") * side / (len(set(cuts)) + 1))
+            coarsened = F.floor(F.col(name).cast("long") * side / (len(cuts) + 1))
             points = with_slice(points, name, F.col(axis), cuts).withColumn(name, coarsened)
         return points
 

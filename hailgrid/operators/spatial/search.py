@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import HOUR, period_number, shifted
 from hailgrid.operators.running import earlier_rows
-from hailgrid.operators.skew import quantile_cuts, with_slice
+from hailgrid.operators.skew import find_cuts, with_slice
 from hailgrid.operators.spatial import kdtree
 from hailgrid.operators.spatial.blocks import BlockSearch, BlockSize, Tiling
 from hailgrid.operators.windows import top_per_group
@@ -53,7 +53,7 @@ def _leading_dropoffs(queries: DataFrame, dropoffs: DataFrame, first_instant_onl
     sites = materialize(dropoffs.distinct())
     count = sites.count()
     blocks = math.ceil(count / size.sites_per_block(sites, count))
-    cuts = sites.agg(quantile_cuts(F.col("time"), blocks)).first()[0]
+    cuts = find_cuts(sites, F.col("time"), blocks)
 
     # By time: a query meets the rest of its own period and all of the next, wherever the drop-offs lie.
     whole_map = {"strip": F.lit(0), "tile": F.lit(0)}
@@ -116,7 +116,7 @@ def _in_periods(
     """Cut time into periods with about equally many sites. None is shorter than ``lifetime``, so few sites repeat."""
     if lifetime is None:
         return queries.withColumn("period", F.lit(0)), sites.withColumn("period", F.lit(0)), 1
-    cuts = set(sites.agg(quantile_cuts(period_number("since", lifetime), wanted)).first()[0])
+    cuts = find_cuts(sites, period_number("since", lifetime), wanted)
     last_instant = shifted("until", -timedelta(microseconds=1))
     spans = with_slice(sites, "first", period_number("since", lifetime), cuts)
     spans = with_slice(spans, "last", period_number(last_instant, lifetime), cuts)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.schemas import LONG, STRING, record
 from hailgrid.sources.tables import write_batch
+from hailgrid.workspace import Folder, small_table
 
 # Where the documents go, and the columns behind their four string fields.
 INDEX_NAME = "nyc-places"
@@ -82,12 +83,15 @@ class BulkFiles(SearchIndex):
 
     def current_documents(self, spark: SparkSession) -> DataFrame:
         """What an index holds once all files are posted: the last document under each id."""
-        reader = spark.read.schema(record(request=STRING, batch=LONG))
+        if Folder(spark, self.path).names("batch="):
+            batch = F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/[^/]+$", 1).cast("long").alias("batch")
+            requests = spark.read.text(self.path, lineSep='{"index":').select(F.col("value").alias("request"), batch)
+        else:
+            requests = small_table(spark, [], record(request=STRING, batch=LONG))
         lines = F.split("request", "\n")
         body = F.from_json(F.get(lines, 1), record(**dict.fromkeys(DOCUMENT_FIELDS, STRING)))
         return (
-            reader.text(self.path, lineSep='{"index":')
-            .where(F.col("request") != "")
+            requests.where(F.col("request") != "")
             .groupBy(F.get_json_object(lines[0], "$._id").alias("doc_id"))
             .agg(F.max_by(body, "batch").alias("body"))
             .select("doc_id", *(F.col("body")[field].alias(column) for field, column in DOCUMENT_FIELDS.items()))

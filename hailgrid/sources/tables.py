@@ -21,7 +21,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader of files as they land, oldest first and at most ``max_files`` in a micro-batch."""
-    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    # By default Spark silently skips a file that was written a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:

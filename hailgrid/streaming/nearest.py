@@ -11,7 +11,7 @@ from hailgrid.operators.nearest import nearest_arrival, nearest_so_far, usable_q
 from hailgrid.schemas import FLOAT, LONG, POINT_QUERIES, QUERY_LINES, RIDE_EVENTS, TIMESTAMP, record
 from hailgrid.sources.query_lines import parse_query_lines, read_query_lines
 from hailgrid.sources.stored_table import StoredTable
-from hailgrid.sources.tables import stream_table, write_batch
+from hailgrid.sources.tables import file_stream, stream_table, write_batch
 from hailgrid.streaming.runtime import Run, Schedule, each_batch_with_table, latest, side, side_by_side
 from hailgrid.workspace import materialize
 
@@ -43,7 +43,8 @@ def report_nearest_taxis(
         return improved.withColumn("best_km", F.least("best_km", "km"))
 
     feeds = side_by_side(
-        ride=stream_table(spark, events, RIDE_EVENTS), query=read_query_lines(spark.readStream, query_lines, plain_text)
+        ride=stream_table(spark, events, RIDE_EVENTS),
+        query=read_query_lines(file_stream(spark), query_lines, plain_text),
     )
     table = StoredTable(spark, f"{run.state}/standing_queries", record(POINT_QUERIES, best_km=FLOAT))
     return run.start(each_batch_with_table(feeds, table, report))

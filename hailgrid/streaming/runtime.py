@@ -42,12 +42,15 @@ class Schedule:
 
     ``state`` is the folder for its read positions and state, by default ``<output>/state``. ``max_files`` bounds
     a micro-batch of a job with one feed, and ``interval`` is the time between the micro-batches of a live run.
+    ``disorder`` is how far rows may land out of their arrival order, as with the shards of a topic; windows are
+    emitted that much later, with the same counts.
     """
 
     until: Until = Until.STOPPED
     state: str | None = None
     max_files: int | None = None
     interval: timedelta = timedelta(seconds=1)
+    disorder: timedelta = timedelta(0)
 
 
 class Run:
@@ -119,7 +122,7 @@ def aggregate_until_closed(
     The watermark follows ``clock``, the time of arrival, and not the time that chose the window. One sender
     whose own clock runs ahead therefore cannot close windows early for everyone.
     """
-    clocked = run.with_end_marker(rows, clock).withWatermark(clock, "0 seconds")
+    clocked = run.with_end_marker(rows, clock).withWatermark(clock, f"{millis(run.schedule.disorder)} milliseconds")
     # Spark emits a group when the watermark passes the grouping column that carries this metadata.
     watermarked = clocked.schema[clock].metadata
     closes_at = F.coalesce(closing_time(delay), end_of_time()).alias("closes_at", metadata=watermarked)

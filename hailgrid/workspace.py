@@ -35,6 +35,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops that join a result to itself.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a few passes the planner
+    spends minutes on numbers with millions of digits. A written table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block; lost parts are recomputed."""

@@ -71,11 +71,12 @@ def _pickup_line(minute: int) -> str:
     return f"1,1,START,2024-01-01 00:{minute:02}:00,,-74,40.75,-74,40.75"
 
 
-def test_ingest_takes_each_file_once(spark, source, output):
+def test_ingest_takes_each_file_once_however_old_it_is(spark, source, output):
     # The junk line is made up for the test.
     ingest.ingest_ride_files(spark, _land_gzip(source, "b.csv.gz", _pickup_line(0), "junk"), output.path, CATCH_UP)
     output.lose_last_commit()
     _land_gzip(source, "a.csv.gz", _pickup_line(0), _pickup_line(0))
+    os.utime(source / "a.csv.gz", (0, 0))
     for _ in range(2):
         ingest.ingest_ride_files(spark, str(source), output.path, CATCH_UP)
     expected = [("a.csv.gz", 1, None), ("a.csv.gz", 1, None), ("b.csv.gz", None, "junk"), ("b.csv.gz", 1, None)]
@@ -221,6 +222,14 @@ def test_a_rate_limited_word_count_closes_its_last_window_only_after_the_last_fi
     assert output.rows("counts", "word", "window_end_ms", "cnt") == expected
 
 
+def test_a_window_waits_for_rows_that_land_out_of_order(spark, source, output):
+    patient = Schedule(Until.CAUGHT_UP, disorder=timedelta(seconds=3))
+    for seconds in ([0, 7], [4, 8]):
+        lines = land(source, [(0, at(seconds=second), "a") for second in seconds], TEXT_LINES)
+        feeds.count_words(spark, lines, output.path, schedule=patient)
+    assert output.rows("counts", "window_end_ms", "cnt") == [(epoch_ms(seconds=5), 2)]
+
+
 def test_the_jobs_own_clock_closes_a_window_while_the_feed_is_silent(spark, source, output):
     (source / "lines.txt").write_text("to be or not to be\n")
     started_ms = time.time() * 1000
