@@ -10,6 +10,7 @@ from types import UnionType
 from hailgrid.functions.clock import SlidingWindows
 from hailgrid.functions.geo import City
 from hailgrid.plans import feeds, incremental, rides
+from hailgrid.queries.catalog import REPORTS, write_report
 from hailgrid.session import build_session
 from hailgrid.sources.topics import Topic
 from hailgrid.streaming import feeds as live_feeds
@@ -33,6 +34,7 @@ JOBS: dict[str, Callable] = {
     "tag-items": feeds.tag_items,
     "summarize-control-list": feeds.summarize_control_list,
     "screen-items": feeds.screen_items,
+    "report": write_report,
     "archive-rides": incremental.archive_rides,
     "upsert-rides": incremental.upsert_rides,
     "refresh-travel-models": incremental.refresh_travel_models,
@@ -77,6 +79,43 @@ _OPTION_TYPES: dict[type, tuple[str | None, Callable]] = {
     Until: ("|".join(choice.value for choice in Until), Until),
 }
 
+_OPTION_HELP = {
+    "events": "Parquet files of ride events",
+    "files": "folder of text files",
+    "lines": "Parquet files of recorded lines",
+    "query_lines": "Parquet files of typed queries",
+    "plain_text": "the typed queries are text files with one query per line",
+    "point_queries": "Parquet files of rider queries",
+    "pairs": "Parquet files of keyed amounts",
+    "control": "Parquet files of tokens to list",
+    "data": "Parquet files of tokens to check",
+    "topic": "topic of ride messages",
+    "model": "output folder of train-city-model",
+    "summary": "output folder of summarize-control-list",
+    "name": "one of the reports below",
+    "data_dir": "folder that holds each feed as <feed>.parquet",
+    "output": "folder for the job's tables",
+    "index_url": "search server to send documents to",
+    "typed_index": "name the mapping type in index requests, for old servers",
+    "city": "the city box in degrees; write --city=... if it begins with a minus sign",
+    "windows": "sliding windows",
+    "window": "length of a window",
+    "delay": "how long after its end a window still takes events",
+    "threshold": "fewest events that make a place popular",
+    "min_trips": "fewest trips that a model predicts from",
+    "within": "longest time between the arrivals of a ride's two events",
+    "open_for": "how long a query stays open",
+    "lifetime": "how long a listing stays in force",
+    "one_in": "report words that make up one in this many",
+    "day": "load only the events that arrived on this UTC day",
+    "load": "name under which these events are remembered as counted",
+    "until": "run live, stop once caught up, or stop and close all that is open",
+    "state": "folder for read positions and state; default: <output>/state",
+    "max_files": "most files in a micro-batch, for jobs with one feed",
+    "interval": "time between the micro-batches of a live run",
+    "disorder": "how long windows wait for rows that land out of arrival order",
+}
+
 
 def _as_typed(value: object) -> str:
     if is_dataclass(value):
@@ -90,12 +129,12 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         if kind is Schedule:
             _add_options(parser, Schedule)
         elif kind is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action="store_true", help=_OPTION_HELP[name])
         elif name != "spark":
             metavar, read = _OPTION_TYPES[kind.__args__[0] if isinstance(kind, UnionType) else kind]
             required = parameter.default is parameter.empty
             default = None if required else parameter.default
-            hint = None if default is None else f"default: {_as_typed(default)}"
+            hint = _OPTION_HELP[name] + ("" if default is None else f"; default: {_as_typed(default)}")
             parser.add_argument(flag, type=read, metavar=metavar, required=required, default=default, help=hint)
 
 
@@ -103,9 +142,12 @@ def parse_command(arguments: Sequence[str] | None = None) -> tuple[Callable, dic
     """The job that a command line names, and the arguments to call it with after the session."""
     parser = argparse.ArgumentParser(prog="hailgrid", description="Run one batch or streaming job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    as_written = argparse.RawDescriptionHelpFormatter
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "'")
-        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about, formatter_class=as_written)
+        _add_options(command, job)
+    commands.choices["report"].epilog = "\n".join(f"{name:28}{report.__doc__}" for name, report in REPORTS.items())
     options = vars(parser.parse_args(arguments))
     if "until" in options:
         options["schedule"] = Schedule(**{field.name: options.pop(field.name) for field in fields(Schedule)})

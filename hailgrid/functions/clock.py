@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import ColumnOrName, as_column, floor_div
 
+INSTANT = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
@@ -20,7 +21,7 @@ LAST_MS = 253_402_300_799_999
 
 
 def micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
+    return duration // INSTANT
 
 
 def millis(duration: timedelta) -> int:

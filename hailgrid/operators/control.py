@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import shifted
-from hailgrid.operators.running import MAX, with_history
+from hailgrid.functions.clock import INSTANT, shifted
+from hailgrid.operators.running import MAX, with_history_as_of
 from hailgrid.operators.skew import LookupTable, lookup
 
 # What the message of each status puts before the token.
@@ -58,7 +58,8 @@ def tag_while_listed(control: DataFrame, data: DataFrame, lifetime: timedelta =
     items = data.select("seq", "token", "received_at", F.lit(True).alias("is_data"))
     merged = items.unionByName(listings, allowMissingColumns=True)
     listed_at = F.when(~F.col("is_data"), F.col("received_at"))
-    checked = with_history(merged, "latest", listed_at, MAX, ["token"], ["received_at", "is_data"]).where("is_data")
+    control_first = F.coalesce(shifted(listed_at, -INSTANT), "received_at")
+    checked = with_history_as_of(merged, "latest", listed_at, MAX, ["token"], control_first).where("is_data")
     in_force = F.coalesce(F.col("received_at") < shifted("latest", lifetime), F.lit(False))
     return checked.select(
         "seq", "token", in_force.alias("controlled"), F.when(in_force, F.col("latest")).alias("listed_at")

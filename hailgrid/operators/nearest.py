@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import QUARTER_HOUR, beginning_of_time, elapsed, shifted
+from hailgrid.functions.clock import INSTANT, QUARTER_HOUR, beginning_of_time, elapsed, shifted
 from hailgrid.functions.geo import KM_PER_DEGREE_LAT, KM_PER_DEGREE_LON, distance_km, is_finite_point
 from hailgrid.operators import skew
 from hailgrid.operators.fleet import idle_spells
@@ -18,8 +18,6 @@ from hailgrid.operators.rides import dropoffs
 from hailgrid.operators.spatial import search
 from hailgrid.operators.spatial.blocks import BlockSize
 
-_INSTANT = timedelta(microseconds=1)
-
 
 def usable_queries(queries: DataFrame) -> DataFrame:
     return queries.where(is_finite_point("lon", "lat"))
@@ -98,7 +96,7 @@ def nearest_arrival(
     """Per query, the nearest drop-off that arrives while it is open: ``query_id, km, arrived_at, ride_id, taxi_id``."""
     arrivals = dropoffs(events, "arrived_at").withColumnRenamed("time", "arrived_at")
     sites = arrivals.withColumns(
-        {"since": shifted("arrived_at", _INSTANT - open_for), "until": shifted("arrived_at", _INSTANT)}
+        {"since": shifted("arrived_at", INSTANT - open_for), "until": shifted("arrived_at", INSTANT)}
     )
     tie_order = ["arrived_at", "ride_id", "taxi_id"]
     nearest = search.nearest_taxis(_asking(queries, k=1, reach_km=math.inf), sites, tie_order, open_for, size)
@@ -121,7 +119,7 @@ def nearly_nearest_dropoff(
         .groupBy(*square)
         .agg(latest)
         .select("latest.*", F.col("latest.lon").alias("end_lon"), F.col("latest.lat").alias("end_lat"))
-        .withColumns({"since": beginning_of_time(), "until": shifted("time", _INSTANT)})
+        .withColumns({"since": beginning_of_time(), "until": shifted("time", INSTANT)})
     )
     asking = _asking(queries, k=1, reach_km=math.inf)
     nearest = search.nearest_taxis(asking, sites, ["time", "ride_id", "taxi_id", "end_lon", "end_lat"], None, size)

@@ -9,7 +9,7 @@ from hailgrid.functions.clock import SlidingWindows, shifted, utc_day
 from hailgrid.functions.geo import City
 from hailgrid.operators.deliveries import EVENT_KEY
 from hailgrid.operators.rides import timed_events, with_event_time, within_city
-from hailgrid.operators.running import MAX, with_history
+from hailgrid.operators.running import MAX, with_history_as_of
 from hailgrid.operators.windows import ALLOWED_DELAY
 
 
@@ -55,8 +55,7 @@ def late_events(
     The watermark of an event is the greatest event time that arrived strictly before it, less ``delay``.
     """
     timed = timed_events(events).select("ride_id", "is_start", "event_time", "arrived_at")
-    # Among rows that arrive together only older events come first, and those cannot make a row late.
-    seen = with_history(timed, "newest", F.col("event_time"), MAX, [], ["arrived_at", "event_time"])
+    seen = with_history_as_of(timed, "newest", F.col("event_time"), MAX, [], "arrived_at")
     closed = F.filter(windows.ends_ms("event_time"), lambda end: end <= F.unix_millis("watermark"))
     return (
         seen.withColumn("watermark", shifted("newest", -delay))

@@ -1,14 +1,17 @@
 """Ordered folds per key that stay parallel when one key holds most of the rows."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hailgrid.functions import regression
+from hailgrid.functions import ColumnOrName, regression
 from hailgrid.operators import skew
 
+_EXACT_AS_DOUBLE = 2**53
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -58,18 +61,55 @@ def with_history(
     position = F.col(order[0])
     hot, cuts = skew.find_hot_keys(rows, keys, position)
     sliced = skew.with_slice(rows.withColumn(name, value), "_slice", position, cuts)
-    sliced = sliced.withColumn("_slice", F.when(hot, F.col("_slice")).otherwise(0))
+    together = _with_leading_rows(sliced, name, fold, keys, hot, opening)
+    folded = fold.merge_over(together, name, earlier_rows([*keys, "_slice"], order))
+    return folded.where("_is_input").drop("_slice", "_is_input")
 
+
+def with_history_as_of(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    fold: Fold,
+    keys: Sequence[str],
+    time: ColumnOrName,
+    opening: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``with_history``, over the rows whose ``time`` is strictly earlier.
+
+    Rows of one instant do not see each other. An instant that is hot by itself, as with a flood of copies, can
+    therefore be a slice of its own and be salted.
+    """
+    instant = F.col("_instant")
+    timed = rows.withColumns({"_instant": F.unix_micros(time), name: value})
+    hot, cuts = skew.find_hot_keys(timed, keys, instant)
+    crowded = [cut for cut, repeats in Counter(cuts).items() if repeats > 1 and abs(cut) < _EXACT_AS_DOUBLE]
+    cuts = sorted({*cuts, *(cut + 1 for cut in crowded)})
+    together = _with_leading_rows(skew.with_slice(timed, "_slice", instant, cuts), name, fold, keys, hot, opening)
+
+    partition = [*keys, "_slice"]
+    if crowded:
+        is_crowded = F.col("_slice").isin([cuts.index(cut) + 1 for cut in crowded])
+        salts = F.when(is_crowded, skew.slice_count(rows)).otherwise(1)
+        one_or_all = F.when(F.col("_is_input"), F.array("_salt")).otherwise(skew.every_salt(salts))
+        together = together.withColumn("_salt", skew.one_salt(rows, salts)).withColumn("_salt", F.explode(one_or_all))
+        partition.append("_salt")
+    earlier = Window.partitionBy(*partition).orderBy(instant).rangeBetween(Window.unboundedPreceding, -1)
+    return fold.merge_over(together, name, earlier).where("_is_input").select(*rows.columns, name)
+
+
+def _with_leading_rows(
+    rows: DataFrame, name: str, fold: Fold, keys: Sequence[str], hot: Column, opening: DataFrame | None
+) -> DataFrame:
+    """``rows``, marked ``_is_input``, and per key and ``_slice`` one more row with the fold of all that precedes it."""
+    sliced = rows.withColumn("_slice", F.when(hot, F.col("_slice")).otherwise(0))
     totals = sliced.where(hot).groupBy(*keys, "_slice").agg(fold.total(F.col(name)).alias(name))
     if opening is not None:
         totals = totals.unionByName(opening.withColumn("_slice", F.lit(-1)))
     leading = fold.merge_over(totals, name, earlier_rows(keys, ["_slice"])).where(F.col("_slice") > 0)
     if opening is not None:
         leading = leading.unionByName(opening.withColumn("_slice", F.lit(0)))
-
-    together = sliced.withColumn("_is_input", F.lit(True)).unionByName(leading, allowMissingColumns=True)
-    folded = fold.merge_over(together, name, earlier_rows([*keys, "_slice"], order))
-    return folded.where("_is_input").drop("_slice", "_is_input")
+    return sliced.withColumn("_is_input", F.lit(True)).unionByName(leading, allowMissingColumns=True)
 
 
 def running_reduce(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:

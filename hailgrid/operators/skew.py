@@ -44,13 +44,22 @@ def with_slice(rows: DataFrame, name: str, position: Column, cuts: Iterable[floa
     return sliced.withColumn(name, F.col("_range").cast("int")).drop("_position", "_range")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> tuple[Column, set[float]]:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> tuple[Column, list[float]]:
     """A test for the keys that hold more than one slice of ``rows`` and, from the same pass, cuts for ``position``."""
     slices, key_hash = slice_count(rows), F.xxhash64(F.lit(0), *keys)
     cuts = {} if position is None else {"cuts": quantile_cuts(position, slices)}
     found = summarize(rows, size=row_count(), frequent=most_frequent(key_hash, slices), **cuts).first()
     hot = [key for key, count in found.frequent if count > found.size / slices]
-    return key_hash.isin(hot), set(found.cuts if cuts else ())
+    return key_hash.isin(hot), found.cuts if cuts else []
+
+
+def one_salt(rows: DataFrame, salts: Column) -> Column:
+    """A number below ``salts`` that is the same when a task is retried. The partition id separates equal rows."""
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+
+
+def every_salt(salts: Column) -> Column:
+    return F.sequence(F.lit(0), salts - 1)
 
 
 def _size_in_bytes(value: Column, kind: T.DataType) -> Column:
@@ -81,11 +90,10 @@ class LookupTable:
         """A left, inner, semi or anti join of ``rows`` to the table."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        salts, (hot, _) = slice_count(rows), find_hot_keys(rows, self.keys)
-        # The partition id separates rows that are equal in every column.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-        salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
-        copied = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+        hot, _ = find_hot_keys(rows, self.keys)
+        salts = F.when(hot, slice_count(rows)).otherwise(1)
+        salted = rows.withColumn("_salt", one_salt(rows, salts))
+        copied = self.rows.withColumn("_salt", F.explode(every_salt(salts)))
         return salted.join(copied.hint("shuffle_merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,12 +52,13 @@ class BlockSearch:
 
     def in_place(self, queries: pa.Table, sites: DataFrame) -> DataFrame:
         """Send a few queries to wherever the sites lie. Nothing is shuffled."""
+        search, most_sites = self._task_function(), self.size.most_sites
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _gather(batches, self.size.most_sites):
-                yield from self._search(queries, block).to_batches()
+        def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _gather(batches, most_sites):
+                yield from search(queries, block).to_batches()
 
-        return self._with_distance(sites.mapInArrow(search, self._schema(sites)))
+        return self._with_distance(sites.mapInArrow(search_all, self._schema(sites)))
 
     def by_block(self, queries: DataFrame, sites: DataFrame) -> DataFrame:
         """Bring together the queries and sites that name the same block.
@@ -70,7 +71,7 @@ class BlockSearch:
         blocks = LookupTable(site_counts.join(query_counts, list(BLOCK)), BLOCK)
         tasks = max(2 * sites.sparkSession.sparkContext.defaultParallelism, blocks.row_count // _BLOCKS_PER_TASK)
 
-        def deal(rows: DataFrame, own: str, other: str):
+        def deal(rows: DataFrame, own: str, other: str) -> GroupedData:
             dealt = blocks.join(rows, "inner").select(
                 *rows.columns,
                 F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_parts")).alias(f"{own}_part"),
@@ -83,19 +84,24 @@ class BlockSearch:
             return placed.repartitionById(tasks, "task").groupBy("task", "part")
 
         paired = deal(queries, "query", "site").cogroup(deal(sites, "site", "query"))
-        pairs = paired.applyInArrow(lambda asking, offered: self._search(asking, offered), self._schema(sites))
-        return self._with_distance(pairs)
-
-    def _search(self, queries: pa.Table, sites: pa.Table) -> pa.Table:
-        sites = in_utc(sites).sort_by([(name, "ascending") for name in self.site_order])
-        query = site = np.empty(0, dtype=np.int64)
-        if len(queries) and len(sites):
-            query, site = self.find(_arrays(queries), _arrays(sites))
-        asked = {"query_id": queries["query_id"], "query_lon": queries["lon"], "query_lat": queries["lat"]}
-        return pa.table(
-            {name: values.take(query) for name, values in asked.items()}
-            | {name: sites[name].take(site) for name in ("lon", "lat", *self.reported)}
-        )
+        return self._with_distance(paired.applyInArrow(self._task_function(), self._schema(sites)))
+
+    def _task_function(self) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        """The search of one block. It does not refer to ``self``, so that only numpy code is sent to the tasks."""
+        find, order, reported = self.find, [(name, "ascending") for name in self.site_order], self.reported
+
+        def search(queries: pa.Table, sites: pa.Table) -> pa.Table:
+            sites = in_utc(sites).sort_by(order)
+            query = site = np.empty(0, dtype=np.int64)
+            if len(queries) and len(sites):
+                query, site = find(_arrays(queries), _arrays(sites))
+            asked = {"query_id": queries["query_id"], "query_lon": queries["lon"], "query_lat": queries["lat"]}
+            return pa.table(
+                {name: values.take(query) for name, values in asked.items()}
+                | {name: sites[name].take(site) for name in ("lon", "lat", *reported)}
+            )
+
+        return search
 
     def _schema(self, sites: DataFrame) -> StructType:
         found = {name: sites.schema[name].dataType for name in ("lon", "lat", *self.reported)}

@@ -51,6 +51,7 @@ def _walk(queries: Arrays, sites: Arrays, precedence: np.ndarray, judge: Callabl
     node, and the least distance between the two. Sites on one spot are split by ``precedence``, so that a
     crowded spot is pruned like any other area.
     """
+    # Some sites are repeated to fill a power of two, so that all nodes of a level are rows of one matrix.
     count = len(precedence)
     slots = 1 << (count - 1).bit_length()
     site_in = np.arange(slots) * count // slots
@@ -70,12 +71,14 @@ def _walk(queries: Arrays, sites: Arrays, precedence: np.ndarray, judge: Callabl
             found.append(query << 32 | site_in[nodes[node, 0]])
             continue
 
+        # Halve the nodes that are still wanted, each along its longer side.
         live, node = np.unique(node, return_inverse=True)
         nodes, axis = nodes[live], (north - south > east - west)[live].astype(np.intp)
         along = axis_ranks[axis[:, None], nodes]
         upper = along >= np.partition(along, half, axis=1)[:, half, None]
         children = np.concatenate([nodes[~upper], nodes[upper]]).reshape(-1, half)
         query, node = query.repeat(2), np.stack([node, node + len(live)], axis=1).ravel()
+        # If the open pairs grow too many, the queries go on in two groups.
         cut = np.searchsorted(query, query[len(query) // 2]) if len(query) > _MOST_OPEN_PAIRS else 0
         work += [(children, query[part], node[part]) for part in (slice(cut), slice(cut, None)) if len(query[part])]
     pairs = np.unique(np.concatenate(found))
@@ -92,6 +95,8 @@ def successively_nearer(queries: Arrays, sites: Arrays, first_instant_only: bool
     deadline = np.full(len(start), np.iinfo(np.int64).max)
 
     def judge(members, query, node, gap):
+        # The witness is the node's first site from the query's time on. A node can hold an improvement only if it
+        # is nearer than every earlier witness.
         passed = _members_below(members, node, start[query])
         usable = passed < members.shape[1]
         witness = members[node, passed * usable]
@@ -122,18 +127,21 @@ def nearest_taxis(queries: Arrays, sites: Arrays, tie_order: list[str]) -> tuple
     bound = to_code(queries["reach_km"]) << 32 | 0xFFFFFFFF
 
     def judge(members, query, node, gap):
+        # The witness is the longest-lasting of the node's sites that have begun; if it has ended, all have.
         passed = _members_below(members, node, begun[query])
         witness = site_lasting[np.maximum.accumulate(lasting[members], axis=1)[node, passed - 1]]
         keep = (passed > 0) & (sites["until"][witness] > queries["time"][query])
         query, node, witness = query[keep], node[keep], witness[keep]
         score = _distance(queries, query, sites["lon"][witness], sites["lat"][witness]) << 32 | tie[witness]
 
+        # The k-th best taxi among the witnesses bounds the score, distance and then tie, that can still matter.
         offers, offer = np.unique(query << 32 | taxi[witness], return_inverse=True)
         asker, best = offers >> 32, np.full(len(offers), np.iinfo(np.int64).max)
         np.minimum.at(best, offer, score)
         kth = np.arange(len(asker)) - np.searchsorted(asker, asker) == queries["k"][asker] - 1
         np.minimum.at(bound, asker[kth], best[np.lexsort((best, asker))][kth])
 
+        # A node that holds a single taxi must also be able to beat that taxi's best witness.
         hope = gap[keep] << 32 | tie[members].min(axis=1)[node]
         other_taxis = (taxi[members] != taxi[members[:, :1]]).any(axis=1)[node]
         keep[keep] = (hope <= bound[query]) & (other_taxis | (hope <= best[offer]))

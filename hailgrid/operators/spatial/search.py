@@ -1,7 +1,8 @@
 """The two nearest-neighbour joins. Queries hold ``query_id``, ``time`` and finite floats ``lon`` and ``lat``.
 
-Each join first answers a query from one block, which gives it a distance to beat, and then visits only the
-tiles that lie within that distance. Distances are rounded to floats before they are compared.
+The queries are counted first. A few are sent to the sites. Of many, each is first answered from one block, which
+gives it a distance to beat, and then visits only the tiles that lie within that distance. Distances are rounded
+to floats before they are compared.
 """
 
 import math
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import HOUR, period_number, shifted
+from hailgrid.functions.clock import HOUR, INSTANT, period_number, shifted
 from hailgrid.operators.running import earlier_rows
 from hailgrid.operators.skew import find_cuts, with_slice
 from hailgrid.operators.spatial import kdtree
@@ -28,7 +29,7 @@ def nearer_and_nearer(queries: DataFrame, dropoffs: DataFrame, size: BlockSize =
 
     Drop-offs are taken in order of time, ride, distance and taxi. Gives ``query_id, time, ride_id, taxi_id, km``.
     """
-    pairs = _leading_dropoffs(queries, dropoffs, False, size)
+    pairs = _leading_dropoffs(queries, dropoffs, size, first_instant_only=False)
     # What improves on everything before also improves within its hour, so thinning by hour first is exact.
     for keys in (["query_id", period_number("time", HOUR)], ["query_id"]):
         best = F.min("km").over(earlier_rows(keys, ["time", "ride_id", "km", "taxi_id"]))
@@ -39,10 +40,11 @@ def nearer_and_nearer(queries: DataFrame, dropoffs: DataFrame, size: BlockSize =
 def first_within(queries: DataFrame, dropoffs: DataFrame, size: BlockSize = BlockSize()) -> DataFrame:
     """Per query, the first drop-off from its time on that is nearer than ``limit_km``, the nearest if several tie."""
     first = F.min(F.struct("time", "km", "ride_id", "taxi_id")).alias("first")
-    return _leading_dropoffs(queries, dropoffs, True, size).groupBy("query_id").agg(first).select("query_id", "first.*")
+    pairs = _leading_dropoffs(queries, dropoffs, size, first_instant_only=True)
+    return pairs.groupBy("query_id").agg(first).select("query_id", "first.*")
 
 
-def _leading_dropoffs(queries: DataFrame, dropoffs: DataFrame, first_instant_only: bool, size: BlockSize) -> DataFrame:
+def _leading_dropoffs(queries: DataFrame, dropoffs: DataFrame, size: BlockSize, first_instant_only: bool) -> DataFrame:
     """The pairs in which a drop-off is the nearest so far within some block: a small superset of the answer."""
     find = partial(kdtree.successively_nearer, first_instant_only=first_instant_only)
     search = BlockSearch(find, _DROPOFF_ORDER, _DROPOFF_ORDER, size)
@@ -87,27 +89,39 @@ def nearest_taxis(
     these, ``query_id``, ``km`` and ``rank``.
     """
     search = BlockSearch(partial(kdtree.nearest_taxis, tie_order=list(tie_order)), ["since"], tie_order, size)
+    queries = materialize(queries.select("query_id", "time", "lon", "lat", "k", F.col("reach_km").cast("float")))
+    if (queries.agg(F.sum("k")).first()[0] or 0) <= size.most_queries:
+        pairs = search.in_place(queries.toArrow(), sites)
+    else:
+        pairs = _home_tile_then_nearby(search, queries, sites, lifetime)
+    return _ranked(pairs, queries, tie_order).drop("k")
+
+
+def _home_tile_then_nearby(
+    search: BlockSearch, queries: DataFrame, sites: DataFrame, lifetime: timedelta | None
+) -> DataFrame:
+    """The best pairs of every block that can matter to a query. A period that fits one block is a single tile."""
     sites = materialize(sites.distinct())
     count = sites.count()
-    per_block = size.sites_per_block(sites, count)
-    queries = queries.select("query_id", "time", "lon", "lat", "k", F.col("reach_km").cast("float"))
+    per_block = search.size.sites_per_block(sites, count)
     queries, sites, periods = _in_periods(queries, sites, lifetime, math.ceil(count / per_block))
     crowd = dict(sites.groupBy("period").count().collect())
     sides = [max(1, int(math.sqrt(crowd.get(period, 0) / per_block) + 0.4)) for period in range(periods)]
 
     tiling = Tiling(sites, sides)
-    at_home = materialize(tiling.place(queries))
+    at_home = tiling.place(queries)
     pairs = search.by_block(at_home, tiling.sites)
-    if max(sides) > 1:
-        pairs = materialize(pairs)
-        furthest = _ranked(pairs, at_home, tie_order).where("rank = k").select("query_id", "km")
-        narrowed = at_home.join(furthest, "query_id", "left").withColumns(
-            {"reach_km": F.least("reach_km", "km"), "home": F.struct("strip", "tile")}
-        )
-        nearby = tiling.route(narrowed.drop("km", "strip", "tile"), lambda gap: gap <= F.col("reach_km"))
-        away = materialize(nearby.where(F.struct("strip", "tile") != F.col("home")).drop("home"))
-        pairs = pairs.unionByName(search.by_block(away, tiling.sites))
-    return _ranked(pairs, at_home, tie_order).drop("k")
+    if max(sides) == 1:
+        return pairs
+
+    pairs = materialize(pairs)
+    furthest = _ranked(pairs, queries, search.reported).where("rank = k").select("query_id", "km")
+    narrowed = at_home.join(furthest, "query_id", "left").withColumns(
+        {"reach_km": F.least("reach_km", "km"), "home": F.struct("strip", "tile")}
+    )
+    nearby = tiling.route(narrowed.drop("km", "strip", "tile"), lambda gap: gap <= F.col("reach_km"))
+    away = materialize(nearby.where(F.struct("strip", "tile") != F.col("home")).drop("home"))
+    return pairs.unionByName(search.by_block(away, tiling.sites))
 
 
 def _in_periods(
@@ -117,7 +131,7 @@ def _in_periods(
     if lifetime is None:
         return queries.withColumn("period", F.lit(0)), sites.withColumn("period", F.lit(0)), 1
     cuts = find_cuts(sites, period_number("since", lifetime), wanted)
-    last_instant = shifted("until", -timedelta(microseconds=1))
+    last_instant = shifted("until", -INSTANT)
     spans = with_slice(sites, "first", period_number("since", lifetime), cuts)
     spans = with_slice(spans, "last", period_number(last_instant, lifetime), cuts)
     repeated = spans.withColumn("period", F.explode(F.sequence("first", "last"))).drop("first", "last")

@@ -23,8 +23,8 @@ def summarize(rows: DataFrame, **sketches: Sketch) -> DataFrame:
     """
     builds = [sketch.build.alias(name) for name, sketch in sketches.items()]
     per_merger = rows.groupBy(F.spark_partition_id() % _MERGERS).agg(*builds).select(*sketches)
-    # Spark cannot merge no sketches at all, so an empty one is always among them.
-    built = per_merger.union(rows.where(F.lit(False)).agg(*builds))
+    # Merging fails in a task that gets no sketch at all, so the last step is one task with an empty sketch added.
+    built = per_merger.union(rows.where(F.lit(False)).agg(*builds)).repartition(1)
     return built.agg(*(sketch.finish(F.col(name)).alias(name) for name, sketch in sketches.items()))
 
 

@@ -53,9 +53,8 @@ def model_lines(models: DataFrame, *kept: str) -> DataFrame:
 def _with_prediction(seen: DataFrame, time: str, earlier: DataFrame | None = None, min_trips: int = 2) -> DataFrame:
     """The starts, each with its ``prediction`` in whole minutes from the ends strictly before it in ``time``."""
     opening = None if earlier is None else earlier.select(*MODEL_KEY, "moments")
-    ordered = seen.withColumn("teaches", ~F.col("is_start"))
     lesson = observation("km", "minutes")
-    taught = running.with_history(ordered, "moments", lesson, running.MOMENTS, MODEL_KEY, [time, "teaches"], opening)
+    taught = running.with_history_as_of(seen, "moments", lesson, running.MOMENTS, MODEL_KEY, time, opening)
     # Six decimals first, so that 11.999999999 from floating-point error counts as 12.
     prediction = F.floor(line_at(fitted_line("moments", min_trips), "km") + 5e-7)
     return taught.where("is_start").withColumn("prediction", prediction)

@@ -70,6 +70,11 @@ def test_matching_equals_greedy_over_all_pairs(spark, data_dir):
     assert tuples(match_taxis(*_feeds(spark, data_dir))) == _greedy_over_all_pairs(data_dir)
 
 
+def test_matching_is_the_same_with_too_many_riders_to_send_to_every_task(spark, sample_dir):
+    matched = match_taxis(*_feeds(spark, sample_dir), size=BlockSize(most_queries=100))
+    assert tuples(matched) == _greedy_over_all_pairs(sample_dir)
+
+
 def test_matching_is_exact_when_shortlists_run_out_and_tasks_clash(spark, awkward_dir):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -4,27 +4,22 @@ import inspect
 
 import pytest
 
-from hailgrid.queries import feeds, fleet, nearest, places, rides, travel_time
+from hailgrid.queries import places, rides
+from hailgrid.queries.catalog import REPORTS
 from tests.support import assert_same_rows, duck
 
-QUERIES = {
-    name: (query, getattr(module, f"{name.upper()}_SQL", None))
-    for module in (feeds, fleet, nearest, places, rides, travel_time)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-} | {
-    "write_results": (rides.write_results, rides.GEOFENCE_FILTER_SQL),
-    "write_index_bulk": (places.write_index_bulk, places.INDEX_DOCUMENTS_SQL),
-}
+STATEMENTS = {
+    name: statement
+    for name, query in REPORTS.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+} | {"write_results": rides.GEOFENCE_FILTER_SQL, "write_index_bulk": places.INDEX_DOCUMENTS_SQL}
 
 
-@pytest.mark.parametrize("name", [name for name, (_, statement) in QUERIES.items() if statement])
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, data_dir, name):
-    query, statement = QUERIES[name]
-    assert_same_rows(query(spark, data_dir), duck(data_dir, statement))
+    assert_same_rows(REPORTS[name](spark, data_dir), duck(data_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", REPORTS)
 def test_empty_feeds_give_no_rows(spark, empty_dir, name):
-    query, _ = QUERIES[name]
-    assert query(spark, empty_dir).collect() == []
+    assert REPORTS[name](spark, empty_dir).collect() == []

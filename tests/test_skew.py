@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.operators.control import control_tag
 from hailgrid.operators.quantiles import exact_median, value_at_share
-from hailgrid.operators.running import SUM, running_best, running_reduce, with_history
+from hailgrid.operators.running import SUM, running_best, running_reduce, with_history, with_history_as_of
 from hailgrid.operators.skew import lookup
 from hailgrid.queries import feeds, fleet, nearest, travel_time
 from hailgrid.schemas import DOUBLE, INT, LONG, STRING, record
@@ -23,7 +23,8 @@ ITEMS = record(seq=LONG, token=STRING)
 def skewed(spark):
     """Nine rows in ten have key 0. Small partitions are left apart, so that their sizes can be seen."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield spark.range(40_000).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 1000))
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 1000)
+    yield spark.range(20_000, numPartitions=16).withColumn("key", key)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -53,6 +54,15 @@ def test_a_hot_key_is_folded_exactly_by_many_tasks(spark, skewed):
     assert _share_of_largest_task(folded) < 0.35
 
 
+def test_a_flood_of_copies_at_one_instant_is_folded_exactly_by_many_tasks(spark, skewed):
+    instant = F.when(F.col("id") % 4 > 0, 500).otherwise(F.col("id") % 997)
+    rows = skewed.select("key", instant.alias("instant"), F.timestamp_micros(instant).alias("time"))
+    folded = with_history_as_of(rows, "before", F.lit(1), SUM, ["key"], "time")
+    one_window = Window.partitionBy("key").orderBy("instant").rangeBetween(Window.unboundedPreceding, -1)
+    assert tuples(folded) == tuples(rows.withColumn("before", F.sum(F.lit(1)).over(one_window)))
+    assert _share_of_largest_task(folded) < 0.35
+
+
 def test_a_table_too_large_to_broadcast_meets_a_hot_key_in_many_tasks(spark, skewed, nothing_fits_broadcast):
     table = spark.range(0, 1000, 20).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
     for how in ("left", "inner", "semi", "anti"):
