@@ -5,10 +5,10 @@ from datetime import timedelta
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import period_start, shifted
+from hailgrid.functions.clock import INSTANT, micros, period_start, shifted
 from hailgrid.operators.nearest import usable_queries
 from hailgrid.operators.rides import dropoffs
 from hailgrid.operators.running import SUM, with_history
@@ -17,8 +17,8 @@ from hailgrid.operators.spatial.blocks import BlockSize
 from hailgrid.operators.spatial.search import nearest_taxis
 from hailgrid.workspace import materialize, materialize_as_table
 
-_SPOT = ("time", "lon", "lat")
-_WIDENING = 4
+_SPOT = ("period", "lon", "lat")
+_WIDENING = 3
 
 
 def match_taxis(
@@ -34,28 +34,31 @@ def match_taxis(
     A query and a drop-off of the same ``period`` within ``reach_km`` form a pair. The result is as if all pairs
     were taken by distance, query and taxi, accepting each whose query and taxi are still free.
 
-    Not all pairs are formed. Each query is offered a ``shortlist`` of taxis. If it loses them all, its list is
-    made longer and its period is matched again, until no query has run out; so the result is exact.
+    Not all pairs are formed. Each rider is offered a ``shortlist`` of taxis. One who loses them all gets a longer
+    list, of the taxis that were still free by then, and the period is matched again. When no rider has run out,
+    the result is exact.
     """
-    asking = usable_queries(queries).withColumn("time", period_start("registered_at", period))
-    queued = with_history(asking.select("query_id", *_SPOT), "ahead", F.lit(1), SUM, _SPOT, ["query_id"])
-    riders = materialize(queued.fillna({"ahead": 0}))
-    sites = dropoffs(events).select("taxi_id", "lon", "lat", period_start("time", period).alias("time"))
+    riders = usable_queries(queries).withColumn("period", period_start("registered_at", period))
+    riders = riders.select("query_id", *_SPOT)
+    sites = dropoffs(events).select("taxi_id", "lon", "lat", period_start("time", period).alias("period"))
     offer = partial(_offers, period=period, reach_km=reach_km, size=size)
 
-    offers, settled = offer(riders, sites, shortlist), []
+    untaken = sites.withColumn("taken_km", F.lit(None).cast("float"))
+    offers, settled = offer(riders.withColumn("lost_km", F.lit(0.0)), untaken, shortlist), []
     while True:
         offers = materialize_as_table(offers)
         matches = _greedy_matching(offers, size.most_offers)
         lost_all = offers.where("ends_list").join(matches, "query_id", "anti")
-        run_out = LookupTable(lost_all.select(*_SPOT).distinct(), _SPOT)
+        run_out = LookupTable(lost_all.select("query_id", *_SPOT, F.col("km").alias("lost_km")), ["query_id"])
         if not run_out.row_count:
             break
-        unsettled = LookupTable(run_out.rows.select("time").distinct(), ["time"])
+        unsettled = LookupTable(run_out.rows.select("period").distinct(), ["period"])
         settled.append(unsettled.join(matches, "anti"))
+        taken = unsettled.join(matches, "semi").select("period", "taxi_id", F.col("km").alias("taken_km"))
+        sites = materialize(unsettled.join(sites, "semi"))
         shortlist = min(shortlist * _WIDENING, riders.count())
-        longer = offer(run_out.join(riders, "semi"), unsettled.join(sites, "semi"), shortlist)
-        offers = run_out.join(unsettled.join(offers, "semi"), "anti").unionByName(longer)
+        standing = run_out.join(unsettled.join(offers, "semi"), "anti")
+        offers = standing.unionByName(offer(run_out.rows, lookup(sites, taken, ["period", "taxi_id"]), shortlist))
     assigned = reduce(DataFrame.unionByName, settled, matches).select("query_id", "taxi_id", "km")
     return riders.select("query_id").join(assigned, "query_id", "left")
 
@@ -65,12 +68,25 @@ def _offers(
 ) -> DataFrame:
     """Each rider's ``shortlist`` of taxis. The last offer of a full list is marked ``ends_list``.
 
+    A rider who has lost every taxi up to ``lost_km`` cannot win one that is ``taken_km`` from a nearer rider. The
+    search leaves those out if matching is seen as running through the period, from 0 km to the reach: a taxi is
+    there until the moment it is taken, and a rider asks at the moment of the last loss.
+
     Riders on one spot rank the taxis alike and choose in turn, so a rider with n others ``ahead`` cannot get any
-    of the n nearest. One search serves the whole spot, and each rider is offered its own stretch of the result.
+    of the n nearest. One search serves the whole spot, and each rider is offered their own stretch of the result.
     """
+
+    def moment(km: Column) -> Column:
+        share = F.least(F.try_divide(km, F.lit(reach_km)), F.lit(1.0))
+        return F.timestamp_micros(F.unix_micros("period") + F.floor(share * micros(period - INSTANT)))
+
+    riders = materialize(with_history(riders, "ahead", F.lit(1), SUM, _SPOT, ["query_id"]).fillna({"ahead": 0}))
     rank, last_rank = F.col("rank"), F.col("ahead") + shortlist
-    spots = riders.groupBy(*_SPOT).agg(F.min("query_id").alias("query_id"), F.max(last_rank).alias("k"))
-    sites = sites.withColumnRenamed("time", "since").withColumn("until", shifted("since", period))
+    spots = riders.groupBy(*_SPOT).agg(
+        F.min("query_id").alias("query_id"), F.max(last_rank).alias("k"), moment(F.min("lost_km")).alias("time")
+    )
+    until = shifted(moment(F.col("taken_km")), INSTANT)
+    sites = sites.select("taxi_id", "lon", "lat", F.col("period").alias("since"), until.alias("until"))
     stretch = F.sequence(F.greatest(rank - shortlist, F.lit(0)), rank - 1)
     return (
         nearest_taxis(spots.withColumn("reach_km", F.lit(reach_km)), sites, ["taxi_id"], period, size)
@@ -90,20 +106,20 @@ def _greedy_matching(offers: DataFrame, most_offers: int) -> DataFrame:
     """
 
     def claims_of(partitioned: DataFrame) -> DataFrame:
-        in_order = partitioned.sortWithinPartitions("time", "km", "query_id", "taxi_id")
+        in_order = partitioned.sortWithinPartitions("period", "km", "query_id", "taxi_id")
         return materialize(in_order.mapInArrow(_accept_in_order, partitioned.schema))
 
     claim, settled = F.struct("km", "query_id"), []
     while True:
-        crowded = LookupTable(offers.groupBy("time").count().where(F.col("count") > most_offers), ["time"])
-        settled.append(claims_of(crowded.join(offers, "anti").repartition("time")))
+        crowded = LookupTable(offers.groupBy("period").count().where(F.col("count") > most_offers), ["period"])
+        settled.append(claims_of(crowded.join(offers, "anti").repartition("period")))
         if not crowded.row_count:
             return reduce(DataFrame.unionByName, settled)
         claims = claims_of(crowded.join(offers, "semi").repartitionByRange(*_SPOT, "query_id"))
-        bars = claims.groupBy("time", "taxi_id").agg(F.min(claim).alias("bar"), F.count("*").alias("claims"))
-        clashing = LookupTable(bars.where("claims > 1").select("time").distinct(), ["time"])
+        bars = claims.groupBy("period", "taxi_id").agg(F.min(claim).alias("bar"), F.count("*").alias("claims"))
+        clashing = LookupTable(bars.where("claims > 1").select("period").distinct(), ["period"])
         settled.append(clashing.join(claims, "anti"))
-        reopened = lookup(clashing.join(offers, "semi"), bars, ["time", "taxi_id"])
+        reopened = lookup(clashing.join(offers, "semi"), bars, ["period", "taxi_id"])
         still_valid = reopened.where(F.col("bar").isNull() | (claim <= F.col("bar")))
         offers = materialize_as_table(still_valid.select(*offers.columns))
 
@@ -112,7 +128,7 @@ def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     current, served, taken = None, set(), set()
     for batch in batches:
         accepted = []
-        columns = (batch[name].cast(pa.int64()).to_numpy().tolist() for name in ("time", "query_id", "taxi_id"))
+        columns = (batch[name].cast(pa.int64()).to_numpy().tolist() for name in ("period", "query_id", "taxi_id"))
         for row, (period, query, taxi) in enumerate(zip(*columns, strict=True)):
             if period != current:
                 current, served, taken = period, set(), set()

@@ -12,7 +12,7 @@ from hailgrid.queries import definitions as sql
 from hailgrid.queries import nearest as statements
 from hailgrid.schemas import POINT_QUERIES
 from hailgrid.sources.tables import read_feed
-from tests.support import CENTRE, assert_same_rows, at, dropoff, duck, frame, km_north, tuples
+from tests.support import CENTRE, assert_same_rows, at, dropoff, duck, frame, km_north, tuples, write_rows
 
 TINY = BlockSize(most_sites=40, fewest_sites=1, most_queries=60)
 
@@ -84,6 +84,19 @@ def test_matching_is_exact_when_shortlists_run_out_and_tasks_clash(spark, awkwar
     assert matched == _greedy_over_all_pairs(awkward_dir)
 
 
+def test_matching_is_exact_when_a_crowd_competes_for_too_few_taxis(spark, tmp_path):
+    dice = np.random.default_rng(6)
+
+    def points(count: int, spread: float) -> list:
+        return (CENTRE + np.rint(dice.normal(0, spread, (count, 2))) / 4096).tolist()
+
+    riders = [(n, at(1), *point) for n, point in enumerate(points(150, 3) + points(250, 40))]
+    events = [dropoff(n, 0, 2, to=point, taxi=n % 330) for n, point in enumerate(points(600, 40))]
+    write_rows(tmp_path / "point_queries.parquet", riders, POINT_QUERIES)
+    write_rows(tmp_path / "ride_events.parquet", events)
+    assert tuples(match_taxis(*_feeds(spark, tmp_path), shortlist=3)) == _greedy_over_all_pairs(tmp_path)
+
+
 def test_the_nearest_pair_goes_first_even_if_that_strands_a_rider(spark):
     riders = frame(spark, [(1, at(0), *km_north(-1.5)), (2, at(4), *CENTRE)], POINT_QUERIES)
     events = frame(spark, [dropoff(1, 0, 1, taxi=10), dropoff(2, 0, 1, taxi=20, to=km_north(1))])
