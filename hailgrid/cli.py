@@ -12,6 +12,7 @@ from hailgrid.functions.geo import City
 from hailgrid.plans import feeds, incremental, rides
 from hailgrid.queries.catalog import REPORTS, write_report
 from hailgrid.session import build_session
+from hailgrid.sources.search_index import Indexing
 from hailgrid.sources.topics import Topic
 from hailgrid.streaming import feeds as live_feeds
 from hailgrid.streaming import ingest, nearest, places
@@ -79,6 +80,9 @@ _OPTION_TYPES: dict[type, tuple[str | None, Callable]] = {
     Until: ("|".join(choice.value for choice in Until), Until),
 }
 
+# Parameters whose fields are options of their own.
+_OPTION_GROUPS = {"indexing": Indexing, "schedule": Schedule}
+
 _OPTION_HELP = {
     "events": "Parquet files of ride events",
     "files": "folder of text files",
@@ -96,6 +100,7 @@ _OPTION_HELP = {
     "data_dir": "folder that holds each feed as <feed>.parquet",
     "output": "folder for the job's tables",
     "index_url": "search server to send documents to",
+    "index_name": "name of the search index",
     "typed_index": "name the mapping type in index requests, for old servers",
     "city": "the city box in degrees; write --city=... if it begins with a minus sign",
     "windows": "sliding windows",
@@ -126,8 +131,8 @@ def _as_typed(value: object) -> str:
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
-        if kind is Schedule:
-            _add_options(parser, Schedule)
+        if name in _OPTION_GROUPS:
+            _add_options(parser, kind)
         elif kind is bool:
             parser.add_argument(flag, action="store_true", help=_OPTION_HELP[name])
         elif name != "spark":
@@ -149,9 +154,11 @@ def parse_command(arguments: Sequence[str] | None = None) -> tuple[Callable, dic
         _add_options(command, job)
     commands.choices["report"].epilog = "\n".join(f"{name:28}{report.__doc__}" for name, report in REPORTS.items())
     options = vars(parser.parse_args(arguments))
-    if "until" in options:
-        options["schedule"] = Schedule(**{field.name: options.pop(field.name) for field in fields(Schedule)})
-    return JOBS[options.pop("job")], options
+    job = JOBS[options.pop("job")]
+    for name, group in _OPTION_GROUPS.items():
+        if name in inspect.signature(job).parameters:
+            options[name] = group(**{field.name: options.pop(field.name) for field in fields(group)})
+    return job, options
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -14,19 +14,20 @@ from hailgrid.operators.skew import lookup
 from hailgrid.operators.summaries import most_frequent, row_count, summarize
 
 
-def distinct_taxis(events: DataFrame, city: City = City()) -> DataFrame:
+def distinct_taxis(events: DataFrame, city: City = City(), precision: int = 13) -> DataFrame:
     """Events and about how many ``taxis`` per day and block, with totals where either or both are null.
 
-    Theta sketches are exact up to 4,096 taxis and off by about 1.6% beyond. The totals merge the sketches of
-    the days and blocks, so the events are read once.
+    Theta sketches are exact up to ``2 ** precision`` taxis, and by default off by about 1.1% beyond. The totals
+    merge the sketches of the days and blocks, so the events are read once.
     """
     day, block = utc_day("event_time").alias("event_day"), city.blocks.locate("lon", "lat").alias("block")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", precision))
     return (
         city_events(events, city)
         .groupBy(day, block)
-        .agg(F.count("*").alias("events"), F.theta_sketch_agg("taxi_id").alias("taxis"))
+        .agg(F.count("*").alias("events"), F.theta_sketch_agg("taxi_id", precision).alias("sketch"))
         .cube("event_day", "block")
-        .agg(F.sum("events").alias("events"), F.theta_sketch_estimate(F.theta_union_agg("taxis")).alias("taxis"))
+        .agg(F.sum("events").alias("events"), estimate.alias("taxis"))
     )
 
 

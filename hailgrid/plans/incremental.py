@@ -12,7 +12,7 @@ from hailgrid.operators import deliveries, places, travel_time
 from hailgrid.operators.rides import with_event_time
 from hailgrid.operators.windows import ALLOWED_DELAY, threshold_counts
 from hailgrid.schemas import BOOLEAN, DATE, INT, LONG, RIDE_EVENTS, record
-from hailgrid.sources.search_index import SearchIndex, index_documents, open_index
+from hailgrid.sources.search_index import Indexing, SearchIndex, index_documents
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import read_table
 from hailgrid.workspace import cached
@@ -137,14 +137,14 @@ def restate_popular_places(
     windows: SlidingWindows = SlidingWindows(),
     delay: timedelta = ALLOWED_DELAY,
     threshold: int = places.POPULAR_THRESHOLD,
-    index_url: str | None = None,
+    indexing: Indexing = Indexing(),
 ) -> DataFrame:
     """Store the on-time window counts, merge the late events into them, and reissue the places that this changes.
 
     Writes ``place_counts`` and search documents. ``load`` names these events, by default with their path, so
     that they are never counted twice.
     """
-    counts = PlaceCounts(spark, output, open_index(output, index_url), city, threshold)
+    counts = PlaceCounts(spark, output, indexing.open(output), city, threshold)
     entries = places.window_entries(read_table(spark, events, RIDE_EVENTS), city, windows, delay)
     counts.add(entries.where("on_time"), f"{load or events} (on time)")
     counts.add(entries.where("NOT on_time"), f"{load or events} (late)")

@@ -11,7 +11,7 @@ from hailgrid.operators.rides import geofence_filter, with_event_time, within_ci
 from hailgrid.schemas import RIDE, RIDE_EVENTS, RIDE_LINES
 from hailgrid.sources.query_lines import parse_query_lines, read_query_lines
 from hailgrid.sources.ride_files import VALID, parse_ride_lines, read_rides
-from hailgrid.sources.search_index import index_documents, open_index
+from hailgrid.sources.search_index import Indexing, index_documents
 from hailgrid.sources.tables import (
     accepted,
     new_run,
@@ -55,17 +55,16 @@ def find_popular_places(
     city: City = City(),
     windows: SlidingWindows = SlidingWindows(),
     threshold: int = places.POPULAR_THRESHOLD,
-    index_url: str | None = None,
-    typed_index: bool = False,
+    indexing: Indexing = Indexing(),
 ) -> DataFrame:
     """Find the map cells with many pick-ups, or many drop-offs, in a sliding window.
 
-    Writes ``places``, and one search document per place to ``index_url`` or else to bulk files in ``documents``.
+    Writes ``places``, and one search document per place to a server or else to bulk files in ``documents``.
     """
     counts = places.place_counts(read_table(spark, events, RIDE_EVENTS), city, windows)
     with new_run(spark, output) as run:
         popular = write_results(places.popular_places(counts, city, threshold), run, "places")
-        open_index(run, index_url, typed_index).write(index_documents(popular))
+        indexing.open(run).write(index_documents(popular))
         return popular
 
 

@@ -161,6 +161,15 @@ class LiveIndex(SearchIndex):
         raise ConnectionError(f"the search index still refuses {len(pending)} documents after {self.attempts} attempts")
 
 
-def open_index(output: str, url: str | None = None, typed: bool = False) -> SearchIndex:
-    """The server at ``url``, or else bulk files in ``<output>/documents``."""
-    return LiveIndex(BulkEndpoint(url), output, typed=typed) if url else BulkFiles(f"{output}/documents", typed=typed)
+@dataclass(frozen=True)
+class Indexing:
+    """Where a job sends its documents: to the server at ``index_url``, or else to bulk files in its output."""
+
+    index_url: str | None = None
+    index_name: str = INDEX_NAME
+    typed_index: bool = False
+
+    def open(self, output: str) -> SearchIndex:
+        if self.index_url:
+            return LiveIndex(BulkEndpoint(self.index_url), output, name=self.index_name, typed=self.typed_index)
+        return BulkFiles(f"{output}/documents", name=self.index_name, typed=self.typed_index)

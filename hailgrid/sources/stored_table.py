@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from hailgrid.workspace import Folder, small_table
 
 
+def _span(*ranges: list[int]) -> list[int]:
+    return [min(least for least, _ in ranges), max(greatest for _, greatest in ranges)]
+
+
 class StoredTable:
     """A table whose partitions can be replaced together, by one writer, without a table format on the cluster.
 
@@ -77,17 +81,25 @@ class StoredTable:
         """Rewrite the partitions that ``updates`` touch as ``resolve`` of their rows and the updates together.
 
         If an update can move a row to another partition, ``moving_key`` names an id that old and new row share.
-        Only that column is read to find the partitions that hold the old rows.
         """
         updates, key = updates.select(*self.schema.names), F.col(moving_key) if moving_key else F.lit(0)
-        ranges = updates.groupBy(self._part).agg(F.min(key).alias("least"), F.max(key).alias("greatest")).collect()
-        touched = {row.part for row in ranges}
-        if moving_key and ranges and (others := self._homes.keys() - touched):
-            in_range = key.between(min(row.least for row in ranges), max(row.greatest for row in ranges))
-            holders = self.read(others).where(in_range).join(updates.select(key).distinct(), moving_key, "semi")
-            touched |= {row.part for row in holders.select(self._part).distinct().collect()}
+        id_ranges = dict(updates.groupBy(self._part).agg(F.array(F.min(key), F.max(key))).collect())
+        touched = set(id_ranges)
+        if moving_key and touched:
+            known = self.notes.get("id_ranges", {})
+            touched |= self._holders(updates.select(key), _span(*id_ranges.values()), known.keys() - touched)
+            notes["id_ranges"] = known | {part: _span(ids, known.get(part, ids)) for part, ids in id_ranges.items()}
         self.replace(resolve(updates.unionByName(self.read(touched))), touched, **notes)
 
+    def _holders(self, ids: DataFrame, id_range: list[int], parts: set[str]) -> set[str]:
+        """Those of ``parts`` that hold any of ``ids``. Only that column is read, and only where ranges overlap."""
+        (key,), (least, greatest), known = ids.columns, id_range, self.notes.get("id_ranges")
+        candidates = {part for part in parts if known[part][0] <= greatest and least <= known[part][1]}
+        if not candidates:
+            return set()
+        holders = self.read(candidates).where(F.col(key).between(least, greatest)).join(ids.distinct(), key, "semi")
+        return {row.part for row in holders.select(self._part).distinct().collect()}
+
     def _commit(self, homes: dict[str, str], notes: dict) -> None:
         manifest, notes = f"manifest-{int(self._manifest.removeprefix('manifest-')) + 1:010}", self.notes | notes
         self._folder.write_text(manifest, json.dumps({"parts": homes, "notes": notes}) + "\n")

@@ -44,6 +44,8 @@ class KafkaTopic(Topic):
 
     def subscribe(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         reader = spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
+        # Lets several tasks share a shard that holds much of the traffic.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return self.from_records(reader.option("kafka.bootstrap.servers", self.brokers).options(**self.options).load())
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:

@@ -12,7 +12,7 @@ from hailgrid.operators.places import PLACE, POPULAR_THRESHOLD, popular_places,
 from hailgrid.operators.windows import ALLOWED_DELAY
 from hailgrid.schemas import RIDE_EVENTS, RIDE_MESSAGES
 from hailgrid.sources.messages import rides_from_messages
-from hailgrid.sources.search_index import SearchIndex, index_documents, open_index
+from hailgrid.sources.search_index import Indexing, SearchIndex, index_documents
 from hailgrid.sources.tables import stream_table, table_sink, write_batch
 from hailgrid.sources.topics import Topic
 from hailgrid.streaming.runtime import Run, Schedule, aggregate_until_closed
@@ -55,17 +55,17 @@ def track_popular_places(
     windows: SlidingWindows = SlidingWindows(),
     delay: timedelta = ALLOWED_DELAY,
     threshold: int = POPULAR_THRESHOLD,
-    index_url: str | None = None,
+    indexing: Indexing = Indexing(),
     schedule: Schedule = Schedule(),
 ) -> list[StreamingQuery]:
     """Emit each popular cell once, when its window closes.
 
-    Appends to ``places``, and writes search documents to ``index_url`` or else to bulk files in ``documents``.
+    Appends to ``places``, and writes search documents to a server or else to bulk files in ``documents``.
     """
     run = Run(spark, output, schedule)
     rides = stream_table(spark, events, RIDE_EVENTS, schedule.max_files)
     places = closed_popular_places(run, rides, city, windows, delay, threshold)
-    return run.start(index_sink(places, output, open_index(output, index_url)))
+    return run.start(index_sink(places, output, indexing.open(output)))
 
 
 def track_popular_places_in_topic(
@@ -76,7 +76,7 @@ def track_popular_places_in_topic(
     windows: SlidingWindows = SlidingWindows(),
     delay: timedelta = ALLOWED_DELAY,
     threshold: int = POPULAR_THRESHOLD,
-    index_url: str | None = None,
+    indexing: Indexing = Indexing(),
     schedule: Schedule = Schedule(),
 ) -> list[StreamingQuery]:
     """Consume a ride topic from its start and emit each popular cell once, when its window closes.
@@ -87,7 +87,7 @@ def track_popular_places_in_topic(
     run = Run(spark, output, schedule)
     rides, quarantine = _rides_and_quarantine(run, topic, output)
     places = closed_popular_places(run, rides, city, windows, delay, threshold)
-    return run.start(index_sink(places, output, open_index(output, index_url)), quarantine=quarantine)
+    return run.start(index_sink(places, output, indexing.open(output)), quarantine=quarantine)
 
 
 def index_ride_topic(
@@ -97,7 +97,7 @@ def index_ride_topic(
     city: City = City(),
     windows: SlidingWindows = SlidingWindows(),
     threshold: int = POPULAR_THRESHOLD,
-    index_url: str | None = None,
+    indexing: Indexing = Indexing(),
     schedule: Schedule = Schedule(),
 ) -> list[StreamingQuery]:
     """Keep one current search document per popular place, counting every ride of a topic however late it comes.
@@ -105,7 +105,7 @@ def index_ride_topic(
     This suits a topic filled from files in no particular order. No window ever closes: a place's document is
     overwritten whenever its count grows. Invalid messages are appended to ``quarantine``.
     """
-    run, index = Run(spark, output, schedule), open_index(output, index_url)
+    run, index = Run(spark, output, schedule), indexing.open(output)
     rides, quarantine = _rides_and_quarantine(run, topic, output)
     counts = window_entries(rides, city, windows).groupBy(*PLACE, "window_end_ms").agg(F.count("*").alias("cnt"))
     documents = index_documents(popular_places(counts, city, threshold))

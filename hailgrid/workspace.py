@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,16 @@ from pyspark.sql.types import StructType
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="hailgrid-")
-    if not context.getCheckpointDir():
+    folder = folder.rstrip("/")
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

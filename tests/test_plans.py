@@ -4,6 +4,7 @@ import gzip
 import os
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,11 +16,11 @@ from hailgrid.plans import incremental, rides
 from hailgrid.queries import feeds, nearest, places
 from hailgrid.queries import rides as statements
 from hailgrid.schemas import LONG, QUERY_LINES, record
-from hailgrid.sources.search_index import BulkFiles
+from hailgrid.sources.search_index import BulkFiles, Indexing
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import feed_path, new_run, quarantined, read_results, replace_results, write_results
 from hailgrid.streaming.runtime import Schedule, Until
-from hailgrid.workspace import Folder, scratch_folder
+from hailgrid.workspace import Folder, materialize, scratch_folder
 from tests.support import assert_same_rows, at, dropoff, duck, km_north, pickup, tuples, write_rows
 
 DAY = 24 * 60
@@ -160,13 +161,24 @@ def test_queries_in_plain_text_get_stable_ids_and_the_time_of_their_file(spark,
     assert first == again and first[0] != first[1]
 
 
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert Path(scratch_folder(spark)).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_folders_and_checkpoints_follow_the_sessions_setting(spark, tmp_path):
+    usual = spark.conf.get("spark.checkpoint.dir")
+    assert Path(scratch_folder(spark)).parent == Path(usual)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    materialize(spark.range(1))
+    assert usual in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
 
 
 def test_command_lines_become_typed_arguments():
     line = "stream-popular-places --events in --output out --city=-1,0,1,2 --windows 600,60 --delay 120"
-    job, options = cli.parse_command([*line.split(), "--until", "caught-up", "--max-files", "3"])
+    job, options = cli.parse_command([*line.split(), "--until", "caught-up", "--max-files", "3", "--typed-index"])
     assert job is cli.JOBS["stream-popular-places"]
     assert options == {
         "events": "in",
@@ -175,11 +187,16 @@ def test_command_lines_become_typed_arguments():
         "windows": SlidingWindows(10 * MINUTE, MINUTE),
         "delay": 2 * MINUTE,
         "threshold": 20,
-        "index_url": None,
+        "indexing": Indexing(typed_index=True),
         "schedule": Schedule(Until.CAUGHT_UP, max_files=3),
     }
 
 
+def test_any_report_can_be_written_from_the_command_line(spark, awkward_dir, tmp_path):
+    cli.main(["report", "--name", "tumbling_sum", "--data-dir", awkward_dir, "--output", str(tmp_path)])
+    assert_same_rows(read_results(spark, str(tmp_path), "tumbling_sum"), duck(awkward_dir, feeds.TUMBLING_SUM_SQL))
+
+
 def _plan(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
