@@ -4,8 +4,6 @@ Deliveries that arrived together are told apart by their values, column by colum
 highest. The choice therefore depends neither on row order nor on how often a delivery is offered.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +30,19 @@ def _best_delivery(*precedence: Column) -> Column:
     return F.min(F.struct(*ranks, *RIDE.names, "arrived_at"))
 
 
-def _one_per_event(events: DataFrame, precedence: Column, extra: Sequence[Column] = ()) -> DataFrame:
-    chosen = events.groupBy(*EVENT_KEY).agg(_best_delivery(precedence).alias("best"), *extra)
-    added = chosen.columns[len(EVENT_KEY) + 1 :]
-    return chosen.select(*(name if name in EVENT_KEY else f"best.{name}" for name in RIDE_EVENTS.names), *added)
+def _one_per_event(events: DataFrame, precedence: Column) -> DataFrame:
+    chosen = events.groupBy(*EVENT_KEY).agg(_best_delivery(precedence).alias("best"), F.count("*").alias("deliveries"))
+    return chosen.select(*(name if name in EVENT_KEY else f"best.{name}" for name in RIDE_EVENTS.names), "deliveries")
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Per ride and kind of event, the row that arrived first, with the number of ``deliveries`` in all."""
-    return _one_per_event(events, F.unix_micros("arrived_at"), [F.count("*").alias("deliveries")])
+    return _one_per_event(events, F.unix_micros("arrived_at"))
 
 
 def latest_deliveries(events: DataFrame) -> DataFrame:
     """Per ride and kind of event, the row that arrived last."""
-    return _one_per_event(events, -F.unix_micros("arrived_at"))
+    return _one_per_event(events, -F.unix_micros("arrived_at")).drop("deliveries")
 
 
 def _ride_row(status: Column, event: Column, updated_at: Column) -> list[Column]:

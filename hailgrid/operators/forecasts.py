@@ -25,6 +25,7 @@ _FEWEST_EXAMPLES = 30
 
 def _hourly_history(counts: DataFrame, blocks: int, memory: timedelta) -> DataFrame:
     """Every block in every hour with a pick-up anywhere, with what was known about it before that hour."""
+    # At most one entry per block of the grid.
     by_block = F.map_from_entries(F.collect_list(F.struct("block", "pickups")))
     grid = (
         counts.groupBy("hour")

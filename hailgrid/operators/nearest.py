@@ -28,14 +28,14 @@ def _asking(queries: DataFrame, **settings: Column | float | None) -> DataFrame:
     return usable_queries(queries).withColumns({"time": F.col("registered_at"), **columns})
 
 
-def query_distances(queries: DataFrame, events: DataFrame) -> DataFrame:
+def query_distances(queries: DataFrame, events: DataFrame, slices: int = 32) -> DataFrame:
     """The distance from every query to every drop-off since it was registered.
 
     The result is as large as the product of the two, so prefer the other operators here where they suffice.
-    Time is cut into slices, and a query joins only those from its own on.
+    Time is cut into ``slices``, and a query joins only those from its own on.
     """
     ends = dropoffs(events).withColumnsRenamed({"time": "event_time", "lon": "end_lon", "lat": "end_lat"})
-    cuts = skew.find_cuts(ends, F.col("event_time"), skew.slice_count(ends))
+    cuts = skew.find_cuts(ends, F.col("event_time"), slices)
     standing = skew.with_slice(usable_queries(queries), "slice", F.col("registered_at"), cuts).select(
         "query_id", "registered_at", "lon", "lat", F.explode(F.sequence("slice", F.lit(len(cuts)))).alias("slice")
     )

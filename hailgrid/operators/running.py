@@ -59,9 +59,9 @@ def with_history(
     ``opening`` holds ``keys`` and ``name``, for a history that began before ``rows``.
     """
     position = F.col(order[0])
-    hot, cuts = skew.find_hot_keys(rows, keys, position)
-    sliced = skew.with_slice(rows.withColumn(name, value), "_slice", position, cuts)
-    together = _with_leading_rows(sliced, name, fold, keys, hot, opening)
+    found = skew.measure_skew(rows, keys, position)
+    sliced = skew.with_slice(rows.withColumn(name, value), "_slice", position, found.cuts)
+    together = _with_leading_rows(sliced, name, fold, keys, found.is_hot, opening)
     folded = fold.merge_over(together, name, earlier_rows([*keys, "_slice"], order))
     return folded.where("_is_input").drop("_slice", "_is_input")
 
@@ -82,10 +82,11 @@ def with_history_as_of(
     """
     instant = F.col("_instant")
     timed = rows.withColumns({"_instant": F.unix_micros(time), name: value})
-    hot, cuts = skew.find_hot_keys(timed, keys, instant)
-    crowded = [cut for cut, repeats in Counter(cuts).items() if repeats > 1 and abs(cut) < _EXACT_AS_DOUBLE]
-    cuts = sorted({*cuts, *(cut + 1 for cut in crowded)})
-    together = _with_leading_rows(skew.with_slice(timed, "_slice", instant, cuts), name, fold, keys, hot, opening)
+    found = skew.measure_skew(timed, keys, instant)
+    crowded = [cut for cut, repeats in Counter(found.cuts).items() if repeats > 1 and abs(cut) < _EXACT_AS_DOUBLE]
+    cuts = sorted({*found.cuts, *(cut + 1 for cut in crowded)})
+    sliced = skew.with_slice(timed, "_slice", instant, cuts)
+    together = _with_leading_rows(sliced, name, fold, keys, found.is_hot, opening)
 
     partition = [*keys, "_slice"]
     if crowded:

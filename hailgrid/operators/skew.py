@@ -4,7 +4,9 @@ The sketches used here only decide *where* a row is processed. Results are exact
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -44,13 +46,28 @@ def with_slice(rows: DataFrame, name: str, position: Column, cuts: Iterable[floa
     return sliced.withColumn(name, F.col("_range").cast("int")).drop("_position", "_range")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> tuple[Column, list[float]]:
-    """A test for the keys that hold more than one slice of ``rows`` and, from the same pass, cuts for ``position``."""
+class Skew(NamedTuple):
+    """``weight`` is how many slices a row's key would fill, rounded up to a power of two. ``cuts`` may repeat."""
+
+    weight: Column
+    cuts: list[float]
+
+    @property
+    def is_hot(self) -> Column:
+        return self.weight > 1
+
+
+def measure_skew(rows: DataFrame, keys: Sequence[str], position: Column | None = None) -> Skew:
+    """Find the hot keys of ``rows`` and, in the same pass, cuts for ``position``."""
     slices, key_hash = slice_count(rows), F.xxhash64(F.lit(0), *keys)
     cuts = {} if position is None else {"cuts": quantile_cuts(position, slices)}
     found = summarize(rows, size=row_count(), frequent=most_frequent(key_hash, slices), **cuts).first()
-    hot = [key for key, count in found.frequent if count > found.size / slices]
-    return key_hash.isin(hot), found.cuts if cuts else []
+    hot_hashes = defaultdict(list)
+    for frequent_hash, count in found.frequent:
+        if count * slices > found.size:
+            hot_hashes[2 ** math.ceil(math.log2(count * slices / found.size))].append(frequent_hash)
+    weight = F.coalesce(*(F.when(key_hash.isin(hashes), weight) for weight, hashes in hot_hashes.items()), F.lit(1))
+    return Skew(weight, found.cuts if cuts else [])
 
 
 def one_salt(rows: DataFrame, salts: Column) -> Column:
@@ -75,8 +92,8 @@ def _size_in_bytes(value: Column, kind: T.DataType) -> Column:
 class LookupTable:
     """A table with few rows per key, computed once and measured, for joining to rows whose keys may be hot.
 
-    Within the broadcast limit those rows are not shuffled at all. Beyond it, the rows of hot keys are salted,
-    and only their partners are copied to every salt.
+    Within the broadcast limit those rows are not shuffled at all. Beyond it, each hot key gets salts in
+    proportion to its rows, and only its partners are copied to them.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -90,8 +107,7 @@ class LookupTable:
         """A left, inner, semi or anti join of ``rows`` to the table."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        hot, _ = find_hot_keys(rows, self.keys)
-        salts = F.when(hot, slice_count(rows)).otherwise(1)
+        salts = measure_skew(rows, self.keys).weight
         salted = rows.withColumn("_salt", one_salt(rows, salts))
         copied = self.rows.withColumn("_salt", F.explode(every_salt(salts)))
         return salted.join(copied.hint("shuffle_merge"), [*self.keys, "_salt"], how).drop("_salt")
