@@ -8,7 +8,7 @@ from hailgrid.functions.geo import is_finite_point
 from hailgrid.functions.text import matches_whole
 from hailgrid.schemas import QUERY_LINES
 
-_DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+_DECIMAL = r"[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?"
 
 
 def read_query_lines(reader: DataFrameReader | DataStreamReader, path: str, plain_text: bool = False) -> DataFrame:

@@ -21,12 +21,13 @@ VALID = "ok"
 
 _TIMES = ("start_time", "end_time")
 
-# A line's verdict is the first of these whose fields do not all fit the pattern.
+# A line's verdict is the first of these whose fields do not all fit the pattern. A final "|" allows an
+# empty field.
 _CHECKS = {
     "bad_id": (("ride_id", "taxi_id"), r"\d{1,18}"),
     "bad_kind": (("is_start",), r"START|END"),
-    "bad_time": (_TIMES, r"|(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d"),
-    "bad_coordinate": (("start_lon", "start_lat", "end_lon", "end_lat"), r"|-?\d+(\.\d+)?"),
+    "bad_time": (_TIMES, r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d|"),
+    "bad_coordinate": (("start_lon", "start_lat", "end_lon", "end_lat"), r"-?\d++(?:\.\d++)?+|"),
 }
 _WHOLE_LINE = ",".join(f"(?:{pattern})" for names, pattern in _CHECKS.values() for _ in names)
 

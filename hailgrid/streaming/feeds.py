@@ -19,7 +19,6 @@ from hailgrid.sources.text_files import stream_lines
 from hailgrid.streaming.runtime import (
     Run,
     Schedule,
-    Until,
     aggregate_until_closed,
     each_batch_with_table,
     each_batch_with_totals,
@@ -49,11 +48,10 @@ def count_words_by_clock(
 ) -> list[StreamingQuery]:
     """Count the words of landing text files per window of the job's own clock. Appends closed windows to ``counts``."""
     words = _windowed_words(with_ingest_time(stream_lines(spark, files, schedule.max_files)), window)
-    if schedule.until is Until.STOPPED:
-        # One wordless row a second keeps the clock moving, so the last window closes even if the feed falls silent.
-        heartbeat = with_ingest_time(spark.readStream.format("rate").load()).select("received_at")
-        words = words.unionByName(heartbeat, allowMissingColumns=True)
-    return _count_words(Run(spark, output, schedule), words, output)
+    # One wordless row per micro-batch keeps the clock moving, so a window closes even if the feed falls silent.
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    clocked = words.unionByName(with_ingest_time(ticks).select("received_at"), allowMissingColumns=True)
+    return _count_words(Run(spark, output, schedule), clocked, output)
 
 
 def open_frequent_words(spark: SparkSession, output: str) -> StoredTable:

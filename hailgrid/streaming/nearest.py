@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailgrid.functions.clock import QUARTER_HOUR, shifted
-from hailgrid.operators.nearest import nearest_arrival, nearest_so_far, usable_queries
+from hailgrid.operators.nearest import nearest_arrival, nearest_so_far, query_distances, usable_queries
 from hailgrid.schemas import FLOAT, LONG, POINT_QUERIES, QUERY_LINES, RIDE_EVENTS, TIMESTAMP, record
 from hailgrid.sources.query_lines import parse_query_lines, read_query_lines
 from hailgrid.sources.stored_table import StoredTable
@@ -50,6 +50,27 @@ def report_nearest_taxis(
     return run.start(each_batch_with_table(feeds, table, report))
 
 
+def report_query_distances(
+    spark: SparkSession,
+    events: str,
+    query_lines: str,
+    output: str,
+    plain_text: bool = False,
+    schedule: Schedule = Schedule(),
+) -> list[StreamingQuery]:
+    """Give every arriving drop-off its distance to each query registered by its end time. Appends to ``distances``.
+
+    The queries are read anew for every micro-batch, so they can be added or withdrawn while the job runs.
+    """
+
+    def measure(rides: DataFrame, batch_id: int) -> None:
+        queries = parse_query_lines(read_query_lines(spark.read, query_lines, plain_text))
+        write_batch(query_distances(queries, rides), f"{output}/distances", batch_id)
+
+    feed = stream_table(spark, events, RIDE_EVENTS, schedule.max_files)
+    return Run(spark, output, schedule).start(feed.writeStream.foreachBatch(measure))
+
+
 def answer_rider_queries(
     spark: SparkSession,
     events: str,

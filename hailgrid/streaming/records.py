@@ -1,0 +1,51 @@
+"""Record lows per key on a stream."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from hailgrid.schemas import INT, KEYED_PAIRS, LONG, STRING, record
+from hailgrid.sources.tables import stream_table, table_sink
+from hailgrid.streaming.runtime import Run, Schedule
+
+RECORD_LOWS = record(seq=LONG, pair_key=STRING, amount=INT, previous_best=INT)
+
+
+def _local_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = batch.sort_by("seq")
+        key = pairs["pair_key"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        lowest = pairs["amount"].to_pandas().groupby(key).cummin()
+        yield pairs.take(pd.DataFrame({"key": key, "lowest": lowest}).drop_duplicates().index.to_numpy())
+
+
+def _new_records(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pairs = pd.concat(chunks).sort_values("seq", ignore_index=True)
+    lowest = np.fmin.accumulate(np.r_[state.get[0] if state.exists else np.nan, pairs["amount"].astype(float)])
+    state.update((int(lowest[-1]),))
+    yield pairs.assign(previous_best=pd.array(lowest[:-1], dtype="Int32"))[lowest[1:] != lowest[:-1]]
+
+
+def record_lows(pairs: DataFrame) -> DataFrame:
+    """Each key's first amount and every strictly lower one, with the ``previous_best``. Null amounts are ignored.
+
+    A record is also one among any part of the rows. Tasks therefore pass on only their own few records, and even
+    the hottest key reaches its state as a short list.
+    """
+    amounts = pairs.select("seq", "pair_key", "amount").dropna(subset="amount")
+    candidates = amounts.mapInArrow(_local_records, amounts.schema).groupBy("pair_key")
+    state = record(best=INT)
+    return candidates.applyInPandasWithState(_new_records, RECORD_LOWS, state, "append", GroupStateTimeout.NoTimeout)
+
+
+def track_record_lows(
+    spark: SparkSession, pairs: str, output: str, schedule: Schedule = Schedule()
+) -> list[StreamingQuery]:
+    """Report each new record low of a keyed feed as it arrives. Appends to ``records``."""
+    records = record_lows(stream_table(spark, pairs, KEYED_PAIRS, schedule.max_files))
+    return Run(spark, output, schedule).start(table_sink(records, f"{output}/records"))

@@ -4,8 +4,7 @@
 * ``each_batch_with_totals``: running aggregates per key in Spark's state store, for keys without number.
 * ``each_batch_with_table``: a stored table, for state that is small or that every micro-batch reads in full.
 
-All three aggregate before they shuffle, so a hot key never funnels a micro-batch through one task, as it would
-with ``applyInPandasWithState``.
+All three aggregate before they shuffle, so a hot key never funnels a micro-batch through one task.
 """
 
 from collections.abc import Callable, Sequence

@@ -24,7 +24,7 @@ from hailgrid.sources.search_index import BulkFiles
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import stream_table, table_sink
 from hailgrid.sources.topics import FolderTopic
-from hailgrid.streaming import feeds, ingest, nearest, places, rides
+from hailgrid.streaming import feeds, ingest, nearest, places, records, rides
 from hailgrid.streaming.runtime import Run, Schedule, Until
 from tests.support import CENTRE, at, dropoff, epoch_ms, km_north, land, pickup, tuples
 
@@ -147,6 +147,13 @@ def test_standing_queries_keep_their_best_distance(spark, source, output, tmp_pa
     assert output.rows("quarantine", "line") == [("nowhere",)]
 
 
+def test_a_query_added_later_is_measured_only_against_later_arrivals(spark, source, output, tmp_path):
+    for n in (1, 2):
+        lines = land(tmp_path / "lines", [(n, at(0), "-74, 40.75")], QUERY_LINES)
+        nearest.report_query_distances(spark, land(source, [dropoff(n, 0, n)]), lines, output.path, schedule=CATCH_UP)
+    assert output.rows("distances", "query_id", "ride_id", "km") == [(1, 1, 0), (1, 2, 0), (2, 2, 0)]
+
+
 def test_rider_queries_close_once_and_are_forgotten(spark, source, output, tmp_path):
     def run(queries, events, schedule):
         folders = land(source, events), land(tmp_path / "queries", queries, POINT_QUERIES)
@@ -243,6 +250,10 @@ def test_the_jobs_own_clock_closes_a_window_while_the_feed_is_silent(spark, sour
     assert [row[:2] for row in counts] == [("be", 2), ("not", 1), ("or", 1), ("to", 2)]
     assert all(started_ms < row[2] <= time.time() * 1000 for row in counts)
 
+    (source / "more.txt").write_text("so\n")
+    feeds.count_words_by_clock(spark, str(source), output.path, timedelta(seconds=1), FINISH)
+    assert output.rows("counts", "word", "cnt") == [("be", 2), ("not", 1), ("or", 1), ("so", 1), ("to", 2)]
+
 
 def test_frequent_words_are_remembered_while_rare_ones_overflow_the_sketch(spark, source, output):
     for line in ("early " * 300, " ".join(f"rare{n}" for n in range(1400)) + " late" * 300):
@@ -259,6 +270,13 @@ def test_running_sums_carry_over_a_restart(spark, source, output):
     assert [total for _, total in output.rows("totals", "seq", "total")] == [1, 2, 4, 6, 5, 11, 11]
 
 
+def test_record_lows_carry_over_a_restart(spark, source, output):
+    for pairs in ([(2, "a", 5), (1, "a", 5), (3, None, 0)], [(4, "a", 5), (5, "a", None), (6, "a", -1), (7, "", 9)]):
+        folder = land(source, [(seq, at(0), key, amount) for seq, key, amount in pairs], KEYED_PAIRS)
+        records.track_record_lows(spark, folder, output.path, CATCH_UP)
+    assert output.rows("records") == [(1, "a", 5, None), (3, None, 0, None), (6, "a", -1, 5), (7, "", 9, None)]
+
+
 def _land_items(folder: Path, listed: list[tuple], data: list[tuple]) -> list[str]:
     """Items as ``(n, token)``, where n is both the position and the second of arrival."""
     return [
