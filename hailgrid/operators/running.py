@@ -1,5 +1,6 @@
 """Ordered folds per key that stay parallel when one key holds most of the rows."""
 
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.functions import ColumnOrName, regression
 from hailgrid.operators import skew
+from hailgrid.schemas import TIMESTAMP
 
 _EXACT_AS_DOUBLE = 2**53
 
@@ -51,17 +53,21 @@ def with_history(
 ) -> DataFrame:
     """Add ``name``: the fold of ``value`` over all earlier rows with the same ``keys``, null if there are none.
 
-    A plain window would sort each key in one task. Here hot keys are cut into slices along the first
-    ``order`` column, a number or timestamp that is never null. Each slice is reduced to one total, and the
-    totals of the slices before it enter its window as one leading row. Other keys form a single slice, so
-    the rows are shuffled once. Null keys are keys like any other.
+    A plain window would sort each key in one task. Here hot keys are cut into slices along the ``order`` columns,
+    numbers or timestamps that are never null. Each slice is reduced to one total, and the totals of the slices
+    before it enter its window as one leading row. Other keys form a single slice, so the rows are shuffled once.
+    Null keys are keys like any other.
 
     ``opening`` holds ``keys`` and ``name``, for a history that began before ``rows``.
     """
-    position = F.col(order[0])
-    found = skew.measure_skew(rows, keys, position)
-    sliced = skew.with_slice(rows.withColumn(name, value), "_slice", position, found.cuts)
-    together = _with_leading_rows(sliced, name, fold, keys, found.is_hot, opening)
+    sliced, hot, crowded = _in_slices(rows.withColumn(name, value), keys, order[0])
+    if crowded and len(order) > 1:
+        # Where the first column is the same on many rows, the second cuts them further.
+        tied, second = F.col("_slice").isin(crowded), F.col(order[1])
+        cuts = skew.find_cuts(sliced.where(tied), second, skew.slice_count(rows))
+        finer = F.col("_slice").cast("long") * (len(cuts) + 1) + F.when(tied, F.col("_within")).otherwise(0)
+        sliced = skew.with_slice(sliced, "_within", second, cuts).withColumn("_slice", finer).drop("_within")
+    together = _with_leading_rows(sliced, name, fold, keys, hot, opening)
     folded = fold.merge_over(together, name, earlier_rows([*keys, "_slice"], order))
     return folded.where("_is_input").drop("_slice", "_is_input")
 
@@ -80,25 +86,27 @@ def with_history_as_of(
     Rows of one instant do not see each other. An instant that is hot by itself, as with a flood of copies, can
     therefore be a slice of its own and be salted.
     """
-    instant = F.col("_instant")
     timed = rows.withColumns({"_instant": F.unix_micros(time), name: value})
-    found = skew.measure_skew(timed, keys, instant)
-    crowded = [cut for cut, repeats in Counter(found.cuts).items() if repeats > 1 and abs(cut) < _EXACT_AS_DOUBLE]
-    cuts = sorted({*found.cuts, *(cut + 1 for cut in crowded)})
-    sliced = skew.with_slice(timed, "_slice", instant, cuts)
-    together = _with_leading_rows(sliced, name, fold, keys, found.is_hot, opening)
-
-    partition = [*keys, "_slice"]
+    sliced, hot, crowded = _in_slices(timed, keys, "_instant")
+    together, partition = _with_leading_rows(sliced, name, fold, keys, hot, opening), [*keys, "_slice"]
     if crowded:
-        is_crowded = F.col("_slice").isin([cuts.index(cut) + 1 for cut in crowded])
-        salts = F.when(is_crowded, skew.slice_count(rows)).otherwise(1)
+        salts = F.when(F.col("_slice").isin(crowded), skew.slice_count(rows)).otherwise(1)
         one_or_all = F.when(F.col("_is_input"), F.array("_salt")).otherwise(skew.every_salt(salts))
         together = together.withColumn("_salt", skew.one_salt(rows, salts)).withColumn("_salt", F.explode(one_or_all))
         partition.append("_salt")
-    earlier = Window.partitionBy(*partition).orderBy(instant).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*partition).orderBy("_instant").rangeBetween(Window.unboundedPreceding, -1)
     return fold.merge_over(together, name, earlier).where("_is_input").select(*rows.columns, name)
 
 
+def _in_slices(rows: DataFrame, keys: Sequence[str], along: str) -> tuple[DataFrame, Column, list[int]]:
+    """``rows`` with their ``_slice``, a test for hot keys, and the slices that hold a single, very common value."""
+    position = F.unix_micros(along) if rows.schema[along].dataType == TIMESTAMP else F.col(along)
+    found = skew.measure_skew(rows, keys, position)
+    common = [cut for cut, repeats in Counter(found.cuts).items() if repeats > 1 and abs(cut) < _EXACT_AS_DOUBLE]
+    cuts = sorted({*found.cuts, *(math.nextafter(cut, math.inf) for cut in common)})
+    return skew.with_slice(rows, "_slice", position, cuts), found.is_hot, [cuts.index(cut) + 1 for cut in common]
+
+
 def _with_leading_rows(
     rows: DataFrame, name: str, fold: Fold, keys: Sequence[str], hot: Column, opening: DataFrame | None
 ) -> DataFrame:

@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with a quarter-hour offset exposes any result that depends on the session's.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            # On a local disk the default manager starts a shell process for every file that it renames.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         }

@@ -54,6 +54,14 @@ def test_a_hot_key_is_folded_exactly_by_many_tasks(spark, skewed):
     assert _share_of_largest_task(folded) < 0.35
 
 
+def test_ties_in_the_first_order_column_are_cut_by_the_second(spark, skewed):
+    rows = skewed.withColumn("first", F.when(F.col("id") % 4 > 0, 500).otherwise(F.col("id") % 997))
+    folded = with_history(rows, "before", F.col("id"), SUM, ["key"], ["first", "id"])
+    one_window = Window.partitionBy("key").orderBy("first", "id").rowsBetween(Window.unboundedPreceding, -1)
+    assert tuples(folded) == tuples(rows.withColumn("before", F.sum("id").over(one_window)))
+    assert _share_of_largest_task(folded) < 0.35
+
+
 def test_a_flood_of_copies_at_one_instant_is_folded_exactly_by_many_tasks(spark, skewed):
     instant = F.when(F.col("id") % 4 > 0, 500).otherwise(F.col("id") % 997)
     rows = skewed.select("key", instant.alias("instant"), F.timestamp_micros(instant).alias("time"))
