@@ -15,7 +15,7 @@ from hailgrid.session import build_session
 from hailgrid.sources.search_index import Indexing
 from hailgrid.sources.topics import Topic
 from hailgrid.streaming import feeds as live_feeds
-from hailgrid.streaming import ingest, nearest, places, records
+from hailgrid.streaming import ingest, nearest, places
 from hailgrid.streaming import rides as live_rides
 from hailgrid.streaming.runtime import Schedule, Until
 
@@ -60,7 +60,7 @@ JOBS: dict[str, Callable] = {
     "stream-count-words-by-clock": live_feeds.count_words_by_clock,
     "stream-frequent-words": live_feeds.track_frequent_words,
     "stream-running-sum": live_feeds.sum_per_key,
-    "stream-record-lows": records.track_record_lows,
+    "stream-record-lows": live_feeds.track_record_lows,
     "stream-tag-items": live_feeds.tag_items,
     "stream-tag-items-while-listed": live_feeds.tag_items_while_listed,
 }

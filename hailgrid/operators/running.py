@@ -137,8 +137,13 @@ def running_reduce_from_end(
     return with_history(backwards, "total", taken_back, SUM, keys, ["_backwards"], closing).drop("_backwards")
 
 
-def running_best(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Keep each key's first row and those with a ``value`` strictly below all before, adding ``previous_best``."""
+def running_best(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, opening: DataFrame | None = None
+) -> DataFrame:
+    """Keep each key's first row and those with a ``value`` strictly below all before, adding ``previous_best``.
+
+    ``opening`` gives the ``previous_best`` of keys that have been seen before.
+    """
     own, best = F.col(value), F.col("previous_best")
-    compared = with_history(rows.where(own.isNotNull()), "previous_best", own, MIN, keys, order)
+    compared = with_history(rows.where(own.isNotNull()), "previous_best", own, MIN, keys, order, opening)
     return compared.where(best.isNull() | (own < best))

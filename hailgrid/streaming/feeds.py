@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hailgrid.functions.clock import shifted
 from hailgrid.operators.control import LISTING_LIFETIME, control_tag, tag_while_listed
-from hailgrid.operators.running import running_reduce_from_end
+from hailgrid.operators.running import running_best, running_reduce_from_end
 from hailgrid.operators.sketches import frequent_items
 from hailgrid.operators.windows import FEED_WINDOW, in_tumbling_window, with_ingest_time
 from hailgrid.operators.words import tokenize
-from hailgrid.schemas import KEYED_PAIRS, LONG, STRING, TEXT_LINES, TIMESTAMP, TOKEN_ITEMS, record
+from hailgrid.schemas import INT, KEYED_PAIRS, LONG, STRING, TEXT_LINES, TIMESTAMP, TOKEN_ITEMS, record
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import stream_table, table_sink, write_batch
 from hailgrid.sources.text_files import stream_lines
@@ -83,6 +83,22 @@ def sum_per_key(spark: SparkSession, pairs: str, output: str, schedule: Schedule
     return Run(spark, output, schedule).start(each_batch_with_totals(feed, totals, emit))
 
 
+def track_record_lows(
+    spark: SparkSession, pairs: str, output: str, schedule: Schedule = Schedule()
+) -> list[StreamingQuery]:
+    """Report each new record low of a keyed feed as it arrives. Appends to ``records``."""
+    run = Run(spark, output, schedule)
+
+    def report(arrivals: DataFrame, best: DataFrame, batch_id: int) -> DataFrame:
+        lows = write_batch(running_best(arrivals, ["pair_key"], ["seq"], "amount", best), f"{output}/records", batch_id)
+        candidates = best.union(lows.select("pair_key", "amount"))
+        return candidates.groupBy("pair_key").agg(F.min("previous_best").alias("previous_best"))
+
+    feed = stream_table(spark, pairs, KEYED_PAIRS, schedule.max_files).drop("received_at")
+    table = StoredTable(spark, f"{run.state}/best", record(pair_key=STRING, previous_best=INT))
+    return run.start(each_batch_with_table(feed, table, report))
+
+
 def _both_feeds(spark: SparkSession, control: str, data: str) -> DataFrame:
     listed = stream_table(spark, control, TOKEN_ITEMS).withColumn("is_control", F.lit(True))
     return listed.unionByName(stream_table(spark, data, TOKEN_ITEMS).withColumn("is_control", F.lit(False)))

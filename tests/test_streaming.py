@@ -24,7 +24,7 @@ from hailgrid.sources.search_index import BulkFiles
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import stream_table, table_sink
 from hailgrid.sources.topics import FolderTopic
-from hailgrid.streaming import feeds, ingest, nearest, places, records, rides
+from hailgrid.streaming import feeds, ingest, nearest, places, rides
 from hailgrid.streaming.runtime import Run, Schedule, Until
 from tests.support import CENTRE, at, dropoff, epoch_ms, km_north, land, pickup, tuples
 
@@ -273,8 +273,9 @@ def test_running_sums_carry_over_a_restart(spark, source, output):
 def test_record_lows_carry_over_a_restart(spark, source, output):
     for pairs in ([(2, "a", 5), (1, "a", 5), (3, None, 0)], [(4, "a", 5), (5, "a", None), (6, "a", -1), (7, "", 9)]):
         folder = land(source, [(seq, at(0), key, amount) for seq, key, amount in pairs], KEYED_PAIRS)
-        records.track_record_lows(spark, folder, output.path, CATCH_UP)
-    assert output.rows("records") == [(1, "a", 5, None), (3, None, 0, None), (6, "a", -1, 5), (7, "", 9, None)]
+        feeds.track_record_lows(spark, folder, output.path, CATCH_UP)
+    reported = output.rows("records", "seq", "pair_key", "amount", "previous_best")
+    assert reported == [(1, "a", 5, None), (3, None, 0, None), (6, "a", -1, 5), (7, "", 9, None)]
 
 
 def _land_items(folder: Path, listed: list[tuple], data: list[tuple]) -> list[str]:
