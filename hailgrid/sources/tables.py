@@ -39,6 +39,10 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_table(spark, feed_path(data_dir, feed), FEEDS[feed])
 
 
+def _runs(output: Folder) -> list[str]:
+    return [name for name in output.names("run-") if name.removeprefix("run-").isdecimal()]
+
+
 @contextmanager
 def new_run(spark: SparkSession, output: str) -> Iterator[str]:
     """A new folder ``<output>/run-<n>`` for the tables of a batch job.
@@ -46,8 +50,8 @@ def new_run(spark: SparkSession, output: str) -> Iterator[str]:
     They replace the earlier output, all together, when the ``with`` block ends without an error. Until then
     ``read_results`` gives the earlier tables. Old runs stay in place for a retention policy to remove.
     """
-    earlier = Folder(spark, output).names("run-")
-    run = f"{output}/run-{int(earlier[-1].removeprefix('run-')) + 1 if earlier else 1:06}"
+    earlier = [int(name.removeprefix("run-")) for name in _runs(Folder(spark, output))]
+    run = f"{output}/run-{max(earlier, default=0) + 1:06}"
     yield run
     Folder(spark, run).write_text(_COMPLETE, "")
 
@@ -55,7 +59,7 @@ def new_run(spark: SparkSession, output: str) -> Iterator[str]:
 def read_results(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The table ``name`` as the last complete run that wrote it under ``output`` left it."""
     folder = Folder(spark, output)
-    for run in reversed(folder.names("run-")):
+    for run in reversed(_runs(folder)):
         if f"{run}/{_COMPLETE}" in folder and f"{run}/{name}" in folder:
             return spark.read.parquet(f"{output}/{run}/{name}")
     raise FileNotFoundError(f"no complete run under {output} has a table {name}")

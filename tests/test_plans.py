@@ -39,14 +39,14 @@ def test_cleansing_quarantines_bad_lines_and_a_rerun_replaces_the_output(spark,
     (files / "day.csv.gz").write_bytes(gzip.compress(lines))
     assert tuples(rides.cleanse_ride_files(spark, str(files), str(output)), "ride_id") == [(1,)]
 
-    (output / "unrelated.txt").write_text("kept")
+    (output / "run-notes.txt").write_text("kept")
     cli.main(["cleanse-ride-files", "--files", str(files), "--output", str(output), "--city", "1,47,3,49"])
     written = read_results(spark, str(output), "rides")
     assert tuples(written, "outcome", "ride_id", "file_name", "line", "verdict") == [
         ("accepted", 2, "day.csv.gz", None, "ok"),
         ("quarantined", None, "day.csv.gz", "broken", "field_count"),
     ]
-    assert (output / "unrelated.txt").exists()
+    assert (output / "run-notes.txt").exists()
 
 
 def test_rejected_query_lines_are_quarantined_with_their_text(spark, tmp_path):
