@@ -20,6 +20,7 @@ from hailgrid.schemas import (
     TEXT_LINES,
     TOKEN_ITEMS,
 )
+from hailgrid.sources import text_files
 from hailgrid.sources.search_index import BulkFiles
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import stream_table, table_sink
@@ -83,6 +84,16 @@ def test_ingest_takes_each_file_once_however_old_it_is(spark, source, output):
     assert output.rows("rides", "file_name", "ride_id", "line") == expected
 
 
+def test_a_large_gzip_file_is_unpacked_once_and_parsed_by_many_tasks(spark, source, output, monkeypatch):
+    monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 200)
+    _land_gzip(source, "small.csv.gz", _pickup_line(0))
+    _land_gzip(source, "large.csv.gz", *(_pickup_line(n % 60) for n in range(999)))
+    [query] = ingest.ingest_ride_files(spark, str(source), output.path, CATCH_UP)
+    assert query.lastProgress.numInputRows == len(output.rows("rides")) == 1000
+    written = list(output.folder.glob("rides/outcome=accepted/part-*"))
+    assert len(written) > spark.sparkContext.defaultParallelism
+
+
 def test_cleansing_keeps_late_and_untimed_events(spark, source, output):
     for events in ([pickup(1, 500), pickup(2, 500, to=(0.0, 0.0))], [pickup(3, 0), pickup(4, None, arrived=501)]):
         ingest.cleanse_rides(spark, land(source, events), output.path, schedule=CATCH_UP)
