@@ -67,8 +67,12 @@ def read_results(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 def write_results(rows: DataFrame, run: str, name: str, *partition_by: str) -> DataFrame:
     """Write the new table ``<run>/<name>`` and read it back."""
-    rows.write.partitionBy(*partition_by).parquet(f"{run}/{name}")
-    return read_table(rows.sparkSession, f"{run}/{name}", rows.schema)
+    spark, path = rows.sparkSession, f"{run}/{name}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    if partition_by and not Folder(spark, path).names(f"{partition_by[0]}="):
+        # Without rows a partitioned table has no file, and later readers could not tell its columns.
+        rows.where(F.lit(False)).write.mode("append").parquet(path)
+    return read_table(spark, path, rows.schema)
 
 
 def replace_results(rows: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:

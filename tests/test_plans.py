@@ -152,6 +152,11 @@ def test_a_failed_rerun_leaves_the_earlier_output_current(spark, tmp_path):
     assert read_results(spark, output, "numbers").count() == 3
 
 
+def test_an_empty_partitioned_result_keeps_its_columns(spark, tmp_path):
+    replace_results(spark.range(0).selectExpr("id", "id AS part"), str(tmp_path), "numbers", "part")
+    assert read_results(spark, str(tmp_path), "numbers").columns == ["id", "part"]
+
+
 def test_queries_in_plain_text_get_stable_ids_and_the_time_of_their_file(spark, tmp_path):
     typed = tmp_path / "typed.txt"
     typed.write_text("1, 2\r\n1, 2\n")
