@@ -82,7 +82,10 @@ def every_salt(salts: Column) -> Column:
 def _size_in_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
         return sum((_size_in_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
-    if isinstance(kind, (T.ArrayType, T.MapType)):
+    if isinstance(kind, T.ArrayType):
+        size = F.aggregate(value, F.lit(16).cast("long"), lambda size, x: size + _size_in_bytes(x, kind.elementType))
+        return F.coalesce(size, F.lit(8))
+    if isinstance(kind, T.MapType):
         raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
