@@ -1,11 +1,10 @@
 """Forecasts of pick-ups. Each is trained on the first four fifths of the data and tested on the rest."""
 
+import math
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailgrid.functions.clock import DAY, HOUR, SlidingWindows, micros, millis, period_number, period_start
@@ -13,14 +12,15 @@ from hailgrid.functions.geo import City
 from hailgrid.operators.places import POPULAR_THRESHOLD
 from hailgrid.operators.quantiles import value_at_share
 from hailgrid.operators.rides import city_pickups
-from hailgrid.operators.ridge import ridge_weights
+from hailgrid.operators.ridge import logistic, logistic_weights, ridge_weights
 from hailgrid.operators.windows import in_sliding_windows
 from hailgrid.workspace import materialize
 
 TRAINING_SHARE = Fraction(4, 5)
 
-# With fewer examples than this, a fixed rule does better than fitted weights.
-_FEWEST_EXAMPLES = 30
+# How firmly each model holds to its starting point. Both pulls fade as examples grow.
+_DEMAND_DOUBT = 3
+_POPULARITY_PENALTY = 1.0
 
 
 def _hourly_history(counts: DataFrame, blocks: int, memory: timedelta) -> DataFrame:
@@ -52,7 +52,8 @@ def demand_forecast(events: DataFrame, city: City = City(), memory: timedelta =
     """For the test hours, each known block's ``pickups`` and their ``forecast`` from an hour before.
 
     The forecast weighs three guesses: the block's last hour, its usual share of the city's last hour, and its
-    usual share of what the city did at this hour of the day within ``memory``.
+    usual share of what the city did at this hour of the day within ``memory``. The weights start out equal, and
+    examples move them.
     """
     block, hour = city.blocks.locate("lon", "lat").alias("block"), period_number("event_time", HOUR).alias("hour")
     counts = materialize(city_pickups(events, city).groupBy(block, hour).agg(F.count("*").alias("pickups")))
@@ -64,8 +65,9 @@ def demand_forecast(events: DataFrame, city: City = City(), memory: timedelta =
     ]
     history = materialize(_hourly_history(counts, city.blocks.size, memory).where(F.col("first_hour") < cut))
     training = history.where((F.col("hour") < cut) & F.col("usual_citywide").isNotNull())
-    weights = ridge_weights(training, F.array(*guesses), F.col("pickups"), 1e-3, _FEWEST_EXAMPLES) or [1 / 3] * 3
-    blend = sum(weight * guess for weight, guess in zip(weights, guesses, strict=True))
+    average = sum(guesses) / len(guesses)
+    shifts = ridge_weights(training, F.array(*guesses), F.col("pickups") - average, 1e-3, _DEMAND_DOUBT)
+    blend = sum((shift * guesses[number] for number, shift in enumerate(shifts)), average)
     return history.where(F.col("hour") >= cut).select(
         "block",
         F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"),
@@ -84,8 +86,9 @@ def popular_place_forecast(
 ) -> DataFrame:
     """For the test windows in which a cell is ``busy``, the ``probability`` that it is popular one window later.
 
-    A logistic regression reads how the count is moving and how busy the cell has been. It learns only from
-    cases whose outcome was known before the first test window ended.
+    The model starts from how often popular cells have stayed so and how often others have become so. A logistic
+    regression corrects that by how the count is moving and how busy the cell has been. Both learn only from cases
+    whose outcome was known before the first test window ended.
     """
     length, end = millis(windows.length), F.col("window_end_ms")
     panes = city_pickups(events, city).groupBy("cell", period_start("event_time", windows.pane).alias("pane")).count()
@@ -106,13 +109,24 @@ def popular_place_forecast(
 
     cut = F.lit(value_at_share(cases, end, TRAINING_SHARE))
     popular_next = F.col("upcoming") >= threshold
-    features = array_to_vector(F.array(*map(F.log1p, ["cnt", "newest", "oldest", "preceding", "earlier"])))
-    labelled = cases.withColumns({"features": features, "label": popular_next.cast("double")})
-    training, test = labelled.where(end + length <= cut), labelled.where(end >= cut)
-
-    if min(training.agg(F.count_if(popular_next), F.count_if(~popular_next)).first()) >= _FEWEST_EXAMPLES:
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-        test = logistic.fit(training).transform(test)
-    else:
-        test = test.withColumn("prediction", F.col("cnt") / (F.col("cnt") + threshold))
-    return test.select("cell", end, "cnt", popular_next.alias("popular_next"), F.col("prediction").alias("probability"))
+    signs = [F.log1p(name) for name in ("cnt", "newest", "oldest", "preceding", "earlier")]
+    probability = _fitted_chance(cases.where(end + length <= cut), F.col("cnt") >= threshold, signs, popular_next)
+    forecast = popular_next.alias("popular_next"), probability.alias("probability")
+    return cases.where(end >= cut).select("cell", end, "cnt", *forecast)
+
+
+def _fitted_chance(training: DataFrame, guess: Column, signs: list[Column], outcome: Column) -> Column:
+    """The smoothed rate of ``outcome`` on each side of ``guess``, corrected by how unusual the ``signs`` are there."""
+    sides = training.groupBy(guess).agg(F.count("*"), F.count_if(outcome), *map(F.avg, signs)).collect()
+    found = {side: values for side, *values in sides}
+
+    def starting_point(side: bool) -> Column:
+        cases, hits, *usual = found.get(side, [0.0] * (2 + len(signs)))
+        # One made-up case, which sides with the guess by three to one.
+        rate = (hits + (0.75 if side else 0.25)) / (cases + 1)
+        return F.lit([math.log(rate / (1 - rate)), float(cases > 0), *usual])
+
+    start = F.when(guess, starting_point(True)).otherwise(starting_point(False))
+    log_odds, was_seen = start[0], start[1]
+    unusual = [was_seen * (sign - start[number]) for number, sign in enumerate(signs, 2)]
+    return logistic(log_odds, unusual, logistic_weights(training, log_odds, unusual, outcome, _POPULARITY_PENALTY))

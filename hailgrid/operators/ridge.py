@@ -1,13 +1,17 @@
-"""Linear regression on a few dozen features, in a single pass."""
+"""Penalised linear and logistic regression on a few dozen features."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_STEPS = 30
+_LONGEST_STEP = 4.0
+_CLOSE_ENOUGH = 0.01
+
 
 def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's sum of each product of two columns, by its position in the matrix of all such products."""
@@ -16,16 +20,49 @@ def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"position": np.arange(len(sums)), "product": sums})
 
 
-def ridge_weights(rows: DataFrame, features: Column, label: Column, penalty: float, min_rows: int = 1) -> list[float]:
+def ridge_weights(rows: DataFrame, features: Column, label: Column, penalty: float, doubt: float = 0) -> list[float]:
     """The weights for the array ``features`` of least mean squared error plus ``penalty`` times their squares.
 
-    There are none with fewer than ``min_rows``. Tasks sum up the normal equations, and only those are collected.
-    That is several times faster than MLlib, which builds a vector object per row and reads the rows twice.
+    ``doubt`` pulls each weight toward 0 as that many more rows would, and so fades as rows grow. Without rows there
+    are no weights. Tasks sum up the normal equations, and only those are collected. That is several times faster
+    than MLlib, which builds a vector object per row and reads the rows twice.
     """
     examples = rows.select(F.concat(F.array(F.lit(1.0), label), features).cast("array<double>").alias("example"))
     sums = examples.mapInArrow(_products, "position long, product double").groupBy("position").sum("product")
     flat = np.array([total for _, total in sorted(sums.collect())])
-    if len(flat) == 0 or flat[0] < min_rows:
+    if len(flat) == 0 or flat[0] == 0:
         return []
     means = flat.reshape(math.isqrt(len(flat)), -1) / flat[0]
-    return np.linalg.lstsq(means[2:, 2:] + penalty * np.eye(len(means) - 2), means[2:, 1])[0].tolist()
+    pull = np.diag(penalty + doubt / flat[0] * means.diagonal()[2:])
+    return np.linalg.lstsq(means[2:, 2:] + pull, means[2:, 1])[0].tolist()
+
+
+def logistic(log_odds: Column, features: Sequence[Column], weights: Sequence[float]) -> Column:
+    """The probability whose ``log_odds`` are raised by the weighted ``features``."""
+    raised = sum((weight * feature for weight, feature in zip(weights, features, strict=True)), log_odds)
+    return 1 / (1 + F.exp(-raised))
+
+
+def logistic_weights(
+    rows: DataFrame, log_odds: Column, features: Sequence[Column], label: Column, penalty: float
+) -> list[float]:
+    """The weights for ``logistic`` of least summed log loss plus half of ``penalty`` times their squares.
+
+    The penalty does not grow with the rows, so few rows leave the weights near 0, and none exactly at 0. Each of
+    Newton's steps is one aggregation.
+    """
+    size = len(features)
+    weights, upper = np.zeros(size), np.triu_indices(size)
+    for _ in range(_MOST_STEPS):
+        scored = rows.select(F.array(*features), label.cast("double"), logistic(log_odds, features, weights.tolist()))
+        x, y, p = F.col("x"), F.col("y"), F.col("p")
+        terms = [(p - y) * x[i] for i in range(size)]
+        terms += [p * (1 - p) * x[i] * x[j] for i, j in np.transpose(upper).tolist()]
+        sums = np.array([total or 0.0 for total in scored.toDF("x", "y", "p").agg(*map(F.sum, terms)).first()])
+        curvature = np.zeros((size, size))
+        curvature[upper] = curvature.T[upper] = sums[size:]
+        step = np.linalg.solve(curvature + penalty * np.eye(size), sums[:size] + penalty * weights)
+        weights -= step / max(1, np.abs(step).max() / _LONGEST_STEP)
+        if np.abs(step).max() < _CLOSE_ENOUGH:
+            break
+    return weights.tolist()

@@ -168,3 +168,13 @@ def test_popularity_forecast_beats_the_current_count_without_looking_ahead(spark
     crowded = forecasts.popular_place_forecast(frame(spark, events + [pickup(0, 5 * 383)] * 50))
     before = F.col("window_end_ms") <= epoch_ms(5 * 383)
     assert_same_rows(crowded.where(before).drop("popular_next"), forecast.where(before).drop("popular_next").toArrow())
+
+
+@pytest.mark.parametrize(("usual", "exceptional"), [(9, 4), (4, 9)], ids=["nearly always", "nearly never"])
+def test_popularity_forecast_beats_the_current_count_where_one_outcome_is_rare(spark, usual, exceptional):
+    sizes = (exceptional if 100 <= pane % 300 < 103 else usual for pane in range(1800))
+    events = [pickup(0, 5 * pane) for pane, size in enumerate(sizes) for _ in range(size)]
+    forecast = forecasts.popular_place_forecast(frame(spark, events))
+    cnt, outcome, probability = np.array(tuples(forecast, "cnt", "popular_next", "probability")).T
+    assert len(cnt) >= 300
+    assert np.mean((probability - outcome) ** 2) < 0.75 * np.mean((cnt >= 20) != outcome)
