@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailgrid.functions.geo import bounding_box, distance_km, distance_to_box_km, enclosing_box
+from hailgrid.functions.geo import (
+    KM_PER_DEGREE_LAT,
+    KM_PER_DEGREE_LON,
+    bounding_box,
+    distance_km,
+    distance_to_box_km,
+    enclosing_box,
+)
 from hailgrid.operators.skew import LookupTable, find_cuts, lookup, with_slice
 from hailgrid.operators.spatial.kdtree import Arrays
 from hailgrid.schemas import FLOAT, LONG, record
@@ -20,6 +27,8 @@ from hailgrid.workspace import in_utc, materialize
 BLOCK = ("period", "strip", "tile")
 
 _BLOCKS_PER_TASK = 16
+# Distances are rounded to floats before they are compared.
+_ROUNDING_MARGIN = 1 + 1e-6
 
 
 @dataclass(frozen=True)
@@ -142,16 +151,28 @@ class Tiling:
 
     def place(self, points: DataFrame) -> DataFrame:
         """Add the ``strip`` and ``tile`` that hold each point in its ``period``."""
-        side = F.lit(np.array(self._sides, dtype=np.int32))[F.col("period")]
-        for name, axis, cuts in zip(("strip", "tile"), ("lon", "lat"), self._cuts, strict=True):
-            coarsened = F.floor(F.col(name).cast("long") * side / (len(cuts) + 1))
-            points = with_slice(points, name, F.col(axis), cuts).withColumn(name, coarsened)
-        return points
-
-    def route(self, queries: DataFrame, may_help: Callable[[Column], Column]) -> DataFrame:
-        """Repeat each query for every tile of its period for which ``may_help(least distance to its sites)``."""
-        tiles = materialize(self.sites.groupBy(*BLOCK).agg(bounding_box("lon", "lat").alias("box")))
-        strips = tiles.groupBy("period", "strip").agg(enclosing_box("box").alias("box"))
-        near = may_help(distance_to_box_km("lon", "lat", "box").cast("float"))
-        in_strips = lookup(queries, strips, ["period"], "inner").where(near).drop("box")
-        return lookup(in_strips, tiles, ["period", "strip"], "inner").where(near).drop("box")
+        return self._with_band(self._with_band(points, "strip", 0, F.col("lon")), "tile", 1, F.col("lat"))
+
+    def _with_band(self, points: DataFrame, name: str, axis: int, degrees: Column) -> DataFrame:
+        side, cuts = F.lit(np.array(self._sides, dtype=np.int32))[F.col("period")], self._cuts[axis]
+        coarsened = F.floor(F.col(name).cast("long") * side / (len(cuts) + 1))
+        return with_slice(points, name, degrees, cuts).withColumn(name, coarsened)
+
+    def route(self, queries: DataFrame, reach_km: Column, lasts: Column, needed: Column) -> DataFrame:
+        """Repeat each query for every tile of its period that has sites within ``reach_km`` of it.
+
+        A tile is also skipped unless ``lasts``, of one of its sites, is above the query's ``needed``. A query lists
+        the strips that its reach spans, and for those that remain the tiles, so that both joins are by key.
+        """
+        summary = bounding_box("lon", "lat").alias("box"), F.max(lasts).alias("lasts")
+        tiles = materialize(self.sites.groupBy(*BLOCK).agg(*summary))
+        strips = tiles.groupBy("period", "strip").agg(enclosing_box("box").alias("box"), F.max("lasts").alias("lasts"))
+        may_help = (distance_to_box_km("lon", "lat", "box").cast("float") <= reach_km) & (F.col("lasts") > needed)
+        levels = ("strip", strips, "lon", KM_PER_DEGREE_LON), ("tile", tiles, "lat", KM_PER_DEGREE_LAT)
+        for axis, (name, known, degrees, km_per_degree) in enumerate(levels):
+            margin = reach_km.cast("double") * (_ROUNDING_MARGIN / km_per_degree)
+            queries = self._with_band(queries, "first", axis, F.col(degrees) - margin)
+            queries = self._with_band(queries, "last", axis, F.col(degrees) + margin)
+            spanned = queries.withColumn(name, F.explode(F.sequence("first", "last"))).drop("first", "last")
+            queries = lookup(spanned, known, BLOCK[: axis + 2], "inner").where(may_help).drop("box", "lasts")
+        return queries

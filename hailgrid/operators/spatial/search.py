@@ -64,14 +64,19 @@ def _leading_dropoffs(queries: DataFrame, dropoffs: DataFrame, size: BlockSize,
     offered = with_slice(sites, "period", F.col("time"), cuts).withColumns(whole_map)
     early = materialize(search.by_block(asking, offered))
 
-    # By place: after so many drop-offs the distance to beat is short, and few tiles can still do better.
+    # By place: after so many drop-offs the distance to beat is short, and few tiles can still do better. No period
+    # is empty, so a query that is still without a limit has no drop-off ahead of it.
     reached = queries.join(early.groupBy("query_id").agg(F.min("km").alias("km")), "query_id", "left")
     if first_instant_only:
         reached = reached.where(F.col("km").isNull())
-    narrowed = materialize(reached.withColumns({"limit_km": F.least("limit_km", "km"), "period": F.lit(0)}).drop("km"))
-    tiling = Tiling(sites.withColumn("period", F.lit(0)), [max(1, math.ceil(math.sqrt(blocks)))])
-    routed = materialize(tiling.route(narrowed, lambda gap: F.coalesce(gap < F.col("limit_km"), F.lit(True))))
-    return early.unionByName(search.by_block(routed, tiling.sites))
+    narrowed = materialize(reached.withColumn("limit_km", F.least("limit_km", "km")).where("limit_km > 0").drop("km"))
+
+    def for_all_time(rows: DataFrame) -> DataFrame:
+        return with_slice(rows, "own_period", F.col("time"), cuts).withColumn("period", F.lit(0))
+
+    tiling, own_period = Tiling(for_all_time(sites), [max(1, math.ceil(math.sqrt(blocks)))]), F.col("own_period")
+    routed = tiling.route(for_all_time(narrowed), F.col("limit_km"), lasts=own_period, needed=own_period + 1)
+    return early.unionByName(search.by_block(materialize(routed), tiling.sites))
 
 
 def nearest_taxis(
@@ -119,7 +124,7 @@ def _home_tile_then_nearby(
     narrowed = at_home.join(furthest, "query_id", "left").withColumns(
         {"reach_km": F.least("reach_km", "km"), "home": F.struct("strip", "tile")}
     )
-    nearby = tiling.route(narrowed.drop("km", "strip", "tile"), lambda gap: gap <= F.col("reach_km"))
+    nearby = tiling.route(narrowed.drop("km", "strip", "tile"), F.col("reach_km"), F.col("until"), F.col("time"))
     away = materialize(nearby.where(F.struct("strip", "tile") != F.col("home")).drop("home"))
     return pairs.unionByName(search.by_block(away, tiling.sites))
 

@@ -7,7 +7,7 @@ import pytest
 
 from hailgrid.operators import nearest
 from hailgrid.operators.matching import match_taxis
-from hailgrid.operators.spatial.blocks import BlockSize
+from hailgrid.operators.spatial.blocks import BlockSize, Tiling
 from hailgrid.queries import definitions as sql
 from hailgrid.queries import nearest as statements
 from hailgrid.schemas import POINT_QUERIES
@@ -35,6 +35,24 @@ def test_block_size_does_not_change_the_result(spark, awkward_dir, operator, sta
     assert_same_rows(operator(*_feeds(spark, awkward_dir), size=TINY), duck(awkward_dir, statement))
 
 
+def test_block_size_does_not_change_the_nearest_arrival(spark, awkward_dir):
+    statement = f"""WITH {sql.RIDER_QUERIES}, {sql.PAIRS} SELECT query_id, km, arrived_at, ride_id, taxi_id FROM pairs
+        WHERE arrived_at >= registered_at AND arrived_at < registered_at + INTERVAL 15 MINUTES
+        QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY km, arrived_at, ride_id, taxi_id) = 1"""
+    assert_same_rows(nearest.nearest_arrival(*_feeds(spark, awkward_dir), size=TINY), duck(awkward_dir, statement))
+
+
+def test_queries_visit_few_tiles_and_none_after_the_last_dropoff(spark, monkeypatch):
+    route, routed = Tiling.route, []
+    monkeypatch.setattr(Tiling, "route", lambda *args, **named: routed.append(route(*args, **named)) or routed[-1])
+    points = (CENTRE + np.random.default_rng(1).uniform(-0.1, 0.1, (4000, 2))).tolist()
+    events = frame(spark, [dropoff(n, 0, n, to=point) for n, point in enumerate(points)])
+    queries = frame(spark, [(n, at(10 * n if n < 200 else 5000), *points[-n]) for n in range(400)], POINT_QUERIES)
+    nearest.nearest_so_far(queries, events, size=TINY)
+    assert routed[0].where("query_id >= 200").count() == 0
+    assert routed[0].count() < 4 * 200
+
+
 def test_a_query_reports_only_strict_improvements_since_it_was_registered(spark):
     events = [dropoff(n, 0, n, to=km_north(km)) for n, km in enumerate([0, 5, 7, 5, 3, 3, 1])]
     reports = nearest.nearest_so_far(frame(spark, [(1, at(1), *CENTRE)], POINT_QUERIES), frame(spark, events))
