@@ -13,7 +13,7 @@ from hailgrid.plans import feeds, incremental, rides
 from hailgrid.queries.catalog import REPORTS, write_report
 from hailgrid.session import build_session
 from hailgrid.sources.search_index import Indexing
-from hailgrid.sources.topics import Topic
+from hailgrid.sources.topics import Shards, Topic
 from hailgrid.streaming import feeds as live_feeds
 from hailgrid.streaming import ingest, nearest, places
 from hailgrid.streaming import rides as live_rides
@@ -78,6 +78,7 @@ _OPTION_TYPES: dict[type, tuple[str | None, Callable]] = {
     timedelta: ("SECONDS", _seconds),
     City: ("WEST,SOUTH,EAST,NORTH", lambda text: City(*map(float, text.split(",")))),
     SlidingWindows: ("LENGTH_SECONDS,SLIDE_SECONDS", lambda text: SlidingWindows(*map(_seconds, text.split(",")))),
+    Shards: ("N,N,...", lambda text: tuple(map(int, text.split(",")))),
     Topic: ("FOLDER|kafka://BROKERS/NAME", Topic.at),
     Until: ("|".join(choice.value for choice in Until), Until),
 }
@@ -101,7 +102,8 @@ _OPTION_HELP = {
     "name": "one of the reports below",
     "data_dir": "folder that holds each feed as <feed>.parquet",
     "output": "folder for the job's tables",
-    "index_url": "search server to send documents to",
+    "index_url": "search hosts to send documents to, separated by commas",
+    "documents_per_request": "most documents in one request to a search host",
     "index_name": "name of the search index",
     "typed_index": "name the mapping type in index requests, for old servers",
     "city": "the city box in degrees; write --city=... if it begins with a minus sign",
@@ -115,12 +117,16 @@ _OPTION_HELP = {
     "lifetime": "how long a listing stays in force",
     "one_in": "report words that make up one in this many",
     "day": "load only the events that arrived on this UTC day",
-    "load": "name under which these events are remembered as counted",
     "until": "run live, stop once caught up, or stop and close all that is open",
     "state": "folder for read positions and state; default: <output>/state",
-    "max_files": "most files in a micro-batch, for jobs with one feed",
+    "max_files": "most files of each folder in a micro-batch, oldest first",
+    "max_messages": "most Kafka messages in a micro-batch",
     "interval": "time between the micro-batches of a live run",
     "disorder": "how long windows wait for rows that land out of arrival order",
+    "idle": "how long a feed or shard that brings nothing holds the others back",
+    "accept_late": "go on when rows land too late for what was written, and copy them to the table late",
+    "shards": "shards to wait for even before their first message",
+    "spread": "deal the lines out to all tasks; for fewer gzip files than cores",
 }
 
 
@@ -141,7 +147,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             metavar, read = _OPTION_TYPES[kind.__args__[0] if isinstance(kind, UnionType) else kind]
             required = parameter.default is parameter.empty
             default = None if required else parameter.default
-            hint = _OPTION_HELP[name] + ("" if default is None else f"; default: {_as_typed(default)}")
+            hint = _OPTION_HELP[name] + ("" if default in (None, ()) else f"; default: {_as_typed(default)}")
             parser.add_argument(flag, type=read, metavar=metavar, required=required, default=default, help=hint)
 
 

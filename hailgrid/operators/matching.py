@@ -15,7 +15,7 @@ from hailgrid.operators.running import SUM, with_history
 from hailgrid.operators.skew import LookupTable, lookup
 from hailgrid.operators.spatial.blocks import BlockSize
 from hailgrid.operators.spatial.search import nearest_taxis
-from hailgrid.workspace import materialize, materialize_as_table
+from hailgrid.workspace import LoopTable, materialize
 
 _SPOT = ("period", "lon", "lat")
 _WIDENING = 3
@@ -45,8 +45,9 @@ def match_taxis(
 
     untaken = sites.withColumn("taken_km", F.lit(None).cast("float"))
     offers, settled = offer(riders.withColumn("lost_km", F.lit(0.0)), untaken, shortlist), []
+    stored, rider_count = LoopTable(queries.sparkSession), riders.count()
     while True:
-        offers = materialize_as_table(offers)
+        offers = stored.replace(offers)
         matches = _greedy_matching(offers, size.most_offers)
         lost_all = offers.where("ends_list").join(matches, "query_id", "anti")
         run_out = LookupTable(lost_all.select("query_id", *_SPOT, F.col("km").alias("lost_km")), ["query_id"])
@@ -56,7 +57,7 @@ def match_taxis(
         settled.append(unsettled.join(matches, "anti"))
         taken = unsettled.join(matches, "semi").select("period", "taxi_id", F.col("km").alias("taken_km"))
         sites = materialize(unsettled.join(sites, "semi"))
-        shortlist = min(shortlist * _WIDENING, riders.count())
+        shortlist = min(shortlist * _WIDENING, rider_count)
         standing = run_out.join(unsettled.join(offers, "semi"), "anti")
         offers = standing.unionByName(offer(run_out.rows, lookup(sites, taken, ["period", "taxi_id"]), shortlist))
     assigned = reduce(DataFrame.unionByName, settled, matches).select("query_id", "taxi_id", "km")
@@ -109,7 +110,7 @@ def _greedy_matching(offers: DataFrame, most_offers: int) -> DataFrame:
         in_order = partitioned.sortWithinPartitions("period", "km", "query_id", "taxi_id")
         return materialize(in_order.mapInArrow(_accept_in_order, partitioned.schema))
 
-    claim, settled = F.struct("km", "query_id"), []
+    claim, settled, stored = F.struct("km", "query_id"), [], LoopTable(offers.sparkSession)
     while True:
         crowded = LookupTable(offers.groupBy("period").count().where(F.col("count") > most_offers), ["period"])
         settled.append(claims_of(crowded.join(offers, "anti").repartition("period")))
@@ -121,7 +122,7 @@ def _greedy_matching(offers: DataFrame, most_offers: int) -> DataFrame:
         settled.append(clashing.join(claims, "anti"))
         reopened = lookup(clashing.join(offers, "semi"), bars, ["period", "taxi_id"])
         still_valid = reopened.where(F.col("bar").isNull() | (claim <= F.col("bar")))
-        offers = materialize_as_table(still_valid.select(*offers.columns))
+        offers = stored.replace(still_valid.select(*offers.columns))
 
 
 def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import HOUR, QUARTER_HOUR, SlidingWindows, millis, period_start, utc_day
+from hailgrid.functions.clock import HOUR, QUARTER_HOUR, SlidingWindows, millis, period_start, shifted, utc_day
 from hailgrid.functions.geo import City
 from hailgrid.operators.components import squares_ahead, with_component
 from hailgrid.operators.rides import cell_centers, city_events, city_pickups
@@ -42,6 +42,22 @@ def window_entries(
     return entries.select(*PLACE, "window_end_ms", "arrived_at", on_time.alias("on_time"))
 
 
+def on_time_counts(
+    events: DataFrame, earlier: DataFrame, city: City, windows: SlidingWindows, delay: timedelta
+) -> DataFrame:
+    """``place_counts`` of the events that arrived while a window was open, on top of ``earlier`` counts.
+
+    Events of one pane that arrived between the same two closing times share their fate, and are counted first.
+    """
+    lag = windows.length + delay
+    last_closing = shifted(period_start(shifted("arrived_at", -lag), windows.slide), lag).alias("last_closing")
+    pane = period_start("event_time", windows.pane).alias("pane")
+    alike = city_events(events, city).groupBy(*PLACE, pane, last_closing).agg(F.count("*").alias("cnt"))
+    on_time = in_sliding_windows(alike, "pane", windows).where(F.col("last_closing") < closing_time(delay))
+    counts = on_time.select(earlier.columns).union(earlier)
+    return counts.groupBy(*PLACE, "window_end_ms").agg(F.sum("cnt").alias("cnt"))
+
+
 def popular_places(counts: DataFrame, city: City = City(), threshold: int = POPULAR_THRESHOLD) -> DataFrame:
     """The place counts of ``threshold`` or more, each at the centre of its cell."""
     popular = cell_centers(threshold_counts(counts, threshold), city)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,29 @@ from hailgrid.operators import deliveries, places, travel_time
 from hailgrid.operators.rides import with_event_time
 from hailgrid.operators.windows import ALLOWED_DELAY, threshold_counts
 from hailgrid.schemas import BOOLEAN, DATE, INT, LONG, RIDE_EVENTS, record
+from hailgrid.sources.loads import file_loads
 from hailgrid.sources.search_index import Indexing, SearchIndex, index_documents
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import read_table
-from hailgrid.workspace import cached
 
 
-def _daily_loads(spark: SparkSession, events: str, day: date | None) -> Iterator[tuple[date, DataFrame]]:
+class _Extent(NamedTuple):
+    """How many events arrived on a day, and the first and last time in microseconds."""
+
+    events: int
+    first: int
+    last: int
+
+    def extends(self, earlier: "_Extent") -> bool:
+        return self.events > earlier.events and self.first <= earlier.first and self.last >= earlier.last
+
+
+def _daily_loads(spark: SparkSession, events: str, day: date | None) -> Iterator[tuple[date, _Extent, DataFrame]]:
     """The events that arrived on ``day``, or on each of their UTC days in turn."""
-    rows = read_table(spark, events, RIDE_EVENTS)
-    days = [day] if day else sorted(row[0] for row in rows.select(utc_day("arrived_at")).distinct().collect())
-    for load_day in days:
-        yield load_day, rows.where(on_utc_day("arrived_at", load_day))
+    rows, arrival = read_table(spark, events, RIDE_EVENTS), F.unix_micros("arrived_at")
+    days = rows.where(on_utc_day("arrived_at", day) if day else F.lit(True)).groupBy(utc_day("arrived_at"))
+    for load_day, *extent in sorted(days.agg(F.count("*"), F.min(arrival), F.max(arrival)).collect()):
+        yield load_day, _Extent(*extent), rows.where(on_utc_day("arrived_at", load_day))
 
 
 def open_archive(spark: SparkSession, output: str) -> StoredTable:
@@ -41,7 +53,7 @@ def archive_rides(spark: SparkSession, events: str, output: str, day: date | Non
         return with_event_time(rows).withColumn("event_day", utc_day("event_time"))
 
     archive = open_archive(spark, output)
-    for _, load in _daily_loads(spark, events, day):
+    for _, _, load in _daily_loads(spark, events, day):
         archive.merge(dated(load), lambda rows: dated(deliveries.latest_deliveries(rows)), moving_key="ride_id")
     return archive.read()
 
@@ -57,7 +69,7 @@ def upsert_rides(spark: SparkSession, events: str, output: str, day: date | None
     of the loads does not matter.
     """
     rides = open_ride_table(spark, output)
-    for _, load in _daily_loads(spark, events, day):
+    for _, _, load in _daily_loads(spark, events, day):
         rides.merge(deliveries.as_ride_rows(load), deliveries.merge_ride_rows, moving_key="ride_id")
     return rides.read().drop("source_event")
 
@@ -73,18 +85,23 @@ def refresh_travel_models(
 ) -> DataFrame:
     """Refine the travel-time models in ``model_versions`` with a day's arrivals, or every day's in turn.
 
-    A version is made from the one before and the new trips alone. Days already loaded are skipped. Returns each
-    model's line for every day that changed it.
+    A version is made from the one before and its own day's trips alone. Days already loaded are skipped, but the
+    newest is built again if more of its events have landed. Any other change to a loaded day is an error. Returns
+    each model's line for every day that changed it.
     """
     versions = open_model_versions(spark, output)
-    for load_day, load in _daily_loads(spark, events, day):
-        name, loaded = load_day.isoformat(), versions.notes.get("days", [])
-        if name in loaded:
+    for load_day, extent, load in _daily_loads(spark, events, day):
+        name = load_day.isoformat()
+        loaded = {known: _Extent(*values) for known, values in versions.notes.get("days", {}).items()}
+        if loaded.get(name) == extent:
             continue
-        if loaded and name < loaded[-1]:
-            raise ValueError(f"cannot load {name} after {loaded[-1]}: later versions would lack its trips")
-        models = travel_time.fit_models(travel_time.model_events(load, city), earlier=versions.read(loaded[-1:]))
-        versions.replace(models.withColumn("load_day", F.lit(load_day)), [name], days=[*loaded, name])
+        if name < max(loaded, default=name):
+            raise ValueError(f"cannot load {name} after {max(loaded)}: later versions would lack its trips")
+        if name in loaded and not extent.extends(loaded[name]):
+            raise ValueError(f"cannot build {name} again: {events} lacks events of that day that were loaded before")
+        earlier = versions.read(sorted(loaded.keys() - {name})[-1:])
+        models = travel_time.fit_models(travel_time.model_events(load, city), earlier)
+        versions.replace(models.withColumn("load_day", F.lit(load_day)), [name], days=loaded | {name: extent})
     return travel_time.model_lines(versions.read().where("changed"), "load_day")
 
 
@@ -99,16 +116,17 @@ class PlaceCounts:
         self.table = StoredTable(spark, f"{output}/place_counts", self._SCHEMA, window_day)
         self.index, self.city, self.threshold = index, city, threshold
 
-    def add(self, entries: DataFrame, load: str) -> None:
-        """Count ``places.window_entries`` in, unless a load of this name is in already, and reissue what changed."""
-        self._publish()
-        loads = self.table.notes.get("loads", [])
-        if load in loads:
-            return
+    @property
+    def version(self) -> int:
+        """How many times entries have been added."""
+        return self.table.notes.get("version", 0)
+
+    def add(self, entries: DataFrame) -> None:
+        """Count ``places.window_entries`` in, and reissue what changed."""
         counts = entries.groupBy(*self._KEY).agg(F.count_if("on_time").alias("on_time_cnt"), F.count("*").alias("cnt"))
-        with cached(counts.withColumn("version", F.lit(len(loads) + 1).cast("long"))) as added:
-            self.table.merge(added, self._summed, loads=[*loads, load])
-        self._publish()
+        version = self.version + 1
+        self.table.merge(counts.withColumn("version", F.lit(version).cast("long")), self._summed, version=version)
+        self.publish()
 
     def restated(self) -> DataFrame:
         """The popular places whose on-time count was too low; ``newly_popular`` if it had missed the threshold."""
@@ -119,20 +137,18 @@ class PlaceCounts:
         totals = (F.sum(name).alias(name) for name in ("on_time_cnt", "cnt"))
         return counts.groupBy(*self._KEY).agg(*totals, F.max("version").alias("version"))
 
-    def _publish(self) -> None:
-        """Index the popular places that the last load changed, unless that is known to have happened."""
-        version = len(self.table.notes.get("loads", []))
-        if self.table.notes.get("published", 0) < version:
-            changed = self.table.read().where(F.col("version") == version)
-            self.index.write(index_documents(places.popular_places(changed, self.city, self.threshold)), version)
-            self.table.annotate(published=version)
+    def publish(self) -> None:
+        """Index the popular places that the last addition changed, unless that is known to have happened."""
+        if self.table.notes.get("published", 0) < self.version:
+            changed = self.table.read().where(F.col("version") == self.version)
+            self.index.write(index_documents(places.popular_places(changed, self.city, self.threshold)), self.version)
+            self.table.annotate(published=self.version)
 
 
 def restate_popular_places(
     spark: SparkSession,
     events: str,
     output: str,
-    load: str | None = None,
     city: City = City(),
     windows: SlidingWindows = SlidingWindows(),
     delay: timedelta = ALLOWED_DELAY,
@@ -141,11 +157,13 @@ def restate_popular_places(
 ) -> DataFrame:
     """Store the on-time window counts, merge the late events into them, and reissue the places that this changes.
 
-    Writes ``place_counts`` and search documents. ``load`` names these events, by default with their path, so
-    that they are never counted twice.
+    Writes ``place_counts`` and search documents. Each file of events is counted once, whenever it lands and however
+    its folder is spelled.
     """
     counts = PlaceCounts(spark, output, indexing.open(output), city, threshold)
-    entries = places.window_entries(read_table(spark, events, RIDE_EVENTS), city, windows, delay)
-    counts.add(entries.where("on_time"), f"{load or events} (on time)")
-    counts.add(entries.where("NOT on_time"), f"{load or events} (late)")
+    counts.publish()
+    steps = [(files, on_time) for files in file_loads(spark, events, f"{output}/loads") for on_time in (True, False)]
+    for files, on_time in steps[counts.version :]:
+        entries = places.window_entries(spark.read.schema(RIDE_EVENTS).parquet(*files), city, windows, delay)
+        counts.add(entries.where(F.col("on_time") == on_time))
     return counts.restated()

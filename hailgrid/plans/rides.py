@@ -25,13 +25,15 @@ from hailgrid.sources.tables import (
 from hailgrid.workspace import cached
 
 
-def cleanse_ride_files(spark: SparkSession, files: str, output: str, city: City = City()) -> DataFrame:
+def cleanse_ride_files(
+    spark: SparkSession, files: str, output: str, city: City = City(), spread: bool = False
+) -> DataFrame:
     """Read gzip ride files and keep the events of rides that both start and end inside the city.
 
     Writes ``rides``, in which invalid lines are quarantined with their file name and verdict.
     """
     is_valid = F.col("verdict") == VALID
-    lines = with_event_time(read_rides(spark, files).where(~is_valid | within_city(city)))
+    lines = with_event_time(read_rides(spark, files, spread).where(~is_valid | within_city(city)))
     written = replace_results(with_outcome(lines, is_valid, "line"), output, "rides", "outcome")
     return accepted(written).select(*RIDE.names, "event_time")
 
@@ -59,12 +61,13 @@ def find_popular_places(
 ) -> DataFrame:
     """Find the map cells with many pick-ups, or many drop-offs, in a sliding window.
 
-    Writes ``places``, and one search document per place to a server or else to bulk files in ``documents``.
+    Writes ``places``, and one search document per place to a server or else to bulk files in ``documents``. On a
+    server, each run fills an index of its own and then moves the index name to it as an alias.
     """
     counts = places.place_counts(read_table(spark, events, RIDE_EVENTS), city, windows)
     with new_run(spark, output) as run:
         popular = write_results(places.popular_places(counts, city, threshold), run, "places")
-        indexing.open(run).write(index_documents(popular))
+        indexing.open(run).replace(index_documents(popular))
         return popular
 
 

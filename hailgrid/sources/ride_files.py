@@ -54,11 +54,11 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
     return parsed_once(split.withColumn("verdict", verdict).select(*lines.columns, "verdict", *typed))
 
 
-def read_rides(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed lines of a folder of ride files, valid or not, with their ``file_name``."""
-    return parse_ride_lines(read_lines(spark, folder))
+def read_rides(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """The parsed lines of a folder of ride files, valid or not, with their ``file_name``; see ``read_lines``."""
+    return parse_ride_lines(read_lines(spark, folder, spread))
 
 
-def stream_rides(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_rides(spark: SparkSession, folder: str, max_files: int | None = None, spread: bool = False) -> DataFrame:
     """Like ``read_rides``, for files as they land."""
-    return parse_ride_lines(stream_lines(spark, folder, max_files))
+    return parse_ride_lines(stream_lines(spark, folder, max_files, spread))

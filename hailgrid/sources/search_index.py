@@ -5,12 +5,14 @@ overwrites it, so every write here can be repeated.
 """
 
 import json
+import random
 import time
 import urllib.error
 import urllib.request
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from http.client import HTTPException
 from itertools import batched
@@ -63,6 +65,10 @@ class SearchIndex(ABC):
     def write(self, documents: DataFrame, batch_id: int = 0) -> None:
         """Index ``documents``. Higher batch ids are later; the same id again is a replay."""
 
+    def replace(self, documents: DataFrame) -> None:
+        """Make ``documents`` all that searches find. In a new folder of files that is just a write."""
+        self.write(documents)
+
     def requests(self, documents: DataFrame) -> DataFrame:
         """One ``request`` per document. Its action line and its own line are one value, so nothing parts them."""
         address = {"_index": F.lit(self.name), "_type": F.lit(MAPPING_TYPE), "_id": F.col("doc_id")}
@@ -98,19 +104,18 @@ class BulkFiles(SearchIndex):
         )
 
 
-@dataclass(frozen=True)
 class BulkEndpoint:
-    """Posts a bulk request to the server at ``url`` and returns the HTTP status of each document in it."""
+    """The hosts of one search cluster, as comma-separated ``urls``. A sender keeps to one until it fails."""
 
-    url: str
-    timeout: timedelta = timedelta(seconds=60)
+    def __init__(self, urls: str, timeout: timedelta = timedelta(seconds=60)):
+        self.hosts, self.timeout = [url.strip().rstrip("/") for url in urls.split(",")], timeout
+        self._turn: int | None = None
 
     def __call__(self, requests: list[str]) -> list[int]:
-        body = "".join(f"{request}\n" for request in requests).encode()
-        post = urllib.request.Request(f"{self.url.rstrip('/')}/_bulk", body, {"Content-Type": "application/x-ndjson"})
+        """Post a bulk request, and return the HTTP status of each document in it."""
         try:
-            with urllib.request.urlopen(post, timeout=self.timeout.total_seconds()) as response:
-                return [item["index"]["status"] for item in json.load(response)["items"]]
+            answer = self._ask("POST", "_bulk", "".join(f"{request}\n" for request in requests), "x-ndjson")
+            return [item["index"]["status"] for item in json.loads(answer)["items"]]
         except urllib.error.HTTPError as refusal:
             if not _may_pass(refusal.code):
                 raise
@@ -118,6 +123,31 @@ class BulkEndpoint:
         except (OSError, HTTPException):
             return [503] * len(requests)
 
+    def move_alias(self, alias: str, index: str) -> None:
+        """In one step, make ``alias`` name ``index`` alone. That does not exist yet if it got no document."""
+        try:
+            self._ask("POST", f"{index}/_refresh")
+        except urllib.error.HTTPError as refusal:
+            if refusal.code != 404:
+                raise
+            self._ask("PUT", index)
+        actions = [{"remove": {"index": f"{alias}-*", "alias": alias}}, {"add": {"index": index, "alias": alias}}]
+        self._ask("POST", "_aliases", json.dumps({"actions": actions}))
+
+    def _ask(self, method: str, path: str, body: str = "", kind: str = "json") -> bytes:
+        # Chosen at first use, so that the tasks spread over the hosts.
+        first = random.randrange(len(self.hosts)) if self._turn is None else self._turn
+        for step in range(len(self.hosts)):
+            self._turn = (first + step) % len(self.hosts)
+            url, headers = f"{self.hosts[self._turn]}/{path}", {"Content-Type": f"application/{kind}"}
+            request = urllib.request.Request(url, body.encode(), headers, method=method)
+            try:
+                with urllib.request.urlopen(request, timeout=self.timeout.total_seconds()) as response:
+                    return response.read()
+            except (OSError, HTTPException) as failure:
+                if step == len(self.hosts) - 1 or not _may_pass(getattr(failure, "code", 503)):
+                    raise
+
 
 def _may_pass(status: int) -> bool:
     return status in (408, 429) or status >= 500
@@ -137,6 +167,15 @@ class LiveIndex(SearchIndex):
     documents_per_request: int = 500
     attempts: int = 8
     first_pause: timedelta = timedelta(milliseconds=250)
+    move_alias: Callable[[str, str], None] | None = None
+
+    def replace(self, documents: DataFrame) -> None:
+        """Fill a new index, then ``move_alias(name, new index)``. Earlier ones stay for a retention policy."""
+        if self.move_alias is None:
+            raise ValueError("replacing all documents needs move_alias")
+        fresh = replace(self, name=f"{self.name}-{uuid.uuid4().hex}")
+        fresh.write(documents)
+        self.move_alias(self.name, fresh.name)
 
     def write(self, documents: DataFrame, batch_id: int = 0) -> None:
         def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,13 +202,16 @@ class LiveIndex(SearchIndex):
 
 @dataclass(frozen=True)
 class Indexing:
-    """Where a job sends its documents: to the server at ``index_url``, or else to bulk files in its output."""
+    """Where a job sends its documents: to the comma-separated hosts in ``index_url``, or else to bulk files."""
 
     index_url: str | None = None
     index_name: str = INDEX_NAME
     typed_index: bool = False
+    documents_per_request: int = LiveIndex.documents_per_request
 
     def open(self, output: str) -> SearchIndex:
-        if self.index_url:
-            return LiveIndex(BulkEndpoint(self.index_url), output, name=self.index_name, typed=self.typed_index)
-        return BulkFiles(f"{output}/documents", name=self.index_name, typed=self.typed_index)
+        naming = {"name": self.index_name, "typed": self.typed_index}
+        if not self.index_url:
+            return BulkFiles(f"{output}/documents", **naming)
+        hosts = BulkEndpoint(self.index_url)
+        return LiveIndex(hosts, output, self.documents_per_request, move_alias=hosts.move_alias, **naming)

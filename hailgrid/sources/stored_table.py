@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailgrid.workspace import Folder, small_table
+from hailgrid.schemas import LONG, record
+from hailgrid.workspace import Folder, cached, small_table
+
+Resolver = Callable[[DataFrame], DataFrame]
 
 
 def _span(*ranges: list[int]) -> list[int]:
@@ -75,21 +78,20 @@ class StoredTable:
     def annotate(self, **notes) -> None:
         self._commit(self._homes, notes)
 
-    def merge(
-        self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame], moving_key: str | None = None, **notes
-    ) -> None:
+    def merge(self, updates: DataFrame, resolve: Resolver, moving_key: str | None = None, **notes) -> None:
         """Rewrite the partitions that ``updates`` touch as ``resolve`` of their rows and the updates together.
 
         If an update can move a row to another partition, ``moving_key`` names an id that old and new row share.
         """
-        updates, key = updates.select(*self.schema.names), F.col(moving_key) if moving_key else F.lit(0)
-        id_ranges = dict(updates.groupBy(self._part).agg(F.array(F.min(key), F.max(key))).collect())
-        touched = set(id_ranges)
-        if moving_key and touched:
-            known = self.notes.get("id_ranges", {})
-            touched |= self._holders(updates.select(key), _span(*id_ranges.values()), known.keys() - touched)
-            notes["id_ranges"] = known | {part: _span(ids, known.get(part, ids)) for part, ids in id_ranges.items()}
-        self.replace(resolve(updates.unionByName(self.read(touched))), touched, **notes)
+        key = F.col(moving_key) if moving_key else F.lit(0)
+        with cached(updates.select(*self.schema.names)) as updates:
+            ranges = dict(updates.groupBy(self._part).agg(F.array(F.min(key), F.max(key))).collect())
+            touched = set(ranges)
+            if moving_key and touched:
+                known = self.notes.get("id_ranges", {})
+                touched |= self._holders(updates.select(key), _span(*ranges.values()), known.keys() - touched)
+                notes["id_ranges"] = known | {part: _span(ids, known.get(part, ids)) for part, ids in ranges.items()}
+            self.replace(resolve(updates.unionByName(self.read(touched))), touched, **notes)
 
     def _holders(self, ids: DataFrame, id_range: list[int], parts: set[str]) -> set[str]:
         """Those of ``parts`` that hold any of ``ids``. Only that column is read, and only where ranges overlap."""
@@ -109,3 +111,39 @@ class StoredTable:
         for name in outdated:
             self._folder.remove(name)
             self._own.remove(name)
+
+
+class ChangeLog:
+    """A stored table to which each step appends only what it changes.
+
+    ``resolve`` reduces changes to the current rows. Every eighth append is resolved together with the seven before
+    it, every 64th with the 63 before it, and so on. A row is thus rewritten a few times in all, and a reader opens
+    a few dozen folders at most.
+    """
+
+    _FAN_IN = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, resolve: Resolver = lambda rows: rows):
+        self.table = StoredTable(spark, path, record(schema, append=LONG), F.col("append"))
+        self._resolve = resolve
+
+    def changes(self, appends: Collection[str] | None = None) -> DataFrame:
+        return self.table.read(appends).drop("append")
+
+    def read(self) -> DataFrame:
+        return self._resolve(self.changes())
+
+    def read_for(self, rows: DataFrame, key: str) -> DataFrame:
+        """The current rows of just the keys that occur in ``rows``, null included."""
+        wanted = rows.select(F.col(key).alias("wanted")).distinct()
+        return self._resolve(self.changes().join(wanted, F.col(key).eqNullSafe(F.col("wanted")), "semi"))
+
+    def append(self, rows: DataFrame, expire: Resolver = lambda rows: rows, **notes) -> None:
+        """Add ``rows``. ``expire`` may leave out, of what is written this time, rows that no reader wants any more."""
+        number, span = self.table.notes.get("appends", 0) + 1, 1
+        while number % (span * self._FAN_IN) == 0:
+            span *= self._FAN_IN
+        folded = [part for part in self.table.locations if int(part) > number - span]
+        earlier = self.changes(folded)
+        current = expire(self._resolve(rows.select(earlier.columns).union(earlier)))
+        self.table.replace(current.withColumn("append", F.lit(number).cast("long")), folded, appends=number, **notes)

@@ -5,25 +5,24 @@ from pyspark.sql import functions as F
 
 from hailgrid.sources.tables import file_stream
 
-LARGE_GZIP_BYTES = 8 << 20
 
-
-def _named_lines(text: DataFrame) -> DataFrame:
+def _named_lines(text: DataFrame, spread: bool) -> DataFrame:
     # Spark reports names percent-encoded, but leaves plus signs as they are.
     encoded = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    columns = F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"), F.col("value").alias("line")
-    # One task has to unpack a gzip file, but need not also parse it: the lines of large ones are dealt out.
-    large = encoded.endswith(".gz") & (F.col("_metadata.file_size") > LARGE_GZIP_BYTES)
-    dealt_out = text.where(large).select(*columns).repartition(text.sparkSession.sparkContext.defaultParallelism)
-    return text.where(~large).select(*columns).unionByName(dealt_out)
+    lines = text.select(F.when(encoded.contains("%"), decoded).otherwise(encoded), "value").toDF("file_name", "line")
+    return lines.repartition(int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if spread else lines
+
 
+def read_lines(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """Every ``line`` with its ``file_name``. Lines end at LF, CRLF or CR.
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` with its ``file_name``. Lines end at LF, CRLF or CR."""
-    return _named_lines(spark.read.text(folder))
+    One task has to unpack a gzip file. Where there are fewer such files than cores, ``spread`` deals the lines out
+    to all tasks for the work that follows, at the price of shuffling them.
+    """
+    return _named_lines(spark.read.text(folder), spread)
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None, spread: bool = False) -> DataFrame:
     """Like ``read_lines``, for files as they land."""
-    return _named_lines(file_stream(spark, max_files).text(folder))
+    return _named_lines(file_stream(spark, max_files).text(folder), spread)

@@ -3,24 +3,32 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hailgrid.schemas import RIDE_MESSAGES
-from hailgrid.sources.tables import file_stream
+from hailgrid.sources.tables import file_stream, write_batch
 
 CLEANSED_RIDES = "cleansedRides"
 
+Shards = tuple[int, ...]
+
+_RATE_LIMIT = "maxOffsetsPerTrigger"
+
+
+def log_of_message() -> Column:
+    """The shard within which a message keeps its order. The files of a folder without shards are one log, -1."""
+    return F.greatest("shard", F.lit(-1))
+
 
 class Topic(ABC):
     @abstractmethod
-    def subscribe(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        """The stream of messages, from the earliest one."""
+    def subscribe(self, spark: SparkSession, max_files: int | None = None, max_messages: int | None = None) -> DataFrame:
+        """The messages from the earliest on. A folder limits a micro-batch by files, a broker by messages."""
 
     @abstractmethod
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that publishes a stream of messages and loses none."""
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        """Publish a micro-batch of messages. The same id again is a replay."""
 
     @staticmethod
     def at(address: str) -> "Topic":
@@ -35,22 +43,28 @@ class Topic(ABC):
 class KafkaTopic(Topic):
     """A Kafka topic. It needs Spark's Kafka connector, and may deliver a message twice after a failure.
 
-    ``options`` go to the connector as they are, such as ``maxOffsetsPerTrigger`` or security settings.
+    ``options`` go to the connector as they are, such as security settings. The size of a micro-batch is
+    not among them, since the job has to know it.
     """
 
     brokers: str
     name: str = CLEANSED_RIDES
     options: dict[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
+    def subscribe(self, spark: SparkSession, max_files: int | None = None, max_messages: int | None = None) -> DataFrame:
         # Lets several tasks share a shard that holds much of the traffic.
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return self.from_records(reader.option("kafka.bootstrap.servers", self.brokers).options(**self.options).load())
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self.from_records(reader.options(**self.reader_options(max_messages)).load())
+
+    def reader_options(self, max_messages: int | None) -> dict[str, str]:
+        if _RATE_LIMIT in self.options:
+            raise ValueError(f"give max_messages in the job's schedule instead of {_RATE_LIMIT}")
+        address = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name, "startingOffsets": "earliest"}
+        return address | ({_RATE_LIMIT: str(max_messages)} if max_messages else {}) | self.options
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self.to_records(messages).writeStream.format("kafka").option("topic", self.name)
-        return writer.option("kafka.bootstrap.servers", self.brokers).options(**self.options)
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        writer = self.to_records(messages).write.format("kafka").option("topic", self.name)
+        writer.option("kafka.bootstrap.servers", self.brokers).options(**self.options).save()
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
@@ -66,16 +80,16 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """A folder of Parquet files in the place of a broker, such as the archive of a topic. Delivery is exactly once.
 
-    Where the files record no shard and offset, each file counts as a shard and each row number as an offset.
+    Where the files record no shard and offset, a file gets a negative shard number and its row numbers as offsets.
     """
 
     path: str
 
-    def subscribe(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
-        messages = file_stream(spark, max_files).schema(RIDE_MESSAGES).parquet(self.path)
-        shard = F.coalesce("shard", F.xxhash64("_metadata.file_name"))
+    def subscribe(self, spark: SparkSession, max_files: int | None = None, max_messages: int | None = None) -> DataFrame:
+        messages = file_stream(spark, max_files).schema(RIDE_MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        shard = F.coalesce("shard", F.xxhash64("_metadata.file_name").bitwiseOR(-(2**63)))
         return messages.withColumns({"shard": shard, "msg_offset": F.coalesce("msg_offset", "_metadata.row_index")})
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
         stamped = messages.select(F.current_timestamp().alias("published_at"), "msg_key", "payload")
-        return stamped.writeStream.format("parquet").option("path", self.path)
+        write_batch(stamped, self.path, batch_id)

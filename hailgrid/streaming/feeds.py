@@ -2,56 +2,55 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from hailgrid.functions.clock import shifted
+from hailgrid.functions.clock import SlidingWindows, shifted
 from hailgrid.operators.control import LISTING_LIFETIME, control_tag, tag_while_listed
 from hailgrid.operators.running import running_best, running_reduce_from_end
 from hailgrid.operators.sketches import frequent_items
 from hailgrid.operators.windows import FEED_WINDOW, in_tumbling_window, with_ingest_time
 from hailgrid.operators.words import tokenize
 from hailgrid.schemas import INT, KEYED_PAIRS, LONG, STRING, TEXT_LINES, TIMESTAMP, TOKEN_ITEMS, record
-from hailgrid.sources.stored_table import StoredTable
+from hailgrid.sources.stored_table import ChangeLog, StoredTable
 from hailgrid.sources.tables import stream_table, table_sink, write_batch
 from hailgrid.sources.text_files import stream_lines
-from hailgrid.streaming.runtime import (
-    Run,
-    Schedule,
-    aggregate_until_closed,
-    each_batch_with_table,
-    each_batch_with_totals,
-    latest,
-)
+from hailgrid.streaming.order import Order
+from hailgrid.streaming.runtime import Batch, Run, Schedule, closed_windows, keeping, merged_feeds, side
 
 
-def _windowed_words(lines: DataFrame, window: timedelta) -> DataFrame:
-    return tokenize(in_tumbling_window(lines.select("received_at", "line"), "received_at", window))
-
-
-def _count_words(run: Run, words: DataFrame, output: str) -> list[StreamingQuery]:
-    counts = aggregate_until_closed(run, words, ["word"], "received_at", timedelta(0), F.count("*").alias("cnt"))
-    return run.start(table_sink(counts, f"{output}/counts"))
+def _word_counts(run: Run, lines: DataFrame, window: timedelta, ticks: DataFrame) -> DataFrame:
+    """The counts of closed windows. Each of the ``ticks`` moves the clock as a row without a word."""
+    words = tokenize(in_tumbling_window(lines.select("received_at", "line"), "received_at", window))
+    clocked = words.unionByName(ticks.select("received_at"), allowMissingColumns=True)
+    return closed_windows(run, clocked, ["word"], "received_at", F.count("*").alias("cnt"))
 
 
 def count_words(
     spark: SparkSession, lines: str, output: str, window: timedelta = FEED_WINDOW, schedule: Schedule = Schedule()
 ) -> list[StreamingQuery]:
     """Count the words of a text feed per window of recorded arrival time. Appends closed windows to ``counts``."""
-    words = _windowed_words(stream_table(spark, lines, TEXT_LINES, schedule.max_files), window)
-    return _count_words(Run(spark, output, schedule), words, output)
+
+    def emit(batch: Batch) -> None:
+        write_batch(batch.totals, f"{output}/counts", batch.id)
+
+    run, feed = Run(spark, output, schedule), stream_table(spark, lines, TEXT_LINES, schedule.max_files)
+    order = Order.closing("received_at", SlidingWindows(window, window), timedelta(0), schedule.disorder)
+    return run.start_in_order(feed, order, emit, _word_counts(run, feed, window, ticks=feed), "append")
 
 
 def count_words_by_clock(
     spark: SparkSession, files: str, output: str, window: timedelta = FEED_WINDOW, schedule: Schedule = Schedule()
 ) -> list[StreamingQuery]:
     """Count the words of landing text files per window of the job's own clock. Appends closed windows to ``counts``."""
-    words = _windowed_words(with_ingest_time(stream_lines(spark, files, schedule.max_files)), window)
-    # One wordless row per micro-batch keeps the clock moving, so a window closes even if the feed falls silent.
+    run, lines = Run(spark, output, schedule), with_ingest_time(stream_lines(spark, files, schedule.max_files))
+    # The job's own clock makes no row late, unless every window has been closed.
+    run.refuse_after_end()
+    # One tick per micro-batch lets a window close even if the feed falls silent.
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    clocked = words.unionByName(with_ingest_time(ticks).select("received_at"), allowMissingColumns=True)
-    return _count_words(Run(spark, output, schedule), clocked, output)
+    return run.start(table_sink(_word_counts(run, lines, window, with_ingest_time(ticks)), f"{output}/counts"))
 
 
 def open_frequent_words(spark: SparkSession, output: str) -> StoredTable:
@@ -74,13 +73,20 @@ def track_frequent_words(
 def sum_per_key(spark: SparkSession, pairs: str, output: str, schedule: Schedule = Schedule()) -> list[StreamingQuery]:
     """Emit its key's new total for every arriving pair. Appends to ``totals``."""
 
-    def emit(arrivals: DataFrame, closing: DataFrame, batch_id: int) -> None:
-        summed = running_reduce_from_end(arrivals, closing, ["pair_key"], "seq", "amount")
-        write_batch(summed.select("seq", "pair_key", "total"), f"{output}/totals", batch_id)
+    def emit(batch: Batch) -> None:
+        summed = running_reduce_from_end(batch.rows, batch.totals, ["pair_key"], "seq", "amount")
+        write_batch(summed.select("seq", "pair_key", "total"), f"{output}/totals", batch.id)
 
     feed = stream_table(spark, pairs, KEYED_PAIRS, schedule.max_files).drop("received_at")
     totals = feed.groupBy("pair_key").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("total"))
-    return Run(spark, output, schedule).start(each_batch_with_totals(feed, totals, emit))
+    return Run(spark, output, schedule).start_in_order(feed, Order(F.col("seq")), emit, totals)
+
+
+def _log_of_minima(run: Run, name: str, schema: StructType) -> ChangeLog:
+    key, value = schema.names
+    return ChangeLog(
+        run.spark, f"{run.state}/{name}", schema, lambda rows: rows.groupBy(key).agg(F.min(value).alias(value))
+    )
 
 
 def track_record_lows(
@@ -88,34 +94,38 @@ def track_record_lows(
 ) -> list[StreamingQuery]:
     """Report each new record low of a keyed feed as it arrives. Appends to ``records``."""
     run = Run(spark, output, schedule)
+    best = _log_of_minima(run, "best", record(pair_key=STRING, previous_best=INT))
 
-    def report(arrivals: DataFrame, best: DataFrame, batch_id: int) -> DataFrame:
-        lows = write_batch(running_best(arrivals, ["pair_key"], ["seq"], "amount", best), f"{output}/records", batch_id)
-        candidates = best.union(lows.select("pair_key", "amount"))
-        return candidates.groupBy("pair_key").agg(F.min("previous_best").alias("previous_best"))
+    def report(batch: Batch) -> None:
+        lows = running_best(batch.rows, ["pair_key"], ["seq"], "amount", best.read_for(batch.rows, "pair_key"))
+        lows = write_batch(lows, f"{output}/records", batch.id)
+        best.append(lows.withColumn("previous_best", F.col("amount")))
 
     feed = stream_table(spark, pairs, KEYED_PAIRS, schedule.max_files).drop("received_at")
-    table = StoredTable(spark, f"{run.state}/best", record(pair_key=STRING, previous_best=INT))
-    return run.start(each_batch_with_table(feed, table, report))
+    return run.start_in_order(feed, Order(F.col("seq")), report)
 
 
-def _both_feeds(spark: SparkSession, control: str, data: str) -> DataFrame:
-    listed = stream_table(spark, control, TOKEN_ITEMS).withColumn("is_control", F.lit(True))
-    return listed.unionByName(stream_table(spark, data, TOKEN_ITEMS).withColumn("is_control", F.lit(False)))
+def _both_feeds(run: Run, control: str, data: str, position: Column) -> tuple[DataFrame, Order]:
+    listed, checked = (stream_table(run.spark, path, TOKEN_ITEMS, run.schedule.max_files) for path in (control, data))
+    return merged_feeds(control=(listed, position), data=(checked, position))
 
 
 def tag_items(
     spark: SparkSession, control: str, data: str, output: str, schedule: Schedule = Schedule()
 ) -> list[StreamingQuery]:
-    """Remember listed tokens for good, and tag each data item as controlled or accepted. Appends to ``tagged``."""
+    """Remember listed tokens for good, and tag each data item as controlled or accepted. Appends to ``tagged``.
+
+    An item is tagged once both feeds have passed its ``seq``.
+    """
+    run = Run(spark, output, schedule)
+    listings = _log_of_minima(run, "listings", record(token=STRING, first_seq=LONG))
 
-    def tag(items: DataFrame, listings: DataFrame, batch_id: int) -> None:
-        tagged = control_tag(items.where("is_control"), items.where("NOT is_control"), listings.dropna())
-        write_batch(tagged, f"{output}/tagged", batch_id)
+    def tag(batch: Batch) -> None:
+        listed, checked = side(batch.rows, "control"), side(batch.rows, "data")
+        listings.append(listed.dropna(subset="token").withColumnRenamed("seq", "first_seq"))
+        write_batch(control_tag(listed, checked, listings.read_for(checked, "token")), f"{output}/tagged", batch.id)
 
-    feeds = _both_feeds(spark, control, data).drop("received_at")
-    first_seq = F.min(F.when(F.col("is_control"), F.col("seq"))).alias("first_seq")
-    return Run(spark, output, schedule).start(each_batch_with_totals(feeds, feeds.groupBy("token").agg(first_seq), tag))
+    return run.start_in_order(*_both_feeds(run, control, data, F.col("seq")), tag)
 
 
 def tag_items_while_listed(
@@ -129,12 +139,11 @@ def tag_items_while_listed(
     """Tag data items against a control list whose entries lapse unless renewed. Appends to ``tagged``."""
     run = Run(spark, output, schedule)
 
-    def tag(items: DataFrame, in_force: DataFrame, batch_id: int) -> DataFrame:
-        listings = items.where("is_control").select(*in_force.columns).unionByName(in_force)
-        tagged = tag_while_listed(listings, items.where("NOT is_control"), lifetime)
-        write_batch(tagged, f"{output}/tagged", batch_id)
-        current = listings.dropna().where(shifted("received_at", lifetime) > latest(items, "received_at"))
+    def tag(batch: Batch, in_force: DataFrame) -> DataFrame:
+        listings = side(batch.rows, "control").select(*in_force.columns).unionByName(in_force)
+        write_batch(tag_while_listed(listings, side(batch.rows, "data"), lifetime), f"{output}/tagged", batch.id)
+        current = listings.dropna().where(~batch.has_reached(shifted("received_at", lifetime)))
         return current.groupBy("token").agg(F.max("received_at").alias("received_at"))
 
     table = StoredTable(spark, f"{run.state}/listings", record(token=STRING, received_at=TIMESTAMP))
-    return run.start(each_batch_with_table(_both_feeds(spark, control, data), table, tag))
+    return run.start_in_order(*_both_feeds(run, control, data, F.unix_micros("received_at")), keeping(table, tag))

@@ -1,24 +1,25 @@
 """Moving ride events between files, topics and tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hailgrid.functions.geo import City
 from hailgrid.operators.rides import geofence_filter, with_event_time
-from hailgrid.schemas import RIDE_EVENTS
+from hailgrid.schemas import RIDE_EVENTS, RIDE_MESSAGES
 from hailgrid.sources.messages import rides_from_messages, rides_to_messages
 from hailgrid.sources.ride_files import VALID, stream_rides
-from hailgrid.sources.tables import stream_table, table_sink, with_outcome
+from hailgrid.sources.tables import stream_table, table_sink, with_outcome, write_batch
 from hailgrid.sources.topics import Topic
 from hailgrid.streaming.runtime import Run, Schedule
+from hailgrid.workspace import cached
 
 
 def ingest_ride_files(
-    spark: SparkSession, files: str, output: str, schedule: Schedule = Schedule()
+    spark: SparkSession, files: str, output: str, schedule: Schedule = Schedule(), spread: bool = False
 ) -> list[StreamingQuery]:
     """Load gzip ride files as they land. Appends to ``rides``, in which invalid lines are quarantined."""
-    lines = with_event_time(stream_rides(spark, files, schedule.max_files))
+    lines = with_event_time(stream_rides(spark, files, schedule.max_files, spread))
     screened = with_outcome(lines, F.col("verdict") == VALID, "line")
     return Run(spark, output, schedule).start(table_sink(screened, f"{output}/rides", "outcome"))
 
@@ -36,24 +37,43 @@ def publish_rides(
 ) -> list[StreamingQuery]:
     """Publish the events of rides within the city to a topic. ``output`` holds only the job's state."""
     kept = geofence_filter(stream_table(spark, events, RIDE_EVENTS, schedule.max_files), city)
-    return Run(spark, output, schedule).start(topic.publisher(rides_to_messages(kept)))
+    return Run(spark, output, schedule).start(rides_to_messages(kept).writeStream.foreachBatch(topic.publish))
 
 
 def publish_ride_files(
-    spark: SparkSession, files: str, topic: Topic, output: str, city: City = City(), schedule: Schedule = Schedule()
+    spark: SparkSession,
+    files: str,
+    topic: Topic,
+    output: str,
+    city: City = City(),
+    spread: bool = False,
+    schedule: Schedule = Schedule(),
 ) -> list[StreamingQuery]:
     """Publish the rides within the city from gzip files as they land. Appends invalid lines to ``quarantine``."""
-    lines, is_valid = stream_rides(spark, files, schedule.max_files), F.col("verdict") == VALID
-    messages = rides_to_messages(geofence_filter(lines.where(is_valid), city))
-    invalid = lines.where(~is_valid).select("file_name", "line", "verdict")
-    run = Run(spark, output, schedule)
-    return run.start(topic.publisher(messages), quarantine=table_sink(invalid, f"{output}/quarantine"))
+    is_valid = F.col("verdict") == VALID
+
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        with cached(lines):
+            write_batch(lines.where(~is_valid).select("file_name", "line", "verdict"), f"{output}/quarantine", batch_id)
+            topic.publish(rides_to_messages(geofence_filter(lines.where(is_valid), city)), batch_id)
+
+    parsed = with_outcome(stream_rides(spark, files, schedule.max_files, spread), is_valid, "line")
+    return Run(spark, output, schedule).start(parsed.writeStream.foreachBatch(publish))
+
+
+def decoded_topic(run: Run, topic: Topic) -> DataFrame:
+    """A ride topic from its start, decoded. Only invalid messages keep their ``payload``."""
+    decoded = rides_from_messages(topic.subscribe(run.spark, run.schedule.max_files, run.schedule.max_messages))
+    return with_outcome(decoded, F.col("is_valid"), "payload")
+
+
+def invalid_messages(decoded: DataFrame) -> DataFrame:
+    return decoded.where("NOT is_valid").select(*RIDE_MESSAGES.names)
 
 
 def consume_rides(
     spark: SparkSession, topic: Topic, output: str, schedule: Schedule = Schedule()
 ) -> list[StreamingQuery]:
     """Decode a ride topic from its start. Appends to ``rides``, in which invalid messages are quarantined."""
-    decoded = rides_from_messages(topic.subscribe(spark, schedule.max_files))
-    screened = with_outcome(decoded, F.col("is_valid"), "payload")
-    return Run(spark, output, schedule).start(table_sink(screened, f"{output}/rides", "outcome"))
+    run = Run(spark, output, schedule)
+    return run.start(table_sink(decoded_topic(run, topic), f"{output}/rides", "outcome"))

@@ -12,12 +12,19 @@ from hailgrid.schemas import FLOAT, LONG, POINT_QUERIES, QUERY_LINES, RIDE_EVENT
 from hailgrid.sources.query_lines import parse_query_lines, read_query_lines
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import file_stream, stream_table, write_batch
-from hailgrid.streaming.runtime import Run, Schedule, each_batch_with_table, latest, side, side_by_side
+from hailgrid.streaming.order import Order
+from hailgrid.streaming.runtime import Batch, Run, Schedule, keeping, merged_feeds, side
 from hailgrid.workspace import materialize
 
 _BEST_DROPOFF = record(km=FLOAT, arrived_at=TIMESTAMP, ride_id=LONG, taxi_id=LONG)
 
 
+def _rides_and_queries(run: Run, events: str, queries: DataFrame) -> tuple[DataFrame, Order]:
+    rides = stream_table(run.spark, events, RIDE_EVENTS, run.schedule.max_files)
+    rides = rides.drop("start_time", "start_lon", "start_lat")
+    return merged_feeds(ride=(rides, F.unix_micros("arrived_at")), query=(queries, F.unix_micros("registered_at")))
+
+
 def report_nearest_taxis(
     spark: SparkSession,
     events: str,
@@ -28,26 +35,23 @@ def report_nearest_taxis(
 ) -> list[StreamingQuery]:
     """Take typed queries while rides flow, and report to each whenever a nearer drop-off arrives.
 
-    Queries land in a table or as ``plain_text`` files, and never expire. Appends to ``reports``, and rejected
-    query lines to ``quarantine``.
+    Queries land in a table or as ``plain_text`` files, and never expire. A drop-off is reported once both feeds
+    have passed it. Appends to ``reports``, and rejected query lines to ``quarantine``.
     """
     run = Run(spark, output, schedule)
 
-    def report(batch: DataFrame, standing: DataFrame, batch_id: int) -> DataFrame:
-        typed = parse_query_lines(side(batch, "query"))
-        write_batch(typed.where("NOT is_valid").select(*QUERY_LINES.names), f"{output}/quarantine", batch_id)
+    def report(batch: Batch, standing: DataFrame) -> DataFrame:
+        typed = side(batch.rows, "query")
+        write_batch(typed.where("NOT is_valid").select(*QUERY_LINES.names), f"{output}/quarantine", batch.id)
         queries = typed.where("is_valid").select(*POINT_QUERIES.names).unionByName(standing, allowMissingColumns=True)
-        reports = nearest_so_far(queries, side(batch, "ride"), "arrived_at")
-        reports = write_batch(reports.withColumnRenamed("event_time", "arrived_at"), f"{output}/reports", batch_id)
+        reports = nearest_so_far(batch.cache(queries), side(batch.rows, "ride"), "arrived_at")
+        reports = write_batch(reports.withColumnRenamed("event_time", "arrived_at"), f"{output}/reports", batch.id)
         improved = queries.join(reports.groupBy("query_id").agg(F.min("km").alias("km")), "query_id", "left")
         return improved.withColumn("best_km", F.least("best_km", "km"))
 
-    feeds = side_by_side(
-        ride=stream_table(spark, events, RIDE_EVENTS),
-        query=read_query_lines(file_stream(spark), query_lines, plain_text),
-    )
+    lines = parse_query_lines(read_query_lines(file_stream(spark, schedule.max_files), query_lines, plain_text))
     table = StoredTable(spark, f"{run.state}/standing_queries", record(POINT_QUERIES, best_km=FLOAT))
-    return run.start(each_batch_with_table(feeds, table, report))
+    return run.start_in_order(*_rides_and_queries(run, events, lines), keeping(table, report))
 
 
 def report_query_distances(
@@ -85,19 +89,16 @@ def answer_rider_queries(
     """
     run = Run(spark, output, schedule)
 
-    def answer(batch: DataFrame, still_open: DataFrame, batch_id: int) -> DataFrame:
-        queries = usable_queries(side(batch, "query")).unionByName(still_open, allowMissingColumns=True)
-        found = nearest_arrival(queries, side(batch, "ride"), open_for)
+    def answer(batch: Batch, still_open: DataFrame) -> DataFrame:
+        queries = usable_queries(side(batch.rows, "query")).unionByName(still_open, allowMissingColumns=True)
+        found = nearest_arrival(queries, side(batch.rows, "ride"), open_for)
         found = found.select("query_id", F.struct(*_BEST_DROPOFF.names).alias("found"))
-        now = latest(batch, F.coalesce("ride.arrived_at", "query.registered_at", "ended_at"))
-        closed = shifted("registered_at", open_for) <= now
+        closed = batch.has_reached(shifted("registered_at", open_for))
         updated = materialize(queries.join(found, "query_id", "left").withColumn("best", F.least("best", "found")))
         answers = updated.where(closed).select("query_id", "best.taxi_id", "best.ride_id", "best.km")
-        write_batch(answers, f"{output}/answers", batch_id)
+        write_batch(answers, f"{output}/answers", batch.id)
         return updated.where(~closed)
 
-    feeds = side_by_side(
-        ride=stream_table(spark, events, RIDE_EVENTS), query=stream_table(spark, point_queries, POINT_QUERIES)
-    )
+    asking = stream_table(spark, point_queries, POINT_QUERIES, schedule.max_files)
     table = StoredTable(spark, f"{run.state}/open_queries", record(POINT_QUERIES, best=_BEST_DROPOFF))
-    return run.start(each_batch_with_table(run.with_end_marker(feeds, "ended_at"), table, answer))
+    return run.start_in_order(*_rides_and_queries(run, events, asking), keeping(table, answer))

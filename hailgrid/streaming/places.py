@@ -1,50 +1,48 @@
 """Popular places from live ride events."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from hailgrid.functions.clock import SlidingWindows
 from hailgrid.functions.geo import City
-from hailgrid.operators.places import PLACE, POPULAR_THRESHOLD, popular_places, window_entries
-from hailgrid.operators.windows import ALLOWED_DELAY
-from hailgrid.schemas import RIDE_EVENTS, RIDE_MESSAGES
-from hailgrid.sources.messages import rides_from_messages
-from hailgrid.sources.search_index import Indexing, SearchIndex, index_documents
+from hailgrid.operators.places import PLACE, POPULAR_THRESHOLD, on_time_counts, popular_places, window_entries
+from hailgrid.operators.windows import ALLOWED_DELAY, closing_time
+from hailgrid.schemas import BOOLEAN, INT, LONG, RIDE_EVENTS, record
+from hailgrid.sources.search_index import Indexing, index_documents
+from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import stream_table, table_sink, write_batch
-from hailgrid.sources.topics import Topic
-from hailgrid.streaming.runtime import Run, Schedule, aggregate_until_closed
+from hailgrid.sources.topics import Shards, Topic, log_of_message
+from hailgrid.streaming.ingest import decoded_topic, invalid_messages
+from hailgrid.streaming.order import Order
+from hailgrid.streaming.runtime import Batch, Run, Schedule, keeping
 
-
-def closed_popular_places(
-    run: Run,
-    events: DataFrame,
-    city: City = City(),
-    windows: SlidingWindows = SlidingWindows(),
-    delay: timedelta = ALLOWED_DELAY,
-    threshold: int = POPULAR_THRESHOLD,
-) -> DataFrame:
-    """Each popular place once, ``delay`` after its window ends. A late event counts only in windows still open."""
-    entries = window_entries(events, city, windows, delay).where("on_time")
-    counts = aggregate_until_closed(run, entries, PLACE, "arrived_at", delay, F.count("*").alias("cnt"))
-    return popular_places(counts, city, threshold)
+_COUNTS = record(cell=INT, is_start=BOOLEAN, window_end_ms=LONG, cnt=LONG)
 
 
-def index_sink(places: DataFrame, output: str, index: SearchIndex) -> DataStreamWriter:
-    """Append popular places to the table ``places`` and write their documents to ``index``."""
+def _window_closer(
+    run: Run, city: City, windows: SlidingWindows, delay: timedelta, threshold: int, indexing: Indexing
+) -> Callable[[Batch], None]:
+    """Counts events, and emits a window's popular places when the job's mark is ``delay`` past its end.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        index.write(index_documents(write_batch(batch, f"{output}/places", batch_id)), batch_id)
-
-    return places.writeStream.foreachBatch(write)
+    Spark's watermark follows the fastest shard, so it cannot close these windows. The open ones are a table
+    instead, with a few rows per cell of the grid.
+    """
+    index = indexing.open(run.output)
 
+    def close(batch: Batch, still_open: DataFrame) -> DataFrame:
+        counts = on_time_counts(batch.rows, still_open, city, windows, delay)
+        counts = batch.cache(counts.where(~batch.before.has_reached(closing_time(delay))))
+        closed = batch.has_reached(closing_time(delay))
+        places = write_batch(popular_places(counts.where(closed), city, threshold), f"{run.output}/places", batch.id)
+        index.write(index_documents(places), batch.id)
+        return counts.where(~closed)
 
-def _rides_and_quarantine(run: Run, topic: Topic, output: str) -> tuple[DataFrame, DataStreamWriter]:
-    decoded = rides_from_messages(topic.subscribe(run.spark, run.schedule.max_files))
-    rides = decoded.where("is_valid").withColumnRenamed("published_at", "arrived_at")
-    return rides, table_sink(decoded.where("NOT is_valid").select(*RIDE_MESSAGES.names), f"{output}/quarantine")
+    return keeping(StoredTable(run.spark, f"{run.state}/open_windows", _COUNTS), close)
 
 
 def track_popular_places(
@@ -60,12 +58,13 @@ def track_popular_places(
 ) -> list[StreamingQuery]:
     """Emit each popular cell once, when its window closes.
 
-    Appends to ``places``, and writes search documents to a server or else to bulk files in ``documents``.
+    Any arrival moves the clock, and a late event counts only in the windows still open. Appends to ``places``, and
+    writes search documents to a server or else to bulk files in ``documents``.
     """
     run = Run(spark, output, schedule)
     rides = stream_table(spark, events, RIDE_EVENTS, schedule.max_files)
-    places = closed_popular_places(run, rides, city, windows, delay, threshold)
-    return run.start(index_sink(places, output, indexing.open(output)))
+    order = Order.closing("arrived_at", windows, delay, schedule.disorder)
+    return run.start_in_order(rides, order, _window_closer(run, city, windows, delay, threshold, indexing))
 
 
 def track_popular_places_in_topic(
@@ -76,18 +75,25 @@ def track_popular_places_in_topic(
     windows: SlidingWindows = SlidingWindows(),
     delay: timedelta = ALLOWED_DELAY,
     threshold: int = POPULAR_THRESHOLD,
+    shards: Shards = (),
     indexing: Indexing = Indexing(),
     schedule: Schedule = Schedule(),
 ) -> list[StreamingQuery]:
     """Consume a ride topic from its start and emit each popular cell once, when its window closes.
 
-    A message arrives when it is published. Writes as ``track_popular_places`` does, and appends invalid messages
-    to ``quarantine``.
+    A message arrives when it is published, and a window closes when every shard has passed it: those seen so far
+    and those listed in ``shards``. Writes as ``track_popular_places`` does, and appends invalid messages to
+    ``quarantine``.
     """
     run = Run(spark, output, schedule)
-    rides, quarantine = _rides_and_quarantine(run, topic, output)
-    places = closed_popular_places(run, rides, city, windows, delay, threshold)
-    return run.start(index_sink(places, output, indexing.open(output)), quarantine=quarantine)
+    close_windows = _window_closer(run, city, windows, delay, threshold, indexing)
+
+    def handle(batch: Batch) -> None:
+        write_batch(invalid_messages(batch.rows), f"{output}/quarantine", batch.id)
+        close_windows(replace(batch, rows=batch.rows.where("is_valid").withColumnRenamed("published_at", "arrived_at")))
+
+    order = Order.closing("published_at", windows, delay, schedule.disorder)
+    return run.start_in_order(decoded_topic(run, topic), replace(order, feed=log_of_message(), feeds=shards), handle)
 
 
 def index_ride_topic(
@@ -106,7 +112,9 @@ def index_ride_topic(
     overwritten whenever its count grows. Invalid messages are appended to ``quarantine``.
     """
     run, index = Run(spark, output, schedule), indexing.open(output)
-    rides, quarantine = _rides_and_quarantine(run, topic, output)
+    decoded = decoded_topic(run, topic)
+    rides, quarantine = decoded.where("is_valid"), table_sink(invalid_messages(decoded), f"{output}/quarantine")
+    rides = rides.withColumnRenamed("published_at", "arrived_at")
     counts = window_entries(rides, city, windows).groupBy(*PLACE, "window_end_ms").agg(F.count("*").alias("cnt"))
     documents = index_documents(popular_places(counts, city, threshold))
     return run.start(documents.writeStream.outputMode("update").foreachBatch(index.write), quarantine=quarantine)

@@ -4,6 +4,7 @@ Events can be redelivered at any later time. To recognise that, these jobs keep
 seen in Spark's state store, which should be RocksDB (see ``session``).
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,15 +16,16 @@ from hailgrid.functions.geo import City, is_finite_point
 from hailgrid.operators import travel_time
 from hailgrid.operators.deliveries import EVENT_KEY, first_deliveries
 from hailgrid.operators.fleet import POSITION_REPORTS, last_reports, position_reports
-from hailgrid.schemas import LONG, RIDE_EVENTS, TIMESTAMP, record
-from hailgrid.sources.stored_table import StoredTable
+from hailgrid.schemas import BOOLEAN, LONG, RIDE_EVENTS, record
+from hailgrid.sources.stored_table import ChangeLog, StoredTable
 from hailgrid.sources.tables import stream_table, write_batch
-from hailgrid.streaming.runtime import Run, Schedule, advance, each_batch_with_table, each_batch_with_totals, latest
-from hailgrid.workspace import cached
+from hailgrid.streaming.order import START, Order, below
+from hailgrid.streaming.runtime import Batch, Run, Schedule, keeping
 
 LONGEST_RIDE = timedelta(hours=2)
 
-_POSITION_BUCKETS = 8
+# Deadlines are in microseconds, because Parquet statistics prune numbers in any session.
+_ALERTS = record(ride_id=LONG, taxi_id=LONG, deadline=LONG)
 
 
 def drop_redeliveries(
@@ -31,14 +33,14 @@ def drop_redeliveries(
 ) -> list[StreamingQuery]:
     """Pass on only the first delivery of each ride's START and END event. Appends to ``events``."""
 
-    def keep_new(arrivals: DataFrame, totals: DataFrame, batch_id: int) -> None:
+    def keep_new(batch: Batch) -> None:
         # An event is new if all its deliveries so far are in this batch.
-        new = first_deliveries(arrivals).join(totals, [*EVENT_KEY, "deliveries"], "semi")
-        write_batch(new.select(*RIDE_EVENTS.names), f"{output}/events", batch_id)
+        new = first_deliveries(batch.rows).join(batch.totals, [*EVENT_KEY, "deliveries"], "semi")
+        write_batch(new.select(*RIDE_EVENTS.names), f"{output}/events", batch.id)
 
     rides = stream_table(spark, events, RIDE_EVENTS, schedule.max_files)
     seen = rides.groupBy(*EVENT_KEY).agg(F.count("*").alias("deliveries"))
-    return Run(spark, output, schedule).start(each_batch_with_totals(rides, seen, keep_new))
+    return Run(spark, output, schedule).start_in_order(rides, Order.by_arrival(), keep_new, seen)
 
 
 def _deliveries_by_kind(prefix: str = "") -> list[Column]:
@@ -52,6 +54,12 @@ def _first_events(rides: DataFrame) -> DataFrame:
     return rides.groupBy("ride_id").agg(start.alias("start"), end.alias("end"), *_deliveries_by_kind())
 
 
+def _follow_rides(run: Run, events: str, handle: Callable[[Batch], None]) -> list[StreamingQuery]:
+    """Give ``handle`` the keys of the arriving events, and as totals the ``_first_events`` of their rides."""
+    rides = stream_table(run.spark, events, RIDE_EVENTS, run.schedule.max_files)
+    return run.start_in_order(rides.select(*EVENT_KEY, "arrived_at"), Order.by_arrival(), handle, _first_events(rides))
+
+
 def _with_novelty(arrivals: DataFrame, first_events: DataFrame) -> DataFrame:
     """Add ``just_started`` and ``just_ended``: whether that first delivery is among ``arrivals``."""
     counted = first_events.join(arrivals.groupBy("ride_id").agg(*_deliveries_by_kind("new_")), "ride_id")
@@ -71,9 +79,9 @@ def pair_rides(
     The two must arrive at most ``within`` apart.
     """
 
-    def pair(arrivals: DataFrame, first_events: DataFrame, batch_id: int) -> None:
-        has_both = first_events.where("starts > 0 AND ends > 0")
-        completed = _with_novelty(arrivals, has_both).where("just_started OR just_ended")
+    def pair(batch: Batch) -> None:
+        has_both = batch.totals.where("starts > 0 AND ends > 0")
+        completed = _with_novelty(batch.rows, has_both).where("just_started OR just_ended")
         earlier, later = F.least("start.arrived_at", "end.arrived_at"), F.greatest("start.arrived_at", "end.arrived_at")
         trips = completed.where(later <= shifted(earlier, within)).select(
             "ride_id",
@@ -83,11 +91,9 @@ def pair_rides(
             elapsed("start.start_time", "end.end_time").alias("minutes"),
             later.alias("paired_at"),
         )
-        write_batch(trips, f"{output}/trips", batch_id)
+        write_batch(trips, f"{output}/trips", batch.id)
 
-    rides = stream_table(spark, events, RIDE_EVENTS, schedule.max_files)
-    run = Run(spark, output, schedule)
-    return run.start(each_batch_with_totals(rides.select(*EVENT_KEY), _first_events(rides), pair))
+    return _follow_rides(Run(spark, output, schedule), events, pair)
 
 
 def alert_on_open_rides(
@@ -95,30 +101,36 @@ def alert_on_open_rides(
 ) -> list[StreamingQuery]:
     """Raise one alert for each ride whose END has not arrived ``within`` its first START. Appends to ``alerts``.
 
-    A deadline has passed once any event has arrived after it.
+    A deadline has passed once any event has arrived after it. A START notes its deadline and a timely END notes a
+    cancellation, so a micro-batch writes only its own rides and reads only the deadlines that it passes.
     """
-    run = Run(spark, output, schedule)
-    table = StoredTable(spark, f"{run.state}/pending_rides", record(ride_id=LONG, taxi_id=LONG, deadline=TIMESTAMP))
 
-    def watch(arrivals: DataFrame, first_events: DataFrame, batch_id: int) -> None:
-        def raise_alerts(pending: DataFrame) -> DataFrame:
-            started = _with_novelty(arrivals, first_events).where("just_started")
-            started = started.select("ride_id", "start.taxi_id", shifted("start.arrived_at", within).alias("deadline"))
-            ends = first_events.select("ride_id", F.col("end.arrived_at").alias("ended_at"))
-            still_open = started.unionByName(pending).join(ends, "ride_id", "left")
-            still_open = still_open.where("ended_at IS NULL OR ended_at > deadline").drop("ended_at")
-            overdue = F.col("deadline") < latest(arrivals, "arrived_at")
-            write_batch(still_open.where(overdue), f"{output}/alerts", batch_id)
-            return still_open.where(~overdue)
+    def uncancelled(notes: DataFrame) -> DataFrame:
+        kinds = notes.groupBy(*_ALERTS.names).agg(F.min("cancels").alias("cancels"), F.max("cancels").alias("any"))
+        return kinds.where("cancels = any").drop("any")
+
+    def is_overdue(batch: Batch) -> Column:
+        # The mark lies an instant past the latest arrival.
+        return below(F.col("deadline"), max(batch.mark - 1, START))
+
+    def watch(batch: Batch) -> None:
+        deadline = F.unix_micros(shifted("start.arrived_at", within)).alias("deadline")
+        in_time = F.coalesce(F.unix_micros("end.arrived_at") <= deadline, F.lit(False)).alias("cancels")
+        news = F.when(F.col("just_started"), ~in_time).otherwise(F.col("just_ended") & in_time)
+        notes = _with_novelty(batch.rows, batch.totals).where(news)
+        notes = batch.cache(notes.select("ride_id", "start.taxi_id", deadline, in_time))
+        due = notes.union(pending.changes().where(~is_overdue(batch.before))).where(is_overdue(batch))
+        alerts = uncancelled(due).where("NOT cancels").withColumn("deadline", F.timestamp_micros("deadline"))
+        write_batch(alerts.drop("cancels"), f"{output}/alerts", batch.id)
+        pending.append(notes, lambda noted: noted.where(~is_overdue(batch)).sortWithinPartitions("deadline"))
 
-        advance(table, batch_id, raise_alerts)
-
-    rides = stream_table(spark, events, RIDE_EVENTS, schedule.max_files)
-    return run.start(each_batch_with_totals(rides.select(*EVENT_KEY, "arrived_at"), _first_events(rides), watch))
+    run = Run(spark, output, schedule)
+    pending = ChangeLog(spark, f"{run.state}/pending_rides", record(_ALERTS, cancels=BOOLEAN), uncancelled)
+    return _follow_rides(run, events, watch)
 
 
-def open_positions(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/positions", POSITION_REPORTS, F.pmod(F.xxhash64("taxi_id"), _POSITION_BUCKETS))
+def open_positions(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/positions", POSITION_REPORTS, last_reports)
 
 
 def track_taxi_positions(
@@ -129,14 +141,9 @@ def track_taxi_positions(
     The latest event time wins, so late events and replayed batches change nothing.
     """
     positions = open_positions(spark, output)
-
-    def upsert(reports: DataFrame, batch_id: int) -> None:
-        with cached(last_reports(reports)) as changed:
-            positions.merge(changed, last_reports)
-
     reports = position_reports(stream_table(spark, events, RIDE_EVENTS, schedule.max_files))
     located = reports.where(is_finite_point("lon", "lat"))
-    return Run(spark, output, schedule).start(located.writeStream.foreachBatch(upsert))
+    return Run(spark, output, schedule).start(located.writeStream.foreachBatch(lambda rows, _: positions.append(rows)))
 
 
 def predict_travel_times(
@@ -153,11 +160,11 @@ def predict_travel_times(
     """
     run = Run(spark, output, schedule)
 
-    def predict_and_learn(seen: DataFrame, models: DataFrame, batch_id: int) -> DataFrame:
-        predicted = travel_time.predict_online(seen, "arrived_at", models, min_trips)
-        write_batch(predicted.select("ride_id", "arrived_at", "predicted_minutes"), f"{output}/predictions", batch_id)
-        return travel_time.fit_models(seen, earlier=models)
+    def predict_and_learn(batch: Batch, models: DataFrame) -> DataFrame:
+        predicted = travel_time.predict_online(batch.rows, "arrived_at", models, min_trips)
+        write_batch(predicted.select("ride_id", "arrived_at", "predicted_minutes"), f"{output}/predictions", batch.id)
+        return travel_time.fit_models(batch.rows, earlier=models)
 
     rides = travel_time.model_events(stream_table(spark, events, RIDE_EVENTS, schedule.max_files), city)
     table = StoredTable(spark, f"{run.state}/models", travel_time.MODELS)
-    return run.start(each_batch_with_table(rides, table, predict_and_learn))
+    return run.start_in_order(rides, Order.by_arrival(), keeping(table, predict_and_learn))

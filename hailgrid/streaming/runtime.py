@@ -1,14 +1,17 @@
-"""Starting streaming jobs, and the three ways in which they remember things.
+"""Starting streaming jobs, and handing them their micro-batches in order.
 
-* ``aggregate_until_closed``: window counts in Spark's state store, emitted when the arrival clock passes them.
-* ``each_batch_with_totals``: running aggregates per key in Spark's state store, for keys without number.
-* ``each_batch_with_table``: a stored table, for state that is small or that every micro-batch reads in full.
+A job remembers things in one of three places:
+
+* Spark's state store, for running aggregates per key (``totals``) and windows that a watermark closes.
+* A ``StoredTable`` (``keeping``), for what is open at the moment and needed in full by every micro-batch.
+* A ``ChangeLog``, for a growing table of which a micro-batch changes little.
 
 All three aggregate before they shuffle, so a hot key never funnels a micro-batch through one task.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from enum import Enum
 from functools import reduce
@@ -18,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hailgrid.functions import ColumnOrName
-from hailgrid.functions.clock import beginning_of_time, end_of_time, millis
-from hailgrid.operators.windows import closing_time
-from hailgrid.schemas import TIMESTAMP, record
-from hailgrid.sources.stored_table import StoredTable
-from hailgrid.sources.tables import stream_table
+from hailgrid.functions.clock import INSTANT, MINUTE, end_of_time, millis, shifted
+from hailgrid.schemas import LONG, TIMESTAMP, record
+from hailgrid.sources.stored_table import ChangeLog, StoredTable
+from hailgrid.sources.tables import stream_table, write_batch
+from hailgrid.streaming.order import END, Order, Progress, below
 from hailgrid.workspace import Folder, cached
 
 
@@ -39,45 +42,106 @@ class Until(Enum):
 class Schedule:
     """How a streaming job runs.
 
-    ``state`` is the folder for its read positions and state, by default ``<output>/state``. ``max_files`` bounds
-    a micro-batch of a job with one feed, and ``interval`` is the time between the micro-batches of a live run.
-    ``disorder`` is how far rows may land out of their arrival order, as with the shards of a topic; windows are
-    emitted that much later, with the same counts.
+    ``state`` is the folder for its read positions and state, by default ``<output>/state``. ``max_files`` per folder
+    and ``max_messages`` from Kafka bound a micro-batch, and ``interval`` is the time between those of a live run.
+    ``disorder`` is how far rows may land out of their arrival order; windows are emitted that much later, with the
+    same counts. A feed or shard that brings nothing for ``idle`` no longer holds the others back.
+
+    Late rows (see ``order``) stop the job before it writes anything. With ``accept_late`` it copies them to the
+    table ``late`` and lets them take what effect they still can.
     """
 
     until: Until = Until.STOPPED
     state: str | None = None
     max_files: int | None = None
+    max_messages: int | None = None
     interval: timedelta = timedelta(seconds=1)
     disorder: timedelta = timedelta(0)
+    idle: timedelta = MINUTE
+    accept_late: bool = False
+
+
+class LateRowsError(RuntimeError):
+    """Rows have landed too late for the results that the job has already written."""
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The ``rows`` whose turn has come, and the job's mark before and after them.
+
+    ``totals`` is what the job's streaming aggregate emitted, and ``feeds`` are the feeds or shards known so far.
+    ``cache`` keeps a table on the executors until the micro-batch is done.
+    """
+
+    id: int
+    rows: DataFrame
+    totals: DataFrame | None
+    feeds: Sequence[str]
+    previous_mark: int
+    mark: int
+    cache: Callable[[DataFrame], DataFrame]
+
+    @property
+    def before(self) -> "Batch":
+        return replace(self, mark=self.previous_mark)
+
+    def has_reached(self, time: ColumnOrName) -> Column:
+        """Whether all rows that arrived before ``time`` have had their turn."""
+        return below(F.unix_micros(shifted(time, -INSTANT)), self.mark)
 
 
 class Run:
     """One run of a streaming job."""
 
     def __init__(self, spark: SparkSession, output: str, schedule: Schedule):
-        self.spark, self.schedule = spark, schedule
+        self.spark, self.output, self.schedule = spark, output, schedule
         self.state = schedule.state or f"{output}/state"
-        self._end_marker: str | None = None
+        self._end_marker: DataFrame | None = None
         # A job without state counts its batches from 0, and would take those already in a table for replays.
         if "checkpoints" not in Folder(spark, self.state) and set(Folder(spark, output).names()) - {"state"}:
             raise ValueError(f"{output} is not empty, but {self.state} holds no state to resume from")
 
-    def with_end_marker(self, rows: DataFrame, clock: str) -> DataFrame:
-        """``rows``, followed at the end of the input by one row that is null but for a ``clock`` at the end of time."""
-        self._end_marker = f"{self.state}/end_of_input"
-        Folder(self.spark, self._end_marker).create()
-        marker = stream_table(self.spark, self._end_marker, record(clock=TIMESTAMP)).toDF(clock)
-        return rows.unionByName(marker, allowMissingColumns=True)
+    def end_marker(self) -> DataFrame:
+        """A stream that gets one row at the end of the input, ``ended_at`` the end of time."""
+        if self._end_marker is None:
+            Folder(self.spark, f"{self.state}/end_of_input").create()
+            self._end_marker = stream_table(self.spark, f"{self.state}/end_of_input", record(ended_at=TIMESTAMP))
+        return self._end_marker
+
+    def refuse_after_end(self) -> None:
+        if Folder(self.spark, f"{self.state}/end_of_input").names("part-"):
+            raise LateRowsError(f"{self.output} was closed at the end of the input, and can take no more")
 
     def start(self, main: DataStreamWriter, **others: DataStreamWriter) -> list[StreamingQuery]:
         """Start the job's queries, each with its own checkpoint, and wait for them unless the run is live."""
-        queries = self._start({"main": main, **others})
-        if self.schedule.until is Until.END_OF_INPUT and self._end_marker:
-            marker = self.spark.range(1, numPartitions=1).select(end_of_time().alias("clock"))
-            marker.write.mode("append").parquet(self._end_marker)
-            queries += self._start({"main": main})
-        return queries
+        writers, queries = {"main": main, **others}, []
+        if self.schedule.until is Until.END_OF_INPUT and self._end_marker is not None:
+            if self.schedule.max_files or self.schedule.max_messages:
+                # The backlog takes several micro-batches, and the marker must not overtake any.
+                queries = self._start(writers)
+            marker = self.spark.range(1, numPartitions=1).select(end_of_time().alias("ended_at"))
+            marker.write.mode("append").parquet(f"{self.state}/end_of_input")
+        return queries + self._start(writers)
+
+    def start_in_order(
+        self,
+        rows: DataFrame,
+        order: Order,
+        handle: Callable[[Batch], object],
+        totals: DataFrame | None = None,
+        output_mode: str = "update",
+    ) -> list[StreamingQuery]:
+        """Call ``handle`` per micro-batch of ``rows``, once they are known to keep their ``order``.
+
+        ``totals`` is a streaming aggregate of the same input. In update mode a batch gets the totals, itself
+        included, of just the keys that occur in it, so its work does not grow with the keys ever seen.
+        """
+        sequencer = _Sequencer(self, rows, order)
+        streams = [sequencer.placed]
+        streams += [self.end_marker()] if order.closes else []
+        streams += [] if totals is None else [totals.select(F.struct("*").alias("totals"))]
+        writer = _interleaved(streams).writeStream.outputMode(output_mode)
+        return self.start(writer.foreachBatch(lambda landed, batch_id: sequencer.step(landed, batch_id, handle)))
 
     def _start(self, writers: dict[str, DataStreamWriter]) -> list[StreamingQuery]:
         live, interval = self.schedule.until is Until.STOPPED, f"{millis(self.schedule.interval)} milliseconds"
@@ -96,35 +160,89 @@ class Run:
         return queries
 
 
-def side_by_side(**streams: DataFrame) -> DataFrame:
-    """Several streams as one, in which each row fills the struct column named after its stream."""
-    sides = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sides)
-
-
-def side(batch: DataFrame, name: str) -> DataFrame:
-    """The rows of one stream in a micro-batch of ``side_by_side``."""
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-
-def latest(batch: DataFrame, clock: ColumnOrName) -> Column:
-    """The greatest time in a micro-batch, as a constant; the beginning of time if it is empty."""
-    greatest = batch.agg(F.unix_micros(F.coalesce(F.max(clock), beginning_of_time()))).first()[0]
-    return F.timestamp_micros(F.lit(greatest))
-
-
-def aggregate_until_closed(
-    run: Run, rows: DataFrame, keys: Sequence[str], clock: str, delay: timedelta, *aggregates: Column
-) -> DataFrame:
-    """Aggregate per ``keys`` and ``window_end_ms``; emit a window once ``clock`` is ``delay`` past its end.
-
-    The watermark follows ``clock``, the time of arrival, and not the time that chose the window. One sender
-    whose own clock runs ahead therefore cannot close windows early for everyone.
-    """
-    clocked = run.with_end_marker(rows, clock).withWatermark(clock, f"{millis(run.schedule.disorder)} milliseconds")
+class _Sequencer:
+    """Moves a job's mark, refuses late rows and holds back early ones. The mark is saved together with those."""
+
+    def __init__(self, run: Run, rows: DataFrame, order: Order):
+        self._run, self._order = run, order
+        self._held = ChangeLog(run.spark, f"{run.state}/held_back", record(row=rows.schema, position=LONG))
+        feed = F.lit("input") if order.feed is None else order.feed.cast("string")
+        # Spark logs the time of a micro-batch, so a replay finds the same feeds idle.
+        now = F.unix_micros(F.current_timestamp())
+        self.placed = rows.select(F.struct("*"), order.position, feed, now).toDF("row", "position", "feed", "now")
+
+    def step(self, landed: DataFrame, batch_id: int, handle: Callable[[Batch], object]) -> None:
+        with ExitStack() as caches:
+
+            def cache(rows: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(rows))
+
+            # The only pass over the input and the state store. It gives one row per feed.
+            extents = F.min("position").alias("lowest"), F.max("position").alias("highest"), F.max("now").alias("now")
+            ends = F.count("ended_at" if self._order.closes else F.lit(None)).alias("ends")
+            seen = cache(landed).groupBy("feed").agg(*extents, ends).collect()
+            if not _is_due(self._held.table, batch_id):
+                return
+
+            feeds = [feed for feed in seen if feed.highest is not None]
+            before = after = Progress(**self._held.table.notes.get("progress", {}))
+            if feeds:
+                highest = {feed.feed: feed.highest for feed in feeds}
+                after = before.advanced(self._order, highest, feeds[0].now, self._run.schedule.idle)
+            if any(feed.ends for feed in seen):
+                after = replace(after, mark=END)
+
+            arrived = landed.where(F.col("row").isNotNull()).select("row", "position")
+            was_due, is_due = (below(F.col("position"), progress.mark) for progress in (before, after))
+            if late := [feed.feed for feed in feeds if feed.lowest < before.mark]:
+                self._set_aside(arrived.where(was_due), late, before.mark, batch_id)
+
+            due = arrived.union(self._held.changes().where(~was_due)).where(is_due)
+            rows = side(due if self._order.holds_back else arrived, "row")
+            totals = side(landed, "totals") if "totals" in landed.columns else None
+            handle(Batch(batch_id, rows, totals, sorted(after.reached), before.mark, after.mark, cache))
+
+            notes = {"batch_id": batch_id, "progress": asdict(after)}
+            if self._order.holds_back and any(feed.highest >= after.mark for feed in feeds):
+                self._held.append(arrived, lambda held: held.where(~is_due), **notes)
+            else:
+                self._held.table.annotate(**notes)
+
+    def _set_aside(self, late: DataFrame, feeds: list[str], mark: int, batch_id: int) -> None:
+        if not self._run.schedule.accept_late:
+            cause = "after the end of the input" if mark == END else f"out of order, behind position {mark}"
+            raise LateRowsError(
+                f"rows of feed {', '.join(sorted(feeds))} landed {cause}. Files are taken in order of modification "
+                "time, which matters with max_files. Start anew, or run with accept_late to go on regardless."
+            )
+        write_batch(side(late, "row"), f"{self._run.output}/late", batch_id)
+
+
+def _interleaved(streams: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), streams)
+
+
+def merged_feeds(**feeds: tuple[DataFrame, Column]) -> tuple[DataFrame, Order]:
+    """Streams, each with its position, as one stream in which a row fills the struct column named after its feed."""
+    sides = [
+        rows.select(F.struct("*").alias(name), position.alias("position"), F.lit(name).alias("feed"))
+        for name, (rows, position) in feeds.items()
+    ]
+    return _interleaved(sides), Order.merging(F.col("position"), F.col("feed"), list(feeds))
+
+
+def side(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of one of the ``merged_feeds``."""
+    return rows.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+def closed_windows(run: Run, rows: DataFrame, keys: Sequence[str], clock: str, *aggregates: Column) -> DataFrame:
+    """Aggregate per ``keys`` and ``window_end_ms`` in the state store; emit a window once ``clock`` is past its end."""
+    marked = _interleaved([rows, run.end_marker().toDF(clock)])
+    clocked = marked.withWatermark(clock, f"{millis(run.schedule.disorder)} milliseconds")
     # Spark emits a group when the watermark passes the grouping column that carries this metadata.
     watermarked = clocked.schema[clock].metadata
-    closes_at = F.coalesce(closing_time(delay), end_of_time()).alias("closes_at", metadata=watermarked)
+    closes_at = F.coalesce(F.timestamp_millis("window_end_ms"), end_of_time()).alias("closes_at", metadata=watermarked)
     # Keys are nullable in a batch with the end marker, and the state store wants the same types in every batch.
     nullable_keys = {key: F.when(F.col(clock) < end_of_time(), F.col(key)) for key in keys}
     windowed = clocked.withColumns(nullable_keys).select("*", closes_at).drop(clock)
@@ -132,43 +250,23 @@ def aggregate_until_closed(
     return closed.where(F.col("window_end_ms").isNotNull()).drop("closes_at")
 
 
-def each_batch_with_totals(
-    rows: DataFrame, totals: DataFrame, handle: Callable[[DataFrame, DataFrame, int], object]
-) -> DataStreamWriter:
-    """Call ``handle(rows, totals, batch_id)`` per micro-batch, where ``totals`` is a running aggregate of the stream.
-
-    It gets the batch's rows and the totals, this batch included, of just the keys that occur in it. The work per
-    batch thus does not grow with the number of keys ever seen.
-    """
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # One full pass first, so that the state store is updated once however often the batch is read.
-            batch.count()
-            handle(side(batch, "row"), side(batch, "totals"), batch_id)
-
-    return side_by_side(row=rows, totals=totals).writeStream.outputMode("update").foreachBatch(split)
+def _is_due(table: StoredTable, batch_id: int) -> bool:
+    """False if ``table`` was saved with this micro-batch already, which is then a replay."""
+    saved = table.notes.get("batch_id", -1)
+    if saved not in (batch_id - 1, batch_id):
+        raise RuntimeError(f"{table.path} is at batch {saved}, which does not fit a checkpoint at batch {batch_id}")
+    return saved < batch_id
 
 
-def advance(table: StoredTable, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the state in ``table`` by ``step(state)``, once per micro-batch.
+def keeping(table: StoredTable, step: Callable[[Batch, DataFrame], DataFrame]) -> Callable[[Batch], None]:
+    """A handler that replaces the state in ``table`` by ``step(batch, state)``.
 
     The state is saved last and with the batch id. A replayed batch is thus either skipped or redone from the same
     state as before.
     """
-    saved = table.notes.get("batch_id", -1)
-    if saved not in (batch_id - 1, batch_id):
-        raise RuntimeError(f"{table.path} is at batch {saved}, which does not fit a checkpoint at batch {batch_id}")
-    if saved < batch_id:
-        table.replace(step(table.read()), batch_id=batch_id)
-
-
-def each_batch_with_table(
-    rows: DataFrame, table: StoredTable, handle: Callable[[DataFrame, DataFrame, int], DataFrame]
-) -> DataStreamWriter:
-    """Call ``handle(rows, state, batch_id)`` per micro-batch, and keep the state that it returns in ``table``."""
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        advance(table, batch_id, lambda state: handle(batch, state, batch_id))
+    def handle(batch: Batch) -> None:
+        if _is_due(table, batch.id):
+            table.replace(step(batch, table.read()), batch_id=batch.id)
 
-    return rows.writeStream.foreachBatch(step)
+    return handle

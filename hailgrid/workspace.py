@@ -44,9 +44,23 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which every join multiplies. After a few passes the planner
     spends minutes on numbers with millions of digits. A written table has its true size.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return LoopTable(rows.sparkSession).replace(rows)
+
+
+class LoopTable:
+    """``materialize_as_table`` for the passes of a loop, each of which needs only the result of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path, self._passes = spark, scratch_folder(spark), 0
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and remove the table that this instance wrote before, which can then no longer be read."""
+        self._passes += 1
+        path = f"{self._path}/pass-{self._passes}"
+        rows.write.parquet(path)
+        if self._passes > 1:
+            Folder(self._spark, self._path).remove(f"pass-{self._passes - 1}")
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

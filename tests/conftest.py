@@ -7,6 +7,7 @@ from hailgrid.operators.skew import BROADCAST_LIMIT_SETTING
 from hailgrid.schemas import FEEDS
 from hailgrid.session import build_session
 from tests.awkward import awkward_feeds
+from tests.streams import Output
 from tests.support import write_rows
 
 
@@ -60,3 +61,14 @@ def nothing_fits_broadcast(spark):
     spark.conf.set(BROADCAST_LIMIT_SETTING, "-1")
     yield
     spark.conf.unset(BROADCAST_LIMIT_SETTING)
+
+
+@pytest.fixture
+def output(spark, tmp_path) -> Output:
+    return Output(spark, tmp_path / "output")
+
+
+@pytest.fixture
+def source(tmp_path) -> Path:
+    (tmp_path / "source").mkdir()
+    return tmp_path / "source"

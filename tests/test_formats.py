@@ -4,6 +4,7 @@ import gzip
 import json
 
 import numpy as np
+import pytest
 
 from hailgrid.schemas import BINARY, INT, LONG, RIDE, RIDE_MESSAGES, STRING, TIMESTAMP, record
 from hailgrid.sources import text_files
@@ -46,13 +47,13 @@ def test_each_ride_line_gets_the_first_verdict_that_applies(spark):
     assert parsed.where("verdict <> 'ok'").dropna(how="all", subset=RIDE.names).isEmpty()
 
 
-def test_lines_of_large_and_small_gzip_files_are_each_read_once(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("spread", [False, True])
+def test_lines_of_gzip_files_are_each_read_once(spark, tmp_path, spread):
     files = {"small 1+2%.gz": ["only"], "large.gz": [str(n) for n in range(2000)]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes(gzip.compress("\r\n".join(lines).encode()))
-    monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 1000)
     expected = sorted((name, line) for name, lines in files.items() for line in lines)
-    assert tuples(text_files.read_lines(spark, str(tmp_path))) == expected
+    assert tuples(text_files.read_lines(spark, str(tmp_path), spread)) == expected
 
 
 def test_query_lines_need_two_finite_decimals(spark):
@@ -101,6 +102,12 @@ def test_topic_addresses():
     assert Topic.at("hdfs:///rides") == FolderTopic("hdfs:///rides")
 
 
+def test_kafka_takes_its_batch_size_from_the_schedule_alone():
+    assert KafkaTopic("a:1").reader_options(max_messages=500)["maxOffsetsPerTrigger"] == "500"
+    with pytest.raises(ValueError, match="max_messages"):
+        KafkaTopic("a:1", options={"maxOffsetsPerTrigger": "5"}).reader_options(None)
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     kafka_schema = record(key=BINARY, value=BINARY, topic=STRING, partition=INT, offset=LONG, timestamp=TIMESTAMP)
     messages = KafkaTopic.from_records(frame(spark, [(b"k", b"v", "t", 3, 9, at(1))], kafka_schema))

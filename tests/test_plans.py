@@ -5,6 +5,7 @@ import os
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -16,12 +17,13 @@ from hailgrid.plans import incremental, rides
 from hailgrid.queries import feeds, nearest, places
 from hailgrid.queries import rides as statements
 from hailgrid.schemas import LONG, QUERY_LINES, record
+from hailgrid.sources.ride_files import read_rides
 from hailgrid.sources.search_index import BulkFiles, Indexing
-from hailgrid.sources.stored_table import StoredTable
+from hailgrid.sources.stored_table import ChangeLog, StoredTable
 from hailgrid.sources.tables import feed_path, new_run, quarantined, read_results, replace_results, write_results
 from hailgrid.streaming.runtime import Schedule, Until
-from hailgrid.workspace import Folder, materialize, scratch_folder
-from tests.support import assert_same_rows, at, dropoff, duck, km_north, pickup, tuples, write_rows
+from hailgrid.workspace import Folder, LoopTable, materialize, scratch_folder
+from tests.support import assert_same_rows, at, dropoff, duck, km_north, land, pickup, tuples, write_rows
 
 DAY = 24 * 60
 FIRST, SECOND, THIRD = (date(2024, 1, day) for day in (1, 2, 3))
@@ -100,6 +102,34 @@ def test_models_are_refreshed_from_the_new_day_alone(spark, tmp_path):
         load("second.parquet", dropoff(3, DAY, DAY + 1))
 
 
+def test_the_newest_day_is_rebuilt_when_it_grows_and_other_changes_are_refused(spark, source, output, tmp_path):
+    def refresh(folder: Path, *minutes: int) -> list[tuple]:
+        events = land(folder, [dropoff(n, n, n + 5, origin=km_north(1)) for n in minutes])
+        return tuples(incremental.refresh_travel_models(spark, events, output.path), "load_day", "trips")
+
+    assert refresh(source, 1, 2, 3) == [(FIRST, 3)]
+    assert refresh(source, 4, 5, 6) == [(FIRST, 6)]
+    assert refresh(source, 7, DAY) == [(FIRST, 7), (SECOND, 8)]
+    assert refresh(source, DAY + 1) == refresh(source) == [(FIRST, 7), (SECOND, 9)]
+    with pytest.raises(ValueError, match="lacks events of that day"):
+        refresh(tmp_path / "elsewhere", DAY + 2, DAY + 3, DAY + 4)
+    with pytest.raises(ValueError, match="cannot load 2024-01-01"):
+        refresh(source, 8)
+
+
+def test_each_file_of_events_is_counted_once_however_its_folder_is_spelled(spark, source, output):
+    def restate(folder: str) -> list[tuple]:
+        windows = SlidingWindows(5 * MINUTE, 5 * MINUTE)
+        return tuples(incremental.restate_popular_places(spark, folder, output.path, windows=windows), "cnt")
+
+    assert restate(land(source, [pickup(1, 0)] * 20 + [pickup(2, 0, arrived=9)])) == [(21,)]
+    assert restate(land(source, [pickup(3, 0, arrived=10)] * 5)) == [(26,)]
+    assert restate(f"{source}/") == restate(f"file://{source}/1.parquet") == [(26,)]
+    write_rows(source / "1.parquet", [pickup(n, 0, arrived=10) for n in range(50)])
+    with pytest.raises(ValueError, match="has changed since it was loaded"):
+        restate(str(source))
+
+
 def test_late_events_reissue_only_the_places_they_change_even_after_a_crash(spark, tmp_path, monkeypatch):
     output, windows = str(tmp_path), SlidingWindows(5 * MINUTE, 5 * MINUTE)
     on_time = write_rows(tmp_path / "on_time.parquet", [pickup(1, 0)] * 19 + [pickup(2, 5)] * 20)
@@ -128,6 +158,22 @@ def test_a_stored_table_removes_only_its_own_outdated_files(spark, tmp_path):
     assert len(table.superseded()) == 3
 
 
+def test_a_change_log_stays_complete_in_few_folders(spark, tmp_path):
+    for number in range(17):
+        log = ChangeLog(spark, str(tmp_path), record(id=LONG), lambda rows: rows.distinct())
+        log.append(spark.range(number, number + 2))
+    assert tuples(log.read()) == [(number,) for number in range(18)]
+    assert sorted(map(int, log.table.locations)) == [8, 16, 17]
+    assert tuples(log.read_for(spark.range(17, 30), "id")) == [(17,)]
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    table = LoopTable(spark)
+    rows = table.replace(table.replace(spark.range(3)).where("id > 0"))
+    folder = Path(urlparse(rows.inputFiles()[0]).path).parents[1]
+    assert rows.count() == 2 and len(list(folder.iterdir())) == 1
+
+
 def test_a_stored_table_ignores_a_torn_manifest_and_refuses_a_second_writer(spark, tmp_path):
     def reopen() -> StoredTable:
         return StoredTable(spark, str(tmp_path), record(id=LONG))
@@ -213,6 +259,12 @@ def test_demand_counts_push_the_city_into_the_scan_and_read_no_other_columns(spa
     assert not any(word in plan for word in ("taxi_id", "arrived_at", "Python"))
 
 
+def test_ride_files_are_parsed_where_they_are_read(spark, tmp_path, capsys):
+    (tmp_path / "day.csv.gz").write_bytes(gzip.compress(b""))
+    plan = _plan(read_rides(spark, str(tmp_path)), capsys)
+    assert plan.count(") Scan text") == 1 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("query", [nearest.query_distances, nearest.k_nearest_taxis, feeds.controlled_word_count])
 def test_joins_have_keys(spark, awkward_dir, capsys, query):
     plan = _plan(query(spark, awkward_dir), capsys)

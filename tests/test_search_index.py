@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from hailgrid.functions.geo import City
 from hailgrid.operators.places import popular_places
 from hailgrid.schemas import BOOLEAN, FLOAT, LONG, record
-from hailgrid.sources.search_index import BulkEndpoint, BulkFiles, LiveIndex, index_documents, places_from_documents
+from hailgrid.sources.search_index import (
+    BulkEndpoint,
+    BulkFiles,
+    Indexing,
+    LiveIndex,
+    index_documents,
+    places_from_documents,
+)
 from tests.support import frame, tuples
 
 PLACES = record(lon=FLOAT, lat=FLOAT, window_end_ms=LONG, is_start=BOOLEAN, cnt=LONG)
@@ -96,3 +103,36 @@ def test_the_bulk_endpoint_speaks_ndjson_and_tells_passing_from_lasting_failures
     assert (posts[0].full_url, posts[0].data) == ("http://search.invalid/_bulk", b"a\nb\nc\nd\n")
     with pytest.raises(urllib.error.HTTPError):
         send(requests)
+
+
+def test_a_rerun_leaves_no_stale_document_behind_the_alias(spark, tmp_path):
+    aliases = {}
+
+    def send(requests: list[str]) -> list[int]:
+        for action, body in (map(json.loads, request.splitlines()) for request in requests):
+            (tmp_path / f"{action['index']['_index']}.{body['time']}").touch()
+        return [201] * len(requests)
+
+    for run, counts in enumerate([{1: 20, 2: 20}, {2: 21}, {}]):
+        index = LiveIndex(send, str(tmp_path / f"run-{run}"), move_alias=aliases.__setitem__)
+        index.replace(_documents(spark, counts))
+        assert {int(path.suffix[1:]) for path in tmp_path.glob(f"{aliases['nyc-places']}.*")} == counts.keys()
+
+
+def test_the_alias_moves_in_one_request_to_whichever_host_answers(monkeypatch):
+    answered = []
+
+    def answer(request, timeout):
+        if request.host == "down.invalid":
+            raise ConnectionRefusedError
+        answered.append((request.method, request.selector, request.data))
+        if request.selector.endswith("_refresh"):
+            raise urllib.error.HTTPError(request.full_url, 404, "no such index", {}, None)
+        return io.BytesIO(b"{}")
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    index = Indexing("http://down.invalid, http://up.invalid", documents_per_request=7).open("unused")
+    index.move_alias("places", "places-2")
+    actions = [{"remove": {"index": "places-*", "alias": "places"}}, {"add": {"index": "places-2", "alias": "places"}}]
+    assert answered[1:] == [("PUT", "/places-2", b""), ("POST", "/_aliases", json.dumps({"actions": actions}).encode())]
+    assert index.documents_per_request == 7

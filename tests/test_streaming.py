@@ -20,48 +20,14 @@ from hailgrid.schemas import (
     TEXT_LINES,
     TOKEN_ITEMS,
 )
-from hailgrid.sources import text_files
-from hailgrid.sources.search_index import BulkFiles
 from hailgrid.sources.stored_table import StoredTable
 from hailgrid.sources.tables import stream_table, table_sink
 from hailgrid.sources.topics import FolderTopic
 from hailgrid.streaming import feeds, ingest, nearest, places, rides
 from hailgrid.streaming.runtime import Run, Schedule, Until
+from tests.streams import CATCH_UP, FINISH, Output, land_items
 from tests.support import CENTRE, at, dropoff, epoch_ms, km_north, land, pickup, tuples
 
-CATCH_UP, FINISH = Schedule(Until.CAUGHT_UP), Schedule(Until.END_OF_INPUT)
-
-
-class Output:
-    """A job's output folder."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark, self.folder, self.path = spark, folder, str(folder)
-
-    def rows(self, table: str, *columns: str) -> list[tuple]:
-        return tuples(self.spark.read.parquet(f"{self.path}/{table}"), *columns)
-
-    def documents(self) -> list[tuple]:
-        return tuples(BulkFiles(f"{self.path}/documents").current_documents(self.spark), "doc_time", "doc_cnt")
-
-    def lose_last_commit(self) -> None:
-        """As if the job had died after doing a micro-batch, but before recording that."""
-        commits = self.folder / "state/checkpoints/main/commits"
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
-@pytest.fixture
-def output(spark, tmp_path) -> Output:
-    return Output(spark, tmp_path / "output")
-
-
-@pytest.fixture
-def source(tmp_path) -> Path:
-    (tmp_path / "source").mkdir()
-    return tmp_path / "source"
-
 
 def _land_gzip(folder: Path, name: str, *lines: str) -> str:
     (folder / name).write_bytes(gzip.compress("\n".join(lines).encode()))
@@ -84,14 +50,13 @@ def test_ingest_takes_each_file_once_however_old_it_is(spark, source, output):
     assert output.rows("rides", "file_name", "ride_id", "line") == expected
 
 
-def test_a_large_gzip_file_is_unpacked_once_and_parsed_by_many_tasks(spark, source, output, monkeypatch):
-    monkeypatch.setattr(text_files, "LARGE_GZIP_BYTES", 200)
+def test_a_spread_gzip_file_is_unpacked_once_and_parsed_by_many_tasks(spark, source, output):
     _land_gzip(source, "small.csv.gz", _pickup_line(0))
     _land_gzip(source, "large.csv.gz", *(_pickup_line(n % 60) for n in range(999)))
-    [query] = ingest.ingest_ride_files(spark, str(source), output.path, CATCH_UP)
+    [query] = ingest.ingest_ride_files(spark, str(source), output.path, CATCH_UP, spread=True)
     assert query.lastProgress.numInputRows == len(output.rows("rides")) == 1000
     written = list(output.folder.glob("rides/outcome=accepted/part-*"))
-    assert len(written) > spark.sparkContext.defaultParallelism
+    assert len(written) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_cleansing_keeps_late_and_untimed_events(spark, source, output):
@@ -139,7 +104,9 @@ def test_files_reach_the_index_through_a_topic_in_any_order(spark, source, outpu
     # The junk line is made up for the test.
     files = {"later.csv.gz": [_pickup_line(12), _pickup_line(12), "junk"], "earlier.csv.gz": [_pickup_line(0)]}
     for name, lines in files.items():
-        ingest.publish_ride_files(spark, _land_gzip(source, name, *lines), topic, cleanser.path, schedule=CATCH_UP)
+        folder = _land_gzip(source, name, *lines)
+        [publisher] = ingest.publish_ride_files(spark, folder, topic, cleanser.path, schedule=CATCH_UP)
+        assert publisher.lastProgress.numInputRows == len(lines)
         places.index_ride_topic(spark, topic, output.path, threshold=2, schedule=CATCH_UP)
     assert output.documents() == [(str(epoch_ms(end)), cnt) for end, cnt in [(15, "3"), (20, "2"), (25, "2")]]
     assert cleanser.rows("quarantine", "file_name", "line") == [("later.csv.gz", "junk")]
@@ -150,9 +117,9 @@ def test_standing_queries_keep_their_best_distance(spark, source, output, tmp_pa
         ([(1, at(0), "-74, 40.75"), (9, at(0), "nowhere")], [dropoff(1, 0, 1, to=km_north(2))]),
         ([(2, at(5), "-74, 40.75")], [dropoff(2, 0, 1, to=km_north(3), arrived=5), dropoff(3, 0, 6, to=km_north(1))]),
     ]
-    for lines, events in waves:
+    for (lines, events), schedule in zip(waves, (CATCH_UP, FINISH), strict=True):
         folders = land(source, events), land(tmp_path / "lines", lines, QUERY_LINES)
-        nearest.report_nearest_taxis(spark, *folders, output.path, schedule=CATCH_UP)
+        nearest.report_nearest_taxis(spark, *folders, output.path, schedule=schedule)
         output.lose_last_commit()
     assert output.rows("reports", "query_id", "ride_id") == [(1, 1), (1, 3), (2, 2), (2, 3)]
     assert output.rows("quarantine", "line") == [("nowhere",)]
@@ -172,8 +139,9 @@ def test_rider_queries_close_once_and_are_forgotten(spark, source, output, tmp_p
         return output.rows("answers", "query_id", "ride_id")
 
     events = [dropoff(1, 0, 14, to=km_north(2)), dropoff(2, 0, 15, to=km_north(1))]
-    assert run([(1, at(0), *CENTRE), (2, at(10), *CENTRE)], events, CATCH_UP) == [(1, 1)]
-    assert run([(3, at(30), *CENTRE)], [dropoff(3, 0, 20, to=km_north(1))], FINISH) == [(1, 1), (2, 2), (3, None)]
+    assert run([(1, at(0), *CENTRE), (2, at(10), *CENTRE)], events, CATCH_UP) == []
+    assert run([(3, at(30), *CENTRE)], [], CATCH_UP) == [(1, 1)]
+    assert run([], [dropoff(3, 0, 20, to=km_north(1))], FINISH) == [(1, 1), (2, 2), (3, None)]
 
 
 def test_models_learn_each_trip_once_across_restarts(spark, source, output):
@@ -289,24 +257,18 @@ def test_record_lows_carry_over_a_restart(spark, source, output):
     assert reported == [(1, "a", 5, None), (3, None, 0, None), (6, "a", -1, 5), (7, "", 9, None)]
 
 
-def _land_items(folder: Path, listed: list[tuple], data: list[tuple]) -> list[str]:
-    """Items as ``(n, token)``, where n is both the position and the second of arrival."""
-    return [
-        land(folder / name, [(n, at(seconds=n), token) for n, token in items], TOKEN_ITEMS)
-        for name, items in [("control", listed), ("data", data)]
-    ]
-
-
 def test_the_control_list_outlives_a_restart(spark, source, output):
     for wave in (([(2, "x")], [(1, "x")]), ([(4, "y")], [(3, "y"), (4, "y"), (5, "x")])):
-        feeds.tag_items(spark, *_land_items(source, *wave), output.path, CATCH_UP)
+        feeds.tag_items(spark, *land_items(source, *wave), output.path, CATCH_UP)
+    feeds.tag_items(spark, *land_items(source, [], []), output.path, FINISH)
     expected = ["accepted x", "listed control: x", "accepted y", "controlled: y", "listed control: y", "controlled: x"]
     assert [message for _, message in output.rows("tagged", "seq", "message")] == expected
 
 
 def test_listings_lapse_unless_renewed(spark, source, output):
-    for wave in (([(0, "x"), (0, "y"), (30, "y")], [(0, "x")]), ([], [(59, "x"), (60, "x"), (61, "y")])):
-        feeds.tag_items_while_listed(spark, *_land_items(source, *wave), output.path, schedule=CATCH_UP)
+    first = [(0, "x"), (0, "y"), (30, "y")], [(0, "x")]
+    for wave in (first, ([(62, "z")], [(59, "x"), (60, "x"), (61, "y"), (62, "z")])):
+        feeds.tag_items_while_listed(spark, *land_items(source, *wave), output.path, schedule=CATCH_UP)
     assert output.rows("tagged", "seq", "listed_at") == [(0, at(0)), (59, at(0)), (60, None), (61, at(0.5))]
     remembered = StoredTable(spark, f"{output.path}/state/listings", TOKEN_ITEMS).read()
     assert tuples(remembered, "token") == [("y",)]
@@ -329,7 +291,7 @@ def test_queries_can_land_as_plain_text(spark, source, output, tmp_path):
     typed.write_text("-74, 40.75\n")
     os.utime(typed, (0, at(5).timestamp()))
     events = land(source, [dropoff(1, 0, 4), dropoff(2, 0, 5, to=km_north(1))])
-    nearest.report_nearest_taxis(spark, events, str(typed.parent), output.path, plain_text=True, schedule=CATCH_UP)
+    nearest.report_nearest_taxis(spark, events, str(typed.parent), output.path, plain_text=True, schedule=FINISH)
     assert output.rows("reports", "ride_id") == [(2,)]
 
 
