@@ -50,7 +50,8 @@ def test_queries_visit_few_tiles_and_none_after_the_last_dropoff(spark, monkeypa
     queries = frame(spark, [(n, at(10 * n if n < 200 else 5000), *points[-n]) for n in range(400)], POINT_QUERIES)
     nearest.nearest_so_far(queries, events, size=TINY)
     assert routed[0].where("query_id >= 200").count() == 0
-    assert routed[0].count() < 4 * 200
+    # The nearest of some 60 early drop-offs leaves a circle that touches about 6 of the 100 tiles.
+    assert routed[0].count() < 6 * 200
 
 
 def test_a_query_reports_only_strict_improvements_since_it_was_registered(spark):
