@@ -15,7 +15,7 @@ from hailgrid.session import build_session
 from hailgrid.sources.search_index import Indexing
 from hailgrid.sources.topics import Shards, Topic
 from hailgrid.streaming import feeds as live_feeds
-from hailgrid.streaming import ingest, nearest, places
+from hailgrid.streaming import ingest, nearest, places, shards
 from hailgrid.streaming import rides as live_rides
 from hailgrid.streaming.runtime import Schedule, Until
 
@@ -25,6 +25,7 @@ JOBS: dict[str, Callable] = {
     "popular-places": rides.find_popular_places,
     "ingest-point-queries": rides.ingest_point_queries,
     "nearest-taxi": rides.report_nearest_taxis,
+    "reposition-taxis": rides.reposition_taxis,
     "predict-travel-times": rides.predict_travel_times,
     "fit-travel-models": rides.fit_travel_models,
     "train-city-model": rides.train_city_model,
@@ -48,6 +49,7 @@ JOBS: dict[str, Callable] = {
     "stream-popular-places": places.track_popular_places,
     "stream-popular-places-in-topic": places.track_popular_places_in_topic,
     "stream-index-ride-topic": places.index_ride_topic,
+    "stream-shard-progress": shards.track_shard_progress,
     "stream-nearest-taxi": nearest.report_nearest_taxis,
     "stream-query-distances": nearest.report_query_distances,
     "stream-rider-queries": nearest.answer_rider_queries,

@@ -10,13 +10,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.functions.clock import INSTANT, QUARTER_HOUR, beginning_of_time, elapsed, shifted
-from hailgrid.functions.geo import KM_PER_DEGREE_LAT, KM_PER_DEGREE_LON, distance_km, is_finite_point
+from hailgrid.functions.clock import INSTANT, QUARTER_HOUR, SlidingWindows, beginning_of_time, elapsed, shifted
+from hailgrid.functions.geo import KM_PER_DEGREE_LAT, KM_PER_DEGREE_LON, City, distance_km, is_finite_point
 from hailgrid.operators import skew
 from hailgrid.operators.fleet import idle_spells
-from hailgrid.operators.rides import dropoffs
+from hailgrid.operators.places import POPULAR_THRESHOLD, place_counts
+from hailgrid.operators.rides import cell_centers, dropoffs
 from hailgrid.operators.spatial import search
 from hailgrid.operators.spatial.blocks import BlockSize
+from hailgrid.operators.windows import threshold_counts
+from hailgrid.workspace import materialize
 
 
 def usable_queries(queries: DataFrame) -> DataFrame:
@@ -126,3 +129,27 @@ def nearly_nearest_dropoff(
     km = distance_km("lon", "lat", "end_lon", "end_lat").alias("km")
     located = nearest.join(asking.select("query_id", "lon", "lat"), "query_id")
     return located.select("query_id", "ride_id", "taxi_id", F.col("time").alias("event_time"), km)
+
+
+def nearest_popular_place(
+    events: DataFrame,
+    city: City = City(),
+    windows: SlidingWindows = SlidingWindows(),
+    threshold: int = POPULAR_THRESHOLD,
+    size: BlockSize = BlockSize(),
+) -> DataFrame:
+    """Per drop-off, the nearest ``cell`` that was popular for pick-ups in the latest window to have ended.
+
+    The smaller cell wins a tie. ``cell``, its ``cnt`` and ``km`` are null if none was popular.
+    """
+    popular = threshold_counts(place_counts(events.where("is_start"), city, windows), threshold)
+    since = F.timestamp_millis("window_end_ms")
+    # To the search, a cell is a taxi that stands at its centre until the next window ends.
+    standing = {"taxi_id": F.col("cell"), "since": since, "until": shifted(since, windows.slide)}
+    sites = cell_centers(popular.withColumns(standing), city).select(*standing, "lon", "lat", "cnt")
+
+    ends = materialize(dropoffs(events).withColumn("query_id", F.monotonically_increasing_id()))
+    asking = ends.withColumns({"k": F.lit(1), "reach_km": F.lit(math.inf)})
+    nearest = search.nearest_taxis(asking, sites, ["taxi_id", "cnt"], windows.slide, size)
+    advised = ends.join(nearest.withColumnRenamed("taxi_id", "cell"), "query_id", "left")
+    return advised.select("ride_id", "taxi_id", F.col("time").alias("event_time"), "cell", "cnt", "km")

@@ -97,6 +97,19 @@ def report_nearest_taxis(
         return write_results(nearest.nearest_so_far(queries, read_table(spark, events, RIDE_EVENTS)), run, "reports")
 
 
+def reposition_taxis(
+    spark: SparkSession,
+    events: str,
+    output: str,
+    city: City = City(),
+    windows: SlidingWindows = SlidingWindows(),
+    threshold: int = places.POPULAR_THRESHOLD,
+) -> DataFrame:
+    """Point each taxi that has just dropped someone off to the nearest popular pick-up place. Writes ``advice``."""
+    advice = nearest.nearest_popular_place(read_table(spark, events, RIDE_EVENTS), city, windows, threshold)
+    return replace_results(advice, output, "advice")
+
+
 def predict_travel_times(
     spark: SparkSession, events: str, output: str, city: City = City(), min_trips: int = 2
 ) -> DataFrame:

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailgrid.operators import fleet, flows, sketches
+from hailgrid.operators.sharing import best_sharing_partners
+from hailgrid.plans.rides import reposition_taxis
 from hailgrid.queries import definitions as sql
-from hailgrid.sources.tables import read_feed
+from hailgrid.sources.tables import feed_path, read_feed
+from hailgrid.workspace import scratch_folder
 
 
 def active_rides_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +81,35 @@ def approx_distinct_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most travelled cell-to-cell routes, with approximate counts."""
     return sketches.frequent_routes(read_feed(spark, data_dir, "ride_events"))
+
+
+def taxi_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each drop-off, the nearest place that is popular for pick-ups at that moment."""
+    return reposition_taxis(spark, feed_path(data_dir, "ride_events"), scratch_folder(spark))
+
+
+TAXI_REPOSITIONING_SQL = f"""WITH {sql.WINDOW_COUNTS}, {sql.DROPOFFS},
+popular AS (SELECT *, {sql.CELL_CENTRE} FROM counts WHERE is_start AND cnt >= 20)
+SELECT ride_id, taxi_id, end_time AS event_time, cell, cnt, {sql.km("end_lon", "end_lat", "lon", "lat")}::FLOAT AS km
+FROM (SELECT *, row_number() OVER () AS delivery FROM dropoffs)
+LEFT JOIN popular ON window_end_ms = {sql.period("end_time", 300)} * 300000
+QUALIFY row_number() OVER (PARTITION BY delivery ORDER BY km, cell) = 1"""
+
+
+def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ride, the best other ride to have shared a taxi with."""
+    return best_sharing_partners(read_feed(spark, data_dir, "ride_events"))
+
+
+SHAREABLE_RIDES_SQL = f"""WITH rides AS MATERIALIZED (
+    SELECT *, epoch_us(start_time) AS t FROM ride_events WHERE is_start AND start_time IS NOT NULL AND {sql.IN_CITY}
+    QUALIFY row_number() OVER (
+        PARTITION BY ride_id ORDER BY arrived_at DESC, start_time, start_lon, start_lat, end_lon, end_lat) = 1),
+pairs AS (
+    SELECT a.ride_id, b.ride_id AS partner_ride_id, greatest(
+        {sql.km("a.start_lon", "a.start_lat", "b.start_lon", "b.start_lat")},
+        {sql.km("a.end_lon", "a.end_lat", "b.end_lon", "b.end_lat")})::FLOAT AS gap_km
+    FROM rides a JOIN rides b ON b.t BETWEEN a.t - 300000000 AND a.t + 300000000
+    WHERE a.ride_id <> b.ride_id AND gap_km <= 0.25)
+SELECT ride_id, partner_ride_id, gap_km FROM rides LEFT JOIN pairs USING (ride_id)
+QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY gap_km, partner_ride_id) = 1"""
