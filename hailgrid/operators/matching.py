@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from hailgrid.operators.spatial.search import nearest_taxis
 from hailgrid.workspace import LoopTable, materialize
 
 _SPOT = ("period", "lon", "lat")
+_OFFER_KEY = ("period", "query_id", "taxi_id")
 _WIDENING = 3
 
 
@@ -116,7 +118,8 @@ def _greedy_matching(offers: DataFrame, most_offers: int) -> DataFrame:
         settled.append(claims_of(crowded.join(offers, "anti").repartition("period")))
         if not crowded.row_count:
             return reduce(DataFrame.unionByName, settled)
-        claims = claims_of(crowded.join(offers, "semi").repartitionByRange(*_SPOT, "query_id"))
+        tasks = crowded.rows.agg(F.ceil(F.sum("count") / most_offers)).first()[0]
+        claims = claims_of(crowded.join(offers, "semi").repartitionByRange(tasks, *_SPOT, "query_id"))
         bars = claims.groupBy("period", "taxi_id").agg(F.min(claim).alias("bar"), F.count("*").alias("claims"))
         clashing = LookupTable(bars.where("claims > 1").select("period").distinct(), ["period"])
         settled.append(clashing.join(claims, "anti"))
@@ -126,15 +129,33 @@ def _greedy_matching(offers: DataFrame, most_offers: int) -> DataFrame:
 
 
 def _accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, served, taken = None, set(), set()
+    """Match as many whole periods at a time as have been read."""
+    unfinished = []
     for batch in batches:
-        accepted = []
-        columns = (batch[name].cast(pa.int64()).to_numpy().tolist() for name in ("period", "query_id", "taxi_id"))
-        for row, (period, query, taxi) in enumerate(zip(*columns, strict=True)):
-            if period != current:
-                current, served, taken = period, set(), set()
-            if query not in served and taxi not in taken:
-                served.add(query)
-                taken.add(taxi)
-                accepted.append(row)
-        yield batch.take(pa.array(accepted, pa.int64()))
+        if last_period_from := batch["period"].cast(pa.int64()).to_numpy().argmax():
+            yield _accepted(pa.concat_batches([*unfinished, batch[:last_period_from]]))
+            unfinished = []
+        unfinished.append(batch[last_period_from:])
+    if unfinished:
+        yield _accepted(pa.concat_batches(unfinished))
+
+
+def _accepted(offers: pa.RecordBatch) -> pa.RecordBatch:
+    """Deferred acceptance: all free riders take up their next offer at once, and each taxi keeps its best so far.
+
+    Both sides rank by the order of the rows. There is then only one stable matching, the nearest-first one.
+    """
+    period, query, taxi = (offers[name].dictionary_encode().indices.to_numpy() for name in _OFFER_KEY)
+    taxi = np.unique(period.astype(np.int64) << 32 | taxi, return_inverse=True)[1]
+    by_rider, none = query.argsort(kind="stable"), len(offers)
+    goes_on = query[by_rider[1:]] == query[by_rider[:-1]]
+    next_offer, kept = np.full(len(offers), none), np.full(taxi.max() + 1, none)
+    next_offer[by_rider[:-1][goes_on]] = by_rider[1:][goes_on]
+
+    proposed = by_rider[np.append(True, ~goes_on)]
+    while len(proposed := proposed[proposed < none]):
+        rivals = np.union1d(proposed, kept[taxi[proposed]])
+        np.minimum.at(kept, taxi[proposed], proposed)
+        rivals = rivals[rivals < none]
+        proposed = next_offer[rivals[kept[taxi[rivals]] != rivals]]
+    return offers.take(kept[kept < none])

@@ -38,7 +38,7 @@ class BlockSize:
     most_sites: int = 120_000
     fewest_sites: int = 4_000
     most_queries: int = 20_000
-    most_offers: int = 2_000_000
+    most_offers: int = 1_000_000
 
     def sites_per_block(self, sites: DataFrame, count: int) -> int:
         """Blocks as large as allowed, but small enough to keep every core busy."""

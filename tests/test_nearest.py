@@ -4,15 +4,18 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hailgrid.operators import nearest
 from hailgrid.operators.matching import match_taxis
+from hailgrid.operators.sharing import best_sharing_partners
 from hailgrid.operators.spatial.blocks import BlockSize, Tiling
 from hailgrid.queries import definitions as sql
 from hailgrid.queries import nearest as statements
+from hailgrid.queries.fleet import TAXI_REPOSITIONING_SQL
 from hailgrid.schemas import POINT_QUERIES
 from hailgrid.sources.tables import read_feed
-from tests.support import CENTRE, assert_same_rows, at, dropoff, duck, frame, km_north, tuples, write_rows
+from tests.support import CENTRE, assert_same_rows, at, dropoff, duck, frame, km_north, pickup, tuples, write_rows
 
 TINY = BlockSize(most_sites=40, fewest_sites=1, most_queries=60)
 
@@ -120,3 +123,14 @@ def test_the_nearest_pair_goes_first_even_if_that_strands_a_rider(spark):
     riders = frame(spark, [(1, at(0), *km_north(-1.5)), (2, at(4), *CENTRE)], POINT_QUERIES)
     events = frame(spark, [dropoff(1, 0, 1, taxi=10), dropoff(2, 0, 1, taxi=20, to=km_north(1))])
     assert tuples(match_taxis(riders, events)) == [(1, None, None), (2, 10, np.float32(0))]
+
+
+def test_block_size_does_not_change_where_taxis_are_sent(spark, awkward_dir):
+    advice = nearest.nearest_popular_place(read_feed(spark, awkward_dir, "ride_events"), size=TINY)
+    assert_same_rows(advice, duck(awkward_dir, TAXI_REPOSITIONING_SQL))
+
+
+def test_a_crowd_on_one_route_finds_partners_without_forming_its_pairs(spark):
+    crowd = frame(spark, [pickup(0, 0)]).withColumn("ride_id", F.explode(F.sequence(F.lit(0), F.lit(99_999))))
+    partners = best_sharing_partners(crowd).groupBy("partner_ride_id", "gap_km").count()
+    assert tuples(partners) == [(0, 0, 99_999), (1, 0, 1)]

@@ -8,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hailgrid.functions.clock import MINUTE, SlidingWindows
 from hailgrid.schemas import KEYED_PAIRS, POINT_QUERIES, QUERY_LINES, RIDE_EVENTS, RIDE_MESSAGES, TEXT_LINES
 from hailgrid.sources.stored_table import ChangeLog
 from hailgrid.sources.topics import FolderTopic
-from hailgrid.streaming import feeds, nearest, places, rides
+from hailgrid.streaming import feeds, nearest, places, rides, shards
 from hailgrid.streaming.order import START, Order, Progress
 from hailgrid.streaming.runtime import LateRowsError
 from tests.streams import CATCH_UP, FINISH, land_items, pickup_message
-from tests.support import CENTRE, at, dropoff, epoch_ms, km_north, land, pickup
+from tests.support import CENTRE, at, dropoff, epoch_ms, km_north, land, pickup, tuples
 
 ROWS_AT = {
     "line": (TEXT_LINES, lambda n: (n, at(n), "word")),
@@ -169,3 +170,19 @@ def test_only_listed_tokens_are_remembered(spark, source, output):
     assert sum(_saved_rows(output).values()) == 1
     # Each row is read once, and so is the marker of the end.
     assert query.lastProgress.numInputRows == 104
+
+
+def test_the_slowest_shard_closes_a_window_and_later_events_are_missed(spark, source, output):
+    def run(schedule, *messages):
+        topic, windows = FolderTopic(land(source, messages, RIDE_MESSAGES)), SlidingWindows(5 * MINUTE, 5 * MINUTE)
+        shards.track_shard_progress(spark, topic, output.path, windows, shards=(0, 1), schedule=schedule)
+        output.lose_last_commit()
+        return tuples(shards.read_shard_progress(spark, output.path))
+
+    # The message without a payload is made up for the test.
+    fast = [pickup_message(0, 1), pickup_message(0, 6), pickup_message(0, 2, published=9), (0, 9, at(10), None, None)]
+    assert run(CATCH_UP, *fast) == []
+    slow = [pickup_message(1, 3, published=7), pickup_message(1, 7), pickup_message(1, 8)]
+    assert run(CATCH_UP, *slow) == [(epoch_ms(5), at(7), 1, 2, 0)]
+    assert run(FINISH) == [(epoch_ms(5), at(7), 1, 2, 1), (epoch_ms(10), None, None, 3, 0)]
+    assert output.rows("quarantine", "msg_offset") == [(9,)]
