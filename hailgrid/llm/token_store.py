@@ -7,6 +7,7 @@ number of ids in the files before it. It is written last, so a store without it
 """
 
 import json
+import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ END_ID = 1
 _ENCODED = record(doc_id=LONG, offset=LONG, n_tokens=LONG, ids=ArrayType(INT))
 _PARTS = record(part=INT, part_start=LONG)
 _IDS = pa.list_(pa.int32())
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _BYTES_PER_CALL = 16 << 10
 _MEMO_BYTES = 32 << 20
 
@@ -109,6 +110,8 @@ def write_token_store(
     encoder = Shipped(spark, _Encoder(read_vocabulary(tokenizer_file)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task per core. The library's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         written = 0
         for rows in (batch[block] for batch in batches for block in text_portions(batch["text"], _BLOCK_BYTES)):
             ids = encoder.value.encode(rows["text"])
