@@ -230,7 +230,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, bucket
     shared = lookup(anchors, buckets, ["anchor"], "inner").groupBy(*DOCUMENT_KEY)
     shared = shared.agg(F.collect_set(F.struct("number", "pieces")).alias("shared"))
 
-    sharing = lookup(keyed, shared, DOCUMENT_KEY, "inner").dropDuplicates(list(DOCUMENT_KEY))
+    # The texts are shuffled once, and both joins read that same shuffle.
+    texts, key = keyed.repartition(*DOCUMENT_KEY), list(DOCUMENT_KEY)
+    sharing = texts.join(shared.hint("shuffle_hash"), key).dropDuplicates(key)
     suffixes = sharing.mapInArrow(partial(_shared_suffixes, shape), _SUFFIXES)
     dealt = suffixes.withColumn("piece", F.pmod(F.xxhash64(*DOCUMENT_KEY, "position"), F.col("pieces")))
     ordered = dealt.repartition("anchor", "piece").sortWithinPartitions("anchor", "piece", *DOCUMENT_KEY, "position")
@@ -241,4 +243,5 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, bucket
     ranked = windows.withColumn("rank", F.rank().over(rivals.orderBy(*DOCUMENT_KEY, "first")))
     runs = ranked.where("digest IS NULL OR rank > 1").groupBy(*DOCUMENT_KEY)
     runs = runs.agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return lookup(keyed, runs, DOCUMENT_KEY).mapInArrow(partial(_remove_passages, shape), _RESULT)
+    marked = texts.join(runs.hint("shuffle_hash"), key, "left")
+    return marked.mapInArrow(partial(_remove_passages, shape), _RESULT)
