@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.llm.byte_bpe import with_decoded, with_token_ids
+from hailgrid.llm.byte_bpe import with_round_trip
 from hailgrid.llm.decontamination import drop_contaminated
 from hailgrid.llm.language_id import fit_language_model, keep_identified
 from hailgrid.llm.pii import redact_personal_data
@@ -44,8 +44,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. A null text has none."""
-    coded = with_decoded(with_token_ids(docs.select("doc_id", "text", F.sha2(whole_text(), 256).alias("digest"))))
-    return coded.select("doc_id", "n_tokens", "ids", (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"))
+    round_trip = (F.col("decoded") == whole_text().cast("binary")).alias("round_trip")
+    return with_round_trip(docs).select("doc_id", "n_tokens", "ids", round_trip)
 
 
 STAGES = [

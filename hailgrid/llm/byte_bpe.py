@@ -5,7 +5,6 @@ corpus and applies every merge once, in rank order, to all of them. Nothing is s
 """
 
 import base64
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -20,9 +19,10 @@ from hailgrid.llm.arrays import as_binaries, as_lists, flat_bytes, offsets_of, p
 from hailgrid.llm.merges import Merges
 from hailgrid.llm.plumbing import Shipped, read_vocabulary, with_text_columns
 from hailgrid.llm.pretokens import character_classes, split_pretokens
-from hailgrid.schemas import INT, LONG, record
+from hailgrid.schemas import BINARY, INT, LONG, record
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+BLOCK_BYTES = 8 << 20
 
 _IDS = pa.list_(pa.int32())
 _IDS_PER_DECODE = 1 << 20
@@ -64,7 +64,26 @@ class RankEncoder:
         return as_lists(ids.values, ids.offsets.to_numpy()[pretokens.offsets])
 
 
-def with_token_ids(docs: DataFrame, ranks_file: str = MULTILINGUAL_RANKS, block_bytes: int = 12 << 20) -> DataFrame:
+class RankDecoder:
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(tokens) + 1
+        self._tokens = pa.array(map(tokens.get, range(self._unknown + 1)), pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        parts = [self._decode(ids[some], offsets_of(lengths[some])) for some in portions(lengths, _IDS_PER_DECODE)]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+    def _decode(self, ids: pa.ListArray, cuts: np.ndarray) -> pa.Array:
+        flat = ids.flatten().fill_null(self._unknown).to_numpy()
+        pieces = self._tokens.take(np.where((flat < 0) | (flat > self._unknown), self._unknown, flat))
+        data, offsets = flat_bytes(pieces)
+        faults = np.diff(np.flatnonzero(pieces.is_null()).searchsorted(cuts))
+        return pc.if_else(pc.and_(ids.is_valid(), faults == 0), as_binaries(data, offsets[cuts]), None)
+
+
+def with_token_ids(docs: DataFrame, ranks_file: str = MULTILINGUAL_RANKS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``ids`` and ``n_tokens``, as tiktoken's ``encode_ordinary`` gives them for a ``.tiktoken`` file of ranks.
 
     A null or empty text has no ids. The strings of special tokens are ordinary text. Each row is encoded on its
@@ -72,7 +91,7 @@ def with_token_ids(docs: DataFrame, ranks_file: str = MULTILINGUAL_RANKS, block_
     """
     encoder = Shipped(docs.sparkSession, RankEncoder(read_ranks(ranks_file), tiktoken_classes()))
 
-    def encode(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def encode(texts: pa.Array) -> tuple[pa.Array, ...]:
         ids = encoder.value.encode(texts)
         return ids, ids.value_lengths()
 
@@ -84,21 +103,28 @@ def with_decoded(rows: DataFrame, ranks_file: str = MULTILINGUAL_RANKS) -> DataF
 
     It is null where ``ids`` is null or holds a null or an id that is not in the vocabulary.
     """
-    tokens = {rank: token for token, rank in read_ranks(ranks_file).items()}
-    unknown = max(tokens) + 1
-    table = Shipped(rows.sparkSession, pa.array(map(tokens.get, range(unknown + 1)), pa.binary()))
-
-    def decode_block(ids: pa.ListArray, lengths: np.ndarray) -> pa.Array:
-        flat, cuts = ids.flatten().fill_null(unknown).to_numpy(), offsets_of(lengths)
-        pieces = table.value.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        data, offsets = flat_bytes(pieces)
-        faults = np.diff(np.flatnonzero(pieces.is_null()).searchsorted(cuts))
-        return pc.if_else(pc.and_(ids.is_valid(), faults == 0), as_binaries(data, offsets[cuts]), None)
+    decoder = Shipped(rows.sparkSession, RankDecoder(read_ranks(ranks_file)))
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            lengths = ids.value_lengths().fill_null(0).to_numpy()
-            yield from (decode_block(ids[block], lengths[block]) for block in portions(lengths, _IDS_PER_DECODE))
+    def decode(ids: pa.Array) -> pa.Array:
+        return decoder.value.decode(ids)
 
     return rows.withColumn("decoded", decode("ids"))
+
+
+def with_round_trip(docs: DataFrame, ranks_file: str = MULTILINGUAL_RANKS, packed: bool = False) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded``, in one Python worker per task instead of two.
+
+    With ``packed``, a row's ``ids`` are one binary value of little-endian 32-bit integers.
+    """
+    ranks = read_ranks(ranks_file)
+    codec = Shipped(docs.sparkSession, (RankEncoder(ranks, tiktoken_classes()), RankDecoder(ranks)))
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, ...]:
+        encoder, decoder = codec.value
+        ids = encoder.encode(texts)
+        written = as_binaries(np.asarray(ids.values, "<i4"), ids.offsets.to_numpy()) if packed else ids
+        return written, ids.value_lengths(), decoder.decode(ids)
+
+    columns = record(ids=BINARY if packed else ArrayType(INT), n_tokens=LONG, decoded=BINARY)
+    return with_text_columns(docs, there_and_back, columns, BLOCK_BYTES)

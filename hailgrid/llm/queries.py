@@ -1,8 +1,6 @@
 """Ready-made reports of ``(spark, data_dir)``: each operator on a whole table, with digests of its bulky outputs."""
 
-import hashlib
 import zlib
-from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailgrid.llm.byte_bpe import with_decoded, with_token_ids
+from hailgrid.llm.byte_bpe import with_round_trip
 from hailgrid.llm.decontamination import contamination
 from hailgrid.llm.language_id import fit_language_model, with_language
 from hailgrid.llm.nearest_vectors import nearest_vectors
@@ -57,15 +55,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(feed_path(data_dir, name))
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], int | str], sql_type: str) -> Column:
-    """A ``digest`` of each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(sql_type)
-    def digests(ids: pa.Array) -> pa.Array:
-        values = ids.values.to_numpy().astype("<i4", copy=False)
-        return pa.array([digest(values[start:end]) for start, end in pairwise(ids.offsets.to_pylist())])
-
-    return digests("ids")
+def _crc32(ids: pa.Array) -> pa.Array:
+    """The checksum of each row's ids as little-endian 32-bit integers."""
+    values = np.asarray(ids.values, "<i4")
+    return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(ids.offsets.to_pylist())], pa.int64())
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +70,14 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written as a token store and read back: each document's place in the stream, and a checksum."""
     path = scratch_folder(spark)
     write_token_store(read_corpus_table(spark, data_dir), path)
-    checksum = _digest_of_ids(zlib.crc32, "long").alias("ids_crc32")
+    checksum = F.arrow_udf(_crc32, "long")("ids").alias("ids_crc32")
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", checksum)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids and of the bytes that they decode to."""
-    coded = with_decoded(with_token_ids(read_corpus_table(spark, data_dir)))
-    ids_sha256 = _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256")
-    return coded.select("doc_id", "n_tokens", ids_sha256, F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return with_round_trip(read_corpus_table(spark, data_dir), packed=True).select("doc_id", "n_tokens", *digests)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
