@@ -54,8 +54,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """A stored table of every seed and candidate in every document. Instances are kept only as hashes."""
 
     def mentions(texts: pa.Array) -> list[list]:
-        suspects = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None)
-        return [[text and list(_mentions_in(text)) for text in suspects.to_pylist()]]
+        rows = zip(texts, pc.match_substring_regex(texts, "[0-9@]").to_pylist(), strict=True)
+        return [[list(_mentions_in(text.as_py())) if is_suspect else None for text, is_suspect in rows]]
 
     found = with_text_columns(docs.select(*document_key(), "text"), mentions, record(mentions=ArrayType(_MENTION)))
     found = found.select(*DOCUMENT_KEY, F.inline("mentions"))

@@ -103,6 +103,12 @@ def test_odd_rows_get_their_own_spans_in_code_points(spark, nothing_fits_broadca
     assert ordered((row.doc_id, [span[:3] for span in row.spans], row.doc) for row in found) == ordered(expected)
 
 
+def test_every_block_of_a_large_partition_is_searched_in_its_own_texts(spark):
+    rows = [(doc, "é" * (400_000 + doc) + " a@b.example") for doc in range(15)]
+    found = with_personal_data(documents(spark, rows).coalesce(1))
+    assert tuples(found, "doc_id", "spans.start") == [(doc, [400_001 + doc]) for doc in range(15)]
+
+
 def test_redaction_covers_overlapping_spans_and_changes_nothing_else(spark):
     rows = [*odd_rows(), (7, "é a@b.example, +424242424242 or 10.0.0.1@c.example!")]
     expected = [*odd_rows(), (7, "é [EMAIL], [PHONE] or [EMAIL]!")]
