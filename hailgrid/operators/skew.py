@@ -110,10 +110,15 @@ class LookupTable:
         """A left, inner, semi or anti join of ``rows`` to the table."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        salts = measure_skew(rows, self.keys).weight
-        salted = rows.withColumn("_salt", one_salt(rows, salts))
-        copied = self.rows.withColumn("_salt", F.explode(every_salt(salts)))
-        return salted.join(copied.hint("shuffle_merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.rows, self.keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """The join of a ``LookupTable`` beyond the broadcast limit, for tables that are known to be large."""
+    salts = measure_skew(rows, keys).weight
+    salted = rows.withColumn("_salt", one_salt(rows, salts))
+    copied = table.withColumn("_salt", F.explode(every_salt(salts)))
+    return salted.join(copied.hint("shuffle_merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

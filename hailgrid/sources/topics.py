@@ -23,7 +23,7 @@ def log_of_message() -> Column:
 
 class Topic(ABC):
     @abstractmethod
-    def subscribe(self, spark: SparkSession, max_files: int | None = None, max_messages: int | None = None) -> DataFrame:
+    def subscribe(self, spark: SparkSession, max_files: int | None, max_messages: int | None) -> DataFrame:
         """The messages from the earliest on. A folder limits a micro-batch by files, a broker by messages."""
 
     @abstractmethod
@@ -51,7 +51,7 @@ class KafkaTopic(Topic):
     name: str = CLEANSED_RIDES
     options: dict[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession, max_files: int | None = None, max_messages: int | None = None) -> DataFrame:
+    def subscribe(self, spark: SparkSession, max_files: int | None, max_messages: int | None) -> DataFrame:
         # Lets several tasks share a shard that holds much of the traffic.
         reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
         return self.from_records(reader.options(**self.reader_options(max_messages)).load())
@@ -85,7 +85,7 @@ class FolderTopic(Topic):
 
     path: str
 
-    def subscribe(self, spark: SparkSession, max_files: int | None = None, max_messages: int | None = None) -> DataFrame:
+    def subscribe(self, spark: SparkSession, max_files: int | None, max_messages: int | None) -> DataFrame:
         messages = file_stream(spark, max_files).schema(RIDE_MESSAGES).parquet(self.path, recursiveFileLookup=True)
         shard = F.coalesce("shard", F.xxhash64("_metadata.file_name").bitwiseOR(-(2**63)))
         return messages.withColumns({"shard": shard, "msg_offset": F.coalesce("msg_offset", "_metadata.row_index")})

@@ -21,36 +21,35 @@ from hailgrid.streaming.order import Order
 from hailgrid.streaming.runtime import Batch, Run, Schedule, closed_windows, keeping, merged_feeds, side
 
 
-def _word_counts(run: Run, lines: DataFrame, window: timedelta, ticks: DataFrame) -> DataFrame:
-    """The counts of closed windows. Each of the ``ticks`` moves the clock as a row without a word."""
+def _count_words(run: Run, lines: DataFrame, window: timedelta, ticks: DataFrame) -> list[StreamingQuery]:
+    """Each of the ``ticks`` moves the clock as a row without a word."""
+
+    def emit(batch: Batch) -> None:
+        write_batch(batch.totals, f"{run.output}/counts", batch.id)
+
     words = tokenize(in_tumbling_window(lines.select("received_at", "line"), "received_at", window))
     clocked = words.unionByName(ticks.select("received_at"), allowMissingColumns=True)
-    return closed_windows(run, clocked, ["word"], "received_at", F.count("*").alias("cnt"))
+    counts = closed_windows(run, clocked, ["word"], "received_at", F.count("*").alias("cnt"))
+    order = Order.closing("received_at", SlidingWindows(window, window), timedelta(0), run.schedule.disorder)
+    return run.start_in_order(lines, order, emit, counts, output_mode="append")
 
 
 def count_words(
     spark: SparkSession, lines: str, output: str, window: timedelta = FEED_WINDOW, schedule: Schedule = Schedule()
 ) -> list[StreamingQuery]:
     """Count the words of a text feed per window of recorded arrival time. Appends closed windows to ``counts``."""
-
-    def emit(batch: Batch) -> None:
-        write_batch(batch.totals, f"{output}/counts", batch.id)
-
-    run, feed = Run(spark, output, schedule), stream_table(spark, lines, TEXT_LINES, schedule.max_files)
-    order = Order.closing("received_at", SlidingWindows(window, window), timedelta(0), schedule.disorder)
-    return run.start_in_order(feed, order, emit, _word_counts(run, feed, window, ticks=feed), "append")
+    feed = stream_table(spark, lines, TEXT_LINES, schedule.max_files)
+    return _count_words(Run(spark, output, schedule), feed, window, ticks=feed)
 
 
 def count_words_by_clock(
     spark: SparkSession, files: str, output: str, window: timedelta = FEED_WINDOW, schedule: Schedule = Schedule()
 ) -> list[StreamingQuery]:
     """Count the words of landing text files per window of the job's own clock. Appends closed windows to ``counts``."""
-    run, lines = Run(spark, output, schedule), with_ingest_time(stream_lines(spark, files, schedule.max_files))
-    # The job's own clock makes no row late, unless every window has been closed.
-    run.refuse_after_end()
+    feed = with_ingest_time(stream_lines(spark, files, schedule.max_files))
     # One tick per micro-batch lets a window close even if the feed falls silent.
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return run.start(table_sink(_word_counts(run, lines, window, with_ingest_time(ticks)), f"{output}/counts"))
+    return _count_words(Run(spark, output, schedule), feed, window, with_ingest_time(ticks))
 
 
 def open_frequent_words(spark: SparkSession, output: str) -> StoredTable:

@@ -2,7 +2,8 @@
 
 A row's *position* is a sequence number, or an arrival time in microseconds. The job's *mark* says that every
 position below it has had its turn. With several feeds, or the shards of a topic, the slowest one sets the mark. A row
-that comes with a position below the mark is *late*: the job has already given answers that left it out.
+that comes with a position below the mark is *late*: the job has already given answers that left it out. A
+null position counts as the lowest.
 """
 
 from collections.abc import Callable, Mapping, Sequence

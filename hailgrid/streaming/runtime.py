@@ -25,7 +25,7 @@ from hailgrid.functions.clock import INSTANT, MINUTE, end_of_time, millis, shift
 from hailgrid.schemas import LONG, TIMESTAMP, record
 from hailgrid.sources.stored_table import ChangeLog, StoredTable
 from hailgrid.sources.tables import stream_table, write_batch
-from hailgrid.streaming.order import END, Order, Progress, below
+from hailgrid.streaming.order import END, START, Order, Progress, below
 from hailgrid.workspace import Folder, cached
 
 
@@ -108,10 +108,6 @@ class Run:
             self._end_marker = stream_table(self.spark, f"{self.state}/end_of_input", record(ended_at=TIMESTAMP))
         return self._end_marker
 
-    def refuse_after_end(self) -> None:
-        if Folder(self.spark, f"{self.state}/end_of_input").names("part-"):
-            raise LateRowsError(f"{self.output} was closed at the end of the input, and can take no more")
-
     def start(self, main: DataStreamWriter, **others: DataStreamWriter) -> list[StreamingQuery]:
         """Start the job's queries, each with its own checkpoint, and wait for them unless the run is live."""
         writers, queries = {"main": main, **others}, []
@@ -169,7 +165,8 @@ class _Sequencer:
         feed = F.lit("input") if order.feed is None else order.feed.cast("string")
         # Spark logs the time of a micro-batch, so a replay finds the same feeds idle.
         now = F.unix_micros(F.current_timestamp())
-        self.placed = rows.select(F.struct("*"), order.position, feed, now).toDF("row", "position", "feed", "now")
+        position = F.coalesce(order.position, F.lit(START))
+        self.placed = rows.select(F.struct("*"), position, feed, now).toDF("row", "position", "feed", "now")
 
     def step(self, landed: DataFrame, batch_id: int, handle: Callable[[Batch], object]) -> None:
         with ExitStack() as caches:

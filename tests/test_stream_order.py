@@ -14,7 +14,6 @@ from hailgrid.sources.stored_table import ChangeLog
 from hailgrid.sources.topics import FolderTopic
 from hailgrid.streaming import feeds, nearest, places, rides, shards
 from hailgrid.streaming.order import START, Order, Progress
-from hailgrid.streaming.runtime import LateRowsError
 from tests.streams import CATCH_UP, FINISH, land_items, pickup_message
 from tests.support import CENTRE, at, dropoff, epoch_ms, km_north, land, pickup, tuples
 
@@ -74,9 +73,10 @@ def test_input_after_the_end_is_refused(spark, source, output, job, kind):
         job(spark, _land_rows(source, kind, [60]), output.path, schedule=CATCH_UP)
 
 
-def test_a_count_by_the_jobs_own_clock_does_not_start_after_its_end(spark, source, output):
+def test_a_count_by_the_jobs_own_clock_refuses_lines_after_its_end(spark, source, output):
     feeds.count_words_by_clock(spark, str(source), output.path, schedule=FINISH)
-    with pytest.raises(LateRowsError):
+    (source / "late.txt").write_text("too late\n")
+    with pytest.raises(StreamingQueryException, match="after the end of the input"):
         feeds.count_words_by_clock(spark, str(source), output.path, schedule=CATCH_UP)
 
 
