@@ -38,8 +38,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and set ``n_chars`` to the new length. A null text stays null."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by tags, and set ``n_chars`` to the new length. Other rows stay as they are."""
+    return redact_personal_data(docs, length="n_chars")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailgrid.llm.arrays import find, flat_bytes, text_portions
-from hailgrid.llm.plumbing import MODEL_LIMIT_BYTES, Shipped, as_batch, whole_text, with_text_columns
+from hailgrid.llm.arrays import find, flat_bytes
+from hailgrid.llm.plumbing import MODEL_LIMIT_BYTES, Shipped, as_batch, text_blocks, whole_text, with_text_columns
 from hailgrid.operators.skew import lookup
 from hailgrid.schemas import DOUBLE, LONG, STRING, record
 from hailgrid.workspace import materialize
@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 _GRAM_COUNTS = record(lang=STRING, gram=LONG, count=LONG)
 _MARKERS = 1 << 8 * np.arange(8)
 _MODEL_BYTES_PER_GRAM = 64
+_BLOCK_BYTES = 2 << 20
 
 
 def _last_bytes(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
@@ -132,7 +133,7 @@ def fit_language_model(docs: DataFrame, order: int = 4, sample_bytes: int = 2 <<
         raise ValueError("order must be from 0 to 6")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[block] for batch in batches for block in text_portions(batch["text"], 2 << 20)):
+        for rows in text_blocks(batches, _BLOCK_BYTES):
             for lang in rows["lang"].unique():
                 grams, _ = _grams(rows["text"].filter(pc.equal(rows["lang"], lang)), order)
                 grams, counts = np.unique(grams, return_counts=True)
@@ -157,7 +158,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shipped = Shipped(docs.sparkSession, model)
     columns = record(lang_pred=STRING, score=DOUBLE, bits_per_byte=DOUBLE)
-    return with_text_columns(docs, lambda texts: shipped.value.predict(texts), columns, block_bytes=2 << 20)
+    return with_text_columns(docs, lambda texts: shipped.value.predict(texts), columns, _BLOCK_BYTES)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

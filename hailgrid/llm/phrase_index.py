@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailgrid.llm import arrays
-from hailgrid.llm.plumbing import DOCUMENT_KEY, Shipped, as_batch, document_key, whole_text
+from hailgrid.llm.plumbing import DOCUMENT_KEY, Shipped, as_batch, document_key, text_blocks, whole_text
 from hailgrid.schemas import BINARY, INT, LONG, record
 
 WINDOW_WORDS = 13
@@ -168,7 +168,7 @@ class PhraseIndex:
         """Index every word of every row into the new folder ``path``, without a shuffle. A null text has no words."""
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            segments = (batch[part] for batch in batches for part in arrays.text_portions(batch["text"], segment_bytes))
+            segments = text_blocks(batches, segment_bytes)
             for number, segment in enumerate(segments, TaskContext.get().partitionId() << 32):
                 yield from _segment_rows(segment, number)
 

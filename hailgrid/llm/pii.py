@@ -1,7 +1,7 @@
 """Personal data, by rules and by bootstrapping from the contexts in which the rules find it.
 
 Matches of the strict rules are the *seeds*. Seeds and all other identifier-like strings are the *instances* of a
-graph whose other nodes are *patterns*, the words around them. Each round scores every pattern by the share of its
+graph whose other nodes are *patterns*, the words around them. Each pass scores every pattern by the share of its
 instances that are known to be of one kind, and lends the score of confident patterns to the instances that have a
 fitting shape. Those in turn vouch for further patterns. So "call me at +1 202 555 0100" teaches that the number in
 "call me at 555-0199" is a phone number too.
@@ -36,7 +36,7 @@ class Bootstrap:
     times the score of its best confident pattern, which keeps long chains of guesses from drifting.
     """
 
-    rounds: int = 3
+    passes: int = 3
     min_score: float = 0.7
     doubt: float = 3.0
     decay: float = 0.9
@@ -78,7 +78,7 @@ def learn_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         return scores.where(F.col("score") >= bootstrap.min_score)
 
     patterns = LookupTable(confident(edges, F.lit(0.0)), ["pattern", "kind"])
-    for _ in range(bootstrap.rounds - 1):
+    for _ in range(bootstrap.passes - 1):
         found = patterns.join(edges.where("NOT by_rule"), "inner").groupBy("instance", "kind")
         instances = LookupTable(found.agg((bootstrap.decay * F.max("score")).alias("confidence")), ["instance", "kind"])
         if not instances.row_count:
@@ -120,10 +120,11 @@ def _redacted(text: str, spans: list[dict]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), length: str | None = None) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans become the first one's tag.
 
-    All rows and other columns stay as they are, and so do texts without spans, null included.
+    The column named by ``length`` gets the new length of a changed text. All rows and other columns stay as they
+    are, and so do texts without spans, null included.
     """
 
     @F.arrow_udf("string")
@@ -131,7 +132,10 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
         rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
         return pa.array([text and _redacted(text, found) for text, found in rows], pa.string())
 
-    affected = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("doc.text"))
-    text = F.coalesce(redact(affected, "spans"), "doc.text")
+    has_spans = F.col("spans").isNotNull()
     found = attach(docs, _spans_by_document(docs, bootstrap))
-    return found.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    found = found.withColumn("text", redact(F.when(has_spans, F.make_valid_utf8("doc.text")), "spans"))
+    changed = F.col("doc").withField("text", F.col("text"))
+    if length:
+        changed = changed.withField(length, F.length("text").cast(docs.schema[length].dataType))
+    return found.select(F.when(has_spans, changed).otherwise(F.col("doc")).alias("doc")).select("doc.*")

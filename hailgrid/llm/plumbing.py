@@ -20,6 +20,7 @@ DOCUMENT_KEY = ("doc_order", "text_hash")
 MODEL_LIMIT_BYTES = 256 << 20
 
 _AFTER_ALL_IDS = 2**63 - 1
+_BLOCK_BYTES = 4 << 20
 
 
 def read_vocabulary(path: str) -> str:
@@ -55,14 +56,19 @@ def as_batch(schema: StructType, *columns) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, arrow, strict=True)], arrow)
 
 
-def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+def text_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = _BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, with about ``block_bytes`` of ``text`` at a time."""
+    return (batch[block] for batch in batches for block in text_portions(batch["text"], block_bytes))
+
+
+def _with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of a struct as columns, replacing any of the same names."""
     spare = f"_{uuid.uuid4().hex}"
     return rows.withColumn(spare, struct).withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
 
 
 def with_text_columns(
-    docs: DataFrame, kernel: Callable[[pa.Array], Sequence], schema: StructType, block_bytes: int = 4 << 20
+    docs: DataFrame, kernel: Callable[[pa.Array], Sequence], schema: StructType, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
     """Add the columns that ``kernel`` computes from a block of whole texts. Only the texts leave the JVM."""
 
@@ -73,7 +79,7 @@ def with_text_columns(
                 yield as_batch(schema, *kernel(texts[block])).to_struct_array()
 
     # Otherwise a filter on one of the new columns would run the kernel a second time.
-    return with_fields(docs, per_text.asNondeterministic()(whole_text()), schema.names)
+    return _with_fields(docs, per_text.asNondeterministic()(whole_text()), schema.names)
 
 
 def document_key() -> list[Column]:

@@ -96,7 +96,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 or more words that occurred before, and where they were."""
+    """How much of each document lies in repeated passages of 50 or more words, and its text without later copies."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir))
 
 

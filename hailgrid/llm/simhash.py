@@ -88,7 +88,8 @@ def tile_pairs(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_RO
         return near.select("shard", side, f"{side}_id", tile_id.alias(f"{other}_id"))
 
     lefts, rights = with_partners("left", "right", radius), with_partners("right", "left", -radius)
-    return lefts.join(rights.hint("shuffle_merge"), ["shard", "left_id", "right_id"]).select("left", "right")
+    pairs = lefts.join(rights.hint("shuffle_merge"), ["shard", "left_id", "right_id"])
+    return pairs.where("left_id <= right_id").select("left", "right")
 
 
 def fingerprint_links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -138,7 +139,9 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each group: that with the smallest id, even if ids or whole rows repeat."""
     grouped = _grouped(docs, shingle_words, radius, tile_rows)
     members = grouped.select("member.*", (F.col("member") == F.col("first")).alias("is_first"))
-    unusual = members.groupBy(*DOCUMENT_KEY, "is_first").count().where("NOT is_first OR count > 1")
-    marked = attach(docs, unusual.drop("count"))
-    repeated = marked.where("is_first").groupBy(*DOCUMENT_KEY).agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
-    return marked.where("is_first IS NULL").select("doc.*").union(repeated.select("doc.*"))
+    counted = members.groupBy(*DOCUMENT_KEY, "is_first").count()
+    unusual = materialize_as_table(counted.where("NOT is_first OR count > 1"))
+    # Only a first member that is several identical rows needs its texts brought together.
+    repeated = attach(docs, unusual.where("is_first").select(*DOCUMENT_KEY), "semi").groupBy(*DOCUMENT_KEY)
+    one_of_each = repeated.agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    return attach(docs, unusual.select(*DOCUMENT_KEY), "anti").select("doc.*").union(one_of_each.select("doc.*"))

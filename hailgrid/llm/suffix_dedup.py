@@ -6,7 +6,7 @@ windows choose equal minimisers, so only the suffixes that start at one are kept
 
 1. Suffixes are bucketed by their first words, the *anchor*. Those alone in their bucket have no match and go.
 2. The others are sorted, each with the words on both sides that its windows reach, and compared with their
-   neighbours. A match that extends left and right over a whole window marks the later occurrence.
+   neighbours. A match that extends left and right over a whole window marks both, and tells the later one.
 3. Marked windows are joined into passages per document.
 
 The bucket of a very common anchor is split. The first occurrences in each of its pieces meet again afterwards.
@@ -27,19 +27,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hailgrid.llm import arrays
-from hailgrid.llm.plumbing import DOCUMENT_KEY, as_batch, document_key, whole_text, with_text_columns
+from hailgrid.llm.plumbing import DOCUMENT_KEY, as_batch, document_key, text_blocks, whole_text, with_text_columns
 from hailgrid.operators.skew import lookup
-from hailgrid.schemas import BINARY, INT, LONG, STRING, record
+from hailgrid.schemas import BINARY, BOOLEAN, INT, LONG, STRING, record
 from hailgrid.workspace import materialize_as_table
 
 MIN_WORDS = 50
 
 _KEY = record(doc_order=LONG, text_hash=LONG)
 _SUFFIXES = record(_KEY, position=INT, anchor=LONG, pieces=LONG, before=BINARY, after=BINARY)
-_WINDOWS = record(_KEY, first=INT, last=INT, digest=LONG)
-_SPAN = record(start=INT, end=INT)
-_RESULT = record(doc_id=LONG, n_words=LONG, n_removed_words=LONG, spans=ArrayType(_SPAN), text=STRING)
-_BLOCK_BYTES = 4 << 20
+_WINDOWS = record(_KEY, first=INT, last=INT, is_later=BOOLEAN, digest=LONG)
+_SPANS = ArrayType(record(start=INT, end=INT))
+_RESULT = record(doc_id=LONG, n_words=LONG, n_repeated_words=LONG, n_removed_words=LONG, spans=_SPANS, text=STRING)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -109,13 +108,9 @@ def _anchors(shape: _Shape, texts: pa.Array) -> list[pa.Array]:
     return [arrays.as_lists(found.anchor, found.row.searchsorted(np.arange(len(texts) + 1)))]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[block] for batch in batches for block in arrays.text_portions(batch["text"], _BLOCK_BYTES))
-
-
 def _shared_suffixes(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The suffixes that ``shared`` lists by their number in each text, with the words outward from both ends."""
-    for docs in _blocks(batches):
+    for docs in text_blocks(batches):
         words, offsets = _hashed_words(docs["text"])
         found, shared = _minimisers(words, offsets, shape), docs["shared"].flatten()
         wanted = found.row.searchsorted(arrays.owners(docs["shared"].value_lengths())) + shared.field("number")
@@ -164,25 +159,32 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _repeated_windows(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that occurred earlier in their bucket and, with a ``digest``, the other windows of split ones."""
+    """Runs of windows with a match in their bucket and, with a ``digest``, each first occurrence in a split bucket.
+
+    The suffixes of a bucket come in corpus order.
+    """
     for suffixes in _whole_buckets(batches):
         buckets, keys = _bucket_numbers(suffixes), suffixes.select(DOCUMENT_KEY)
         position, anchor, pieces = (suffixes[name].to_numpy() for name in ("position", "anchor", "pieces"))
         left, right = (_SortedSide(buckets, suffixes[side], shape.slack) for side in ("before", "after"))
-        repeated = np.zeros((len(suffixes), shape.slack + 1), bool)
+        later, copied = np.zeros((2, len(suffixes), shape.slack + 1), bool)
         for after, before in enumerate(range(shape.slack, -1, -1)):
             rows = np.flatnonzero((left.lengths >= before) & (right.lengths >= after))
             matches = left.classes(before)[rows] << 32 | right.classes(after)[rows]
-            firsts = rows[np.unique(matches, return_index=True)[1]]
-            repeated[rows, after], repeated[firsts, after] = True, False
+            _, firsts, sizes = np.unique(matches, return_index=True, return_counts=True)
+            firsts = rows[firsts]
+            later[rows, after], later[firsts, after], copied[firsts, after] = True, False, sizes > 1
             if len(undecided := firsts[pieces[firsts] > 1]):
                 digest, start = _mix(anchor[undecided].view(np.uint64), before), position[undecided] - before
                 for words in (*left.words[undecided, :before].T, *right.words[undecided, :after].T):
                     digest = _mix(digest, words)
-                yield as_batch(_WINDOWS, *keys.take(undecided).columns, start, start, digest.view(np.int64))
-        rows, edges = np.diff(repeated, axis=1, prepend=False, append=False).nonzero()
-        first, end = (position[rows] - shape.slack + edges).reshape(-1, 2).T
-        yield as_batch(_WINDOWS, *keys.take(rows[::2]).columns, first, end - 1, pa.nulls(len(first), pa.int64()))
+                verdict = pa.nulls(len(start)), digest.view(np.int64)
+                yield as_batch(_WINDOWS, *keys.take(undecided).columns, start, start, *verdict)
+        for is_later, marks in ((True, later), (False, copied)):
+            rows, edges = np.diff(marks, axis=1, prepend=False, append=False).nonzero()
+            first, end = (position[rows] - shape.slack + edges).reshape(-1, 2).T
+            verdict = np.full(len(first), is_later), pa.nulls(len(first))
+            yield as_batch(_WINDOWS, *keys.take(rows[::2]).columns, first, end - 1, *verdict)
 
 
 def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[list[tuple[int, int]], str]:
@@ -196,52 +198,62 @@ def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[list[tuple[in
     return spans[:-1], b"".join(kept).decode()
 
 
-def _remove_passages(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in _blocks(batches):
+def _passages(shape: _Shape, keep_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each document's ``runs`` of windows into passages, and cut those out."""
+    for docs in text_blocks(batches):
         words, byte_offsets = arrays.split_words(docs["text"]), arrays.flat_bytes(docs["text"])[1]
-        texts, spans, removed = docs["text"].to_pylist(), [[]] * len(docs), np.zeros(len(docs), np.int64)
+        texts, spans, sizes = docs["text"].to_pylist(), [[]] * len(docs), np.zeros((2, len(docs)), np.int64)
         for row in pc.indices_nonzero(docs["runs"].is_valid()).to_pylist():
-            first, last = (column.to_numpy() + words.offsets[row] for column in docs["runs"][row].values.flatten())
-            first, end = arrays.merged_ranges(first, last + shape.window)
+            first, last, is_later = map(np.asarray, docs["runs"][row].values.flatten())
+            runs = np.stack([first, last + shape.window]) + words.offsets[row]
+            first, end = arrays.merged_ranges(*(runs[:, is_later] if keep_first else runs))
             starts, ends = words.starts[first] - byte_offsets[row], words.ends[end - 1] - byte_offsets[row]
             spans[row], texts[row] = _cut(texts[row].encode(), starts.tolist(), ends.tolist())
-            removed[row] = (end - first).sum()
-        yield as_batch(_RESULT, docs["doc_id"], np.diff(words.offsets), removed, spans, texts)
-
+            sizes[:, row] = np.diff(arrays.merged_ranges(*runs), axis=0).sum(), (end - first).sum()
+        yield as_batch(_RESULT, docs["doc_id"], np.diff(words.offsets), *sizes, spans, texts)
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, bucket_rows: int = 512) -> DataFrame:
-    """Cut out every passage of at least ``min_words`` words that occurred before, in this or an earlier document.
 
-    Words are what lies between ASCII white space, compared as written. Returns per row ``doc_id``, ``n_words``,
-    ``n_removed_words``, the removed ``spans`` in code points with the end excluded, and the remaining ``text``.
-
-    Documents count in order of id, with null ids last and ties broken by a hash of the text. Rows that agree in id
-    and text are one document and get the same result. A null text is empty. Buckets of over ``bucket_rows``
-    suffixes are split, which changes no result.
-    """
-    shape = _Shape(min_words)
-    keyed = docs.select(F.col("doc_id").cast("long"), *document_key(), whole_text())
+def _shared_anchors(keyed: DataFrame, shape: _Shape, bucket_rows: int) -> DataFrame:
+    """Per document, which of its suffixes are not alone in their bucket, and into how many pieces that is split."""
     anchors = with_text_columns(keyed, partial(_anchors, shape), record(anchors=ArrayType(LONG)))
     anchors = materialize_as_table(anchors.select(*DOCUMENT_KEY, "anchors"))
     anchors = anchors.select(*DOCUMENT_KEY, F.posexplode("anchors").alias("number", "anchor"))
-
     sizes = anchors.groupBy("anchor").count().where("count > 1")
     buckets = sizes.select("anchor", F.ceil(F.col("count") / bucket_rows).alias("pieces"))
     shared = lookup(anchors, buckets, ["anchor"], "inner").groupBy(*DOCUMENT_KEY)
-    shared = shared.agg(F.collect_set(F.struct("number", "pieces")).alias("shared"))
+    return shared.agg(F.collect_set(F.struct("number", "pieces")).alias("shared"))
 
-    # The texts are shuffled once, and both joins read that same shuffle.
-    texts, key = keyed.repartition(*DOCUMENT_KEY), list(DOCUMENT_KEY)
-    sharing = texts.join(shared.hint("shuffle_hash"), key).dropDuplicates(key)
-    suffixes = sharing.mapInArrow(partial(_shared_suffixes, shape), _SUFFIXES)
+
+def _repeated_runs(suffixes: DataFrame, shape: _Shape) -> DataFrame:
+    """Per document, the ``runs`` of windows that occur more than once, and whether each ``is_later`` than another."""
     dealt = suffixes.withColumn("piece", F.pmod(F.xxhash64(*DOCUMENT_KEY, "position"), F.col("pieces")))
     ordered = dealt.repartition("anchor", "piece").sortWithinPartitions("anchor", "piece", *DOCUMENT_KEY, "position")
     windows = ordered.mapInArrow(partial(_repeated_windows, shape), _WINDOWS)
 
     # A digest has at most one row from each piece of its bucket. Decided rows just pass, spread evenly.
     rivals = Window.partitionBy(F.coalesce("digest", F.xxhash64(*DOCUMENT_KEY, "first")))
-    ranked = windows.withColumn("rank", F.rank().over(rivals.orderBy(*DOCUMENT_KEY, "first")))
-    runs = ranked.where("digest IS NULL OR rank > 1").groupBy(*DOCUMENT_KEY)
-    runs = runs.agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    marked = texts.join(runs.hint("shuffle_hash"), key, "left")
-    return marked.mapInArrow(partial(_remove_passages, shape), _RESULT)
+    outranked = F.when(F.count("*").over(rivals) > 1, F.rank().over(rivals.orderBy(*DOCUMENT_KEY, "first")) > 1)
+    decided = windows.withColumn("is_later", F.coalesce("is_later", outranked)).dropna(subset="is_later")
+    return decided.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("first", "last", "is_later")).alias("runs"))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, keep_first: bool = True, bucket_rows: int = 512
+) -> DataFrame:
+    """Cut out every passage of at least ``min_words`` words that occurred before, in this or an earlier document.
+
+    Without ``keep_first`` the first occurrence goes too. Words are what lies between ASCII white space, compared as
+    written. Returns per row ``doc_id``, ``n_words``, ``n_repeated_words`` (in any occurrence), ``n_removed_words``,
+    the removed ``spans`` in code points with the end excluded, and the remaining ``text``.
+
+    Documents count in order of id, with null ids last and ties broken by a hash of the text. Rows that agree in id
+    and text are one document and get the same result. A null text is empty, and an empty table gives no rows.
+    Buckets of over ``bucket_rows`` suffixes are split, which changes no result.
+    """
+    shape, key = _Shape(min_words), list(DOCUMENT_KEY)
+    keyed = docs.select(F.col("doc_id").cast("long"), *document_key(), whole_text())
+    # The texts are shuffled once, and both joins read that same shuffle.
+    texts = keyed.repartition(*key)
+    sharing = texts.join(_shared_anchors(keyed, shape, bucket_rows).hint("shuffle_hash"), key).dropDuplicates(key)
+    runs = _repeated_runs(sharing.mapInArrow(partial(_shared_suffixes, shape), _SUFFIXES), shape)
+    return texts.join(runs.hint("shuffle_hash"), key, "left").mapInArrow(partial(_passages, shape, keep_first), _RESULT)

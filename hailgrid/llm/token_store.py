@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from tokenizers import Tokenizer
 
 from hailgrid.llm.arrays import as_lists, split_words, text_portions
-from hailgrid.llm.plumbing import Shipped, as_batch, read_vocabulary, whole_text
+from hailgrid.llm.plumbing import Shipped, as_batch, read_vocabulary, text_blocks, whole_text
 from hailgrid.operators.running import earlier_rows
 from hailgrid.operators.skew import lookup
 from hailgrid.schemas import INT, LONG, record
@@ -31,7 +31,6 @@ END_ID = 1
 _ENCODED = record(doc_id=LONG, offset=LONG, n_tokens=LONG, ids=ArrayType(INT))
 _PARTS = record(part=INT, part_start=LONG)
 _IDS = pa.list_(pa.int32())
-_BLOCK_BYTES = 4 << 20
 _BYTES_PER_CALL = 16 << 10
 _MEMO_BYTES = 32 << 20
 
@@ -113,7 +112,7 @@ def write_token_store(
         # Spark already runs a task per core. The library's own threads would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         written = 0
-        for rows in (batch[block] for batch in batches for block in text_portions(batch["text"], _BLOCK_BYTES)):
+        for rows in text_blocks(batches):
             ids = encoder.value.encode(rows["text"])
             ended = np.insert(ids.values, ids.offsets[1:], end_id)
             offsets = ids.offsets.to_numpy() + np.arange(len(ids) + 1)

@@ -22,7 +22,7 @@ ROLES = ("system", "user", "assistant", "tool")
 _MESSAGE = ["conversation", "message"]
 _IDENTIFIER = ["conversation", "call_id"]
 # In canonical JSON, where a quote inside a string is always escaped.
-_REFERENCE = r'\{"\$result":("(?:[^"\\]++|\\.)*+")\}'
+_RESULT_OF = r'\{"\$result":("(?:[^"\\]++|\\.)*+")\}'
 
 
 def _flags(**conditions: Column) -> Column:
@@ -32,7 +32,7 @@ def _flags(**conditions: Column) -> Column:
 def _parsed(call: Column) -> Column:
     """A call with its ``value`` as a variant, whose keys are sorted, and the ids whose results it ``needs``."""
     value = F.try_parse_json(call["arguments"])
-    quoted = F.coalesce(F.regexp_extract_all(F.to_json(value), F.lit(_REFERENCE)), F.array())
+    quoted = F.coalesce(F.regexp_extract_all(F.to_json(value), F.lit(_RESULT_OF)), F.array())
     needs = F.array_distinct(F.transform(quoted, lambda text: F.parse_json(text).cast("string")))
     fields = (call[name].alias(name) for name in ("id", "name", "arguments"))
     return F.struct(*fields, value.alias("value"), needs.alias("needs"))

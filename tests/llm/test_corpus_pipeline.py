@@ -36,7 +36,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path):
-    folder, docs = corpus(tmp_path, [], [(1, "one")]), with_clashing_columns(frame(spark, complete(odd_rows()), COLUMNS))
+    folder = corpus(tmp_path, [], [(1, "one")])
+    docs = with_clashing_columns(frame(spark, complete(odd_rows()), COLUMNS))
     results = {name: stage(spark, docs, folder) for name, stage in corpus_pipeline.STAGES}
     sizes = {name: len(result.collect()) for name, result in results.items()}
     assert sizes == {"language_id": 8, "near_dedup": 8, "decontamination": 11, "pii": 12, "byte_bpe": 12}

@@ -58,7 +58,8 @@ def test_the_probabilities_of_all_bytes_add_up_to_one(model, context):
 
 def test_odd_rows_each_get_a_prediction(spark, model):
     rows = [*odd_rows(), (20, "12 + 3 = 😀")]
-    predicted = tuples(with_language(with_clashing_columns(documents(spark, rows)), model), "text", "lang_pred", "score")
+    docs = with_clashing_columns(documents(spark, rows))
+    predicted = tuples(with_language(docs, model), "text", "lang_pred", "score")
     assert len(predicted) == len(rows)
     for text, lang, score in predicted:
         has_letter = any(map(str.isalpha, text or ""))

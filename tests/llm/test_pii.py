@@ -84,7 +84,7 @@ def test_patterns_lead_from_seeds_to_new_identifiers_and_from_those_to_more(spar
     seeded = [f"{prose(3, n)} ring me on +1 202 555 01{n:02}" for n in range(100)]
     both = [f"{prose(3, n)} {cue} 555-01{n:02}" for n in range(40) for cue in ("ring me on", "pager")]
     texts = [*seeded, *(text.replace("202", "303") for text in seeded), *both, "pager 555-0777", "invoice 555-0888"]
-    first = discovered(spark, texts, rounds=1, min_score=0.6)
+    first = discovered(spark, texts, passes=1, min_score=0.6)
     assert first == {("phone", f"555-01{n:02}") for n in range(40)}
     assert discovered(spark, texts, min_score=0.6) == first | {("phone", "555-0777")}
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -11,18 +12,21 @@ from tests.support import tuples
 
 
 def with_every_window(rows, size: int) -> list[tuple]:
-    seen, results = set(), []
+    def windows(text: str) -> list[int]:
+        words = text.encode().split()
+        return [hash(tuple(words[first : first + size])) for first in range(len(words) - size + 1)]
+
+    occurrences, seen, results = Counter(window for _, text in rows for window in windows(text)), set(), []
     for doc, text in rows:
-        places = list(re.finditer(r"\S+", text or "", re.ASCII))
-        words, repeated, spans = [place[0] for place in places], [False] * len(places), []
-        for first in range(len(words) - size + 1):
-            if (window := hash(tuple(words[first : first + size]))) in seen:
-                repeated[first : first + size] = [True] * size
+        places, repeated, removed, spans = list(re.finditer(r"\S+", text, re.ASCII)), set(), set(), []
+        for first, window in enumerate(windows(text)):
+            repeated.update(range(first, first + size) if occurrences[window] > 1 else ())
+            removed.update(range(first, first + size) if window in seen else ())
             seen.add(window)
-        for is_repeated, run in groupby(range(len(words)), repeated.__getitem__):
-            if is_repeated and (run := list(run)):
+        for is_removed, run in groupby(range(len(places)), removed.__contains__):
+            if is_removed and (run := list(run)):
                 spans.append({"start": places[run[0]].start(), "end": places[run[-1]].end()})
-        results.append((doc, len(words), sum(repeated), spans))
+        results.append((doc, len(places), len(repeated), len(removed), spans))
     return results
 
 
@@ -41,14 +45,14 @@ def patchwork(size: int) -> list[tuple[int, str]]:
 
 @pytest.mark.parametrize(("size", "bucket_rows"), [(50, 512), (50, 4), (7, 3), (1, 16)])
 def test_spans_are_those_of_comparing_every_window(spark, size, bucket_rows):
-    cleaned = remove_repeated_passages(documents(spark, patchwork(size)), size, bucket_rows)
+    cleaned = remove_repeated_passages(documents(spark, patchwork(size)), size, bucket_rows=bucket_rows)
     assert tuples(cleaned.drop("text")) == with_every_window(patchwork(size), size)
 
 
 def test_neither_small_batches_nor_shuffled_joins_change_the_spans(spark, nothing_fits_broadcast):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        cleaned = remove_repeated_passages(documents(spark, patchwork(10)), 10, 32)
+        cleaned = remove_repeated_passages(documents(spark, patchwork(10)), 10, bucket_rows=32)
         assert tuples(cleaned.drop("text")) == with_every_window(patchwork(10), 10)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -58,6 +62,8 @@ def test_the_first_occurrence_stays_and_shorter_repeats_are_left_alone(spark):
     rows = [(3, "é a b c\n z a b"), (1, "x a b c"), (2, " b c y"), (None, "a b c"), (4, "x a  b c d")]
     expected = [(None, ""), (1, "x a b c"), (2, " b c y"), (3, "é z a b"), (4, "d")]
     assert tuples(remove_repeated_passages(documents(spark, rows), 3), "doc_id", "text") == expected
+    expected[1] = (1, "")
+    assert tuples(remove_repeated_passages(documents(spark, rows), 3, keep_first=False), "doc_id", "text") == expected
 
 
 def test_odd_rows_without_repeats_stay_whole_and_a_long_copy_goes(spark):
