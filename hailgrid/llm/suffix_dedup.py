@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType
 
 from hailgrid.llm import arrays
 from hailgrid.llm.plumbing import DOCUMENT_KEY, as_batch, document_key, text_blocks, whole_text, with_text_columns
-from hailgrid.operators.skew import lookup
+from hailgrid.operators.skew import salted_join
 from hailgrid.schemas import BINARY, BOOLEAN, INT, LONG, STRING, record
 from hailgrid.workspace import materialize_as_table
 
@@ -220,7 +220,7 @@ def _shared_anchors(keyed: DataFrame, shape: _Shape, bucket_rows: int) -> DataFr
     anchors = anchors.select(*DOCUMENT_KEY, F.posexplode("anchors").alias("number", "anchor"))
     sizes = anchors.groupBy("anchor").count().where("count > 1")
     buckets = sizes.select("anchor", F.ceil(F.col("count") / bucket_rows).alias("pieces"))
-    shared = lookup(anchors, buckets, ["anchor"], "inner").groupBy(*DOCUMENT_KEY)
+    shared = salted_join(anchors, buckets, ["anchor"], "inner").groupBy(*DOCUMENT_KEY)
     return shared.agg(F.collect_set(F.struct("number", "pieces")).alias("shared"))
 
 
