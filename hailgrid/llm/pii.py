@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hailgrid.llm.pii_rules import KINDS, candidate_ranges, context_patterns, possible_kinds, seed_spans
-from hailgrid.llm.plumbing import DOCUMENT_KEY, attach, document_key, with_text_columns
+from hailgrid.llm.plumbing import DOCUMENT_KEY, attach, document_key, store_findings, with_text_columns
 from hailgrid.operators.skew import LookupTable, lookup
 from hailgrid.schemas import BOOLEAN, INT, STRING, record
 from hailgrid.workspace import materialize_as_table
@@ -59,7 +59,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
     found = with_text_columns(docs.select(*document_key(), "text"), mentions, record(mentions=ArrayType(_MENTION)))
     found = found.select(*DOCUMENT_KEY, F.inline("mentions"))
-    return materialize_as_table(found.withColumn("instance", F.xxhash64("instance", "by_rule", "kinds")))
+    return store_findings(found.withColumn("instance", F.xxhash64("instance", "by_rule", "kinds")))
 
 
 def learn_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:

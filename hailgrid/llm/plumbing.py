@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from hailgrid.llm.arrays import text_portions
 from hailgrid.operators.skew import lookup
+from hailgrid.workspace import materialize_as_table
 
 DOCUMENT_KEY = ("doc_order", "text_hash")
 MODEL_LIMIT_BYTES = 256 << 20
@@ -91,6 +92,11 @@ def document_key() -> list[Column]:
     return [order.alias("doc_order"), F.xxhash64(F.isnull("doc_id"), whole_text()).alias("text_hash")]
 
 
+def store_findings(rows: DataFrame) -> DataFrame:
+    """Store what a pass over the texts found. It is far smaller than they are, and would make a tiny file per task."""
+    return materialize_as_table(rows.hint("rebalance"))
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``findings``, one row per ``DOCUMENT_KEY``, to ``docs``, whose columns move into the struct ``doc``."""
     return lookup(docs.select(F.struct("*").alias("doc"), *document_key()), findings, DOCUMENT_KEY, how)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.components import LINKS, connected_components, contracted
-from hailgrid.llm.plumbing import DOCUMENT_KEY, attach, document_key, with_text_columns
+from hailgrid.llm.plumbing import DOCUMENT_KEY, attach, document_key, store_findings, with_text_columns
 from hailgrid.operators.skew import LookupTable, every_salt, lookup
 from hailgrid.schemas import LONG, record
 from hailgrid.workspace import materialize_as_table
@@ -110,7 +110,7 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS, tile_rows: int =
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_rows: int) -> DataFrame:
     """Per row its ``fingerprint``, its identity ``member``, and the ``first`` member of its group."""
     members = docs.select(F.struct(*document_key(), "doc_id").alias("member"), "text")
-    rows = materialize_as_table(with_fingerprint(members, shingle_words).drop("text"))
+    rows = store_findings(with_fingerprint(members, shingle_words).drop("text"))
     prints = rows.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("size"))
     prints = materialize_as_table(prints)
 
