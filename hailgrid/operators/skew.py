@@ -72,7 +72,8 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], position: Column | None =
 
 def one_salt(rows: DataFrame, salts: Column) -> Column:
     """A number below ``salts`` that is the same when a task is retried. The partition id separates equal rows."""
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
 
 
 def every_salt(salts: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailgrid.schemas import RIDE_MESSAGES
 from hailgrid.sources.tables import file_stream, write_batch
+from hailgrid.workspace import Folder
 
 CLEANSED_RIDES = "cleansedRides"
 
@@ -30,6 +31,9 @@ class Topic(ABC):
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Publish a micro-batch of messages. The same id again is a replay."""
 
+    def create(self, spark: SparkSession) -> None:
+        """Let consumers subscribe before the first message. A broker's topics are made by its administrator."""
+
     @staticmethod
     def at(address: str) -> "Topic":
         """``kafka://broker:port[,broker:port][/topic]``, or else the path of a folder."""
@@ -92,4 +96,9 @@ class FolderTopic(Topic):
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         stamped = messages.select(F.current_timestamp().alias("published_at"), "msg_key", "payload")
-        write_batch(stamped, self.path, batch_id)
+        # Each publishing job counts its own micro-batches. Its id is kept in its checkpoint.
+        publisher = messages.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write_batch(stamped, f"{self.path}/publisher={publisher}", batch_id)
+
+    def create(self, spark: SparkSession) -> None:
+        Folder(spark, self.path).create()

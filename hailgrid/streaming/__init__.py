@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each can be stopped at any moment and resumes with no row lost or written twice.
 
-A job's result does not depend on how its input is cut into micro-batches, provided that rows land in the order
-of their arrival column, equal values together, and that the two feeds of a job land in step.
+A job's result does not depend on how its input is cut into micro-batches, nor on which feed or shard is ahead. Each
+feed must land in its own order; a job stops with an error if rows come too late for what it has written.
 """

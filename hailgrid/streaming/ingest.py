@@ -37,6 +37,7 @@ def publish_rides(
 ) -> list[StreamingQuery]:
     """Publish the events of rides within the city to a topic. ``output`` holds only the job's state."""
     kept = geofence_filter(stream_table(spark, events, RIDE_EVENTS, schedule.max_files), city)
+    topic.create(spark)
     return Run(spark, output, schedule).start(rides_to_messages(kept).writeStream.foreachBatch(topic.publish))
 
 
@@ -58,6 +59,7 @@ def publish_ride_files(
             topic.publish(rides_to_messages(geofence_filter(lines.where(is_valid), city)), batch_id)
 
     parsed = with_outcome(stream_rides(spark, files, schedule.max_files, spread), is_valid, "line")
+    topic.create(spark)
     return Run(spark, output, schedule).start(parsed.writeStream.foreachBatch(publish))
 
 

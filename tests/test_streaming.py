@@ -74,6 +74,16 @@ def test_published_rides_are_consumed_once_under_distinct_offsets(spark, source,
     assert len(set(output.rows("rides", "shard", "msg_offset"))) == 3
 
 
+def test_two_publishers_share_a_topic_and_a_replay_adds_nothing(spark, source, output, tmp_path):
+    topic, events = FolderTopic(str(tmp_path / "topic")), land(source, [pickup(1, 0)])
+    for name in ("one", "other", "one"):
+        publisher = Output(spark, tmp_path / name)
+        ingest.publish_rides(spark, events, topic, publisher.path, schedule=CATCH_UP)
+        publisher.lose_last_commit()
+    ingest.consume_rides(spark, topic, output.path, CATCH_UP)
+    assert output.rows("rides", "ride_id") == [(1,), (1,)]
+
+
 def test_a_window_is_emitted_once_when_the_arrival_clock_closes_it(spark, source, output):
     def run(events, schedule):
         places.track_popular_places(spark, land(source, events), output.path, threshold=2, schedule=schedule)
