@@ -2,5 +2,7 @@
 
 A *documents* table has an integer ``doc_id`` and a ``text``. Operators named ``with_*`` keep every row and column
 of their input and add their own columns, replacing any of the same name. The others return only the columns that
-they list. Texts are always processed whole, so a task needs memory in proportion to the longest one.
+they list. An empty table gives an empty result with the usual columns.
+
+Texts are always processed whole, so a task needs memory in proportion to the longest one.
 """

@@ -37,13 +37,16 @@ _ITERATIONS = 8
 class Tuning:
     """``recall`` is what probing aims for, on a sample of at most ``sample_rows`` that also fits the centroids.
 
-    A task holds about ``shard_rows`` vectors and ``query_rows`` queries. ``seed`` fixes the rotation.
+    A task holds about ``shard_rows`` vectors and ``query_rows`` queries. ``block_dimensions`` and ``deviations``
+    set the tests of the ``DimensionScan``, and ``seed`` its rotation.
     """
 
     recall: float = 0.97
     sample_rows: int = 20_000
     shard_rows: int = 4096
     query_rows: int = 1024
+    block_dimensions: int = DimensionScan.block_dimensions
+    deviations: float = DimensionScan.deviations
     seed: int = 0
 
 
@@ -148,7 +151,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tuning:
 
     Both tables have ``vec_id`` and ``embedding``; a vector with the query's own id is no candidate. Scores are exact,
     in double precision, and ties go to the smaller id. With fewer candidates, all are returned. Only
-    ``usable_vectors`` take part, and only those with the commonest number of dimensions in ``vectors``.
+    ``usable_vectors`` take part, and only those with the commonest number of dimensions in ``vectors``. Without
+    any there are no rows.
     """
     spark = vectors.sparkSession
     vectors = materialize_as_table(usable_vectors(vectors))
@@ -167,7 +171,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tuning:
 
     router = Shipped(spark, _Router(centroids, offsets, shard_rows, probes, k))
     rotation = np.linalg.qr(np.random.default_rng(tuning.seed).normal(size=(dimensions, dimensions))).Q
-    scanner = Shipped(spark, DimensionScan(rotation))
+    scanner = Shipped(spark, DimensionScan(rotation, tuning.block_dimensions, tuning.deviations))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -53,6 +53,11 @@ def test_a_twentieth_of_the_words_is_the_threshold_and_other_rows_stay_unchanged
     assert tuples(kept) == tuples(with_clashing_columns(documents(spark, clean)))
 
 
+def test_columns_of_any_type_pass_through_a_shuffled_join(spark, nothing_fits_broadcast):
+    docs = documents(spark, [(1, "quiz"), (2, "clean")]).selectExpr("*", "map('page', doc_id) AS `meta.data`")
+    assert drop_contaminated(docs, frame(spark, [(1, "quiz")], ITEMS)).collect() == [(2, "clean", {"page": 2})]
+
+
 @pytest.mark.parametrize("items", [[], [(1, None), (2, "?!")], [(1, "absent")]])
 def test_items_that_cannot_match_leave_everything_clean(spark, tmp_path, items):
     index = PhraseIndex.build(documents(spark, [(1, "two words")]), str(tmp_path / "index"))
