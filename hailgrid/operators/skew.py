@@ -114,12 +114,14 @@ class LookupTable:
         return salted_join(rows, self.rows, self.keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", strategy: str = "shuffle_merge"
+) -> DataFrame:
     """The join of a ``LookupTable`` beyond the broadcast limit, for tables that are known to be large."""
     salts = measure_skew(rows, keys).weight
     salted = rows.withColumn("_salt", one_salt(rows, salts))
     copied = table.withColumn("_salt", F.explode(every_salt(salts)))
-    return salted.join(copied.hint("shuffle_merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -15,6 +15,7 @@ from hailgrid.queries import nearest as statements
 from hailgrid.queries.fleet import TAXI_REPOSITIONING_SQL
 from hailgrid.schemas import POINT_QUERIES
 from hailgrid.sources.tables import read_feed
+from hailgrid.workspace import LoopTable
 from tests.support import CENTRE, assert_same_rows, at, dropoff, duck, frame, km_north, pickup, tuples, write_rows
 
 TINY = BlockSize(most_sites=40, fewest_sites=1, most_queries=60)
@@ -119,6 +120,22 @@ def test_matching_is_exact_when_a_crowd_competes_for_too_few_taxis(spark, tmp_pa
     assert tuples(match_taxis(*_feeds(spark, tmp_path), shortlist=3)) == _greedy_over_all_pairs(tmp_path)
 
 
+def test_offers_grow_in_proportion_to_a_mingled_crowd_of_riders_and_taxis(spark, monkeypatch):
+    store, offers, totals = LoopTable.replace, [], []
+
+    def store_and_count(table, rows):
+        offers.append((stored := store(table, rows)).count())
+        return stored
+
+    monkeypatch.setattr(LoopTable, "replace", store_and_count)
+    for size in (500, 1000):
+        waiting, arriving = (CENTRE + np.random.default_rng(0).normal(0, 0.001, (2, size, 2))).tolist()
+        riders = frame(spark, [(n, at(1), *point) for n, point in enumerate(waiting)], POINT_QUERIES)
+        match_taxis(riders, frame(spark, [dropoff(n, 0, 2, to=point, taxi=n) for n, point in enumerate(arriving)]))
+        totals.append(max(offers))
+    assert totals[1] < 2.5 * totals[0]
+
+
 def test_the_nearest_pair_goes_first_even_if_that_strands_a_rider(spark):
     riders = frame(spark, [(1, at(0), *km_north(-1.5)), (2, at(4), *CENTRE)], POINT_QUERIES)
     events = frame(spark, [dropoff(1, 0, 1, taxi=10), dropoff(2, 0, 1, taxi=20, to=km_north(1))])
