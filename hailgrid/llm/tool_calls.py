@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.json_schema import violations
+from hailgrid.operators.skew import salted_join
 from hailgrid.sources.tables import parsed_once
 from hailgrid.workspace import materialize_as_table
 
@@ -100,7 +101,7 @@ def _links(messages: DataFrame) -> DataFrame:
         orphan_result=is_result & unknown,
         duplicate_result=is_result & (F.col("message") != F.col("result")),
     )
-    joined = mentions.join(ledger.hint("shuffle_hash"), _IDENTIFIER)
+    joined = salted_join(mentions, ledger, _IDENTIFIER, "inner", strategy="shuffle_hash")
     return joined.groupBy(*_MESSAGE).agg(
         F.flatten(F.collect_set(_of_call(F.col("owner"), problems))).alias("link_problems"),
         F.min(F.when(is_result, F.col("call"))).alias("call"),
