@@ -8,7 +8,7 @@ number of ids in the files before it. It is written last, so a store without it
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,7 @@ _PARTS = record(part=INT, part_start=LONG)
 _IDS = pa.list_(pa.int32())
 _BYTES_PER_CALL = 16 << 10
 _MEMO_BYTES = 32 << 20
+_MARK = " \x00 "
 
 # The split of tokenizers that drop white space and never look across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -73,7 +74,7 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
-            return self._ask_library(texts)
+            return _in_calls(self._one_by_one, texts)
         words = split_words(texts)
         ids = self._encode_words(words.vocabulary).take(words.codes)
         return as_lists(ids.values, ids.offsets.to_numpy()[words.offsets])
@@ -85,16 +86,27 @@ class _Encoder:
         rows[place.drop_null()] = np.flatnonzero(place.is_valid())
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._ask_library(words.take(new).cast(pa.string()))])
+        ids = pa.concat_arrays([self._known_ids, _in_calls(self._all_together, words.take(new))])
         if self._known_words.nbytes + self._known_ids.nbytes < _MEMO_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
         return ids.take(rows)
 
-    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        calls = (texts[some].to_pylist() for some in text_portions(texts, _BYTES_PER_CALL))
-        answers = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        chunks = [pa.array([encoding.ids for encoding in answer], _IDS) for answer in answers]
-        return pa.chunked_array(chunks, _IDS).combine_chunks()
+    def _one_by_one(self, texts: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
+
+    def _all_together(self, words: list[str]) -> pa.ListArray:
+        """One text costs less than many. A mark after each word tells them apart, unless a word holds one itself."""
+        mark, ids = (row.values.to_numpy() for row in self._one_by_one([_MARK, _MARK.join([*words, ""])]))
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(marks) != len(words):
+            return self._one_by_one(words)
+        return as_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+
+
+def _in_calls(ask: Callable[[list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
+    calls = (texts[some].cast(pa.string()).to_numpy(False).tolist() for some in text_portions(texts, _BYTES_PER_CALL))
+    return pa.chunked_array(list(map(ask, calls)), _IDS).combine_chunks()
 
 
 def write_token_store(
