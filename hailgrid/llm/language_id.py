@@ -8,6 +8,7 @@ A *gram* is up to seven bytes packed into an integer below a leading 1 bit. Its
 byte, and the gram 1 is the empty context at the root.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -161,7 +162,14 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_columns(docs, lambda texts: shipped.value.predict(texts), columns, _BLOCK_BYTES)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, that have a language with a score of at least ``min_score``."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = math.inf
+) -> DataFrame:
+    """The rows, unchanged, that have a language with a score of at least ``min_score``.
+
+    The score only compares the learned languages. To drop texts that are in none of them, set ``max_bits_per_byte``;
+    above 8, a text is longer coded than plain.
+    """
     identified = with_language(docs.select(F.struct("*").alias("doc"), "text"), model)
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc.*")
+    fits = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+    return identified.where(fits).select("doc.*")

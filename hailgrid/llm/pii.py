@@ -31,9 +31,10 @@ _MENTION = record(start=INT, end=INT, instance=STRING, by_rule=BOOLEAN, kinds=_S
 class Bootstrap:
     """How far patterns are trusted.
 
-    A pattern's score is the summed confidence of its distinct instances, divided by their number plus ``doubt``; by
-    default it thus takes seven seeds to reach ``min_score``. A seed has confidence 1. Another instance has ``decay``
-    times the score of its best confident pattern, which keeps long chains of guesses from drifting.
+    A pattern's score for a kind is the summed confidence of its distinct instances, divided by their number plus
+    ``doubt``; by default it thus takes seven seeds to reach ``min_score``. Seeds of other kinds count neither way. A
+    seed has confidence 1. Another instance has ``decay`` times the score of its best confident pattern, which keeps
+    long chains of guesses from drifting.
     """
 
     passes: int = 3
@@ -67,13 +68,15 @@ def learn_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     edges = mentions.select("instance", "by_rule", "kinds", F.explode("patterns").alias("pattern")).distinct()
     edges = materialize_as_table(edges)
     # Most patterns have too few instances ever to be confident, and leave the graph here.
-    sizes = edges.groupBy("pattern").agg((F.count("*") + bootstrap.doubt).alias("size"))
-    sizes = sizes.where((F.col("size") - bootstrap.doubt) / F.col("size") >= bootstrap.min_score)
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"), F.count_if(~F.col("by_rule")).alias("candidates"))
+    sizes = sizes.where(F.col("size") / (F.col("size") + bootstrap.doubt) >= bootstrap.min_score).drop("size")
     edges = lookup(edges, sizes, ["pattern"], "inner").withColumn("kind", F.explode("kinds")).drop("kinds")
     edges = materialize_as_table(edges)
 
     def confident(rated_edges: DataFrame, confidence: Column) -> DataFrame:
-        score = F.sum(F.when(F.col("by_rule"), 1).otherwise(confidence).cast("decimal(10, 9)")) / F.max("size")
+        # Decimals add up alike in any order, so a score at the threshold falls on the same side in every run.
+        known = F.sum(F.when(F.col("by_rule"), 1).otherwise(confidence).cast("decimal(10, 9)"))
+        score = known / (F.count_if("by_rule") + F.max("candidates") + bootstrap.doubt)
         scores = rated_edges.groupBy("pattern", "kind").agg(score.alias("score"))
         return scores.where(F.col("score") >= bootstrap.min_score)
 

@@ -73,6 +73,12 @@ def test_ties_go_to_the_first_language_and_doubtful_rows_are_dropped(spark):
     assert tuples(keep_identified(docs, model)) == tuples(docs.where("doc_id = 2"))
 
 
+def test_a_text_in_no_learned_language_can_be_dropped_by_its_code_length(spark, model):
+    docs = documents(spark, [(1, prose(30, 60)), (2, "漢字の文"), (3, None)])
+    assert tuples(keep_identified(docs, model, min_score=0), "doc_id") == [(1,), (2,)]
+    assert tuples(keep_identified(docs, model, max_bits_per_byte=8), "doc_id") == [(1,)]
+
+
 def test_the_sample_is_bounded_per_language_and_leaves_none_out(spark):
     rows = [(n, prose(20, n), "north") for n in range(2000)] + [(0, prose(5000, 0, "east"), "east")] * 50
     sample = training_sample(documents(spark, rows, LABELLED), 20_000)

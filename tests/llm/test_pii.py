@@ -89,7 +89,13 @@ def test_patterns_lead_from_seeds_to_new_identifiers_and_from_those_to_more(spar
     assert discovered(spark, texts, min_score=0.6) == first | {("phone", "555-0777")}
 
 
-def test_mixed_contexts_copies_and_unfitting_shapes_discover_nothing(spark):
+def test_one_context_can_announce_several_kinds(spark):
+    seeded = [f"contact: {seed}" for n in range(20) for seed in (f"user{n}@example.com", f"+1 202 555 01{n:02}")]
+    found = discovered(spark, [*seeded, "contact: zoë@intranet", "contact: 555-0199"])
+    assert found == {("email", "zoë@intranet"), ("phone", "555-0199")}
+
+
+def test_unreliable_contexts_copies_and_unfitting_shapes_discover_nothing(spark):
     mixed = [f"number +1 202 555 01{n:02}" for n in range(20)] + [f"number 77001{n:02}" for n in range(20)]
     copies = ["dial +1 202 555 0100"] * 50 + ["dial 555-0199"]
     unfitting = [f"mail user{n}@example.com" for n in range(30)] + ["mail 2024-01-31"]
