@@ -27,6 +27,7 @@ from hailgrid.workspace import materialize
 UNDETERMINED = "und"
 
 _GRAM_COUNTS = record(lang=STRING, gram=LONG, count=LONG)
+_LETTER = r"\p{L}"
 _MARKERS = 1 << 8 * np.arange(8)
 _MODEL_BYTES_PER_GRAM = 64
 _BLOCK_BYTES = 2 << 20
@@ -103,7 +104,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Each text's language, its probability, and its bits per byte."""
-        decided = np.asarray(pc.match_substring_regex(texts, r"\p{L}")) & bool(self.trees)
+        decided = np.asarray(pc.match_substring_regex(texts, _LETTER)) & bool(self.trees)
         languages, scores, rates = np.full(len(texts), UNDETERMINED, object), *np.zeros((2, len(texts)))
         if decided.any():
             bits = self.code_lengths(texts)[decided]
@@ -168,8 +169,10 @@ def keep_identified(
     """The rows, unchanged, that have a language with a score of at least ``min_score``.
 
     The score only compares the learned languages. To drop texts that are in none of them, set ``max_bits_per_byte``;
-    above 8, a text is longer coded than plain.
+    above 8, a text is longer coded than plain. A model that has learned nothing drops only texts without a letter.
     """
+    if not model.trees:
+        return docs.where(whole_text().rlike(_LETTER))
     identified = with_language(docs.select(F.struct("*").alias("doc"), "text"), model)
     fits = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
     return identified.where(fits).select("doc.*")

@@ -88,7 +88,9 @@ def test_the_sample_is_bounded_per_language_and_leaves_none_out(spark):
 
 def test_empty_tables_teach_nothing_and_give_no_rows(spark, model):
     empty = documents(spark, [], LABELLED)
-    assert tuples(with_language(documents(spark, [(1, "word")]), fit_language_model(empty)), "lang_pred") == [("und",)]
+    docs, ignorant = documents(spark, [(1, "word"), (2, "42")]), fit_language_model(empty)
+    assert tuples(with_language(docs, ignorant), "lang_pred") == [("und",)] * 2
+    assert tuples(keep_identified(docs, ignorant)) == [(1, "word")]
     assert with_language(empty, model).collect() == []
 
 
