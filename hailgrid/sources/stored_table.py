@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,17 @@ class StoredTable:
     stops before that has changed nothing. ``notes`` are saved with the manifest, so a job can record which load
     or micro-batch the table already contains.
 
-    ``part`` computes a row's partition, a date or a whole number; without it the table is one partition.
+    ``part`` computes a row's partition, a date or a whole number; without it the table is one partition. Each file
+    is sorted by ``order``, so that filters on those columns skip most of its pages.
 
     An instance removes what it wrote itself once that is two versions out of date. It never removes what earlier
     runs wrote; ``superseded`` lists the folders that a retention policy may.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, part: Column | None = None, order: Sequence[str] = ()
+    ):
+        self.spark, self.path, self.schema, self._order = spark, path, schema, order
         self.notes: dict = {}
         self._part = (F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("none"))).alias("part")
         self._folder = Folder(spark, path)
@@ -69,7 +72,8 @@ class StoredTable:
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **notes) -> None:
         """Make ``rows`` the contents of ``parts``, or of the whole table, and update the ``notes``."""
         home = f"files-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names, self._part).write.partitionBy("part").parquet(f"{self.path}/{home}")
+        placed = rows.select(*self.schema.names, self._part).sortWithinPartitions("part", *self._order)
+        placed.write.partitionBy("part").parquet(f"{self.path}/{home}")
         self._own.add(home)
         written = (name.removeprefix("part=") for name in Folder(self.spark, f"{self.path}/{home}").names("part="))
         kept = {part: old for part, old in self._homes.items() if parts is not None and part not in parts}
@@ -118,14 +122,17 @@ class ChangeLog:
 
     ``resolve`` reduces changes to the current rows. Every eighth append is resolved together with the seven before
     it, every 64th with the 63 before it, and so on. A row is thus rewritten a few times in all, and a reader opens
-    a few dozen folders at most.
+    a few dozen folders at most. Files are sorted by ``key``, the column by which readers look rows up.
     """
 
     _FAN_IN = 8
+    _FEW_KEYS = 200
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, resolve: Resolver = lambda rows: rows):
-        self.table = StoredTable(spark, path, record(schema, append=LONG), F.col("append"))
-        self._resolve = resolve
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: str, resolve: Resolver = lambda rows: rows
+    ):
+        self.table = StoredTable(spark, path, record(schema, append=LONG), F.col("append"), [key])
+        self._key, self._resolve = key, resolve
 
     def changes(self, appends: Collection[str] | None = None) -> DataFrame:
         return self.table.read(appends).drop("append")
@@ -133,10 +140,14 @@ class ChangeLog:
     def read(self) -> DataFrame:
         return self._resolve(self.changes())
 
-    def read_for(self, rows: DataFrame, key: str) -> DataFrame:
-        """The current rows of just the keys that occur in ``rows``, null included."""
-        wanted = rows.select(F.col(key).alias("wanted")).distinct()
-        return self._resolve(self.changes().join(wanted, F.col(key).eqNullSafe(F.col("wanted")), "semi"))
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the keys that occur in ``rows``, null included. A few keys reach the scan."""
+        key = F.col(self._key)
+        wanted = rows.select(key.alias("wanted")).distinct()
+        if len(few := wanted.take(self._FEW_KEYS + 1)) > self._FEW_KEYS:
+            return self._resolve(self.changes().join(wanted, key.eqNullSafe(F.col("wanted")), "semi"))
+        values = [value for (value,) in few if value is not None]
+        return self._resolve(self.changes().where(key.isin(values) | (key.isNull() & (len(values) < len(few)))))
 
     def append(self, rows: DataFrame, expire: Resolver = lambda rows: rows, **notes) -> None:
         """Add ``rows``. ``expire`` may leave out, of what is written this time, rows that no reader wants any more."""

@@ -84,7 +84,7 @@ def sum_per_key(spark: SparkSession, pairs: str, output: str, schedule: Schedule
 def _log_of_minima(run: Run, name: str, schema: StructType) -> ChangeLog:
     key, value = schema.names
     return ChangeLog(
-        run.spark, f"{run.state}/{name}", schema, lambda rows: rows.groupBy(key).agg(F.min(value).alias(value))
+        run.spark, f"{run.state}/{name}", schema, key, lambda rows: rows.groupBy(key).agg(F.min(value).alias(value))
     )
 
 
@@ -96,7 +96,7 @@ def track_record_lows(
     best = _log_of_minima(run, "best", record(pair_key=STRING, previous_best=INT))
 
     def report(batch: Batch) -> None:
-        lows = running_best(batch.rows, ["pair_key"], ["seq"], "amount", best.read_for(batch.rows, "pair_key"))
+        lows = running_best(batch.rows, ["pair_key"], ["seq"], "amount", best.read_for(batch.rows))
         lows = write_batch(lows, f"{output}/records", batch.id)
         best.append(lows.withColumn("previous_best", F.col("amount")))
 
@@ -122,7 +122,7 @@ def tag_items(
     def tag(batch: Batch) -> None:
         listed, checked = side(batch.rows, "control"), side(batch.rows, "data")
         listings.append(listed.dropna(subset="token").withColumnRenamed("seq", "first_seq"))
-        write_batch(control_tag(listed, checked, listings.read_for(checked, "token")), f"{output}/tagged", batch.id)
+        write_batch(control_tag(listed, checked, listings.read_for(checked)), f"{output}/tagged", batch.id)
 
     return run.start_in_order(*_both_feeds(run, control, data, F.col("seq")), tag)
 

@@ -122,15 +122,15 @@ def alert_on_open_rides(
         due = notes.union(pending.changes().where(~is_overdue(batch.before))).where(is_overdue(batch))
         alerts = uncancelled(due).where("NOT cancels").withColumn("deadline", F.timestamp_micros("deadline"))
         write_batch(alerts.drop("cancels"), f"{output}/alerts", batch.id)
-        pending.append(notes, lambda noted: noted.where(~is_overdue(batch)).sortWithinPartitions("deadline"))
+        pending.append(notes, lambda noted: noted.where(~is_overdue(batch)))
 
     run = Run(spark, output, schedule)
-    pending = ChangeLog(spark, f"{run.state}/pending_rides", record(_ALERTS, cancels=BOOLEAN), uncancelled)
+    pending = ChangeLog(spark, f"{run.state}/pending_rides", record(_ALERTS, cancels=BOOLEAN), "deadline", uncancelled)
     return _follow_rides(run, events, watch)
 
 
 def open_positions(spark: SparkSession, output: str) -> ChangeLog:
-    return ChangeLog(spark, f"{output}/positions", POSITION_REPORTS, last_reports)
+    return ChangeLog(spark, f"{output}/positions", POSITION_REPORTS, "taxi_id", last_reports)
 
 
 def track_taxi_positions(

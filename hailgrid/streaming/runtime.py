@@ -161,7 +161,7 @@ class _Sequencer:
 
     def __init__(self, run: Run, rows: DataFrame, order: Order):
         self._run, self._order = run, order
-        self._held = ChangeLog(run.spark, f"{run.state}/held_back", record(row=rows.schema, position=LONG))
+        self._held = ChangeLog(run.spark, f"{run.state}/held_back", record(row=rows.schema, position=LONG), "position")
         feed = F.lit("input") if order.feed is None else order.feed.cast("string")
         # Spark logs the time of a micro-batch, so a replay finds the same feeds idle.
         now = F.unix_micros(F.current_timestamp())

@@ -54,7 +54,7 @@ def track_shard_progress(
     others ``counted``. Appends to ``windows`` when one closes or misses more, and invalid messages to ``quarantine``.
     """
     run = Run(spark, output, schedule)
-    passes = ChangeLog(spark, f"{run.state}/passes", _PASSES, _first_passes)
+    passes = ChangeLog(spark, f"{run.state}/passes", _PASSES, "window_end_ms", _first_passes)
     passed_start = period_number(shifted("event_time", -windows.length - delay), windows.slide) * millis(windows.slide)
 
     def report(batch: Batch, still_open: DataFrame) -> DataFrame:

@@ -160,11 +160,20 @@ def test_a_stored_table_removes_only_its_own_outdated_files(spark, tmp_path):
 
 def test_a_change_log_stays_complete_in_few_folders(spark, tmp_path):
     for number in range(17):
-        log = ChangeLog(spark, str(tmp_path), record(id=LONG), lambda rows: rows.distinct())
+        log = ChangeLog(spark, str(tmp_path), record(id=LONG), "id", lambda rows: rows.distinct())
         log.append(spark.range(number, number + 2))
     assert tuples(log.read()) == [(number,) for number in range(18)]
     assert sorted(map(int, log.table.locations)) == [8, 16, 17]
-    assert tuples(log.read_for(spark.range(17, 30), "id")) == [(17,)]
+    assert tuples(log.read_for(spark.range(17, 30))) == tuples(log.read_for(spark.range(17, 900))) == [(17,)]
+
+
+def test_looking_up_one_key_reads_a_small_part_of_a_change_log(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), record(id=LONG), "id")
+    log.append(spark.range(1_000_000, numPartitions=1).selectExpr("id * 7919 % 1000000 AS id"))
+    found = log.read_for(spark.range(500_000, 500_001))
+    assert found.collect() == [(500_000,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
 
 
 def test_a_loop_keeps_only_its_latest_table(spark):
