@@ -105,9 +105,8 @@ def alert_on_open_rides(
     cancellation, so a micro-batch writes only its own rides and reads only the deadlines that it passes.
     """
 
-    def uncancelled(notes: DataFrame) -> DataFrame:
-        kinds = notes.groupBy(*_ALERTS.names).agg(F.min("cancels").alias("cancels"), F.max("cancels").alias("any"))
-        return kinds.where("cancels = any").drop("any")
+    def one_per_ride(notes: DataFrame) -> DataFrame:
+        return notes.groupBy(*_ALERTS.names).agg(F.bool_or("cancels").alias("cancels"))
 
     def is_overdue(batch: Batch) -> Column:
         # The mark lies an instant past the latest arrival.
@@ -120,12 +119,12 @@ def alert_on_open_rides(
         notes = _with_novelty(batch.rows, batch.totals).where(news)
         notes = batch.cache(notes.select("ride_id", "start.taxi_id", deadline, in_time))
         due = notes.union(pending.changes().where(~is_overdue(batch.before))).where(is_overdue(batch))
-        alerts = uncancelled(due).where("NOT cancels").withColumn("deadline", F.timestamp_micros("deadline"))
+        alerts = one_per_ride(due).where("NOT cancels").withColumn("deadline", F.timestamp_micros("deadline"))
         write_batch(alerts.drop("cancels"), f"{output}/alerts", batch.id)
         pending.append(notes, lambda noted: noted.where(~is_overdue(batch)))
 
     run = Run(spark, output, schedule)
-    pending = ChangeLog(spark, f"{run.state}/pending_rides", record(_ALERTS, cancels=BOOLEAN), "deadline", uncancelled)
+    pending = ChangeLog(spark, f"{run.state}/pending_rides", record(_ALERTS, cancels=BOOLEAN), "deadline", one_per_ride)
     return _follow_rides(run, events, watch)
 
 
