@@ -52,19 +52,26 @@ def _mentions_in(text: str) -> Iterator[tuple]:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """A stored table of every seed and candidate in every document. Instances are kept only as hashes."""
+    """A stored table of each row's ``mentions``, its seeds and candidates. Instances are kept only as hashes."""
 
     def mentions(texts: pa.Array) -> list[list]:
         rows = zip(texts, pc.match_substring_regex(texts, "[0-9@]").to_pylist(), strict=True)
         return [[list(_mentions_in(text.as_py())) if is_suspect else None for text, is_suspect in rows]]
 
-    found = with_text_columns(docs.select(*document_key(), "text"), mentions, record(mentions=ArrayType(_MENTION)))
-    found = found.select(*DOCUMENT_KEY, F.inline("mentions"))
-    return store_findings(found.withColumn("instance", F.xxhash64("instance", "by_rule", "kinds")))
+    def hashed(mention: Column) -> Column:
+        return mention.withField("instance", F.xxhash64(mention["instance"], mention["by_rule"], mention["kinds"]))
 
+    keyed = docs.select("doc_id", *document_key(), "text")
+    found = with_text_columns(keyed, mentions, record(mentions=ArrayType(_MENTION)))
+    return store_findings(found.withColumn("mentions", F.transform("mentions", hashed)).drop("text"))
 
-def learn_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """The confident ``pattern``s with their ``kind`` and ``score``. Copies of a mention are one edge of the graph."""
+
+def learn_patterns(found: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """The confident ``pattern``s with their ``kind`` and ``score``, from what ``find_mentions`` has ``found``.
+
+    Copies of a mention are one edge of the graph.
+    """
+    mentions = found.select(F.inline("mentions"))
     edges = mentions.select("instance", "by_rule", "kinds", F.explode("patterns").alias("pattern")).distinct()
     edges = materialize_as_table(edges)
     # Most patterns have too few instances ever to be confident, and leave the graph here.
@@ -90,11 +97,11 @@ def learn_patterns(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return patterns.rows
 
 
-def _spans_by_document(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    mentions, place = find_mentions(docs), (*DOCUMENT_KEY, "start", "end")
+def _spans_by_document(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    mentions, place = found.select(*DOCUMENT_KEY, F.inline("mentions")), (*DOCUMENT_KEY, "start", "end")
     typed = mentions.withColumn("kind", F.explode("kinds"))
     guesses = typed.where("NOT by_rule").withColumn("pattern", F.explode("patterns"))
-    backed = lookup(guesses, learn_patterns(mentions, bootstrap), ["pattern", "kind"], "inner")
+    backed = lookup(guesses, learn_patterns(found, bootstrap), ["pattern", "kind"], "inner")
     discovered = backed.groupBy(*place, "by_rule").agg(F.max(F.struct("score", "kind"))["kind"].alias("kind"))
     spans = discovered.unionByName(typed.where("by_rule").select(*discovered.columns))
 
@@ -109,11 +116,18 @@ def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Spans by rule are always there and may overlap across kinds; discovered ones overlap nothing. A null text has no
     spans. Rows with null or repeated ids each get the spans of their own text.
     """
-    found = attach(docs, _spans_by_document(docs, bootstrap))
+    found = attach(docs, _spans_by_document(find_mentions(docs), bootstrap))
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     return found.select(F.col("doc").withField("spans", spans).alias("doc")).select("doc.*")
 
 
+def personal_data_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """Just ``doc_id`` and ``spans`` of ``with_personal_data``, for which the texts are read only once."""
+    found = find_mentions(docs)
+    located = lookup(found.drop("mentions"), _spans_by_document(found, bootstrap), DOCUMENT_KEY)
+    return located.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+
+
 def _redacted(text: str, spans: list[dict]) -> str:
     parts, done = [], 0
     for span in spans:
@@ -136,7 +150,7 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), le
         return pa.array([text and _redacted(text, found) for text, found in rows], pa.string())
 
     has_spans = F.col("spans").isNotNull()
-    found = attach(docs, _spans_by_document(docs, bootstrap))
+    found = attach(docs, _spans_by_document(find_mentions(docs), bootstrap))
     found = found.withColumn("text", redact(F.when(has_spans, F.make_valid_utf8("doc.text")), "spans"))
     changed = F.col("doc").withField("text", F.col("text"))
     if length:

@@ -13,7 +13,7 @@ from hailgrid.llm.decontamination import contamination
 from hailgrid.llm.language_id import fit_language_model, with_language
 from hailgrid.llm.nearest_vectors import nearest_vectors
 from hailgrid.llm.phrase_index import PhraseIndex
-from hailgrid.llm.pii import with_personal_data
+from hailgrid.llm.pii import personal_data_spans
 from hailgrid.llm.pii_rules import KINDS
 from hailgrid.llm.simhash import near_duplicate_groups
 from hailgrid.llm.suffix_dedup import remove_repeated_passages
@@ -111,7 +111,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_rule = F.filter("spans", lambda span: span["by_rule"])
     digest, spans = F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
-    return with_personal_data(read_corpus_table(spark, data_dir)).select("doc_id", *map(count, KINDS), digest, spans)
+    return personal_data_spans(read_corpus_table(spark, data_dir)).select("doc_id", *map(count, KINDS), digest, spans)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
