@@ -59,7 +59,15 @@ def as_batch(schema: StructType, *columns) -> pa.RecordBatch:
 
 def text_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = _BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, with about ``block_bytes`` of ``text`` at a time."""
-    return (batch[block] for batch in batches for block in text_portions(batch["text"], block_bytes))
+    for batch in batches:
+        for block in text_portions(batch["text"], block_bytes):
+            yield batch[block]
+            _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers live on from job to job, and Arrow would keep the most memory that any block has needed."""
+    pa.default_memory_pool().release_unused()
 
 
 def _with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
@@ -78,6 +86,7 @@ def with_text_columns(
         for texts in batches:
             for block in text_portions(texts, block_bytes):
                 yield as_batch(schema, *kernel(texts[block])).to_struct_array()
+                _release_memory()
 
     # Otherwise a filter on one of the new columns would run the kernel a second time.
     return _with_fields(docs, per_text.asNondeterministic()(whole_text()), schema.names)
