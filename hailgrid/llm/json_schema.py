@@ -2,14 +2,17 @@
 
 import json
 import operator
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+type Schema = Mapping | bool
+
 _FIRST_CHARACTERS = {"object": "{", "array": "[", "string": '"', "boolean": "tf", "null": "n", "number": "-0123456789"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
-_STRUCTURE = {"type", "enum", "pattern", "properties", "required", "additionalProperties", "items"}
+_EXACT_NUMBER = "decimal(38, 18)"
 
 # The type that each limit applies to, and the comparison that it demands.
 _LIMITS = {
@@ -21,41 +24,112 @@ _LIMITS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
+}
+_KEYWORDS = {
+    *("$schema", "$comment", "$defs", "definitions", "title", "description", "default", "examples", "format"),
+    *("type", "enum", "const", "pattern", "multipleOf", "uniqueItems", *_LIMITS),
+    *("properties", "required", "additionalProperties", "prefixItems", "items"),
+    *("$ref", "allOf", "anyOf", "oneOf", "not", "if", "then", "else"),
 }
 
 
-def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
+def violations(value: Column, schema: Schema, is_exempt: Callable[[Column], Column] | None = None) -> Column:
     """An array of "<path>: <keyword>" for each rule that a variant breaks. A missing value, SQL null, breaks none.
 
-    A keyword that is not supported raises, so that nothing passes unchecked.
+    Nor does a part of it, at any depth, that ``is_exempt``. A keyword that is not supported raises, so that nothing
+    passes unchecked; so does a ``$ref`` that is recursive or leaves the schema. ``multipleOf`` is exact to 18 decimal
+    places, and is broken by numbers of over 20 digits.
     """
-    if unknown := schema.keys() - _ANNOTATIONS - _STRUCTURE - _LIMITS.keys():
-        raise ValueError(f"unsupported keywords at {path}: {', '.join(sorted(unknown))}")
-    fields, elements = _as(value, "map<string, variant>"), _as(value, "array<variant>")
-    own = [F.when(~holds, f"{path}: {keyword}") for keyword, holds in _rules(value, schema)]
-    for name in schema.get("required", ()):
-        own.append(F.when(~F.map_contains_key(fields, name), f"{path}.{name}: required"))
-    found = [F.array_compact(F.array(*own).cast("array<string>"))]
-
-    properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-    for name, rule in properties.items():
-        found.append(violations(F.try_element_at(fields, F.lit(name)), rule, f"{path}.{name}"))
-    unlisted = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(list(properties))))
-    if others is False:
-        found.append(F.when(F.array_size(unlisted) > 0, F.array(F.lit(f"{path}: additionalProperties"))))
-    elif others is not True:
-        found.append(_of_each(unlisted, others, f"{path}.*"))
-    if "items" in schema:
-        found.append(_of_each(elements, schema["items"], f"{path}[*]"))
-    return F.flatten(F.array_compact(F.array(*found)))
+    return _Validator(schema, is_exempt).check(value, schema, "$")
+
+
+@dataclass(frozen=True)
+class _Validator:
+    root: Schema
+    is_exempt: Callable[[Column], Column] | None
+    open_references: tuple[str, ...] = ()
+
+    def check(self, value: Column, schema: Schema, path: str) -> Column:
+        if isinstance(schema, bool):
+            schema = {} if schema else {"not": {}}
+        if unknown := schema.keys() - _KEYWORDS:
+            raise ValueError(f"unsupported keywords at {path}: {', '.join(sorted(unknown))}")
+        rules = *_rules(value, schema), *self._choices(value, schema, path)
+        own = F.array(*(F.when(~holds, f"{path}: {keyword}") for keyword, holds in rules)).cast("array<string>")
+        parts = (self._of_fields, self._of_elements, self._of_subschemas)
+        found = F.array(F.array_compact(own), *(some for part in parts for some in part(value, schema, path)))
+        applies = value.isNotNull() & ~self.is_exempt(value) if self.is_exempt else value.isNotNull()
+        return F.when(applies, F.flatten(F.array_compact(found))).otherwise(F.array())
+
+    def _fits(self, value: Column, schema: Schema, path: str) -> Column:
+        return F.array_size(self.check(value, schema, path)) == 0
+
+    def _of_each(self, values: Column, schema: Schema, path: str) -> Column:
+        return F.array_distinct(F.flatten(F.transform(values, lambda value: self.check(value, schema, path))))
+
+    def _choices(self, value: Column, schema: Mapping, path: str) -> Iterator[tuple[str, Column]]:
+        for keyword, comparison in (("anyOf", operator.ge), ("oneOf", operator.eq)):
+            if keyword in schema:
+                fitting = (self._fits(value, option, path).cast("int") for option in schema[keyword])
+                yield keyword, comparison(sum(fitting, F.lit(0)), 1)
+        if "not" in schema:
+            yield "not", ~self._fits(value, schema["not"], path)
+
+    def _of_fields(self, value: Column, schema: Mapping, path: str) -> Iterator[Column]:
+        fields, properties = _as(value, "map<string, variant>"), schema.get("properties", {})
+        for name in schema.get("required", ()):
+            yield F.when(~F.map_contains_key(fields, name), F.lit([f"{path}.{name}: required"]))
+        for name, rule in properties.items():
+            yield self.check(F.try_element_at(fields, F.lit(name)), rule, f"{path}.{name}")
+        if (others := schema.get("additionalProperties", True)) is not True:
+            unlisted = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(list(properties))))
+            if others is False:
+                yield F.when(F.array_size(unlisted) > 0, F.lit([f"{path}: additionalProperties"]))
+            else:
+                yield self._of_each(unlisted, others, f"{path}.*")
+
+    def _of_elements(self, value: Column, schema: Mapping, path: str) -> Iterator[Column]:
+        elements, leading = _as(value, "array<variant>"), schema.get("prefixItems", ())
+        for place, rule in enumerate(leading):
+            yield self.check(F.get(elements, place), rule, f"{path}[{place}]")
+        if "items" in schema:
+            rest = F.filter(elements, lambda _, place: place >= len(leading))
+            yield self._of_each(rest, schema["items"], f"{path}[*]")
+
+    def _of_subschemas(self, value: Column, schema: Mapping, path: str) -> Iterator[Column]:
+        for rule in schema.get("allOf", ()):
+            yield self.check(value, rule, path)
+        if "if" in schema:
+            then, otherwise = (self.check(value, schema.get(branch, True), path) for branch in ("then", "else"))
+            yield F.when(self._fits(value, schema["if"], path), then).otherwise(otherwise)
+        if "$ref" in schema:
+            if (reference := schema["$ref"]) in self.open_references:
+                raise ValueError(f"recursive reference at {path}: {reference}")
+            inner = replace(self, open_references=(*self.open_references, reference))
+            yield inner.check(value, _resolve(self.root, reference), path)
+
+
+def _resolve(schema: Schema, reference: str) -> Schema:
+    """The part of ``schema`` that a JSON pointer such as "#/$defs/address" names."""
+    document, *steps = unquote(reference).split("/")
+    if document != "#":
+        raise ValueError(f"a reference must point into its own schema: {reference}")
+    for step in steps:
+        try:
+            schema = schema[int(step) if isinstance(schema, list) else step.replace("~1", "/").replace("~0", "~")]
+        except LookupError:
+            raise ValueError(f"a reference points to nothing: {reference}") from None
+    return schema
 
 
 def _as(value: Column, sql_type: str) -> Column:
     return F.try_variant_get(value, "$", sql_type)
 
 
-def _of_each(values: Column, schema: Mapping, path: str) -> Column:
-    return F.array_distinct(F.flatten(F.transform(values, lambda value: violations(value, schema, path))))
+def _canonical(constant: object) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))
 
 
 def _has_type(value: Column, name: str) -> Column:
@@ -64,20 +138,31 @@ def _has_type(value: Column, name: str) -> Column:
     return F.left(F.to_json(value), F.lit(1)).isin(list(_FIRST_CHARACTERS[name]))
 
 
+def _measure(value: Column, type_name: str) -> Column:
+    if type_name == "number":
+        return _as(value, "double")
+    if type_name == "string":
+        return F.length(_as(value, "string"))
+    return F.size(_as(value, "array<variant>" if type_name == "array" else "map<string, variant>"))
+
+
 def _rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
     """The keywords about the value itself, each with whether it holds; null where it does not apply."""
     if "type" in schema:
         names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield "type", F.array_max(F.array(*(_has_type(value, name) for name in names)))
     if "enum" in schema:
-        yield "enum", F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in schema["enum"]])
+        yield "enum", F.to_json(value).isin(list(map(_canonical, schema["enum"])))
+    if "const" in schema:
+        yield "const", F.to_json(value) == _canonical(schema["const"])
     if "pattern" in schema:
         yield "pattern", F.when(_has_type(value, "string"), _as(value, "string").rlike(schema["pattern"]))
-    measures = {
-        "number": _as(value, "double"),
-        "string": F.length(_as(value, "string")),
-        "array": F.array_size(_as(value, "array<variant>")),
-    }
+    if "multipleOf" in schema:
+        remainder = F.try_mod(_as(value, _EXACT_NUMBER), F.lit(str(schema["multipleOf"])).cast(_EXACT_NUMBER))
+        yield "multipleOf", F.when(_has_type(value, "number"), remainder.eqNullSafe(0))
+    if schema.get("uniqueItems"):
+        written = F.transform(_as(value, "array<variant>"), lambda element: F.to_json(element))
+        yield "uniqueItems", F.array_size(F.array_distinct(written)) == F.array_size(written)
     for keyword, (name, comparison) in _LIMITS.items():
         if keyword in schema:
-            yield keyword, F.when(_has_type(value, name), comparison(measures[name], schema[keyword]))
+            yield keyword, F.when(_has_type(value, name), comparison(_measure(value, name), schema[keyword]))

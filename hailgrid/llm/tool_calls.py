@@ -2,7 +2,8 @@
 
 A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may make ``tool_calls``, each an ``id``, a tool's
 ``name`` and ``arguments`` as JSON text, or be the result of the call that its ``tool_call_id`` names. An argument
-``{"$result": "<id>"}``, at any depth, stands for the result of another call, which must then come first.
+``{"$result": "<id>"}``, at any depth, stands for the result of another call, which must then come first. Its value is
+not known yet, so it fits any schema.
 
 Everything is built-in Spark functions. Rows meet by call identifier or by message, never by conversation, so a
 conversation may be of any length. Messages that have nothing to do with tools are not shuffled.
@@ -39,12 +40,17 @@ def _parsed(call: Column) -> Column:
     return F.struct(*fields, value.alias("value"), needs.alias("needs"))
 
 
+def _is_placeholder(value: Column) -> Column:
+    return F.to_json(value).rlike(f"^{_RESULT_OF}$")
+
+
 def _checked(call: Column, tools: Mapping[str, Mapping]) -> Column:
     """A parsed call with canonical ``arguments``, and the ``problems`` that it has by itself."""
     name, value = call["name"], call["value"]
     known = F.coalesce(name.isin(list(tools)), F.lit(False))
     flags = _flags(missing_id=call["id"].isNull(), unknown_tool=~known, malformed_arguments=value.isNull())
-    broken = F.coalesce(*(F.when(name == tool, violations(value, rules)) for tool, rules in tools.items()), F.array())
+    by_tool = (F.when(name == tool, violations(value, rules, _is_placeholder)) for tool, rules in tools.items())
+    broken = F.coalesce(*by_tool, F.array())
     arguments = F.to_json(F.coalesce(value, call["arguments"].cast("variant")))
     fields = (call[field].alias(field) for field in ("id", "name", "needs"))
     return F.struct(*fields, arguments.alias("arguments"), F.concat(flags, broken).alias("problems"))

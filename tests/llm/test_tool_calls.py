@@ -45,6 +45,11 @@ def linked(spark, rows, *columns):
     return tuples(link_tool_calls(with_clashing_columns(frame(spark, rows, MESSAGES)), TOOLS), *columns)
 
 
+def broken_rules(spark, schema, texts):
+    broken = F.array_sort(violations(F.parse_json("value"), schema))
+    return dict(tuples(frame(spark, enumerate(texts), record(row=INT, value=STRING)).select("value", broken)))
+
+
 def test_schemas_name_each_broken_rule(spark):
     cases = {
         '{"city": "Oslo", "nights": 2.0, "board": 0, "guests": [{"adult": true}]}': [],
@@ -59,13 +64,57 @@ def test_schemas_name_each_broken_rule(spark):
         '{"city": "Oslo", "nights": 30}': ["$.nights: exclusiveMaximum"],
         '{"city": "Oslo", "guests": [{"a": 1}, {"b": 2}, 3]}': ["$.guests: maxItems", "$.guests[*].*: type"],
     }
-    broken = F.array_sort(violations(F.parse_json("value"), BOOKING))
-    assert dict(tuples(frame(spark, enumerate(cases), record(row=INT, value=STRING)).select("value", broken))) == cases
-
-
-def test_unsupported_keywords_are_refused(spark):
-    with pytest.raises(ValueError, match=r"\$\.a: oneOf"):
-        violations(F.col("value"), {"properties": {"a": {"oneOf": []}}})
+    assert broken_rules(spark, BOOKING, cases) == cases
+
+
+def test_schemas_may_refer_to_and_combine_other_schemas(spark):
+    order = {
+        "$defs": {"price/unit": {"type": "number", "multipleOf": 0.01}},
+        "properties": {
+            "price": {"$ref": "#/$defs/price~1unit", "minimum": 0},
+            "tip": {"anyOf": [{"$ref": "#/$defs/price~1unit"}, {"type": "null"}]},
+            "size": {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]},
+            "tags": {"allOf": [{"uniqueItems": True}, {"items": {"not": {"const": ""}}}]},
+            "pair": {"prefixItems": [{"type": "string"}, True], "items": False},
+        },
+        "maxProperties": 5,
+        "if": {"required": ["tip"]},
+        "then": {"required": ["price"]},
+        "else": {"minProperties": 1},
+    }
+    cases = {
+        '{"price": 19.99, "tip": null, "size": 4, "tags": ["1", 1, null], "pair": ["a", 1]}': [],
+        '{"pair": []}': [],
+        "{}": ["$: minProperties"],
+        '{"a": 1, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1}': ["$: maxProperties"],
+        '{"price": -0.005}': ["$.price: minimum", "$.price: multipleOf"],
+        '{"tip": "1"}': ["$.price: required", "$.tip: anyOf"],
+        '{"size": 6}': ["$.size: oneOf"],
+        '{"size": 5}': ["$.size: oneOf"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}, ""]}': ["$.tags: uniqueItems", "$.tags[*]: not"],
+        '{"pair": [null, 1, null]}': ["$.pair[*]: not", "$.pair[0]: type"],
+    }
+    assert broken_rules(spark, order, cases) == cases
+
+
+@pytest.mark.parametrize(
+    ("rule", "complaint"),
+    [
+        ({"contains": {}}, r"\$\.a: contains"),
+        ({"$ref": "#"}, "recursive"),
+        ({"$ref": "other.json#/a"}, "own schema"),
+        ({"$ref": "#/$defs/absent"}, "nothing"),
+    ],
+)
+def test_what_cannot_be_checked_is_refused(spark, rule, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        violations(F.col("value"), {"properties": {"a": rule}})
+
+
+def test_the_result_of_another_call_fits_any_argument(spark):
+    pending = "b", "book", '{"city": {"$result": "a"}, "nights": {"$result": "a", "plus": 1}}'
+    rows = [asks(0, pending, call("a")), answers(1, "a"), answers(2, "b")]
+    assert linked(spark, rows, "source_turn", "problems") == [(0, ["b $.nights: type"]), (1, []), (2, [])]
 
 
 def test_json_is_canonical_however_the_arguments_were_written(spark):
