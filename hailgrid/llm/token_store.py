@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 from tokenizers import Tokenizer
 
-from hailgrid.llm.arrays import as_lists, split_words, text_portions
+from hailgrid.llm.arrays import as_binaries, as_lists, flat_bytes, split_words, text_portions
 from hailgrid.llm.plumbing import Shipped, as_batch, read_vocabulary, text_blocks, whole_text
+from hailgrid.llm.pretokens import Pretokens
 from hailgrid.operators.running import earlier_rows
 from hailgrid.operators.skew import lookup
 from hailgrid.schemas import INT, LONG, record
@@ -34,10 +35,14 @@ _IDS = pa.list_(pa.int32())
 _BYTES_PER_CALL = 16 << 10
 _MEMO_BYTES = 32 << 20
 _MARK = " \x00 "
+# In UTF-8, no combining character starts with a smaller byte.
+_FIRST_COMBINING_BYTE = 0xCC
 
-# The split of tokenizers that drop white space and never look across it.
+# The split and the normaliser of tokenizers that ignore case, drop white space and never look across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LOWER_CASE = {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]}
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,7 @@ class Layout:
 
 
 class _Encoder:
-    """The tokenizers library. Where it encodes words independently, it is asked once per distinct word."""
+    """The tokenizers library. Where it encodes words independently, it is asked once per distinct piece of a word."""
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -68,16 +73,41 @@ class _Encoder:
         self._tokenizer.no_padding()
         spec = json.loads(tokenizer_json)
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-        added_are_words = all(token["content"].split() == [token["content"]] for token in spec["added_tokens"])
-        self._by_word = steps[:1] == [_WORD_SPLIT] and added_are_words
+        added = spec["added_tokens"]
+        added_are_words = all(token["content"].split() == [token["content"]] for token in added)
+        folds_case = spec["normalizer"] == _LOWER_CASE and not any(token["normalized"] for token in added)
+        self._by_word = steps[:1] == [_WORD_SPLIT] and added_are_words and folds_case
+        self._added = [token["content"].encode().lower() for token in added]
         self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
             return _in_calls(self._one_by_one, texts)
         words = split_words(texts)
-        ids = self._encode_words(words.vocabulary).take(words.codes)
-        return as_lists(ids.values, ids.offsets.to_numpy()[words.offsets])
+        pieces = self._pieces(words.vocabulary)
+        word_ids = _joined(self._encode_words(pieces.distinct), pieces.codes, pieces.offsets)
+        return _joined(word_ids, words.codes, words.offsets)
+
+    def _pieces(self, words: pa.Array) -> Pretokens:
+        """Make "Word," the pieces "word" and ",", as the library would, so that all spellings share their ids.
+
+        Only ASCII is cut or put in lower case. A letter that may take an accent keeps its case, on which composing
+        depends, and a word with an added token in it stays as it is.
+        """
+        lower_words = pc.ascii_lower(words.cast(pa.string()))
+        (data, offsets), (lower, _) = flat_bytes(words), flat_bytes(lower_words)
+        ordinary = np.ones(len(words), bool)
+        for token in self._added:
+            ordinary &= ~np.asarray(pc.match_substring(lower_words, token))
+        ordinary, is_letter = ordinary.repeat(np.diff(offsets)), (lower >= ord("a")) & (lower <= ord("z"))
+        folded = np.where(ordinary & (np.roll(data, -1) < _FIRST_COMBINING_BYTE), lower, data)
+
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = ordinary[1:] & is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+        is_start[offsets] = True
+        starts = np.flatnonzero(is_start)
+        pieces = as_binaries(folded, starts).dictionary_encode()
+        return Pretokens(pieces.dictionary, pieces.indices.to_numpy(), starts.searchsorted(offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         # The memo is the larger side, so it is the one that probes.
@@ -104,6 +134,12 @@ class _Encoder:
         return as_lists(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
 
 
+def _joined(ids: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """The lists that ``codes`` pick, end to end within each stretch between ``offsets``."""
+    picked = ids.take(codes)
+    return as_lists(picked.values, picked.offsets.to_numpy()[offsets])
+
+
 def _in_calls(ask: Callable[[list[str]], pa.ListArray], texts: pa.Array) -> pa.ListArray:
     calls = (texts[some].cast(pa.string()).to_numpy(False).tolist() for some in text_portions(texts, _BYTES_PER_CALL))
     return pa.chunked_array(list(map(ask, calls)), _IDS).combine_chunks()

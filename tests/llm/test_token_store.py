@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import accumulate
 
@@ -38,6 +39,20 @@ def test_odd_rows_come_back_as_one_stream_in_id_order(spark, tmp_path, tokenizer
     assert sizes == list(map(len, ids)) and starts == [0, *accumulate(sizes)][:-1]
 
 
+def test_case_accents_punctuation_and_added_tokens_are_read_as_the_library_reads_them(spark, tmp_path):
+    parts = [*"aJjIsStTWé1'.,<=| \n\x00\x1cßİΣ字\u0958\u00a0\u030c\u0307\u030a\u0338\u05b0", "'LL", "'re"]
+    parts += ["<|endoftext|>", "<|EndOfText|>", "<|startoftext", "|>"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(30_000)]
+    write_token_store(documents(spark, list(enumerate(texts))), str(tmp_path))
+    assert tuples(read_token_store(spark, str(tmp_path)), "doc_id", "ids") == list(enumerate(library_ids(texts)))
+
+
+def test_a_table_of_blank_texts_stores_only_end_ids(spark, tmp_path):
+    write_token_store(documents(spark, [(1, None), (2, " ")]), str(tmp_path))
+    assert tuples(read_token_store(spark, str(tmp_path)), "start", "ids") == [(0, [1]), (1, [1])]
+
+
 def test_files_are_ordered_and_striped_and_searches_skip_most_rows(spark, tmp_path):
     rows = [(2 * number, prose(12, number)) for number in reversed(range(20_000))]
     write_token_store(documents(spark, rows), str(tmp_path), layout=Layout(stripe_bytes=64 << 10))
