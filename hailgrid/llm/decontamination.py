@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.phrase_index import WINDOW_WORDS, PhraseIndex
-from hailgrid.llm.plumbing import DOCUMENT_KEY, attach
+from hailgrid.llm.plumbing import DOCUMENT_KEY, drop_listed
 from hailgrid.operators.skew import lookup
 from hailgrid.workspace import scratch_folder
 
@@ -48,4 +48,4 @@ def drop_contaminated(
     """The rows, unchanged, that are not contaminated. The index is built in the shared folder."""
     index = PhraseIndex.build(docs, scratch_folder(docs.sparkSession))
     judged = contamination(index, items, window_words, slop, one_in)
-    return attach(docs, judged.where("contaminated").select(*DOCUMENT_KEY).distinct(), "anti").select("doc.*")
+    return drop_listed(docs, judged.where("contaminated").select(*DOCUMENT_KEY).distinct())

@@ -4,6 +4,7 @@ import os
 import pickle
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hailgrid.llm.arrays import text_portions
-from hailgrid.operators.skew import lookup
+from hailgrid.operators.skew import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT, LookupTable, lookup
 from hailgrid.workspace import materialize_as_table
 
 DOCUMENT_KEY = ("doc_order", "text_hash")
@@ -22,6 +23,7 @@ MODEL_LIMIT_BYTES = 256 << 20
 
 _AFTER_ALL_IDS = 2**63 - 1
 _BLOCK_BYTES = 4 << 20
+_FILTER_ROW_BYTES = 16
 
 
 def read_vocabulary(path: str) -> str:
@@ -106,6 +108,32 @@ def store_findings(rows: DataFrame) -> DataFrame:
     return materialize_as_table(rows.hint("rebalance"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("doc"), *document_key())
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join ``findings``, one row per ``DOCUMENT_KEY``, to ``docs``, whose columns move into the struct ``doc``."""
-    return lookup(docs.select(F.struct("*").alias("doc"), *document_key()), findings, DOCUMENT_KEY, how)
+    return lookup(_keyed(docs), findings, DOCUMENT_KEY, how)
+
+
+def drop_listed(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose ``DOCUMENT_KEY`` is not in ``unwanted``.
+
+    A list over the broadcast limit is condensed into a Bloom filter within that limit, a table of 64-bit words. Rows
+    that the filter rules out stay where they lie, and only the others are shuffled to the exact join.
+    """
+    listed = LookupTable(unwanted.select(*DOCUMENT_KEY), DOCUMENT_KEY)
+    if listed.fits_broadcast:
+        return listed.join(_keyed(docs), "anti").select("doc.*")
+
+    limit = int(docs.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    word = F.pmod(F.xxhash64(*DOCUMENT_KEY), max(limit // _FILTER_ROW_BYTES, 1)).alias("word")
+    places = (F.pmod(F.hash(F.lit(seed), *DOCUMENT_KEY), 64) for seed in range(3))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = listed.rows.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    screened = _keyed(docs).select("*", word).join(F.broadcast(words), "word", "left")
+    may_be_listed = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+    cleared = listed.join(screened.where(may_be_listed).select("doc", *DOCUMENT_KEY), "anti")
+    return screened.where(~may_be_listed).select("doc.*").union(cleared.select("doc.*"))

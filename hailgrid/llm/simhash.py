@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailgrid.llm.components import LINKS, connected_components, contracted
-from hailgrid.llm.plumbing import DOCUMENT_KEY, attach, document_key, store_findings, with_text_columns
+from hailgrid.llm.plumbing import DOCUMENT_KEY, attach, document_key, drop_listed, store_findings, with_text_columns
 from hailgrid.operators.skew import LookupTable, every_salt, lookup
 from hailgrid.schemas import LONG, record
 from hailgrid.workspace import materialize_as_table
@@ -144,4 +144,4 @@ def drop_near_duplicates(
     # Only a first member that is several identical rows needs its texts brought together.
     repeated = attach(docs, unusual.where("is_first").select(*DOCUMENT_KEY), "semi").groupBy(*DOCUMENT_KEY)
     one_of_each = repeated.agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
-    return attach(docs, unusual.select(*DOCUMENT_KEY), "anti").select("doc.*").union(one_of_each.select("doc.*"))
+    return drop_listed(docs, unusual).union(one_of_each.select("doc.*"))
