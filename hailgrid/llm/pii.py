@@ -5,19 +5,23 @@ graph whose other nodes are *patterns*, the words around them. Each pass scores
 instances that are known to be of one kind, and lends the score of confident patterns to the instances that have a
 fitting shape. Those in turn vouch for further patterns. So "call me at +1 202 555 0100" teaches that the number in
 "call me at 555-0199" is a phone number too.
+
+Confident patterns are far fewer than spans. To mark or redact texts they are sent to where the texts lie; only if
+there are too many for that are the spans joined back to the texts, with the same result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType
 
 from hailgrid.llm.pii_rules import KINDS, candidate_ranges, context_patterns, possible_kinds, seed_spans
-from hailgrid.llm.plumbing import DOCUMENT_KEY, attach, document_key, store_findings, with_text_columns
+from hailgrid.llm.plumbing import DOCUMENT_KEY, Shipped, attach, document_key, store_findings, with_text_columns
 from hailgrid.operators.skew import LookupTable, lookup
 from hailgrid.schemas import BOOLEAN, INT, STRING, record
 from hailgrid.workspace import materialize_as_table
@@ -25,6 +29,7 @@ from hailgrid.workspace import materialize_as_table
 _SPANS = ArrayType(record(start=INT, end=INT, kind=STRING, by_rule=BOOLEAN))
 _STRINGS = ArrayType(STRING)
 _MENTION = record(start=INT, end=INT, instance=STRING, by_rule=BOOLEAN, kinds=_STRINGS, patterns=_STRINGS)
+_MOST_SHIPPED_PATTERNS = 200_000
 
 
 @dataclass(frozen=True)
@@ -51,12 +56,27 @@ def _mentions_in(text: str) -> Iterator[tuple]:
         yield start, end, text[start:end], False, possible_kinds(text[start:end]), context_patterns(text, start, end)
 
 
+def _spans_in(text: str, scores: dict[tuple[str, str], float]) -> list[tuple]:
+    """The seeds, and the candidates that stand in a pattern with ``scores``, each as the best such pattern's kind."""
+    spans = []
+    for start, end, _, by_rule, kinds, patterns in _mentions_in(text):
+        backed = [(scores[pattern, kind], kind) for kind in kinds for pattern in patterns if (pattern, kind) in scores]
+        if by_rule or backed:
+            spans.append((start, end, kinds[0] if by_rule else max(backed)[1], by_rule))
+    return sorted(spans, key=lambda span: span[0])
+
+
+def _suspect_texts(texts: pa.Array) -> Iterator[str | None]:
+    """Each text, or None where it has no character that an identifier needs."""
+    rows = zip(texts, pc.match_substring_regex(texts, "[0-9@]").to_pylist(), strict=True)
+    return (text.as_py() if is_suspect else None for text, is_suspect in rows)
+
+
 def find_mentions(docs: DataFrame) -> DataFrame:
     """A stored table of each row's ``mentions``, its seeds and candidates. Instances are kept only as hashes."""
 
     def mentions(texts: pa.Array) -> list[list]:
-        rows = zip(texts, pc.match_substring_regex(texts, "[0-9@]").to_pylist(), strict=True)
-        return [[list(_mentions_in(text.as_py())) if is_suspect else None for text, is_suspect in rows]]
+        return [[text and list(_mentions_in(text)) for text in _suspect_texts(texts)]]
 
     def hashed(mention: Column) -> Column:
         return mention.withField("instance", F.xxhash64(mention["instance"], mention["by_rule"], mention["kinds"]))
@@ -97,11 +117,11 @@ def learn_patterns(found: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Data
     return patterns.rows
 
 
-def _spans_by_document(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _spans_by_document(found: DataFrame, patterns: DataFrame) -> DataFrame:
     mentions, place = found.select(*DOCUMENT_KEY, F.inline("mentions")), (*DOCUMENT_KEY, "start", "end")
     typed = mentions.withColumn("kind", F.explode("kinds"))
     guesses = typed.where("NOT by_rule").withColumn("pattern", F.explode("patterns"))
-    backed = lookup(guesses, learn_patterns(found, bootstrap), ["pattern", "kind"], "inner")
+    backed = lookup(guesses, patterns, ["pattern", "kind"], "inner")
     discovered = backed.groupBy(*place, "by_rule").agg(F.max(F.struct("score", "kind"))["kind"].alias("kind"))
     spans = discovered.unionByName(typed.where("by_rule").select(*discovered.columns))
 
@@ -110,30 +130,54 @@ def _spans_by_document(found: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return spans.groupBy(*DOCUMENT_KEY).agg(listed["span"].alias("spans"))
 
 
+def _from_spans(docs: DataFrame, bootstrap: Bootstrap, make: Callable, made: DataType) -> DataFrame:
+    """Each row as the struct ``doc``, with the ``result`` of ``make`` on its text and spans; null if it has none."""
+    found = find_mentions(docs)
+    patterns = LookupTable(learn_patterns(found, bootstrap), ["pattern", "kind"])
+    if patterns.fits_broadcast and patterns.row_count <= _MOST_SHIPPED_PATTERNS:
+        scores = Shipped(docs.sparkSession, {(row.pattern, row.kind): row.score for row in patterns.rows.collect()})
+
+        def in_place(texts: pa.Array) -> list[list]:
+            rows = ((text, text and _spans_in(text, scores.value)) for text in _suspect_texts(texts))
+            return [[make(text, spans) if spans else None for text, spans in rows]]
+
+        return with_text_columns(docs.select(F.struct("*").alias("doc"), "text"), in_place, record(result=made))
+
+    arrow = to_arrow_type(made)
+
+    @F.arrow_udf(made)
+    def after_join(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
+        return pa.array([text and make(text, [tuple(span.values()) for span in some]) for text, some in rows], arrow)
+
+    text = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("doc.text"))
+    return attach(docs, _spans_by_document(found, patterns.rows)).withColumn("result", after_join(text, "spans"))
+
+
 def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Add ``spans``: ``(start, end, kind, by_rule)`` in code points with the end excluded, by start and then kind.
 
     Spans by rule are always there and may overlap across kinds; discovered ones overlap nothing. A null text has no
     spans. Rows with null or repeated ids each get the spans of their own text.
     """
-    found = attach(docs, _spans_by_document(find_mentions(docs), bootstrap))
-    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    found = _from_spans(docs, bootstrap, lambda _, spans: spans, _SPANS)
+    spans = F.coalesce("result", F.array().cast(_SPANS))
     return found.select(F.col("doc").withField("spans", spans).alias("doc")).select("doc.*")
 
 
 def personal_data_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Just ``doc_id`` and ``spans`` of ``with_personal_data``, for which the texts are read only once."""
     found = find_mentions(docs)
-    located = lookup(found.drop("mentions"), _spans_by_document(found, bootstrap), DOCUMENT_KEY)
+    located = lookup(found.drop("mentions"), _spans_by_document(found, learn_patterns(found, bootstrap)), DOCUMENT_KEY)
     return located.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
-def _redacted(text: str, spans: list[dict]) -> str:
+def _redacted(text: str, spans: list[tuple]) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += text[done : span["start"]], f"[{span['kind'].upper()}]"
-        done = max(done, span["end"])
+    for start, end, kind, _ in spans:
+        if start >= done:
+            parts += text[done:start], f"[{kind.upper()}]"
+        done = max(done, end)
     return "".join([*parts, text[done:]])
 
 
@@ -143,16 +187,8 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), le
     The column named by ``length`` gets the new length of a changed text. All rows and other columns stay as they
     are, and so do texts without spans, null included.
     """
-
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-        return pa.array([text and _redacted(text, found) for text, found in rows], pa.string())
-
-    has_spans = F.col("spans").isNotNull()
-    found = attach(docs, _spans_by_document(find_mentions(docs), bootstrap))
-    found = found.withColumn("text", redact(F.when(has_spans, F.make_valid_utf8("doc.text")), "spans"))
-    changed = F.col("doc").withField("text", F.col("text"))
+    found, redacted = _from_spans(docs, bootstrap, _redacted, STRING), F.col("result")
+    changed = F.col("doc").withField("text", redacted)
     if length:
-        changed = changed.withField(length, F.length("text").cast(docs.schema[length].dataType))
-    return found.select(F.when(has_spans, changed).otherwise(F.col("doc")).alias("doc")).select("doc.*")
+        changed = changed.withField(length, F.length(redacted).cast(docs.schema[length].dataType))
+    return found.select(F.when(redacted.isNotNull(), changed).otherwise(F.col("doc")).alias("doc")).select("doc.*")
