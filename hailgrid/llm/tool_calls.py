@@ -167,7 +167,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         arguments = F.parse_json(call["arguments"]).alias("arguments")
         return F.struct(arguments, call["id"].alias("id"), call["name"].alias("name"))
 
-    linked = ordered.join(_links(ordered), _MESSAGE, "left").select(
+    linked = salted_join(ordered, _links(ordered), _MESSAGE).select(
         *_formatted(
             F.when(F.col("call").isNull(), F.col("turn")).otherwise(F.col("call.message.turn")),
             F.coalesce("call.step", F.lit(0)),

@@ -174,6 +174,17 @@ def test_an_identifier_used_in_every_turn_does_not_multiply_rows(spark):
     assert [bool(problems) for (problems,) in linked(spark, rows, "problems")] == [False] * 2 + [True] * 1998
 
 
+def test_a_flood_of_one_message_is_spread_over_tasks(spark):
+    messages = frame(spark, [asks(0, call("a")), *[answers(1, "a")] * 2000], MESSAGES).repartition(16)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        results = link_tool_calls(messages, TOOLS).selectExpr("step", "problems", "spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(row[:2] for row in results) == [(0, [])] + [(1, [])] * 2000
+    assert len({task for step, _, task in results if step}) > 3
+
+
 def test_the_plan_has_a_hash_join_and_no_python(spark):
     plan = plan_of(link_tool_calls(frame(spark, [asks(0, call("a"))], MESSAGES), TOOLS))
     assert "ShuffledHashJoin" in plan and "Python" not in plan and "Arrow" not in plan
