@@ -52,6 +52,12 @@ def merged_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return starts[np.r_[True, apart]], ends[np.r_[apart, True]]
 
 
+def merged_by_label(label: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``merged_ranges`` among those of equal ``label``, sorted by label."""
+    starts, ends = merged_ranges(label << 32 | start, label << 32 | end)
+    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key is among ``sorted_keys``, which is not empty, and whether it is there at all."""
     at = np.minimum(sorted_keys.searchsorted(keys), len(sorted_keys) - 1)

@@ -128,12 +128,6 @@ def _occurrences(postings: _Postings, terms: np.ndarray, slop: int) -> Iterator[
         yield phrase[close], first[close], last[close]
 
 
-def _runs(label: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Join the ranges of equal ``label`` that touch or overlap."""
-    starts, ends = arrays.merged_ranges(label << 32 | start, label << 32 | end)
-    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
-
-
 def _search_segment(rows: pa.Table, phrases: _Phrases, slop: int) -> tuple:
     docs = rows.filter(pc.field("n_words") > 0).sort_by("first")
     postings, firsts = _Postings(rows.filter(pc.field("term").is_valid()), phrases.vocabulary), docs["first"].to_numpy()
@@ -143,12 +137,12 @@ def _search_segment(rows: pa.Table, phrases: _Phrases, slop: int) -> tuple:
     for phrase, first, last in _occurrences(postings, phrases.terms, slop):
         doc = firsts.searchsorted(first, "right") - 1
         inside = doc == firsts.searchsorted(last, "right") - 1
-        phrase, first, beyond = _runs(phrase[inside], (first + doc)[inside], (last + doc + 1)[inside])
+        phrase, first, beyond = arrays.merged_by_label(phrase[inside], (first + doc)[inside], (last + doc + 1)[inside])
         counts = np.diff(phrases.holder_offsets)[phrase]
         for some in arrays.portions(counts, _CANDIDATES_AT_ONCE):
             holder = phrases.holders[arrays.ranges(phrases.holder_offsets[phrase[some]], counts[some])]
             more = holder, np.repeat(first[some], counts[some]), np.repeat(beyond[some], counts[some])
-            item, start, end = _runs(*np.hstack([(item, start, end), more]))
+            item, start, end = arrays.merged_by_label(*np.hstack([(item, start, end), more]))
     doc = shifted.searchsorted(start, "right") - 1
     identity = (docs[name].take(doc).combine_chunks() for name in ("doc_id", *DOCUMENT_KEY))
     return *identity, start - shifted[doc], end - shifted[doc], phrases.item_ids.take(item)

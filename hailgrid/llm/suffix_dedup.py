@@ -9,7 +9,9 @@ windows choose equal minimisers, so only the suffixes that start at one are kept
    neighbours. A match that extends left and right over a whole window marks both, and tells the later one.
 3. Marked windows are joined into passages per document.
 
-The bucket of a very common anchor is split. The first occurrences in each of its pieces meet again afterwards.
+The bucket of a very common anchor is split. Each piece marks all its windows as later and nominates its first
+occurrences. An aggregate picks the earliest nominee, whose mark then overrules the piece's.
+
 Words are compared by 32-bit hashes and anchors by 64-bit hashes, so that no task needs another document's text.
 """
 
@@ -20,26 +22,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hailgrid.llm import arrays
 from hailgrid.llm.plumbing import DOCUMENT_KEY, as_batch, document_key, text_blocks, whole_text, with_text_columns
 from hailgrid.operators.skew import salted_join
-from hailgrid.schemas import BINARY, BOOLEAN, INT, LONG, STRING, record
+from hailgrid.schemas import BINARY, INT, LONG, STRING, record
 from hailgrid.workspace import materialize_as_table
 
 MIN_WORDS = 50
 
 _KEY = record(doc_order=LONG, text_hash=LONG)
 _SUFFIXES = record(_KEY, position=INT, anchor=LONG, pieces=LONG, before=BINARY, after=BINARY)
-_WINDOWS = record(_KEY, first=INT, last=INT, is_later=BOOLEAN, digest=LONG)
+_WINDOWS = record(_KEY, first=INT, last=INT, mark=INT, digest=LONG)
 _SPANS = ArrayType(record(start=INT, end=INT))
 _RESULT = record(doc_id=LONG, n_words=LONG, n_repeated_words=LONG, n_removed_words=LONG, spans=_SPANS, text=STRING)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Which occurrence of its words a window is. Of two marks on one window, the lower holds.
+_ONLY, _FIRST, _LATER, _UNMARKED = range(4)
 
 
 class _Suffixes(NamedTuple):
@@ -159,7 +162,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _repeated_windows(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with a match in their bucket and, with a ``digest``, each first occurrence in a split bucket.
+    """Marked runs of windows and, with a ``digest`` of its words, each first occurrence in a split bucket.
 
     The suffixes of a bucket come in corpus order.
     """
@@ -173,17 +176,18 @@ def _repeated_windows(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Itera
             matches = left.classes(before)[rows] << 32 | right.classes(after)[rows]
             _, firsts, sizes = np.unique(matches, return_index=True, return_counts=True)
             firsts = rows[firsts]
-            later[rows, after], later[firsts, after], copied[firsts, after] = True, False, sizes > 1
-            if len(undecided := firsts[pieces[firsts] > 1]):
-                digest, start = _mix(anchor[undecided].view(np.uint64), before), position[undecided] - before
-                for words in (*left.words[undecided, :before].T, *right.words[undecided, :after].T):
+            is_split = pieces[firsts] > 1
+            later[rows, after], later[firsts, after], copied[firsts, after] = True, is_split, ~is_split & (sizes > 1)
+            if len(nominees := firsts[is_split]):
+                digest, start = _mix(anchor[nominees].view(np.uint64), before), position[nominees] - before
+                for words in (*left.words[nominees, :before].T, *right.words[nominees, :after].T):
                     digest = _mix(digest, words)
-                verdict = pa.nulls(len(start)), digest.view(np.int64)
-                yield as_batch(_WINDOWS, *keys.take(undecided).columns, start, start, *verdict)
-        for is_later, marks in ((True, later), (False, copied)):
-            rows, edges = np.diff(marks, axis=1, prepend=False, append=False).nonzero()
+                verdict = np.where(sizes[is_split] > 1, _FIRST, _ONLY), digest.view(np.int64)
+                yield as_batch(_WINDOWS, *keys.take(nominees).columns, start, start, *verdict)
+        for mark, marked in ((_LATER, later), (_FIRST, copied)):
+            rows, edges = np.diff(marked, axis=1, prepend=False, append=False).nonzero()
             first, end = (position[rows] - shape.slack + edges).reshape(-1, 2).T
-            verdict = np.full(len(first), is_later), pa.nulls(len(first))
+            verdict = np.full(len(first), mark), pa.nulls(len(first))
             yield as_batch(_WINDOWS, *keys.take(rows[::2]).columns, first, end - 1, *verdict)
 
 
@@ -198,18 +202,35 @@ def _cut(text: bytes, starts: list[int], ends: list[int]) -> tuple[list[tuple[in
     return spans[:-1], b"".join(kept).decode()
 
 
+def _marks(runs: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+    """For each word of a block of texts, the mark of the window that starts there."""
+    first, last, mark = map(np.asarray, runs.flatten().flatten())
+    starts, lengths = offsets[arrays.owners(runs.value_lengths().fill_null(0))] + first, last - first + 1
+    marks = np.full(offsets[-1], _UNMARKED, mark.dtype)
+    np.minimum.at(marks, arrays.ranges(starts, lengths), mark.repeat(lengths))
+    return marks
+
+
+def _covered(windows: np.ndarray, offsets: np.ndarray, shape: _Shape) -> tuple[np.ndarray, ...]:
+    """The text, first word and end of each passage that the chosen ``windows`` cover."""
+    starts = np.flatnonzero(windows)
+    return arrays.merged_by_label(offsets.searchsorted(starts, "right") - 1, starts, starts + shape.window)
+
+
 def _passages(shape: _Shape, keep_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each document's ``runs`` of windows into passages, and cut those out."""
     for docs in text_blocks(batches):
         words, byte_offsets = arrays.split_words(docs["text"]), arrays.flat_bytes(docs["text"])[1]
-        texts, spans, sizes = docs["text"].to_pylist(), [[]] * len(docs), np.zeros((2, len(docs)), np.int64)
-        for row in pc.indices_nonzero(docs["runs"].is_valid()).to_pylist():
-            first, last, is_later = map(np.asarray, docs["runs"][row].values.flatten())
-            runs = np.stack([first, last + shape.window]) + words.offsets[row]
-            first, end = arrays.merged_ranges(*(runs[:, is_later] if keep_first else runs))
-            starts, ends = words.starts[first] - byte_offsets[row], words.ends[end - 1] - byte_offsets[row]
-            spans[row], texts[row] = _cut(texts[row].encode(), starts.tolist(), ends.tolist())
-            sizes[:, row] = np.diff(arrays.merged_ranges(*runs), axis=0).sum(), (end - first).sum()
+        marks = _marks(docs["runs"], words.offsets)
+        repeated = _covered((marks == _FIRST) | (marks == _LATER), words.offsets, shape)
+        removed = _covered(marks == _LATER, words.offsets, shape) if keep_first else repeated
+        sizes = [np.bincount(rows, end - first, len(docs)).astype(np.int64) for rows, first, end in (repeated, removed)]
+
+        rows, first, end = removed
+        edges = np.stack([words.starts[first], words.ends[end - 1]]) - byte_offsets[rows]
+        texts, spans = docs["text"].to_pylist(), [[]] * len(docs)
+        for row, at, count in zip(*np.unique(rows, return_index=True, return_counts=True), strict=True):
+            spans[row], texts[row] = _cut(texts[row].encode(), *edges[:, at : at + count].tolist())
         yield as_batch(_RESULT, docs["doc_id"], np.diff(words.offsets), *sizes, spans, texts)
 
 
@@ -225,16 +246,19 @@ def _shared_anchors(keyed: DataFrame, shape: _Shape, bucket_rows: int) -> DataFr
 
 
 def _repeated_runs(suffixes: DataFrame, shape: _Shape) -> DataFrame:
-    """Per document, the ``runs`` of windows that occur more than once, and whether each ``is_later`` than another."""
+    """Per document, marked ``runs`` that hold all its windows that occur more than once."""
     dealt = suffixes.withColumn("piece", F.pmod(F.xxhash64(*DOCUMENT_KEY, "position"), F.col("pieces")))
     ordered = dealt.repartition("anchor", "piece").sortWithinPartitions("anchor", "piece", *DOCUMENT_KEY, "position")
     windows = ordered.mapInArrow(partial(_repeated_windows, shape), _WINDOWS)
 
-    # A digest has at most one row from each piece of its bucket. Decided rows just pass, spread evenly.
-    rivals = Window.partitionBy(F.coalesce("digest", F.xxhash64(*DOCUMENT_KEY, "first")))
-    outranked = F.when(F.count("*").over(rivals) > 1, F.rank().over(rivals.orderBy(*DOCUMENT_KEY, "first")) > 1)
-    decided = windows.withColumn("is_later", F.coalesce("is_later", outranked)).dropna(subset="is_later")
-    return decided.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("first", "last", "is_later")).alias("runs"))
+    # A task sends on one nominee per digest. The other runs are each a group of their own, and just pass.
+    run, passes = F.struct(*DOCUMENT_KEY, "first", "last", "mark"), F.isnull("digest")
+    groups = windows.groupBy("digest", F.when(passes, run).alias("passing"))
+    earliest = F.min(F.when(~passes, run))
+    earliest = F.when(F.count("*") > 1, earliest.withField("mark", F.lit(_FIRST))).otherwise(earliest)
+    runs = groups.agg(earliest.alias("earliest")).select(F.coalesce("passing", "earliest").alias("run"))
+    listed = F.collect_list(F.struct("first", "last", "mark")).alias("runs")
+    return runs.select("run.*").groupBy(*DOCUMENT_KEY).agg(listed)
 
 
 def remove_repeated_passages(

@@ -7,7 +7,7 @@ import pytest
 
 from hailgrid.llm import queries
 from hailgrid.llm.suffix_dedup import remove_repeated_passages
-from tests.llm.corpora import documents, odd_rows, ordered, prose, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, ordered, plan_of, prose, with_clashing_columns
 from tests.support import tuples
 
 
@@ -58,6 +58,13 @@ def test_neither_small_batches_nor_shuffled_joins_change_the_spans(spark, nothin
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_a_passage_in_every_text_is_settled_by_a_partial_aggregate(spark):
+    rows = [(doc, f"{prose(30, doc)} {prose(60, 1000)} {prose(30, 2000 + doc)}") for doc in range(300)]
+    cleaned = remove_repeated_passages(documents(spark, rows), bucket_rows=1).drop("text")
+    assert "partial_min" in plan_of(cleaned) and "Window " not in plan_of(cleaned)
+    assert tuples(cleaned) == with_every_window(rows, 50)
+
+
 def test_the_first_occurrence_stays_and_shorter_repeats_are_left_alone(spark):
     rows = [(3, "é a b c\n z a b"), (1, "x a b c"), (2, " b c y"), (None, "a b c"), (4, "x a  b c d")]
     expected = [(None, ""), (1, "x a b c"), (2, " b c y"), (3, "é z a b"), (4, "d")]
