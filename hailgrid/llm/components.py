@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hailgrid.llm.plumbing import as_batch
 from hailgrid.operators.skew import LookupTable
 from hailgrid.schemas import LONG, record
-from hailgrid.workspace import materialize_as_table
+from hailgrid.workspace import LoopTable
 
 LINKS = record(node=LONG, root=LONG)
 
@@ -57,8 +57,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node has no row itself.
     """
+    stored = LoopTable(links.sparkSession)
     while True:
-        links = materialize_as_table(links)
+        links = stored.replace(links)
         parents = LookupTable(links.groupBy("node").agg(F.min("root")).toDF("root", "parent"), ["root"])
         followed = parents.join(links)
         size, chained = followed.agg(F.count("*"), F.count("parent")).first()
