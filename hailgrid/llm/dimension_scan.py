@@ -11,9 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_PAIRS_AT_ONCE = 1 << 13
+_VALUES_AT_ONCE = 1 << 16
 _ROUNDING = 1e-9
-_DENSE_FROM_ONE_IN = 16
+_DENSE_FROM_ONE_IN = 32
 
 
 class Vectors(NamedTuple):
@@ -45,9 +45,9 @@ class Best:
 
 def _inner_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Summed from the first dimension to the last, so that equal vectors tie exactly wherever they are scanned."""
-    products = np.empty(len(rows))
-    for first in range(0, len(rows), _PAIRS_AT_ONCE):
-        some = slice(first, first + _PAIRS_AT_ONCE)
+    products, at_once = np.empty(len(rows)), _VALUES_AT_ONCE // left.shape[1] + 1
+    for first in range(0, len(rows), at_once):
+        some = slice(first, first + at_once)
         products[some] = (left[rows[some]] * right[columns[some]]).cumsum(axis=1)[:, -1]
     return products
 
@@ -67,23 +67,27 @@ class DimensionScan:
 
     def survivors(self, queries: Vectors, to_beat: np.ndarray, candidates: Vectors) -> tuple[np.ndarray, np.ndarray]:
         """The query and candidate of each pair that passes every test. The last, on all dimensions, is exact."""
-        radii = np.add.outer(queries.norms[-1] * (1 + _ROUNDING) - 2 * to_beat, candidates.norms[-1] * (1 + _ROUNDING))
-        steps = zip(self._shares(), queries.blocks, queries.norms, candidates.blocks, candidates.norms, strict=True)
+        # A test compares the partial inner product with a bar: one part from the query plus one from the candidate.
+        shares = self._shares()[:, None]
+        query_bars = (queries.norms - shares * (queries.norms[-1] * (1 + _ROUNDING) - 2 * to_beat)) / 2
+        candidate_bars = (candidates.norms - shares * candidates.norms[-1] * (1 + _ROUNDING)) / 2
+        steps = zip(queries.blocks, query_bars, candidates.blocks, candidate_bars, strict=True)
 
         # While many pairs are alive, one matrix product per block is cheaper than picking them out.
-        alive, products = np.not_equal.outer(queries.ids, candidates.ids), np.zeros_like(radii)
-        for share, left, left_norms, right, right_norms in steps:
-            products += left @ right.T
-            alive &= np.add.outer(left_norms, right_norms) - 2 * products <= share * radii
+        alive = np.not_equal.outer(queries.ids, candidates.ids)
+        products, spare = np.zeros(alive.shape), np.empty(alive.shape)
+        for left, left_bars, right, right_bars in steps:
+            products += np.matmul(left, right.T, out=spare)
+            alive &= np.subtract(products, right_bars, out=spare) >= left_bars[:, None]
             if np.count_nonzero(alive) * _DENSE_FROM_ONE_IN < alive.size:
                 break
 
-        rows, columns = alive.nonzero()
-        products, radii = products[rows, columns], radii[rows, columns]
-        for share, left, left_norms, right, right_norms in steps:
+        rows, columns = np.divmod(np.flatnonzero(alive), len(candidates.ids))
+        products = products[rows, columns]
+        for left, left_bars, right, right_bars in steps:
             products += np.einsum("ij,ij->i", left[rows], right[columns])
-            kept = left_norms[rows] + right_norms[columns] - 2 * products <= share * radii
-            rows, columns, products, radii = rows[kept], columns[kept], products[kept], radii[kept]
+            kept = products - right_bars[columns] >= left_bars[rows]
+            rows, columns, products = rows[kept], columns[kept], products[kept]
         return rows, columns
 
     def scan(self, queries: Vectors, scales: np.ndarray, probing: np.ndarray, candidates: Vectors, best: Best) -> None:

@@ -4,16 +4,20 @@ Centroids are fitted on a bounded sample, which also tells how many lists a quer
 recall: few if the vectors form clusters, most if they do not. Every vector goes to the list of its nearest centroid.
 The lists are laid end to end and cut into shards of equal size, so small lists share a task and a crowded list spans
 many. A query travels once to each shard that holds a list it probes, and busy shards are copied per block of queries.
+
+Every shard costs a copy of the queries and a fresh start without a score to beat. Shards therefore grow with the
+table until they fill a task's memory, and only then become more numerous.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -31,24 +35,33 @@ _ROWS_AT_ONCE = 256
 _SAMPLE_PER_LIST = 32
 _TRIAL_QUERIES = 256
 _ITERATIONS = 8
+_FEWEST_SHARD_ROWS = 4096
+_BYTES_PER_PROBE = 32
+_MOST_TASKS = 100_000
 
 
 @dataclass(frozen=True)
 class Tuning:
     """``recall`` is what probing aims for, on a sample of at most ``sample_rows`` that also fits the centroids.
 
-    A task holds about ``shard_rows`` vectors and ``query_rows`` queries. ``block_dimensions`` and ``deviations``
-    set the tests of the ``DimensionScan``, and ``seed`` its rotation.
+    The table is cut into ``shards`` parts: fewer if it is small, and more if a part would exceed ``shard_bytes``. A
+    task holds one shard and about ``query_bytes`` of queries. ``block_dimensions`` and ``deviations`` set the tests
+    of the ``DimensionScan``, and ``seed`` its rotation.
     """
 
     recall: float = 0.97
     sample_rows: int = 20_000
-    shard_rows: int = 4096
-    query_rows: int = 1024
+    shards: int = 16
+    shard_bytes: int = 32 << 20
+    query_bytes: int = 16 << 20
     block_dimensions: int = DimensionScan.block_dimensions
     deviations: float = DimensionScan.deviations
     seed: int = 0
 
+    def shard_rows(self, size: int, dimensions: int) -> int:
+        wanted = min(self.shards, math.ceil(size / _FEWEST_SHARD_ROWS))
+        return math.ceil(size / max(wanted, math.ceil(8 * dimensions * size / self.shard_bytes)))
+
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(len(embeddings), -1)
@@ -108,6 +121,14 @@ class _Router:
         return as_batch(_ROUTED, visits & 0xFFFFFFFF, *visitors, arrays.as_lists(lists, arrays.offsets_of(counts)))
 
 
+def _steps(start: int, end: int, step: int) -> Iterator[slice]:
+    """Cut a range into pieces that double from ``step`` rows up to as many as stay in the processor's cache."""
+    while start < end:
+        step = min(step, _ROWS_AT_ONCE, end - start)
+        yield slice(start, start + step)
+        start, step = start + step, 2 * step
+
+
 def _search_shard(stored: pa.Table, visitors: pa.Table, scanner: DimensionScan, k: int) -> pa.Table:
     if not len(stored) or not len(visitors):
         return pa.table(as_batch(_FOUND, [], [], []))
@@ -120,14 +141,15 @@ def _search_shard(stored: pa.Table, visitors: pa.Table, scanner: DimensionScan,
 
     probes = visitors["lists"].combine_chunks()
     probed, prober = probes.flatten().to_numpy(), arrays.owners(probes.value_lengths())
-    is_nearest = np.diff(prober, prepend=-1) > 0
+    is_nearest, listed = np.diff(prober, prepend=-1) > 0, stored["list"].to_numpy()
     # Each query's nearest list goes first, which gives it a high score to beat in all the others.
-    for wave in (is_nearest, ~is_nearest):
-        for number, first, size in zip(*np.unique(stored["list"], return_index=True, return_counts=True), strict=True):
-            if len(probing := prober[wave & (probed == number)]):
-                for start in range(first, first + size, _ROWS_AT_ONCE):
-                    some = candidates.take(slice(start, min(start + _ROWS_AT_ONCE, first + size)))
-                    scanner.scan(queries, scales, probing, some, best)
+    for wave, first_step in ((is_nearest, 2 * k), (~is_nearest, _ROWS_AT_ONCE)):
+        by_list = prober[wave][probed[wave].argsort(kind="stable")]
+        numbers, counts = np.unique(probed[wave], return_counts=True)
+        for number, asking in zip(numbers, pairwise(arrays.offsets_of(counts)), strict=True):
+            for some in map(candidates.take, _steps(*listed.searchsorted([number, number + 1]), first_step)):
+                for probing in _steps(*asking, _ROWS_AT_ONCE):
+                    scanner.scan(queries, scales, by_list[probing], some, best)
     filled = best.scores > -np.inf
     return pa.table(as_batch(_FOUND, queries.ids[filled.nonzero()[0]], best.ids[filled], best.scores[filled]))
 
@@ -154,6 +176,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tuning:
     ``usable_vectors`` take part, and only those with the commonest number of dimensions in ``vectors``. Without
     any there are no rows.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     vectors = materialize_as_table(usable_vectors(vectors))
     shapes = vectors.groupBy(F.size("embedding").alias("dimensions")).count()
@@ -166,7 +190,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tuning:
     sample = _sample(vectors, size, tuning.sample_rows)
     centroids = _fit_centroids(sample, min(math.isqrt(size), len(sample) // _SAMPLE_PER_LIST + 1))
     probes = _probes_needed(sample, _sample(queries, asked, _TRIAL_QUERIES), centroids, k, tuning.recall)
-    shard_rows = math.ceil(size / math.ceil(size / tuning.shard_rows))
+    shard_rows = tuning.shard_rows(size, dimensions)
     stored, offsets = _inverted_file(vectors, centroids, shard_rows)
 
     router = Shipped(spark, _Router(centroids, offsets, shard_rows, probes, k))
@@ -182,11 +206,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, tuning:
         return _search_shard(shard, visitors, scanner.value, k)
 
     routed = queries.mapInArrow(route, _ROUTED)
-    load = LookupTable(routed.groupBy("shard").agg(F.ceil(F.count("*") / tuning.query_rows).alias("blocks")), ["shard"])
-    copies = load.join(stored, "inner").withColumn("block", F.explode(every_salt(F.col("blocks"))))
-    blocks = load.join(routed, "inner").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    tasks = copies.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-    return _ranked(tasks.applyInArrow(search, _FOUND), k)
+    query_bytes = 8 * dimensions + 16 * k + _BYTES_PER_PROBE * F.size("lists")
+    load = routed.groupBy("shard").agg(F.ceil(F.sum(query_bytes) / tuning.query_bytes).alias("blocks"))
+    load = LookupTable(load, ["shard"])
+    tasks = load.rows.agg(F.least(F.sum("blocks"), F.lit(_MOST_TASKS))).first()[0]
+
+    def dealt(rows: DataFrame, block: Column) -> GroupedData:
+        # The work is in pairs, not bytes, so Spark must not merge these partitions by their size.
+        task = F.pmod(F.col("shard") + F.col("block") * load.row_count, tasks).cast("int")
+        placed = load.join(rows, "inner").withColumn("block", block).withColumn("task", task)
+        return placed.repartitionById(tasks, "task").groupBy("task", "shard", "block")
+
+    copies = dealt(stored, F.explode(every_salt(F.col("blocks"))))
+    blocks = dealt(routed, F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+    return _ranked(copies.cogroup(blocks).applyInArrow(search, _FOUND), k)
 
 
 def _inverted_file(vectors: DataFrame, centroids: np.ndarray, shard_rows: int) -> tuple[DataFrame, np.ndarray]:

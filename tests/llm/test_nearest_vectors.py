@@ -43,10 +43,16 @@ def point_cloud(shape: str, size: int = 4000, dimensions: int = 40) -> np.ndarra
 def test_recall_against_brute_force(spark, shape):
     points = point_cloud(shape)
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
-    tuning = Tuning(sample_rows=1000, shard_rows=600, query_rows=64)
+    tuning = Tuning(sample_rows=1000, shard_bytes=600 * 8 * 40, query_bytes=64 * 8 * 40)
     assert recall_of(tuples(nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 10, tuning)), points, 10) >= 0.93
 
 
+def test_shards_grow_with_the_table_up_to_a_bound_in_bytes():
+    rows = [Tuning().shard_rows(size, 64) for size in (100, 1 << 14, 1 << 18, 1 << 20, 1 << 36)]
+    assert rows == [100, 4096, 16_384, 65_536, 65_536]
+    assert 8 * 4096 * Tuning().shard_rows(1 << 36, 4096) == Tuning.shard_bytes
+
+
 def test_the_tests_keep_nearly_all_better_candidates_and_stricter_ones_abandon_more():
     points = point_cloud("no structure", 2000, 96).astype(np.float64)
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(96, 96))).Q
