@@ -1,13 +1,20 @@
 """Which rides could have shared a taxi. Two rides' *gap* is the longer of the distances between their starts and ends.
 
-Comparing all rides that are close would be quadratic at a busy spot. The search instead widens in steps, from equal
-routes to the whole reach, and a ride stops asking once it has a partner. Those who still ask are far apart for the
-current step, so each ride meets a bounded number of them.
+Comparing all rides that are close would be quadratic at a busy spot. Space and time are instead cut into blocks. A
+ride asks in its own block and is offered to each block that its reach touches, so one task can settle a whole block
+by a tree search. Blocks that are too full for a task are cut again.
+
+Crowds that overfill even a small block are searched by joins, which shuffle far more per ride. That search widens in
+steps, from equal routes to the whole reach, and a ride stops asking once it has a partner. Those who still ask are far
+apart for the current step, so each ride meets a bounded number of them.
 """
 
+import math
 from datetime import timedelta
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +22,9 @@ from hailgrid.functions.clock import INSTANT, micros, period_number, shifted
 from hailgrid.functions.geo import KM_PER_DEGREE_LAT, KM_PER_DEGREE_LON, City, distance_km
 from hailgrid.operators.rides import geofence_filter
 from hailgrid.operators.running import MIN, with_history_as_of
-from hailgrid.operators.skew import lookup
+from hailgrid.operators.skew import LookupTable, lookup
+from hailgrid.operators.spatial.routes import nearest_routes
+from hailgrid.schemas import FLOAT, record
 from hailgrid.workspace import materialize_as_table
 
 _ROUTE = {
@@ -27,40 +36,105 @@ _ROUTE = {
 _SHARES_OF_REACH = (1 / 64, 1 / 16, 1 / 4, 1)
 # A box is this many times the reach, so that most rides need few boxes besides their own.
 _BOX_REACHES = 4
+# Likewise the blocks, large and then small. On average a ride is sent to 1.8 large ones.
+_BLOCK_REACHES = (16, 4)
+_RIDES_PER_TASK = 200_000
 
 
 def best_sharing_partners(
-    events: DataFrame, city: City = City(), reach_km: float = 0.25, within: timedelta = timedelta(minutes=5)
+    events: DataFrame,
+    city: City = City(),
+    reach_km: float = 0.25,
+    within: timedelta = timedelta(minutes=5),
+    block_rides: int = 250_000,
 ) -> DataFrame:
     """Per ride, the ``partner_ride_id`` of least ``gap_km``, then id, that starts ``within`` its own start either way.
 
     Both are null if no gap is within ``reach_km``. A ride is its latest START event with a time and both ends in the
-    city. Partners need not be mutual.
+    city. Partners need not be mutual. ``block_rides`` is the most that a block may hold. It never changes a result.
     """
     starts = geofence_filter(events, city).where("is_start AND start_time IS NOT NULL")
     latest = F.min(F.struct((-F.unix_micros("arrived_at")).alias("age"), "start_time", *_ROUTE)).alias("latest")
     rides = materialize_as_table(starts.groupBy("ride_id").agg(latest).select("ride_id", "latest.*").drop("age"))
 
+    nameless = rides.where("ride_id IS NULL").select("ride_id")
+    asking = rides.where("ride_id IS NOT NULL").withColumn("asks", F.lit(True))
+    return _block_by_block(asking, reach_km, within, block_rides).unionByName(nameless, allowMissingColumns=True)
+
+
+class _Boxes:
+    """Space and time cut into boxes whose every side is ``side`` times the reach. A box is known by a hash."""
+
+    def __init__(self, reach_km: float, within: timedelta, side: int):
+        self._side = side
+        self._axes = {f"box_{name}": F.col(name).cast("double") * (km / reach_km) for name, km in _ROUTE.items()}
+        self._axes["box_time"] = F.unix_micros("start_time") / micros(within)
+        self.own = F.xxhash64(*map(self._number, self._axes.values()))
+
+    def touched_by(self, rides: DataFrame) -> DataFrame:
+        """Repeat each ride for every ``box`` that its reach touches."""
+        columns = rides.columns
+        for name, reaches in self._axes.items():
+            # A little over the reach, because gaps are rounded to floats before they are compared.
+            touched = F.sequence(self._number(reaches - 1.001), self._number(reaches + 1.001))
+            rides = rides.withColumn(name, F.explode(touched))
+        return rides.select(*columns, F.xxhash64(*self._axes).alias("box"))
+
+    def _number(self, reaches: Column) -> Column:
+        return F.floor(reaches / self._side)
+
+
+def _block_by_block(rides: DataFrame, reach_km: float, within: timedelta, block_rides: int) -> DataFrame:
+    """One row for each ride that ``asks``. Only the rides in and around overfull blocks go on to the next step."""
+    found = []
+    for side in _BLOCK_REACHES:
+        blocks = _Boxes(reach_km, within, side)
+        placed = blocks.touched_by(rides).withColumn("asks", F.col("asks") & (F.col("box") == blocks.own))
+        sizes = materialize_as_table(placed.groupBy("box").count())
+        overfull = LookupTable(sizes.where(F.col("count") > block_rides).select("box"), ["box"])
+        fitting = sizes.where(F.col("count") <= block_rides).agg(F.sum("count")).first()[0] or 0
+        found.append(_search_blocks(overfull.join(placed, "anti"), fitting, reach_km, within))
+        if not overfull.row_count:
+            return reduce(DataFrame.union, found)
+        crowds = overfull.join(placed, "semi").groupBy("ride_id", "start_time", *_ROUTE)
+        rides = materialize_as_table(crowds.agg(F.max("asks").alias("asks")))
+    return reduce(DataFrame.union, found).union(_search_crowds(rides, reach_km, within))
+
+
+def _search_blocks(placed: DataFrame, count: int, reach_km: float, within: timedelta) -> DataFrame:
+    """Most blocks are small, so a task searches all of its own together. Rides of other blocks do no harm."""
+    tasks = max(placed.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _RIDES_PER_TASK))
+    window, id_type = micros(within), placed.schema["ride_id"].dataType
+
+    def search(rides: pa.Table) -> pa.Table:
+        ids, row, ride = np.unique(rides["ride_id"].to_numpy(), return_index=True, return_inverse=True)
+        ids, asking = pa.array(ids, rides["ride_id"].type), np.unique(ride[rides["asks"].to_numpy()])
+        routes = np.array([rides[name].to_numpy()[row] for name in _ROUTE], dtype=np.float64)
+        partner, gap = nearest_routes(routes, rides["time"].to_numpy()[row], asking, reach_km, window)
+        partner, gap = (pa.array(values, mask=partner < 0) for values in (partner, gap))
+        return pa.table({"ride_id": ids.take(asking), "partner_ride_id": ids.take(partner), "gap_km": gap})
+
+    task, time = F.pmod("box", F.lit(tasks)).cast("int"), F.unix_micros("start_time")
+    dealt = placed.select(task.alias("task"), "asks", "ride_id", time.alias("time"), *_ROUTE)
+    partners = record(ride_id=id_type, partner_ride_id=id_type, gap_km=FLOAT)
+    return dealt.repartitionById(tasks, "task").groupBy("task").applyInArrow(search, partners)
+
+
+def _search_crowds(crowds: DataFrame, reach_km: float, within: timedelta) -> DataFrame:
+    """One row for each ride that ``asks``, by joins that spread a crowd of any size over all tasks."""
+    askers, rides = crowds.where("asks").drop("asks"), crowds.drop("asks")
     found = [materialize_as_table(_on_the_same_route(rides, within))]
     for share in _SHARES_OF_REACH:
-        asking = rides.join(reduce(DataFrame.union, found), "ride_id", "anti")
+        asking = askers.join(reduce(DataFrame.union, found), "ride_id", "anti")
         found.append(materialize_as_table(_nearest_partners(asking, rides, share * reach_km, within)))
-    return rides.select("ride_id").join(reduce(DataFrame.union, found), "ride_id", "left")
+    return askers.select("ride_id").join(reduce(DataFrame.union, found), "ride_id", "left")
 
 
 def _nearest_partners(asking: DataFrame, rides: DataFrame, reach_km: float, within: timedelta) -> DataFrame:
-    """Space and time are cut into boxes. An asking ride visits each box that its reach touches."""
-    axes = {f"box_{name}": F.col(name).cast("double") * (km / reach_km) for name, km in _ROUTE.items()}
-    axes["box_time"] = F.unix_micros("start_time") / micros(within)
-
-    def box(reaches: Column) -> Column:
-        return F.floor(reaches / _BOX_REACHES)
-
-    # A little over the reach, because gaps are rounded to floats before they are compared.
-    for name, reaches in axes.items():
-        asking = asking.withColumn(name, F.explode(F.sequence(box(reaches - 1.001), box(reaches + 1.001))))
-    visits = asking.select(F.xxhash64(*axes).alias("box"), F.struct(*rides.columns).alias("own"))
-    pairs = lookup(rides.withColumn("box", F.xxhash64(*map(box, axes.values()))), visits, ["box"], "inner")
+    """An asking ride visits each box that its reach touches."""
+    boxes = _Boxes(reach_km, within, _BOX_REACHES)
+    visits = boxes.touched_by(asking).select("box", F.struct(*rides.columns).alias("own"))
+    pairs = lookup(rides.withColumn("box", boxes.own), visits, ["box"], "inner")
 
     ends = (distance_km(f"own.{end}_lon", f"own.{end}_lat", f"{end}_lon", f"{end}_lat") for end in ("start", "end"))
     gap, apart = F.greatest(*ends).cast("float"), F.abs(F.unix_micros("start_time") - F.unix_micros("own.start_time"))
