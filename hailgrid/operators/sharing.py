@@ -55,11 +55,12 @@ def best_sharing_partners(
     """
     starts = geofence_filter(events, city).where("is_start AND start_time IS NOT NULL")
     latest = F.min(F.struct((-F.unix_micros("arrived_at")).alias("age"), "start_time", *_ROUTE)).alias("latest")
-    rides = materialize_as_table(starts.groupBy("ride_id").agg(latest).select("ride_id", "latest.*").drop("age"))
+    rides = starts.groupBy("ride_id").agg(latest).select("ride_id", "latest.*").drop("age")
 
     nameless = rides.where("ride_id IS NULL").select("ride_id")
     asking = rides.where("ride_id IS NOT NULL").withColumn("asks", F.lit(True))
-    return _block_by_block(asking, reach_km, within, block_rides).unionByName(nameless, allowMissingColumns=True)
+    partners = _block_by_block(asking, starts.select("start_time", *_ROUTE), reach_km, within, block_rides)
+    return partners.unionByName(nameless, allowMissingColumns=True)
 
 
 class _Boxes:
@@ -84,20 +85,25 @@ class _Boxes:
         return F.floor(reaches / self._side)
 
 
-def _block_by_block(rides: DataFrame, reach_km: float, within: timedelta, block_rides: int) -> DataFrame:
-    """One row for each ride that ``asks``. Only the rides in and around overfull blocks go on to the next step."""
+def _block_by_block(
+    rides: DataFrame, counted: DataFrame, reach_km: float, within: timedelta, block_rides: int
+) -> DataFrame:
+    """One row for each ride that ``asks``. Only the rides in and around overfull blocks go on to the next step.
+
+    Blocks are sized by ``counted``, which holds every ride at least once, so that ``rides`` need not be stored.
+    """
     found = []
     for side in _BLOCK_REACHES:
         blocks = _Boxes(reach_km, within, side)
         placed = blocks.touched_by(rides).withColumn("asks", F.col("asks") & (F.col("box") == blocks.own))
-        sizes = materialize_as_table(placed.groupBy("box").count())
+        sizes = materialize_as_table(blocks.touched_by(counted).groupBy("box").count())
         overfull = LookupTable(sizes.where(F.col("count") > block_rides).select("box"), ["box"])
         fitting = sizes.where(F.col("count") <= block_rides).agg(F.sum("count")).first()[0] or 0
         found.append(_search_blocks(overfull.join(placed, "anti"), fitting, reach_km, within))
         if not overfull.row_count:
             return reduce(DataFrame.union, found)
         crowds = overfull.join(placed, "semi").groupBy("ride_id", "start_time", *_ROUTE)
-        rides = materialize_as_table(crowds.agg(F.max("asks").alias("asks")))
+        rides = counted = materialize_as_table(crowds.agg(F.max("asks").alias("asks")))
     return reduce(DataFrame.union, found).union(_search_crowds(rides, reach_km, within))
 
 

@@ -43,6 +43,20 @@ def test_the_search_shuffles_and_stores_only_a_few_copies_of_each_ride(spark):
     assert 0 < written / 20_000 < 250
 
 
+def test_rides_that_fit_their_blocks_are_not_stored(spark):
+    rides, earlier = frame(spark, _scattered(range(20_000), 0.005, 30)), _working_files(spark)
+    assert len(best_sharing_partners(rides).toArrow()) == 20_000
+    shared, files = shared_folder(spark), _working_files(spark)
+    stored = sum(size for path, size in files.items() if path.startswith(shared) and path not in earlier)
+    assert 0 < stored < 20_000
+
+
+def test_superseded_deliveries_that_overfill_a_block_do_not_change_partners(spark):
+    superseded, corrected = [pickup(1, 0, to=km_north(9))] * 50, pickup(1, 0, to=km_north(1), arrived=1)
+    rides = frame(spark, [*superseded, corrected, pickup(2, 0, to=km_north(1)), pickup(3, 0, to=km_north(9))])
+    assert tuples(best_sharing_partners(rides, block_rides=10)) == [(1, 2, 0), (2, 1, 0), (3, None, None)]
+
+
 @pytest.mark.parametrize("block_rides", [0, 150, 10_000])
 def test_block_size_does_not_change_partners(spark, tmp_path, block_rides):
     suburbs, centre = _scattered(range(1000), 0.005, 30), _scattered(range(1000, 2000), 0.001, 90)
